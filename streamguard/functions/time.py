@@ -13,6 +13,11 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def millis(length: timedelta) -> int:
+    """A duration in whole milliseconds."""
+    return length // timedelta(milliseconds=1)
+
+
 def interval(length: timedelta) -> str:
     """A duration in the form that Spark's windows, watermarks and triggers take."""
     return f"{micros(length)} microseconds"

@@ -4,18 +4,17 @@ The `parse_` functions keep every row and add a `status`: `ok`, or the first fau
 `accepted` to skip faulty rows, `rejected` to quarantine them or `strict` to fail on them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamguard.functions.text import decode_utf8, split_fields, to_integer, to_number
-from streamguard.settings import Weights
+from streamguard.settings import VISITOR, Weights
 
 OK = "ok"
 SHAPE_FAULTS = ("missing", "not_utf8", "field_count")
 VALUE_FAULTS = ("bad_id", "bad_number", "bad_time")
 
 MEASURES = ("views", "stay", "collected", "bought")
-ACCESS_FIELDS = ("user_id", "name")
 RECORD_FIELDS = ("product_id", *MEASURES, "event_time", "score")
 
 # The last millisecond of the year 9999.
@@ -28,62 +27,57 @@ def parse_accesses(lines: DataFrame, require_ts: bool = True) -> DataFrame:
     A line is split at single spaces, and trailing empty fields are dropped. The id may be padded; the name
     is taken as it stands. The faults are `missing` (no line or no `ts`), `field_count` and `bad_id`.
     """
-    body = F.rtrim("line")
-    first, last = F.substring_index(body, " ", 1), F.substring_index(body, " ", -1)
-    two_fields = F.octet_length(first) + 1 + F.octet_length(last) == F.octet_length(body)
-    split = _with_once(lines, user_id=to_integer(first), name=last, two_fields=two_fields)
-
-    missing = F.isnull("line") | F.isnull("ts") if require_ts else F.isnull("line")
-    status = (
-        F.when(missing, "missing")
-        .when(~F.col("two_fields"), "field_count")
-        .when(F.isnull("user_id"), "bad_id")
-        .otherwise(OK)
+    fields = lines.withColumn("body", F.rtrim("line")).selectExpr(
+        "*", "substring_index(body, ' ', 1) AS head", "substring_index(body, ' ', -1) AS tail"
     )
-    return _with_status(split, lines.columns, status, {name: F.col(name) for name in ACCESS_FIELDS})
+    missing = "line IS NULL OR ts IS NULL" if require_ts else "line IS NULL"
+    status = f"""CASE
+        WHEN {missing} THEN 'missing'
+        WHEN octet_length(head) + 1 + octet_length(tail) <> octet_length(body) THEN 'field_count'
+        WHEN parsed_id IS NULL THEN 'bad_id'
+        ELSE '{OK}'
+    END"""
+    typed = fields.withColumn("parsed_id", to_integer("head"))
+    return _with_status(typed, lines.columns, status, {"user_id": "parsed_id", "name": "tail"})
 
 
 def parse_messages(messages: DataFrame, weights: Weights = Weights()) -> DataFrame:
-    """Add `status` and the `RECORD_FIELDS` to `product::views::stay::collected::bought::millis` messages.
+    """Add `status`, the `RECORD_FIELDS` and `sender` to `product::views::stay::collected::bought::millis`.
 
     The value is split from the left, and trailing empty fields are dropped. Numbers may be padded; the
-    product is taken as it stands. The faults are `missing`, `not_utf8`, `field_count`, `bad_number` and
-    `bad_time`.
+    product is taken as it stands. The sender is the key, if that is text. The faults are `missing`,
+    `not_utf8`, `field_count`, `bad_number` and `bad_time`.
     """
-    split = _with_once(messages, fields=F.split(decode_utf8(F.col("msg_value")), "::", 7))
-    field = [F.get("fields", index) for index in range(7)]
-    typed = _with_once(
-        split,
-        product_id=field[0],
-        **{name: to_number(text) for name, text in zip(MEASURES, field[1:5])},
-        millis=to_integer(field[5]),
-        is_text=F.isnotnull("fields"),
-        six_fields=(field[5] != "") & (field[6].isNull() | (F.replace(field[6], F.lit("::")) == "")),
-    )
-
-    views, stay, collected, bought = (F.col(name) * getattr(weights, name) for name in MEASURES)
-    score = views + stay + collected + bought
-    status = (
-        F.when(F.isnull("msg_value"), "missing")
-        .when(~F.col("is_text"), "not_utf8")
-        .when(~F.col("six_fields").eqNullSafe(True), "field_count")
-        .when(score.isNull(), "bad_number")
-        .when(F.col("millis").between(0, _LAST_MILLISECOND), OK)
-        .otherwise("bad_time")
-    )
-    values = {name: F.col(name) for name in ("product_id", *MEASURES)}
-    values |= {"event_time": F.timestamp_millis("millis"), "score": score}
+    # The seventh field takes all the rest, which may only be further separators.
+    split = messages.withColumn("fields", F.split(decode_utf8("msg_value"), "::", 7))
+    numbers = {name: to_number(f"get(fields, {index})") for index, name in enumerate(MEASURES, 1)}
+    typed = split.withColumns(numbers | {"millis": to_integer("get(fields, 5)"), "sender": decode_utf8("msg_key")})
+    status = f"""CASE
+        WHEN msg_value IS NULL THEN 'missing'
+        WHEN fields IS NULL THEN 'not_utf8'
+        WHEN size(fields) < 6 OR get(fields, 5) = '' OR replace(get(fields, 6), '::') <> '' THEN 'field_count'
+        WHEN views IS NULL OR stay IS NULL OR collected IS NULL OR bought IS NULL THEN 'bad_number'
+        WHEN millis BETWEEN 0 AND {_LAST_MILLISECOND} THEN '{OK}'
+        ELSE 'bad_time'
+    END"""
+    values = {
+        "product_id": "get(fields, 0)",
+        **{name: name for name in MEASURES},
+        "event_time": "timestamp_millis(millis)",
+        "score": " + ".join(f"{name} * double('{getattr(weights, name)}')" for name in MEASURES),
+        "sender": "sender",
+    }
     return _with_status(typed, messages.columns, status, values)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The rows without a fault."""
-    return parsed.where(F.col("status") == OK).drop("status")
+    return parsed.where(f"status = '{OK}'").drop("status")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The faulty rows as they came, with their `status`."""
-    return parsed.where(F.col("status") != OK).drop(*ACCESS_FIELDS, *RECORD_FIELDS)
+    return parsed.where(f"status <> '{OK}'").drop(*VISITOR, *RECORD_FIELDS, "sender")
 
 
 def strict(parsed: DataFrame) -> DataFrame:
@@ -95,12 +89,12 @@ def strict(parsed: DataFrame) -> DataFrame:
 
 def valid_accesses(lines: DataFrame) -> DataFrame:
     """The `user_id`, `name`, `ts` and `arrived_at` of the lines without a fault."""
-    return accepted(parse_accesses(lines)).select(*ACCESS_FIELDS, "ts", "arrived_at")
+    return accepted(parse_accesses(lines)).select(*VISITOR, "ts", "arrived_at")
 
 
 def valid_records(messages: DataFrame, weights: Weights = Weights()) -> DataFrame:
-    """The messages without a fault, typed and scored, with their key as `sender` if that is text."""
-    return accepted(parse_messages(messages, weights)).withColumn("sender", decode_utf8(F.col("msg_key")))
+    """The messages without a fault, typed and scored."""
+    return accepted(parse_messages(messages, weights))
 
 
 def split_words(lines: DataFrame, separator: str = ",") -> DataFrame:
@@ -108,16 +102,11 @@ def split_words(lines: DataFrame, separator: str = ",") -> DataFrame:
     return lines.withColumn("word", F.explode(split_fields(F.col("line"), separator))).drop("line")
 
 
-def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed once per row.
+def _with_status(rows: DataFrame, kept: list[str], status: str, values: dict[str, str]) -> DataFrame:
+    """The `kept` columns, the `status`, and the `values` where it is ok.
 
-    Spark copies the expressions of a plain projection into every filter that follows it, which would parse
-    each row several times. It leaves the output of a generator alone.
+    The status comes out of a generator, because Spark would copy a plain expression, and all the parsing
+    behind it, into every filter that follows.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
-
-
-def _with_status(rows: DataFrame, kept: list[str], status: Column, values: dict[str, Column]) -> DataFrame:
-    if_ok = (F.when(F.col("status") == OK, value).alias(name) for name, value in values.items())
-    return rows.withColumn("status", status).select(*kept, "status", *if_ok)
+    if_ok = (f"if(status = '{OK}', {value}, NULL) AS {name}" for name, value in values.items())
+    return rows.selectExpr("*", f"explode(array({status})) AS status").selectExpr(*kept, "status", *if_ok)

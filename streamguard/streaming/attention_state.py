@@ -2,7 +2,7 @@
 
 Records are summed per product and tick inside the task that reads them. Only those sums are shuffled to the
 state, so a product with a third of all records costs its task about as much as any other.
-Times cross into Python as epoch microseconds, because pandas timestamps end in the year 2262.
+Times cross into Python as epoch milliseconds, because pandas timestamps end in the year 2262.
 """
 
 import sys
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from streamguard.functions.time import interval, micros, window_start
+from streamguard.functions.time import interval, millis, window_start
 from streamguard.settings import TICK, Expiry
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
@@ -58,9 +58,9 @@ def track_by_ticks(
     comes after a newer tick of its product is not lost: it counts towards that newer tick.
     """
     # Only the extra clock rows have a `clock`, so the watermark drives the timeouts and drops no sums.
-    sums = _tick_sums(records, F.unix_micros(window_start("arrived_at", tick)))
-    timed = sums.withColumn("clock", F.timestamp_micros("clock")).withWatermark("clock", interval(disorder))
-    advance = partial(_advance_by_ticks, micros(expiry.timeout), expiry.renew)
+    sums = _tick_sums(records, F.unix_millis(window_start("arrived_at", tick)))
+    timed = sums.withColumn("clock", F.timestamp_millis("clock")).withWatermark("clock", interval(disorder))
+    advance = partial(_advance_by_ticks, millis(expiry.timeout), expiry.renew)
     return _with_timestamps(
         timed.groupBy("product_id").applyInPandasWithState(
             advance, _UPDATE, _STATE, "append", GroupStateTimeout.EventTimeTimeout
@@ -71,7 +71,7 @@ def track_by_ticks(
 def track_by_wall_clock(records: DataFrame, expiry: Expiry) -> DataFrame:
     """Like `track_by_ticks`, but every real micro-batch is a tick, and states expire by the wall clock."""
     sums = _tick_sums(records, F.lit(0).cast("bigint")).where(F.isnull("clock"))
-    advance = partial(_advance_by_wall_clock, micros(expiry.timeout), expiry.renew)
+    advance = partial(_advance_by_wall_clock, millis(expiry.timeout), expiry.renew)
     return _with_timestamps(
         sums.groupBy("product_id").applyInPandasWithState(
             advance, _UPDATE, _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
@@ -86,11 +86,11 @@ def stored_states(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def _with_timestamps(states: DataFrame) -> DataFrame:
-    return states.withColumns({name: F.timestamp_micros(name) for name in ("first_tick", "last_tick", "first_time")})
+    return states.withColumns({name: F.timestamp_millis(name) for name in ("first_tick", "last_tick", "first_time")})
 
 
 def _tick_sums(records: DataFrame, tick: Column) -> DataFrame:
-    slim = records.select("product_id", tick.alias("tick"), "score", F.unix_micros("event_time").alias("time"))
+    slim = records.select("product_id", tick.alias("tick"), "score", F.unix_millis("event_time").alias("time"))
     return slim.mapInArrow(_sum_in_task, _SUMS)
 
 
@@ -128,8 +128,7 @@ def _advance_by_ticks(
 
     state.update(current)
     if _can_expire(current, renew):
-        deadline_ms = (current.last_tick + timeout) // 1000
-        state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs(), 1))
+        state.setTimeoutTimestamp(max(current.last_tick + timeout, state.getCurrentWatermarkMs(), 1))
     yield pd.DataFrame(updates, columns=_UPDATE_COLUMNS)
 
 
@@ -143,10 +142,10 @@ def _advance_by_wall_clock(
 
     ((score, first_time),) = _merge_sums(chunks).values()
     earlier = _Attention(*state.get) if state.exists else None
-    current = _add(earlier, state.getCurrentProcessingTimeMs() * 1000, score, first_time)
+    current = _add(earlier, state.getCurrentProcessingTimeMs(), score, first_time)
     state.update(current)
     if _can_expire(current, renew):
-        state.setTimeoutDuration(timeout // 1000)
+        state.setTimeoutDuration(timeout)
     yield pd.DataFrame([(product, *current, False)], columns=_UPDATE_COLUMNS)
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from streamguard.functions.numbers import sum_if
 from streamguard.functions.payload import attention_message
-from streamguard.functions.text import decode_utf8
 from streamguard.functions.time import shift, window_start
 from streamguard.operators.parsing import accepted, parse_messages
 from streamguard.operators.screening import mark_listed
@@ -98,7 +97,7 @@ def start_without_denied(
 ) -> Job:
     """Write each changed product's records and score so far, split by whether their sender is listed."""
     parsed = parse_messages(messages, weights)
-    records = accepted(parsed).select("product_id", "score", decode_utf8(F.col("msg_key")).alias("sender"))
+    records = accepted(parsed).select("product_id", "score", "sender")
     denied = F.col("listed")
     totals = (
         mark_listed(records, denylist, "sender")

@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamguard.functions.text import decode_utf8
 from streamguard.functions.time import micros, window_start
 from streamguard.operators.joins import lookup, measure
 from streamguard.operators.parsing import accepted, parse_accesses, parse_messages
@@ -54,11 +53,10 @@ def start_burst_matching(
 
 def _cells(accesses: DataFrame, records: DataFrame, rule: RateLimit) -> DataFrame:
     """The cells of all senders, and those of visitors that are bursts."""
-    sender = decode_utf8(F.col("msg_key")).alias("name")
-    sent = records.select(sender, "product_id", F.col("event_time").alias("ts"), "score").where(F.isnotnull("name"))
+    sent = records.selectExpr("sender AS name", "product_id", "event_time AS ts", "score")
     return (
         accesses.select(*VISITOR, "ts")
-        .unionByName(sent, allowMissingColumns=True)
+        .unionByName(sent.where(F.isnotnull("name")), allowMissingColumns=True)
         .withColumn("window", F.unix_micros(window_start("ts", rule.window)))
         .groupBy(*_CELL)
         .agg(F.count("*").alias("rows"), F.sum("score").alias("score"))

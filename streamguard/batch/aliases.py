@@ -34,7 +34,7 @@ def unlisted_aliases(accesses: DataFrame, entries: DataFrame) -> DataFrame:
     """The unlisted names that shared ids lead to a listed one, with the nearest such name and the `hops` to it."""
     visitors = checkpoint(accesses.select(*VISITOR).distinct())
     linking_ids = visitors.groupBy("user_id").count().where(F.col("count") > 1).select("user_id")
-    links = lookup(visitors, materialize(linking_ids), "user_id", "left_semi")
+    links = lookup(visitors, materialize(linking_ids), "user_id", "semi")
 
     # Ids and names are both nodes, so an id with many names costs one edge per name, not one per pair.
     name_node, id_node = F.concat(F.lit("n"), "name"), F.concat(F.lit("i"), F.col("user_id").cast("string"))

@@ -67,7 +67,7 @@ def renamed_visitors(accesses: DataFrame, entries: DataFrame) -> DataFrame:
 def lookalike_names(accesses: DataFrame, entries: DataFrame) -> DataFrame:
     """All pairs of an unlisted visiting name and a listed one that, once folded, are at most one edit apart."""
     listed = listed_names(entries)
-    unlisted = _name_totals(accesses).join(listed, "name", "left_anti")
+    unlisted = _name_totals(accesses).join(listed, "name", "anti")
     left = materialize(unlisted.withColumn("left_text", fold("name")))
     right = materialize(listed.select(F.col("name").alias("black_name"), fold("name").alias("right_text")))
     pairs = within_one_edit(left.rows.select("left_text").toDF("text"), right.rows.select("right_text").toDF("text"))

@@ -3,11 +3,12 @@
 Names are compared exactly. Edits take effect in order of `changed_at`, and then of `change_id`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamguard.cluster import checkpoint
-from streamguard.operators.ordered import as_of, running_in_time
+from streamguard.functions.time import delivery_of
+from streamguard.operators.ordered import running_in_time
 from streamguard.operators.parsing import OK, accepted, rejected
 from streamguard.operators.screening import listed_names
 from streamguard.sinks.tables import SnapshotTable
@@ -86,10 +87,20 @@ def decisions(changes: DataFrame) -> DataFrame:
     )
 
 
-def listed_at(probes: DataFrame, entries: DataFrame, changes: DataFrame) -> DataFrame:
-    """Those of the distinct `probes` whose `name` is on the edited list at their instant `at`."""
-    relevant = _timeline(entries, changes).join(probes.select("name").distinct(), "name", "left_semi")
-    return as_of(probes, relevant, ["name"], "at", "listed").where("listed").drop("listed")
+def listed_deliveries(entries: DataFrame, changes: DataFrame) -> DataFrame:
+    """The runs of deliveries at whose end a `name` is listed: `since` one and `until` another, null if unbounded.
+
+    Only a name's last edit in each delivery counts, so it has at most one row per delivery.
+    """
+    in_order = Window.partitionBy("name").orderBy("since")
+    return (
+        _timeline(entries, changes)
+        .groupBy("name", delivery_of("at").alias("since"))
+        .agg(F.coalesce(F.max_by("listed", "at"), F.lit(True)).alias("listed"))
+        .withColumn("until", F.lead("since").over(in_order))
+        .where("listed")
+        .drop("listed")
+    )
 
 
 def history(entries: DataFrame, changes: DataFrame) -> DataFrame:

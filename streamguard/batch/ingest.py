@@ -51,5 +51,5 @@ def load_clean_deliveries(parsed: DataFrame, table: SnapshotTable) -> DataFrame:
     clean = verdicts.reshaped(verdicts.rows.where("accepted").select("delivery"))
     dated = parsed.withColumn("delivery", delivery_of())
     # The verdicts have vouched for these rows; a strict check here would also see the other deliveries.
-    table.replace(lookup(dated, clean, "delivery", "left_semi").drop("status"))
+    table.replace(lookup(dated, clean, "delivery", "semi").drop("status"))
     return verdicts.rows

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 
 def get_session(app_name: str, master: str | None = None) -> SparkSession:
     """Get or create a session. Without `master`, spark-submit's settings decide where it runs."""
@@ -46,6 +51,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side(spark: SparkSession, first: Callable[[], Result], *others: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at once and return their results. A failure is raised when all have ended."""
+    with ThreadPoolExecutor() as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(future.result() for future in pending)]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost partitions are recomputed."""

@@ -40,7 +40,7 @@ def recommend(records: DataFrame, places: int = 10, refinements: int = 1) -> Dat
     )
     unseen = (
         lookup(wanted.drop("pairs"), rankings, ["taste", "rank"])
-        .join(interests.select("sender", "product_id"), ["sender", "product_id"], "left_anti")
+        .join(interests.select("sender", "product_id"), ["sender", "product_id"], "anti")
         .groupBy("sender", "product_id")
         .agg(*(F.min(F.when(F.col("choice") == choice, F.col("rank"))).alias(f"rank_{choice}") for choice in (0, 1)))
     )

@@ -78,7 +78,7 @@ def _first_pointers(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     known = materialize(sources.select("node").distinct())
     marks = known.reshaped(known.rows.select(F.col("node").alias("neighbour"), F.lit(True).alias("arrived")))
-    ways = lookup(lookup(_both_ways(_simple(edges)), known, "node", "left_anti"), marks, "neighbour", "left")
+    ways = lookup(lookup(_both_ways(_simple(edges)), known, "node", "anti"), marks, "neighbour", "left")
     one_edge = F.lit(1).cast("bigint")
     offer = F.struct(one_edge.alias("distance"), F.col("neighbour").alias("source"))
     return ways.select(

@@ -53,8 +53,10 @@ def materialize(rows: DataFrame) -> Sized:
     return Sized(stored, **observation.get)
 
 
-def lookup(rows: DataFrame, table: Sized, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to `table` on equal keys; `how` is inner, left, left_semi or left_anti.
+def lookup(
+    rows: DataFrame, table: Sized, on: str | Sequence[str], how: str = "inner", also: Sequence[Column] = ()
+) -> DataFrame:
+    """Join `rows` to `table` on equal keys and the conditions in `also`; `how` is inner, left, semi or anti.
 
     A table within the broadcast limit is broadcast, and the rows stay where they are. Otherwise both sides
     are shuffled: the rows of a hot key are spread over all partitions, and its table rows are copied to
@@ -62,13 +64,20 @@ def lookup(rows: DataFrame, table: Sized, on: str | Sequence[str], how: str = "i
     """
     keys = [on] if isinstance(on, str) else list(on)
     if table.fits_broadcast():
-        return rows.join(F.broadcast(table.rows), keys, how)
+        return _join(rows, F.broadcast(table.rows), keys, how, also)
 
     ways = F.lit(_STREAM_SALTS) if rows.isStreaming else _ways_to_spread(rows, keys)
     # The salt comes from the input partition, not from the row, so that exact copies are spread too.
     spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
-    copies = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    needed = table.rows.distinct() if how in ("semi", "anti") else table.rows
+    copies = needed.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return _join(spread, copies, [*keys, "_salt"], how, also).drop("_salt")
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, also: Sequence[Column]) -> DataFrame:
+    renamed = {key: f"_table_{key}" for key in keys}
+    equal = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), [*equal, *also], how).drop(*renamed.values())
 
 
 def _ways_to_spread(rows: DataFrame, keys: list[str]) -> Column:

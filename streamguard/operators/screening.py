@@ -18,12 +18,11 @@ def either_list(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def drop_listed(rows: DataFrame, denylist: DataFrame, column: str = "name") -> DataFrame:
     """The rows whose `column` is not on the list. A null is never on it."""
-    names = measure(denylist.select("black_name")).reshaped(listed_names(denylist, column))
-    return lookup(rows, names, column, "left_anti").select(*rows.columns)
+    return lookup(rows, measure(denylist.select(F.col("black_name").alias(column))), column, "anti")
 
 
 def mark_listed(rows: DataFrame, denylist: DataFrame, column: str = "name") -> DataFrame:
     """All rows, with `listed` telling whether their `column` is on the list."""
     marks = listed_names(denylist, column).withColumn("listed", F.lit(True))
     marked = lookup(rows, measure(denylist.select("black_name")).reshaped(marks), column, "left")
-    return marked.select(*rows.columns, F.isnotnull("listed").alias("listed"))
+    return marked.withColumn("listed", F.isnotnull("listed"))

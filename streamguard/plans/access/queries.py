@@ -17,9 +17,9 @@ def access_counts_append_stream(spark: SparkSession, data_dir: str, work_dir: st
     counts = run.log("counts", live.FINAL_COUNTS)
 
     def start(feed: Deliveries, options: StreamOptions) -> Job:
-        return live.start_final_counts(feed.stream, counts.append, options, current_delivery=feed.current)
+        return live.start_final_counts(feed.stream, counts.append, options, closed_by=feed.previous)
 
-    run.play_by_delivery("access_lines", start)
+    run.play_by_delivery("access_lines", start, flush=True)
     return counts.read()
 
 

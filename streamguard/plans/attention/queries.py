@@ -12,6 +12,7 @@ from streamguard.sources.archive import Archive
 from streamguard.streaming import attention as live
 from streamguard.streaming import attention_windows as windows
 from streamguard.streaming import bursts
+from streamguard.streaming.wall_clock import start_wall_clock
 
 _TOPIC = "behavior_messages"
 
@@ -37,9 +38,7 @@ def attention_idle_expiry_stream(spark: SparkSession, data_dir: str, work_dir: s
     run = Run(spark, data_dir, work_dir)
     ended = run.log("ended", live.SUMMARIES)
     run.play_in_order(_TOPIC, lambda feed, options: live.start_idle_expiry(feed, ended.append, options))
-    if not ended.batches():
-        return ended.read()
-    return ended.read().unionByName(run.store("alive", live.live_summaries(spark, run.options())))
+    return ended.read().unionByName(live.live_summaries(spark, run.options()))
 
 
 def attention_wall_clock_stream(
@@ -55,7 +54,7 @@ def attention_wall_clock_stream(
     """
     run = Run(spark, data_dir, work_dir)
     updates, topic = run.log("updates", live.UPDATES), run.deliveries(_TOPIC)
-    with live.start_wall_clock(topic.stream, updates.append, run.options(pace), Expiry(timeout, renew=True)) as job:
+    with start_wall_clock(topic.stream, updates.append, run.options(pace), Expiry(timeout, renew=True)) as job:
         for _ in topic.release():
             time.sleep(pace.total_seconds())
         if not topic.is_empty():

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamguard.cluster import new_work_folder
+from streamguard.cluster import new_work_folder, session_settings
 from streamguard.sinks.folders import Folder
 from streamguard.sinks.tables import LogTable, SnapshotTable
 from streamguard.sources import schemas
@@ -19,6 +19,8 @@ from streamguard.streaming.runtime import Job, StreamOptions
 BATCH_BYTES = "spark.streamguard.batchBytes"
 _BATCH_BYTES_PER_CORE = 256 << 20
 
+_NO_BATCHES_BETWEEN_DELIVERIES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 class Run(Archive):
     """One run of a query on an archive.
@@ -66,14 +68,23 @@ class Run(Archive):
         return Deliveries(self.table(table), self.work.child("deliveries"))
 
     def play_by_delivery(
-        self, table: str, start: Callable[[Deliveries, StreamOptions], Job], quarantine: bool = False
+        self,
+        table: str,
+        start: Callable[[Deliveries, StreamOptions], Job],
+        quarantine: bool = False,
+        flush: bool = False,
     ) -> None:
-        """Run a job on a stored feed with one micro-batch per delivery."""
+        """Run a job on a stored feed with one micro-batch per delivery, and with `flush` an empty one at the end."""
         deliveries = self.deliveries(table)
-        with start(deliveries, self.options(timedelta(0), quarantine)) as job:
+        with session_settings(self.spark, _NO_BATCHES_BETWEEN_DELIVERIES):
+            job = start(deliveries, self.options(timedelta(0), quarantine))
+        with job:
             job.catch_up()
             for _ in deliveries.release():
                 job.catch_up()
+            if flush:
+                deliveries.flush()
+                job.catch_up()
 
     def play_in_order(
         self, table: str, start: Callable[[DataFrame, StreamOptions], Job], quarantine: bool = False

@@ -34,6 +34,10 @@ class Folder:
             self._files.mkdirs(self._root)
         return self.path
 
+    def is_on_local_disk(self) -> bool:
+        """Whether the path is a plain file path, as opposed to one on HDFS or in an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """The bytes of all files below the path."""
         return self._files.getContentSummary(self._root).getLength()

@@ -9,6 +9,11 @@ from pyspark.sql.types import StructType
 from streamguard.sinks.folders import Folder
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in the given columns. The optimiser knows that, and drops them from any plan."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+
+
 class LogTable:
     """A table that grows by one folder `batch=N` per micro-batch. It belongs to one stream checkpoint.
 

@@ -2,12 +2,11 @@
 
 import uuid
 from collections.abc import Iterator
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamguard.functions.time import instant, micros, window_start
+from streamguard.functions.time import delivery_of, instant, shift
 from streamguard.settings import DELIVERY
 from streamguard.sinks.folders import Folder
 from streamguard.sources.feeds import parquet_feed
@@ -21,29 +20,35 @@ class Deliveries:
     `path` takes only the deliveries after the newest one there.
     """
 
-    def __init__(self, feed: DataFrame, path: str, length: timedelta = DELIVERY) -> None:
+    def __init__(self, feed: DataFrame, path: str) -> None:
         spark = feed.sparkSession
+        self._nothing = feed.limit(0)
         self._inbox = Folder(spark, f"{path}/inbox")
         self._waiting = Folder(spark, f"{path}/waiting-{uuid.uuid4().hex}")
-        self._newest = max(self._inbox.numbers("start"), default=None)
+        self._released = self._inbox.numbers("start")
         self.stream = parquet_feed(spark, self._inbox.create(), feed.schema.toDDL())
 
-        if self._newest is not None:
-            feed = feed.where(F.col("arrived_at") >= instant(self._newest + micros(length)))
-        dated = feed.withColumn("start", F.unix_micros(window_start("arrived_at", length)))
-        dated.write.partitionBy("start").parquet(self._waiting.path)
+        if self._released:
+            feed = feed.where(F.col("arrived_at") >= shift(delivery_of(instant(self._released[-1])), DELIVERY))
+        feed.withColumn("start", F.unix_micros(delivery_of())).write.partitionBy("start").parquet(self._waiting.path)
 
     def release(self) -> Iterator[int]:
         """Move one delivery to the inbox per step, oldest first, and give its start in epoch microseconds."""
         for start in self._waiting.numbers("start"):
-            self._newest = start
+            self._released.append(start)
             self._waiting.move(f"start={start}", self._inbox.child(f"start={start}"))
             yield start
 
-    def current(self) -> Column:
-        """The start of the delivery that was released last."""
-        return instant(self._newest)
+    def flush(self) -> None:
+        """Release a file without rows, whose batch lets a job act on the watermark of the last delivery."""
+        if self._released:
+            self._released.append(self._released[-1] + 1)
+            self._inbox.publish(f"start={self._released[-1]}", self._nothing)
+
+    def previous(self) -> Column:
+        """The start of the delivery before the newest release. It set the watermark of that release's batch."""
+        return delivery_of(instant(self._released[-2] if len(self._released) > 1 else None))
 
     def is_empty(self) -> bool:
         """Whether no delivery has been released yet."""
-        return self._newest is None
+        return not self._released

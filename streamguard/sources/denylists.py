@@ -89,7 +89,7 @@ class JdbcDenylist:
         end with for these visitors, and every attempt inserts only what is still missing.
         """
         entries = entries.select("black_id", "black_name")
-        present = self.read().join(entries.distinct(), ["black_id", "black_name"], "left_semi")
+        present = self.read().join(entries.distinct(), ["black_id", "black_name"], "semi")
         folder = Folder(self._spark, receipt)
         if not folder.has("wanted"):
             folder.publish("wanted", present.unionByName(entries))

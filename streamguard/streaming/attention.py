@@ -4,18 +4,20 @@
 after the field `avg` of the published messages.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamguard.functions.payload import attention_message
 from streamguard.functions.time import shift, window_start
-from streamguard.operators.parsing import accepted, parse_messages
+from streamguard.operators.parsing import parse_messages
 from streamguard.settings import SESSION_GAP, Expiry, Weights
 from streamguard.sinks import Sink
-from streamguard.streaming.attention_state import stored_states, track_by_ticks, track_by_wall_clock
-from streamguard.streaming.runtime import Job, Output, StreamOptions, start
+from streamguard.streaming.attention_state import AttentionStates
+from streamguard.streaming.runtime import Job, StreamOptions, start_per_batch
 
 LIVE_EXPIRY = Expiry(timedelta(seconds=30))
 PUBLISH_EXPIRY = Expiry(timedelta(minutes=5))
@@ -43,22 +45,8 @@ def start_live(
     weights: Weights = Weights(),
 ) -> Job:
     """Write `UPDATES`: a product's attention for each of its ticks, and a row of zeros when its state ends."""
-    parsed = parse_messages(messages, weights)
-    states = track_by_ticks(accepted(parsed), expiry)
-    return start(options, Output("attention", _as_updates(states, expiry), updates), parsed)
-
-
-def start_wall_clock(
-    messages: DataFrame,
-    updates: Sink,
-    options: StreamOptions,
-    expiry: Expiry = Expiry(LIVE_EXPIRY.timeout, renew=True),
-    weights: Weights = Weights(),
-) -> Job:
-    """Write `UPDATES` per real micro-batch. Idle states end by the wall clock, even if the topic is silent."""
-    parsed = parse_messages(messages, weights)
-    states = track_by_wall_clock(accepted(parsed), expiry)
-    return start(options, Output("attention", _as_updates(states, expiry), updates), parsed)
+    report = partial(_as_updates, expiry=expiry)
+    return _start_tracking(parse_messages(messages, weights), expiry, report, updates, options)
 
 
 def start_publisher(
@@ -69,15 +57,7 @@ def start_publisher(
     weights: Weights = Weights(),
 ) -> Job:
     """Write `PUBLISHED`: a keyed JSON message per product and tick. The end of a state publishes nothing."""
-    parsed = parse_messages(messages, weights)
-    window = window_start("last_tick", _MESSAGE_WINDOW, _MESSAGE_OFFSET).alias("window_start")
-    figures = (
-        track_by_ticks(accepted(parsed), expiry)
-        .where(~F.col("expired"))
-        .select("product_id", window, F.col("last_tick").alias("tick"), "now_data", "avg_data")
-    )
-    message = attention_message(_MESSAGE_WINDOW, avg="avg_data", now="now_data")
-    return start(options, Output("attention", figures.withColumns(message), topic), parsed)
+    return _start_tracking(parse_messages(messages, weights), expiry, _as_messages, topic, options)
 
 
 def start_idle_expiry(
@@ -88,14 +68,23 @@ def start_idle_expiry(
     weights: Weights = Weights(),
 ) -> Job:
     """Append `SUMMARIES`: one row per state, when a silence longer than `timeout` ends and removes it."""
-    parsed = parse_messages(messages, weights)
-    endings = track_by_ticks(accepted(parsed), Expiry(timeout, renew=True)).where("expired")
-    return start(options, Output("attention", _as_summaries(endings), ended), parsed)
+    return _start_tracking(parse_messages(messages, weights), Expiry(timeout, renew=True), _as_endings, ended, options)
 
 
 def live_summaries(spark: SparkSession, options: StreamOptions) -> DataFrame:
     """`SUMMARIES` of the states that one of these jobs holds after its last batch."""
-    return _as_summaries(stored_states(spark, options.checkpoint_of("attention")))
+    return _as_summaries(AttentionStates(spark, options.checkpoint_of("states")).alive())
+
+
+def _start_tracking(
+    parsed: DataFrame, expiry: Expiry, report: Callable[[DataFrame], DataFrame], sink: Sink, options: StreamOptions
+) -> Job:
+    states = AttentionStates(parsed.sparkSession, options.checkpoint_of("states"))
+
+    def handle(records: DataFrame, batch_id: int) -> None:
+        sink(report(states.advance(records, batch_id, expiry)), batch_id)
+
+    return start_per_batch(options, "attention", parsed, handle)
 
 
 def _as_updates(states: DataFrame, expiry: Expiry) -> DataFrame:
@@ -112,6 +101,19 @@ def _as_updates(states: DataFrame, expiry: Expiry) -> DataFrame:
     )
 
 
+def _as_messages(states: DataFrame) -> DataFrame:
+    window = window_start("last_tick", _MESSAGE_WINDOW, _MESSAGE_OFFSET).alias("window_start")
+    return (
+        states.where(~F.col("expired"))
+        .select("product_id", window, F.col("last_tick").alias("tick"), "now_data", "avg_data")
+        .withColumns(attention_message(_MESSAGE_WINDOW, avg="avg_data", now="now_data"))
+    )
+
+
+def _as_endings(states: DataFrame) -> DataFrame:
+    return _as_summaries(states.where("expired"))
+
+
 def _as_summaries(states: DataFrame) -> DataFrame:
     updated = (F.col("last_tick") > F.col("first_tick")).alias("updated")
     return states.select(*states.drop("expired").columns, updated, "expired")

@@ -1,176 +1,101 @@
-"""Each product's running attention, as keyed state that expires.
+"""Each product's running attention, as a state that ticks of arrival time advance and end.
 
-Records are summed per product and tick inside the task that reads them. Only those sums are shuffled to the
-state, so a product with a third of all records costs its task about as much as any other.
-Times cross into Python as epoch milliseconds, because pandas timestamps end in the year 2262.
+Ticks stand for batches, and the newest tick of any product for the clock, so the result is the same wherever
+real batches are cut. Records are summed per product and tick before the shuffle, and window functions do the
+rest: a product with a third of all records costs its task no more than any other, and no row enters Python.
 """
 
-import sys
-from collections.abc import Iterable, Iterator
-from datetime import timedelta
-from functools import partial
-from itertools import islice
-from typing import NamedTuple
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from streamguard.functions.time import interval, millis, window_start
+from streamguard.functions.time import instant, shift, window_start
 from streamguard.settings import TICK, Expiry
+from streamguard.streaming.state_table import State, StateTable
 
-# Tasks get this module's code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# `now_data` sums a state's last tick and `avg_data` all its ticks; `first_time` is the earliest of its first.
+_FIGURES = ("product_id", "first_tick", "last_tick", "now_data", "avg_data", "first_time")
 
+# A step is a state after one tick. It is the state's last if `deadline` passes before the product's `next_tick`.
+_STEPS = (
+    "product_id string, first_tick timestamp, last_tick timestamp, now_data double, avg_data double, "
+    "first_time timestamp, changed boolean, deadline timestamp, next_tick timestamp"
+)
 
-class _Attention(NamedTuple):
-    """A product's state: `now_data` sums its last tick, `avg_data` all ticks; `first_time` is of the first."""
 
-    first_tick: int
-    last_tick: int
-    now_data: float
-    avg_data: float
-    first_time: int
+class AttentionStates:
+    """The states of all products, kept at `path` from batch to batch."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = StateTable(spark, path, _STEPS, {"clock": F.unix_micros(F.max("last_tick"))})
 
-_STATE = "first_tick bigint, last_tick bigint, now_data double, avg_data double, first_time bigint"
-_UPDATE = f"product_id string, {_STATE}, expired boolean"
-_UPDATE_COLUMNS = pd.Index(["product_id", *_Attention._fields, "expired"])
-_SUMS = "product_id string, tick bigint, score double, first_time bigint, clock bigint"
+    def advance(self, records: DataFrame, batch_id: int, expiry: Expiry) -> DataFrame:
+        """Take in a batch. Returns each state after each of its ticks, and once more, `expired`, if it ends.
 
-# How many Arrow batches a task sums at once: a million records, at Spark's default batch size.
-_BATCHES_PER_SUM = 100
+        A tick that spans two batches is returned again, complete. A record that comes after a newer tick of its
+        product, as when a topic's partitions are read unevenly, counts towards that newer tick.
+        """
+        ticks = _ticks(records, _alive(self._table.before(batch_id)))
+        state = self._table.commit(_steps(ticks, expiry), batch_id)
+        reports = F.array(F.when(F.col("changed"), False), F.when(_ends(state), True))
+        return state.rows.select(*_FIGURES, F.explode(reports).alias("expired")).where(F.isnotnull("expired"))
 
+    def alive(self) -> DataFrame:
+        """The states that have not ended by the last batch, in the columns that `advance` returns."""
+        return _alive(self._table.newest()).withColumn("expired", F.lit(False))
 
-def track_by_ticks(
-    records: DataFrame, expiry: Expiry, tick: timedelta = TICK, disorder: timedelta = timedelta(0)
-) -> DataFrame:
-    """A product's state after each of its ticks, and once more, `expired`, when it ends. Use append mode.
 
-    Ticks of `arrived_at` stand for batches, and the newest tick of any product for the clock. So the result
-    is the same wherever real batches are cut; a tick that spans two is reported again, complete.
+def _ends(state: State) -> Column:
+    return (F.col("deadline") < F.coalesce("next_tick", instant(state.marks["clock"]))).eqNullSafe(True)
 
-    Endings wait for another `disorder`, in case the source's partitions are read unevenly. A record that
-    comes after a newer tick of its product is not lost: it counts towards that newer tick.
-    """
-    # Only the extra clock rows have a `clock`, so the watermark drives the timeouts and drops no sums.
-    sums = _tick_sums(records, F.unix_millis(window_start("arrived_at", tick)))
-    timed = sums.withColumn("clock", F.timestamp_millis("clock")).withWatermark("clock", interval(disorder))
-    advance = partial(_advance_by_ticks, millis(expiry.timeout), expiry.renew)
-    return _with_timestamps(
-        timed.groupBy("product_id").applyInPandasWithState(
-            advance, _UPDATE, _STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
+
+def _alive(state: State) -> DataFrame:
+    return state.rows.where(F.isnull("next_tick") & ~_ends(state)).select(*_FIGURES)
 
 
-def track_by_wall_clock(records: DataFrame, expiry: Expiry) -> DataFrame:
-    """Like `track_by_ticks`, but every real micro-batch is a tick, and states expire by the wall clock."""
-    sums = _tick_sums(records, F.lit(0).cast("bigint")).where(F.isnull("clock"))
-    advance = partial(_advance_by_wall_clock, millis(expiry.timeout), expiry.renew)
-    return _with_timestamps(
-        sums.groupBy("product_id").applyInPandasWithState(
-            advance, _UPDATE, _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
+def _ticks(records: DataFrame, carried: DataFrame) -> DataFrame:
+    """Each tick of a product as a state of its own. A carried state takes in the ticks up to its last."""
+    sums = records.groupBy("product_id", window_start("arrived_at", TICK).alias("tick")).agg(
+        F.sum("score").alias("score"), F.min("event_time").alias("earliest")
+    )
+    past_first_tick = F.col("first_tick") < F.col("last_tick")
+    return (
+        sums.unionByName(carried, allowMissingColumns=True)
+        .withColumn("last_tick", F.greatest("tick", F.max("last_tick").over(Window.partitionBy("product_id"))))
+        .groupBy("product_id", "last_tick")
+        .agg(
+            F.min(F.coalesce("first_tick", "last_tick")).alias("first_tick"),
+            F.sum(F.coalesce("now_data", "score")).alias("now_data"),
+            F.sum(F.coalesce("avg_data", "score")).alias("avg_data"),
+            F.coalesce(
+                F.min(F.when(past_first_tick, F.col("first_time"))), F.min(F.coalesce("first_time", "earliest"))
+            ).alias("first_time"),
+            (F.count("tick") > 0).alias("changed"),
         )
     )
 
 
-def stored_states(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The states that have not ended, as the checkpoint of a tracking query holds them."""
-    states = spark.read.format("statestore").load(checkpoint)
-    return _with_timestamps(states.select("key.product_id", "value.groupState.*", F.lit(False).alias("expired")))
-
-
-def _with_timestamps(states: DataFrame) -> DataFrame:
-    return states.withColumns({name: F.timestamp_millis(name) for name in ("first_tick", "last_tick", "first_time")})
-
-
-def _tick_sums(records: DataFrame, tick: Column) -> DataFrame:
-    slim = records.select("product_id", tick.alias("tick"), "score", F.unix_millis("event_time").alias("time"))
-    return slim.mapInArrow(_sum_in_task, _SUMS)
-
-
-def _sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum per product and tick, and add a row without a product that carries the newest tick as `clock`."""
-    while some := list(islice(batches, _BATCHES_PER_SUM)):
-        groups = pa.Table.from_batches(some).group_by(["product_id", "tick"], use_threads=False)
-        sums = groups.aggregate([("score", "sum"), ("time", "min")])
-        sums = sums.select(["product_id", "tick", "score_sum", "time_min"])
-        clock = pa.table({"clock": [pc.max(sums["tick"])]})
-        both = pa.concat_tables([sums, clock], promote_options="default")
-        yield from both.rename_columns(["product_id", "tick", "score", "first_time", "clock"]).to_batches()
-
-
-def _advance_by_ticks(
-    timeout: int, renew: bool, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    (product,) = key
-    if product is None:
-        return
-    if state.hasTimedOut:
-        yield _expire(product, state)
-        return
-
-    current = _Attention(*state.get) if state.exists else None
-    updates = []
-    for tick, (score, first_time) in sorted(_merge_sums(chunks).items()):
-        if current and _can_expire(current, renew) and tick > current.last_tick + timeout:
-            updates.append((product, *current, True))
-            current = None
-        current = _add(current, tick, score, first_time)
-        if updates and updates[-1][1:3] == current[:2]:
-            updates.pop()
-        updates.append((product, *current, False))
-
-    state.update(current)
-    if _can_expire(current, renew):
-        state.setTimeoutTimestamp(max(current.last_tick + timeout, state.getCurrentWatermarkMs(), 1))
-    yield pd.DataFrame(updates, columns=_UPDATE_COLUMNS)
-
-
-def _advance_by_wall_clock(
-    timeout: int, renew: bool, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    (product,) = key
-    if state.hasTimedOut:
-        yield _expire(product, state)
-        return
-
-    ((score, first_time),) = _merge_sums(chunks).values()
-    earlier = _Attention(*state.get) if state.exists else None
-    current = _add(earlier, state.getCurrentProcessingTimeMs(), score, first_time)
-    state.update(current)
-    if _can_expire(current, renew):
-        state.setTimeoutDuration(timeout)
-    yield pd.DataFrame([(product, *current, False)], columns=_UPDATE_COLUMNS)
-
-
-def _merge_sums(chunks: Iterable[pd.DataFrame]) -> dict[int, tuple[float, int]]:
-    """The score and the earliest event time of each tick, from the partial sums of all tasks."""
-    ticks: dict[int, tuple[float, int]] = {}
-    for chunk in chunks:
-        for tick, score, time in zip(*(chunk[name].tolist() for name in ("tick", "score", "first_time"))):
-            total, earliest = ticks.get(tick, (0.0, time))
-            ticks[tick] = (total + score, min(earliest, time))
-    return ticks
-
-
-def _add(current: _Attention | None, tick: int, score: float, first_time: int) -> _Attention:
-    if current is None:
-        return _Attention(tick, tick, score, score, first_time)
-    now = score if tick > current.last_tick else current.now_data + score
-    return current._replace(last_tick=max(tick, current.last_tick), now_data=now, avg_data=current.avg_data + score)
-
-
-def _can_expire(current: _Attention, renew: bool) -> bool:
-    return renew or current.first_tick == current.last_tick
-
-
-def _expire(product: str, state: GroupState) -> pd.DataFrame:
-    ending = pd.DataFrame([(product, *state.get, True)], columns=_UPDATE_COLUMNS)
-    state.remove()
-    return ending
+def _steps(ticks: DataFrame, expiry: Expiry) -> DataFrame:
+    """Join the ticks into states, and give each the figures of its state so far."""
+    in_product = Window.partitionBy("product_id").orderBy("last_tick")
+    in_state = Window.partitionBy("product_id", "state_no").orderBy("last_tick")
+    in_time = F.col("last_tick") <= shift(F.lag("last_tick").over(in_product), expiry.timeout)
+    linked = ticks.withColumn("goes_on", in_time.eqNullSafe(True) | (F.col("first_tick") < F.col("last_tick")))
+    deadline = shift("last_tick", expiry.timeout)
+    if not expiry.renew:
+        # A state that has gone on once goes on for good.
+        linked = linked.withColumn("goes_on", F.bool_or("goes_on").over(in_product))
+        deadline = F.when(~F.col("goes_on"), deadline)
+    numbered = linked.withColumns(
+        {"state_no": F.count_if(~F.col("goes_on")).over(in_product), "next_tick": F.lead("last_tick").over(in_product)}
+    )
+    return numbered.select(
+        "product_id",
+        F.first("first_tick").over(in_state).alias("first_tick"),
+        "last_tick",
+        "now_data",
+        F.sum("avg_data").over(in_state).alias("avg_data"),
+        F.first("first_time").over(in_state).alias("first_time"),
+        "changed",
+        deadline.alias("deadline"),
+        "next_tick",
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from streamguard.functions.numbers import sum_if
 from streamguard.functions.payload import attention_message
 from streamguard.functions.time import shift, window_start
-from streamguard.operators.parsing import accepted, parse_messages
+from streamguard.operators.parsing import parse_messages
 from streamguard.operators.screening import mark_listed
 from streamguard.operators.windows import aggregate_sessions, product_windows, score_totals
 from streamguard.settings import CURVE_WINDOW, SESSION_GAP, TREND_WINDOW, Weights
@@ -45,7 +45,7 @@ def start_window_publisher(
     """Publish a product's mean and summed score in a window as a keyed JSON message, whenever they change."""
     parsed = parse_messages(messages, weights)
     published = (
-        product_windows(accepted(parsed), length)
+        product_windows(options.valid_rows(parsed), length)
         .select("product_id", "window_start", "avg_score", "sum_score")
         .withColumns(attention_message(length, avg="avg_score", now="sum_score"))
     )
@@ -62,7 +62,7 @@ def start_sliding_average(
 ) -> Job:
     """Write the changed points of each product's average over `length`, which has a point every `slide`."""
     parsed = parse_messages(messages, weights)
-    curve = product_windows(accepted(parsed), length, slide)
+    curve = product_windows(options.valid_rows(parsed), length, slide)
     return start(options, Output("points", curve, points, "update"), parsed)
 
 
@@ -71,7 +71,7 @@ def start_active_products(
 ) -> Job:
     """Announce each product once per window in which it has a record, as soon as the first one comes."""
     parsed = parse_messages(messages)
-    pairs = first_seen(accepted(parsed), [window_start("event_time", length).alias("window_start"), "product_id"])
+    pairs = first_seen(options.valid_rows(parsed), [window_start("event_time", length).alias("window_start"), "product_id"])
     active = pairs.select("window_start", shift("window_start", length).alias("window_end"), "product_id")
     return start(options, Output("active", active, announcements, "update"), parsed)
 
@@ -88,7 +88,7 @@ def start_sessions(
     A late record can lengthen a spell or join two, so each batch's rows replace those of the one before.
     """
     parsed = parse_messages(messages, weights)
-    spells = aggregate_sessions(accepted(parsed), ["product_id"], "event_time", score_totals(), gap)
+    spells = aggregate_sessions(options.valid_rows(parsed), ["product_id"], "event_time", score_totals(), gap)
     return start(options, Output("sessions", spells, sessions, "complete", _LOCAL_SESSIONS), parsed)
 
 
@@ -97,7 +97,7 @@ def start_without_denied(
 ) -> Job:
     """Write each changed product's records and score so far, split by whether their sender is listed."""
     parsed = parse_messages(messages, weights)
-    records = accepted(parsed).select("product_id", "score", "sender")
+    records = options.valid_rows(parsed).select("product_id", "score", "sender")
     denied = F.col("listed")
     totals = (
         mark_listed(records, denylist, "sender")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamguard.functions.time import micros, window_start
 from streamguard.operators.joins import lookup, measure
-from streamguard.operators.parsing import accepted, parse_accesses, parse_messages
+from streamguard.operators.parsing import parse_accesses, parse_messages
 from streamguard.settings import VISITOR, RateLimit, Weights
 from streamguard.sinks import Sink
 from streamguard.sinks.tables import LogTable
@@ -38,7 +38,7 @@ def start_burst_matching(
     if horizon <= timedelta(0) or horizon % rule.window:
         raise ValueError("the horizon must be a whole number of windows")
     parsed_lines, parsed_messages = parse_accesses(lines), parse_messages(messages, weights)
-    changed_cells = _cells(accepted(parsed_lines), accepted(parsed_messages), rule)
+    changed_cells = _cells(options.valid_rows(parsed_lines), options.valid_rows(parsed_messages), rule)
     cells = LogTable(lines.sparkSession, options.checkpoint_of("cells"), _CELLS)
     step = micros(rule.window)
     reach = micros(horizon) - step

@@ -1,22 +1,25 @@
 """The self-updating denylist: visitors over the rate limit are added to the list that filters them."""
 
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamguard.cluster import side_by_side
 from streamguard.functions.time import delivery_of, instant, micros, window_start
-from streamguard.operators.parsing import accepted, parse_accesses
+from streamguard.operators.parsing import parse_accesses
 from streamguard.operators.screening import drop_listed
 from streamguard.settings import VISITOR, RateLimit
 from streamguard.sinks import Sink
-from streamguard.sinks.tables import SnapshotTable
 from streamguard.sources.denylists import DenylistTable
-from streamguard.streaming.runtime import Job, Output, StreamOptions, start
+from streamguard.streaming.runtime import Job, StreamOptions, start_per_batch
+from streamguard.streaming.state_table import State, StateTable
 
 OFFENDERS = "black_id bigint, black_name string, window_start timestamp, accesses bigint, delivery timestamp"
 _COUNTS = "user_id bigint, name string, window_start timestamp, accesses bigint, ts timestamp, arrived_at timestamp"
 
+_BEFORE_ALL_TIME = -(2**63)
+
 
 def start_feedback(
     lines: DataFrame,
@@ -34,67 +37,46 @@ def start_feedback(
     the join is made per batch, and the counts that follow it are kept in a table in the checkpoint folder.
     That table holds only the windows that were open when its batch began.
     """
-    parsed = parse_accesses(lines)
-    counts = _OpenCounts(SnapshotTable(lines.sparkSession, options.checkpoint_of("counts"), _COUNTS), rule)
+    breach = F.col("accesses") >= rule.limit
+    # The window of the greatest ts is always open, so the counts themselves carry the watermark.
+    marks = {
+        "greatest_ts": F.unix_micros(F.max("ts")),
+        "delivery": F.unix_micros(F.max(delivery_of())),
+        "first_breach": F.unix_micros(F.min(F.when(breach, F.col("window_start")))),
+    }
+    counts = StateTable(lines.sparkSession, options.checkpoint_of("counts"), _COUNTS, marks)
 
     def handle(accesses: DataFrame, batch_id: int) -> None:
+        passed = drop_listed(accesses, denylist.read())
         # The counts are committed first. A repeated batch keeps them, although the list has moved on.
-        counts.add(drop_listed(accesses, denylist.read()), batch_id)
-        offenders = counts.offenders(batch_id)
-        receipt = options.checkpoint_of(f"receipts/{batch_id}")
-        if not offenders.isEmpty():
-            denylist.append(offenders.select("black_id", "black_name"), receipt)
-        display(offenders, batch_id)
-
-    return start(options, Output("offenders", accepted(parsed).select(*VISITOR, "ts", "arrived_at"), handle), parsed)
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """The greatest `ts` and the newest delivery counted up to a batch, in epoch microseconds."""
-
-    batch_id: int
-    ts: int | None
-    delivery: int | None
-
-
-class _OpenCounts:
-    """Visitor counts per window, with one version per batch."""
-
-    def __init__(self, table: SnapshotTable, rule: RateLimit) -> None:
-        self._table = table
-        self._rule = rule
-        self._known: _Progress | None = None
-
-    def add(self, accesses: DataFrame, batch_id: int) -> None:
-        """Commit the counts after a batch, leaving out the windows that were closed before it."""
-        window = window_start("ts", self._rule.window)
-        rows = accesses.withColumns({"window_start": window, "accesses": F.lit(1)})
-        if batch_id > 0:
-            rows = rows.unionByName(self._table.read(batch_id - 1)).where(~self._closed_after(batch_id - 1))
-        counts = rows.groupBy(*VISITOR, "window_start").agg(
-            F.sum("accesses").alias("accesses"), F.max("ts").alias("ts"), F.max("arrived_at").alias("arrived_at")
-        )
-        self._table.replace(counts, version=batch_id)
-
-    def offenders(self, batch_id: int) -> DataFrame:
-        """The counts at the limit in the windows that a batch has closed."""
-        return (
-            self._table.read(batch_id)
-            .where(self._closed_after(batch_id) & (F.col("accesses") >= self._rule.limit))
+        state = counts.commit(_add_to_open_counts(passed, counts.before(batch_id), rule), batch_id)
+        last_closed, first_breach = _last_closed(state, rule), state.marks["first_breach"]
+        offenders = (
+            state.rows.where(breach & (F.unix_micros("window_start") <= last_closed))
             .selectExpr("user_id AS black_id", "name AS black_name", "window_start", "accesses")
-            .withColumn("delivery", instant(self._progress(batch_id).delivery))
+            .withColumn("delivery", instant(state.marks["delivery"]))
         )
-
-    def _closed_after(self, batch_id: int) -> Column:
-        greatest_ts = self._progress(batch_id).ts
-        if greatest_ts is None:
-            return F.lit(False)
-        return F.unix_micros("window_start") <= greatest_ts - micros(self._rule.window + self._rule.delay)
-
-    def _progress(self, batch_id: int) -> _Progress:
-        # The window of the greatest ts is always open, so the counts themselves carry the watermark.
-        if self._known is None or self._known.batch_id != batch_id:
-            newest = F.unix_micros(F.max("ts")), F.unix_micros(F.max(delivery_of()))
-            self._known = _Progress(batch_id, *self._table.read(batch_id).agg(*newest).first())
-        return self._known
+        writes = [partial(display, offenders, batch_id)]
+        if first_breach is not None and first_breach <= last_closed:
+            receipt = options.checkpoint_of(f"receipts/{batch_id}")
+            writes.append(partial(denylist.append, offenders.select("black_id", "black_name"), receipt))
+        side_by_side(accesses.sparkSession, *writes)
+
+    return start_per_batch(options, "offenders", parse_accesses(lines), handle)
+
+
+def _add_to_open_counts(accesses: DataFrame, earlier: State, rule: RateLimit) -> DataFrame:
+    window = window_start("ts", rule.window).alias("window_start")
+    return (
+        accesses.select(*VISITOR, window, F.lit(1).alias("accesses"), "ts", "arrived_at")
+        .unionByName(earlier.rows)
+        .where(F.unix_micros("window_start") > _last_closed(earlier, rule))
+        .groupBy(*VISITOR, "window_start")
+        .agg(F.sum("accesses").alias("accesses"), F.max("ts").alias("ts"), F.max("arrived_at").alias("arrived_at"))
+    )
+
+
+def _last_closed(state: State, rule: RateLimit) -> int:
+    """The latest start, in epoch microseconds, that a closed window can have."""
+    greatest_ts = state.marks["greatest_ts"]
+    return _BEFORE_ALL_TIME if greatest_ts is None else greatest_ts - micros(rule.window + rule.delay)

@@ -1,19 +1,18 @@
 """The gate: passes streamed accesses unless their name is on the denylist."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from streamguard.batch.denylist_upkeep import listed_at
+from streamguard.batch.denylist_upkeep import listed_deliveries
 from streamguard.cluster import cached
-from streamguard.functions.time import delivery_of, shift
+from streamguard.functions.time import delivery_of
 from streamguard.operators.joins import lookup, measure
-from streamguard.operators.parsing import accepted, parse_accesses
+from streamguard.operators.parsing import parse_accesses
 from streamguard.operators.screening import drop_listed
-from streamguard.settings import DELIVERY, VISITOR
+from streamguard.settings import VISITOR
 from streamguard.sinks import Sink
 from streamguard.sources.denylists import Loader
-from streamguard.streaming.runtime import Job, Output, StreamOptions, start
+from streamguard.streaming.runtime import Job, StreamOptions, start_per_batch
 
 PASSED = "user_id bigint, name string"
 PASSED_BY_DELIVERY = f"{PASSED}, ts timestamp, delivery timestamp"
@@ -24,12 +23,11 @@ def start_filter(lines: DataFrame, denylist: Loader, passed: Sink, options: Stre
 
     The list is read and measured for each micro-batch, so it may change, and outgrow a broadcast, meanwhile.
     """
-    parsed = parse_accesses(lines, require_ts=False)
 
     def screen(accesses: DataFrame, batch_id: int) -> None:
-        passed(drop_listed(accesses, denylist()), batch_id)
+        passed(drop_listed(accesses.select(*VISITOR), denylist()), batch_id)
 
-    return start(options, Output("passed", accepted(parsed).select(*VISITOR), screen), parsed)
+    return start_per_batch(options, "passed", parse_accesses(lines, require_ts=False), screen)
 
 
 def start_edited_filter(
@@ -40,14 +38,12 @@ def start_edited_filter(
     Entries and edits are read for each micro-batch. A backlog may hold many deliveries; each is still held
     against the list of its own time.
     """
-    parsed = parse_accesses(lines)
-    last_instant = shift("delivery", DELIVERY - timedelta(microseconds=1))
+    begun = F.isnull("since") | (F.col("since") <= F.col("delivery"))
+    not_over = F.isnull("until") | (F.col("delivery") < F.col("until"))
 
     def screen(accesses: DataFrame, batch_id: int) -> None:
-        names = accesses.select("name", "delivery").distinct().withColumn("at", last_instant)
-        with cached(accesses), cached(listed_at(names, entries(), changes()).drop("at")) as blocked:
-            unlisted = lookup(accesses, measure(blocked), ["name", "delivery"], "left_anti")
-            passed(unlisted.select(*accesses.columns), batch_id)
+        dated = accesses.select(*VISITOR, "ts", delivery_of().alias("delivery"))
+        with cached(listed_deliveries(entries(), changes())) as listed:
+            passed(lookup(dated, measure(listed), "name", "anti", also=[begun, not_over]), batch_id)
 
-    dated = accepted(parsed).select(*VISITOR, "ts", delivery_of().alias("delivery"))
-    return start(options, Output("passed", dated, screen), parsed)
+    return start_per_batch(options, "passed", parse_accesses(lines), screen)

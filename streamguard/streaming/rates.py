@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamguard.cluster import cached
 from streamguard.functions.time import delivery_of, interval
-from streamguard.operators.parsing import accepted, parse_accesses
+from streamguard.operators.parsing import parse_accesses
 from streamguard.operators.screening import drop_listed
 from streamguard.operators.windows import breaches, visitor_counts
 from streamguard.settings import RateLimit
@@ -24,9 +24,6 @@ HEAVY_NAMES = "name string, accesses bigint, total_accesses bigint"
 # operator it need not: a window then takes no more rows from the very batch after the one that closed it.
 _PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-# Alerts never wait for the watermark, so a batch without data could only forget counts a little sooner.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 # A frequent-items sketch of this many names is off by at most 0.043% of all accesses.
 _TRACKED_NAMES = 6000
 
@@ -41,18 +38,18 @@ def start_final_counts(
     counts: Sink,
     options: StreamOptions,
     rule: RateLimit = RateLimit(),
-    current_delivery: Callable[[], Column] = delivery_now,
+    closed_by: Callable[[], Column] = delivery_now,
 ) -> Job:
     """Append each visitor's count per window once, when the watermark closes it, and then forget it.
 
     Accesses for a closed window are dropped. Rows carry the `delivery` after which their window closed;
-    for a stored feed, pass `Deliveries.current` to tell it.
+    for a stored feed, pass `Deliveries.previous` to tell it.
     """
     parsed = parse_accesses(lines)
-    final = visitor_counts(_watermarked(parsed, rule), rule.window)
+    final = _watermarked_counts(options.valid_rows(parsed), rule)
 
     def stamp(closed: DataFrame, batch_id: int) -> None:
-        counts(closed.withColumn("delivery", current_delivery()), batch_id)
+        counts(closed.withColumn("delivery", closed_by()), batch_id)
 
     return start(options, Output("counts", final, stamp, "append", _PROMPT_WATERMARK), parsed)
 
@@ -63,9 +60,9 @@ def start_alerts(lines: DataFrame, alerts: Sink, options: StreamOptions, rule: R
     Accesses for a closed window are dropped, and its counts are forgotten.
     """
     parsed = parse_accesses(lines)
-    counts = visitor_counts(_watermarked(parsed, rule), rule.window, F.max(delivery_of()).alias("delivery"))
+    counts = _watermarked_counts(options.valid_rows(parsed), rule, F.max(delivery_of()).alias("delivery"))
     over = counts.where(F.col("accesses") >= rule.limit)
-    return start(options, Output("alerts", over, alerts, "update", _PROMPT_WATERMARK | _NO_EMPTY_BATCHES), parsed)
+    return start(options, Output("alerts", over, alerts, "update", _PROMPT_WATERMARK), parsed)
 
 
 def start_board(
@@ -78,11 +75,12 @@ def start_board(
     """
     parsed = parse_accesses(lines)
 
-    def publish(frequent: DataFrame, batch_id: int) -> None:
-        with cached(frequent):
-            board(drop_listed(frequent, denylist()), batch_id)
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            board(drop_listed(rows, denylist()), batch_id)
 
-    return start(options, Output("board", breaches(accepted(parsed), rule), publish, "complete"), parsed)
+    frequent = breaches(options.valid_rows(parsed), rule)
+    return start(options, Output("board", frequent, publish, "complete"), parsed)
 
 
 def start_heavy_names(lines: DataFrame, report: Sink, options: StreamOptions, share: float = 0.004) -> Job:
@@ -96,7 +94,7 @@ def start_heavy_names(lines: DataFrame, report: Sink, options: StreamOptions, sh
     parsed = parse_accesses(lines)
     top = F.call_function("approx_top_k", F.col("name"), F.lit(int(1 / share) + 1), F.lit(_TRACKED_NAMES))
     heavy = (
-        accepted(parsed)
+        options.valid_rows(parsed)
         .agg(top.alias("top"), F.count("*").alias("total_accesses"))
         .select(F.inline("top").alias("name", "accesses"), "total_accesses")
         .where(F.col("accesses") >= F.col("total_accesses") * share)
@@ -104,5 +102,5 @@ def start_heavy_names(lines: DataFrame, report: Sink, options: StreamOptions, sh
     return start(options, Output("heavy_names", heavy, report, "complete"), parsed)
 
 
-def _watermarked(parsed: DataFrame, rule: RateLimit) -> DataFrame:
-    return accepted(parsed).withWatermark("ts", interval(rule.delay))
+def _watermarked_counts(accesses: DataFrame, rule: RateLimit, *more: Column) -> DataFrame:
+    return visitor_counts(accesses.withWatermark("ts", interval(rule.delay)), rule.window, *more)

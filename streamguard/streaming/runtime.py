@@ -3,17 +3,18 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from streamguard.cluster import is_local, session_settings
+from streamguard.cluster import is_local, session_settings, side_by_side
 from streamguard.functions.time import interval
-from streamguard.operators.parsing import rejected
+from streamguard.operators import parsing
 from streamguard.settings import TICK
 from streamguard.sinks import Sink
+from streamguard.sinks.folders import Folder
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.1
 
 # Unless the session says otherwise, state lives in RocksDB, off the heap, and a batch uploads only changes.
@@ -24,6 +25,13 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, Spark's default checkpoint writer starts several shell commands for every file.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -32,11 +40,17 @@ class StreamOptions:
     `checkpoint` is a shared folder for its read position and state; start it there again to resume.
     `trigger` is the time between micro-batches. With None, the job handles what is there and ends.
     `quarantine` gets the invalid rows with their fault. Without one, they are skipped.
+    With `strict`, an invalid row fails its micro-batch, and so the job.
     """
 
     checkpoint: str
     trigger: timedelta | None = TICK
     quarantine: Sink | None = None
+    strict: bool = False
+
+    def valid_rows(self, parsed: DataFrame) -> DataFrame:
+        """The rows of a parsed feed that the job works on."""
+        return parsing.strict(parsed) if self.strict else parsing.accepted(parsed)
 
     def checkpoint_of(self, name: str) -> str:
         """The folder of one part of the job."""
@@ -102,7 +116,7 @@ def start(options: StreamOptions, output: Output, parsed: DataFrame | None = Non
     """Start `output`, and beside it a query that hands the faulty rows of `parsed` to the quarantine."""
     outputs = [output]
     if parsed is not None and options.quarantine:
-        outputs.append(Output("quarantine", rejected(parsed), options.quarantine))
+        outputs.append(Output("quarantine", parsing.rejected(parsed), options.quarantine))
     job = Job()
     try:
         for each in outputs:
@@ -113,6 +127,21 @@ def start(options: StreamOptions, output: Output, parsed: DataFrame | None = Non
     return job
 
 
+def start_per_batch(options: StreamOptions, name: str, parsed: DataFrame, handle: Sink) -> Job:
+    """Start a job whose work is all in `handle`, which gets the valid rows of each micro-batch.
+
+    The same query serves the quarantine, so a source that allows only one reader, such as a socket, loses nothing.
+    """
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        actions = [partial(handle, options.valid_rows(batch), batch_id)]
+        if options.quarantine:
+            actions.append(partial(options.quarantine, parsing.rejected(batch), batch_id))
+        side_by_side(batch.sparkSession, *actions)
+
+    return start(options, Output(name, parsed, split))
+
+
 def _start_query(options: StreamOptions, output: Output) -> StreamingQuery:
     writer = output.rows.writeStream.outputMode(output.mode).foreachBatch(output.sink)
     if options.trigger is None:
@@ -121,13 +150,15 @@ def _start_query(options: StreamOptions, output: Output) -> StreamingQuery:
         writer = writer.trigger(processingTime=interval(options.trigger))
     spark = output.rows.sparkSession
     # A query copies the session's settings when it starts, so they need to hold only for that moment.
-    with session_settings(spark, {**_defaults(spark), **output.settings}):
+    with session_settings(spark, {**_defaults(spark, options), **output.settings}):
         return writer.start(checkpointLocation=options.checkpoint_of(output.name))
 
 
-def _defaults(spark: SparkSession) -> dict[str, str]:
+def _defaults(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
     defaults = dict(_STATE_DEFAULTS)
     if is_local(spark):
         # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
-        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if Folder(spark, options.checkpoint).is_on_local_disk():
+        defaults |= _LOCAL_DISK_DEFAULTS
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamguard.operators.parsing import accepted, parse_messages
+from streamguard.operators.parsing import parse_messages
 from streamguard.settings import Weights
 from streamguard.sinks import Sink
 from streamguard.sinks.external import fan_out
@@ -32,7 +32,7 @@ def start_dedup(messages: DataFrame, unique: Sink, options: StreamOptions, weigh
     parsed = parse_messages(messages, weights)
     copy = F.struct("arrived_at", "partition_no", "offset_no", "product_id", "event_time", "score")
     firsts = (
-        first_seen(accepted(parsed), ["msg_key", "msg_value"], F.min(copy).alias("first"))
+        first_seen(options.valid_rows(parsed), ["msg_key", "msg_value"], F.min(copy).alias("first"))
         .select("first.*")
         .select("partition_no", "offset_no", "arrived_at", "product_id", "event_time", "score")
     )

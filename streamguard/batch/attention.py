@@ -1,4 +1,4 @@
-"""Product attention from stored records: curves, rankings, surges, subtotals and running totals.
+"""Product attention from stored records: curves, rankings, surges, pushes, subtotals and running totals.
 
 Throughout, `now_data` is the score of the newest period and `avg_data` the running sum up to it. The names
 follow the fields `now` and `avg` of the published messages.
@@ -67,6 +67,20 @@ def surges(records: DataFrame, length: timedelta = TREND_WINDOW, factor: int = 3
     )
 
 
+def pushes(records: DataFrame, length: timedelta = TREND_WINDOW, least_records: int = 10) -> DataFrame:
+    """The windows in which one sender has `least_records` of a product, and over half of all that it gets."""
+    sent = aggregate_windows(records, ["product_id", "sender"], "event_time", score_totals(), length)
+    busy = F.isnotnull("sender") & (F.col("records") >= least_records)
+    busiest = F.max(F.when(busy, F.struct("records", "sender", "sum_score")))
+    return (
+        sent.groupBy("window_start", "product_id")
+        .agg(busiest.alias("top"), F.sum("records").alias("total"))
+        .withColumn("share", F.col("top.records") / F.col("total"))
+        .where(F.col("share") > 0.5)
+        .select("window_start", "product_id", "top.sender", "top.records", "top.sum_score", "share")
+    )
+
+
 def rollup(records: DataFrame) -> DataFrame:
     """Sums, buying share and distinct senders per product and hour, per product, per hour and in all.
 

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamguard.cluster import checkpoint, new_work_folder
+from streamguard.functions.numbers import sum_if
 from streamguard.functions.time import micros, shift
-from streamguard.operators.joins import lookup, measure
+from streamguard.operators.joins import lookup, materialize, measure
 from streamguard.operators.screening import drop_listed
-from streamguard.operators.windows import breaches, visitor_counts
+from streamguard.operators.windows import aggregate_windows, breaches, visitor_counts
 from streamguard.settings import VISITOR, RateLimit
 from streamguard.sources.denylists import DenylistTable
 
@@ -45,6 +46,28 @@ def before_bans(accesses: DataFrame, entries: DataFrame, bans: DataFrame) -> Dat
     return marked.where(passes).select(*VISITOR, "ts")
 
 
+def ban_impact(accesses: DataFrame, entries: DataFrame, rule: RateLimit = RateLimit()) -> DataFrame:
+    """For each of the `lasting_bans`, the accesses `passed` before it and `blocked` by it.
+
+    A ban covers a name under every id. Its `bystanders` are the blocked ids that never break the limit themselves.
+    """
+    banned = lookup(accesses, materialize(lasting_bans(accesses, entries, rule)), "name")
+    counts = [F.count("*").alias("accesses"), F.count_if(F.col("ts") >= F.col("banned_from")).alias("blocked")]
+    bystander = (F.col("peak") < rule.limit) & (F.col("blocked") > 0)
+    return (
+        aggregate_windows(banned, [*VISITOR, "banned_from"], "ts", counts, rule.window)
+        .groupBy(*VISITOR, "banned_from")
+        .agg(F.sum("accesses").alias("accesses"), F.sum("blocked").alias("blocked"), F.max("accesses").alias("peak"))
+        .groupBy("name", "banned_from")
+        .agg(
+            F.sum(F.col("accesses") - F.col("blocked")).alias("passed"),
+            F.sum("blocked").alias("blocked"),
+            F.count_if(bystander).alias("bystanders"),
+            sum_if(bystander, "blocked").alias("bystanders_blocked"),
+        )
+    )
+
+
 def temporary_bans(
     accesses: DataFrame,
     entries: DataFrame,

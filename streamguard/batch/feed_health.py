@@ -1,48 +1,48 @@
-"""Checks on the raw feeds: lost and repeated offsets, and the load that each trigger interval gives."""
+"""Checks on the raw feeds: lost and repeated offsets, delays, and the load that each trigger interval gives."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamguard.cluster import checkpoint
 from streamguard.functions.time import floor_to, window_start
-from streamguard.operators.ordered import gap_blocks
 from streamguard.operators.ranking import count_quantiles
 
-# A partition's offsets are sorted in blocks of about a million.
-_OFFSET_BLOCK_BITS = 20
-
-
-def offset_audit(messages: DataFrame, block_bits: int = _OFFSET_BLOCK_BITS) -> DataFrame:
-    """For each topic partition, its range of offsets, its repeated rows and its runs of missing offsets."""
-    inside = [
-        F.count("*").alias("messages"),
-        F.sum("copies").alias("rows"),
-        F.count_if(F.col("gap") > 1).alias("gaps"),
-        F.max("gap").alias("longest_step"),
-    ]
-    blocks = gap_blocks(messages, ["partition_no"], F.col("offset_no"), block_bits, inside)
-    return blocks.groupBy("partition_no").agg(
-        F.min("first").alias("first_offset"),
-        F.max("last").alias("last_offset"),
-        F.sum("messages").alias("messages"),
-        (F.sum("rows") - F.sum("messages")).alias("repeated_rows"),
-        (F.sum("gaps") + F.count_if(F.col("gap_before") > 1)).alias("gaps"),
-        (F.max("last") - F.min("first") - F.sum("messages") + 1).alias("missing_offsets"),
-        (F.max(F.greatest("longest_step", "gap_before", F.lit(1))) - 1).alias("longest_gap"),
+# Bitmaps of offsets are sorted within blocks of 2**20 offsets, those within 2**40, and those within the partition.
+_OFFSET_BLOCK_BITS = (20, 40)
+
+
+def offset_audit(messages: DataFrame) -> DataFrame:
+    """For each topic partition, its range of offsets, its repeated rows and its runs of missing offsets.
+
+    Offsets are packed into bitmaps of 64 before the shuffle. Neighbouring summaries are then merged level by
+    level, so no task sorts a whole partition.
+    """
+    spans = _offset_bitmaps(messages)
+    for bits in _OFFSET_BLOCK_BITS:
+        spans = _merge_spans(spans.withColumn("block", F.shiftright("first_offset", bits)), "partition_no", "block")
+    return _merge_spans(spans, "partition_no").selectExpr(
+        "partition_no",
+        "first_offset",
+        "last_offset",
+        "messages",
+        "copies - messages AS repeated_rows",
+        "gaps",
+        "last_offset - first_offset - messages + 1 AS missing_offsets",
+        "longest_gap",
     )
 
 
-def arrivals(feed: str, rows: DataFrame, payload: str) -> DataFrame:
-    """A feed's rows as the input of `trigger_profile`: `feed`, `arrived_at` and the `bytes` of `payload`."""
+def arrivals(rows: DataFrame, payload: str) -> DataFrame:
+    """A feed's rows as the input of `trigger_profile`: `arrived_at` and the `bytes` of `payload`."""
     size = F.coalesce(F.octet_length(payload), F.lit(0))
-    return rows.select(F.lit(feed).alias("feed"), "arrived_at", size.alias("bytes"))
+    return rows.select("arrived_at", size.alias("bytes"))
 
 
 def trigger_profile(arrived: DataFrame, trigger_seconds: Sequence[int] = (1, 5, 30, 60)) -> DataFrame:
-    """For each feed and trigger interval, the number of batches and their median, high and peak sizes.
+    """For each `feed` and trigger interval, the number of batches and their median, high and peak sizes.
 
     The rows are counted once, per second; the batches of every interval are sums of those counts.
     """
@@ -63,3 +63,53 @@ def trigger_profile(arrived: DataFrame, trigger_seconds: Sequence[int] = (1, 5,
         F.max("bytes").alias("max_bytes"),
     )
     return typical.withColumnRenamed("total", "batches").join(peaks, keys)
+
+
+def delay_profile(
+    rows: DataFrame, time: str, delay_seconds: Sequence[int] = (0, 5, 30, 60, 300, 900, 3600, 86400)
+) -> DataFrame:
+    """For each delay, the number and share of rows that arrive more than that after their event `time`.
+
+    Rows without a time are left out, and a feed with no others gives no rows.
+    """
+    delay = F.unix_micros("arrived_at") - F.unix_micros(time)
+    counts = (
+        F.struct(F.lit(seconds).alias("delay_seconds"), F.count_if(delay > seconds * 10**6).alias("later_rows"))
+        for seconds in delay_seconds
+    )
+    return (
+        rows.agg(F.count(time).alias("total"), F.array(*counts).alias("counts"))
+        .where(F.col("total") > 0)
+        .select("total", F.inline("counts"))
+        .selectExpr("delay_seconds", "later_rows", "later_rows / total AS later_share")
+    )
+
+
+def _offset_bitmaps(messages: DataFrame) -> DataFrame:
+    """One span per 64 offsets. Its gaps are the runs of zeros between the ones of its bitmap."""
+    bitmaps = messages.groupBy("partition_no", F.shiftright("offset_no", 6)).agg(
+        F.min("offset_no").alias("first_offset"),
+        F.max("offset_no").alias("last_offset"),
+        F.count("*").alias("copies"),
+        F.expr("bit_or(shiftleft(1L, int(offset_no & 63)))").alias("present"),
+    )
+    holes = F.array_remove(F.split(F.trim(F.bin("present"), F.lit("0")), "1"), "")
+    return bitmaps.withColumns(
+        {"messages": F.bit_count("present"), "gaps": F.size(holes), "longest_gap": F.length(F.array_max(holes))}
+    )
+
+
+def _merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
+    absent = F.col("first_offset") - F.lag("last_offset").over(Window.partitionBy(*keys).orderBy("first_offset")) - 1
+    return (
+        spans.withColumn("absent_before", absent)
+        .groupBy(*keys)
+        .agg(
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.sum("copies").alias("copies"),
+            F.sum("messages").alias("messages"),
+            (F.sum("gaps") + F.count_if(F.col("absent_before") > 0)).alias("gaps"),
+            F.max(F.greatest("longest_gap", "absent_before", F.lit(0))).alias("longest_gap"),
+        )
+    )

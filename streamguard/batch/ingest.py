@@ -1,13 +1,20 @@
 """Loads raw feeds into typed tables, either setting faulty rows aside or refusing them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamguard.cluster import checkpoint
 from streamguard.functions.time import delivery_of
 from streamguard.operators import parsing
-from streamguard.operators.joins import lookup, materialize
+from streamguard.operators.joins import lookup, measure
 from streamguard.sinks.tables import SnapshotTable
 
+Parser = Callable[[DataFrame], DataFrame]
+
+PARSERS: dict[str, Parser] = {"access_lines": parsing.parse_accesses, "behavior_messages": parsing.parse_messages}
+
 
 def load_with_quarantine(parsed: DataFrame, table: SnapshotTable) -> None:
     """Replace `table` by the parsed rows, in the folders `outcome=accepted` and `outcome=quarantined`.
@@ -45,11 +52,9 @@ def delivery_verdicts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def load_clean_deliveries(parsed: DataFrame, table: SnapshotTable) -> DataFrame:
-    """Load only the deliveries without any fault, and return the verdicts on all of them."""
-    verdicts = materialize(delivery_verdicts(parsed))
-    clean = verdicts.reshaped(verdicts.rows.where("accepted").select("delivery"))
-    dated = parsed.withColumn("delivery", delivery_of())
-    # The verdicts have vouched for these rows; a strict check here would also see the other deliveries.
-    table.replace(lookup(dated, clean, "delivery", "semi").drop("status"))
-    return verdicts.rows
+def load_clean_deliveries(feed: DataFrame, parse: Parser, table: SnapshotTable) -> DataFrame:
+    """Load strictly the deliveries of a raw feed that have no fault, and return the verdicts on all of them."""
+    verdicts = checkpoint(delivery_verdicts(parse(feed)))
+    clean = measure(verdicts.where("accepted").select("delivery"))
+    load_strictly(parse(lookup(feed.withColumn("delivery", delivery_of()), clean, "delivery", "semi")), table)
+    return verdicts

@@ -116,11 +116,13 @@ def limit_sweep(
 ) -> DataFrame:
     """For every window length and limit, the windows and visitors flagged, and the listed ones among those.
 
-    The accesses are counted once, in the longest window that divides all lengths.
+    The accesses are counted once, in the longest window that divides all lengths. That leaves a visitor one row
+    per such window at most, so all further steps share one shuffle.
     """
     start = floor_to(F.unix_seconds("window_start"), F.col("seconds"))
     flagged = (
         visitor_counts(accesses, timedelta(seconds=gcd(*window_seconds)))
+        .repartition(*VISITOR)
         .withColumn("seconds", F.explode(F.lit(list(window_seconds))))
         .groupBy(*VISITOR, "seconds", start)
         .agg(F.sum("accesses").alias("accesses"))

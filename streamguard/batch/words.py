@@ -5,10 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamguard.cluster import checkpoint
+from streamguard.operators.joins import lookup, materialize
 from streamguard.operators.ranking import top_per_group
 from streamguard.operators.sketches import CountMin
 from streamguard.operators.windows import word_windows
-from streamguard.settings import WORD_WINDOW
+from streamguard.settings import TREND_WINDOW, WORD_WINDOW
 
 
 def word_totals(words: DataFrame) -> DataFrame:
@@ -25,6 +27,23 @@ def leaders(words: DataFrame, length: timedelta = WORD_WINDOW, places: int = 10)
     return top.join(totals, "window_start").select("window_start", "place", "word", "occurrences", share)
 
 
+def trends(words: DataFrame, length: timedelta = TREND_WINDOW, places: int = 10, least: int = 10) -> DataFrame:
+    """The words most in fashion in each window, among the non-empty ones with `least` occurrences there.
+
+    A word's `lift` is its share of the window divided by its share of all windows.
+    """
+    counts = checkpoint(word_windows(words.where(F.col("word") != ""), length).drop("window_end"))
+    total = F.sum("occurrences")
+    usual = materialize(counts.groupBy("word").agg(total.alias("overall")).where(F.col("overall") >= least))
+    windows = counts.groupBy("window_start").agg(total.alias("in_window"))
+    frequent = lookup(counts.where(F.col("occurrences") >= least), usual, "word")
+    # Within a window, the lift rises with the part of a word's occurrences that lie there.
+    part = F.col("occurrences") / F.col("overall")
+    top = top_per_group(frequent, ["window_start"], [part.desc(), F.desc("occurrences"), "word"], places)
+    lift = part / (F.col("in_window") / counts.agg(total).scalar())
+    return top.join(windows, "window_start").select("window_start", "place", "word", "occurrences", lift.alias("lift"))
+
+
 def word_summary(words: DataFrame, sketch: CountMin = CountMin()) -> DataFrame:
     """A summary of fixed size of how often each word occurs. `sketch.merge` adds up those of several loads."""
     return sketch.build(words.withColumn("occurrences", F.lit(1)), "word", "occurrences")

@@ -71,7 +71,13 @@ def labelled_rhythms(accesses: DataFrame, entries: DataFrame) -> DataFrame:
 
 def fit_risk(labelled: DataFrame) -> Logistic:
     """The chance that a visitor with a given rhythm is listed, learned from those that are not held out."""
-    return Logistic.fit(labelled.where(~F.col("held_out")), RHYTHM, F.col("listed"), 0.001, standardize=True)
+    training = labelled.where(~F.col("held_out"))
+    return Logistic.fit(training, RHYTHM, F.col("listed"), penalty=0.001, standardize=True, tolerance=1e-3)
+
+
+def risks(accesses: DataFrame, model: Logistic) -> DataFrame:
+    """Each visitor's `risk` by a model that `fit_risk` has learned before."""
+    return rhythms(accesses).select(*VISITOR, model.chance().alias("risk"))
 
 
 def anomaly_scores(accesses: DataFrame, records: DataFrame, entries: DataFrame) -> DataFrame:

@@ -22,12 +22,19 @@ class Logistic:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Sequence[str], label: Column, penalty: float, standardize: bool
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        label: Column,
+        penalty: float,
+        standardize: bool,
+        tolerance: float,
     ) -> "Logistic":
         """Minimise the mean logistic loss plus `penalty` times the squared weights of the features.
 
-        With `standardize`, the penalty applies to features scaled to unit variance. Equal examples are merged
-        into one weighted row first. If the boolean `label` does not take both values, there are no weights.
+        With `standardize`, the penalty applies to features scaled to unit variance. Training ends when the loss
+        changes by less than the share `tolerance`. Equal examples are merged into one weighted row first.
+        If the boolean `label` does not take both values, there are no weights.
         """
         labels = Observation()
         merged = rows.groupBy(*features, label.cast("double").alias("label")).agg(F.count("*").alias("copies"))
@@ -40,7 +47,7 @@ class Logistic:
             regParam=2 * penalty,
             standardization=standardize,
             maxIter=1000,
-            tol=1e-12,
+            tol=tolerance,
         )
         model = regression.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
         return cls({INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))})

@@ -11,7 +11,7 @@ _FEATURES = ("views", "stay", "collected")
 
 def fit_purchases(records: DataFrame, penalty: float = 0.0005) -> Logistic:
     """The chance that a record has a purchase, from its unscaled views, stay and bookmark."""
-    return Logistic.fit(records, _FEATURES, F.col("bought") > 0, penalty, standardize=False)
+    return Logistic.fit(records, _FEATURES, F.col("bought") > 0, penalty, standardize=False, tolerance=1e-12)
 
 
 def as_score_weights(model: Logistic) -> Weights:

@@ -1,11 +1,13 @@
 """Groups products by how visitors treat them."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from streamguard.cluster import checkpoint
+from streamguard.cluster import checkpoint, side_by_side
 from streamguard.functions.numbers import finite
 from streamguard.operators.parsing import MEASURES
 
@@ -29,7 +31,9 @@ def segment_products(records: DataFrame, segments: int = 4, attempts: int = 2) -
 
     standardised = F.array(*(_standardised(name, *moments.get[name]) for name in _PROFILE))
     points = profiles.withColumn("features", array_to_vector(standardised))
-    models = (KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points) for seed in range(attempts))
+    # Spark's other solver fails if there are fewer distinct points than segments.
+    kmeans = partial(KMeans, k=segments, tol=0.01, solver="row", predictionCol="segment")
+    models = side_by_side(records.sparkSession, *(partial(kmeans(seed=seed).fit, points) for seed in range(attempts)))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

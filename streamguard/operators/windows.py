@@ -10,6 +10,14 @@ from streamguard.functions.time import interval
 from streamguard.settings import VISITOR, RateLimit
 
 
+def with_lateness(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
+    """Let a stream forget its state, and drop rows, from more than `lateness` before its greatest `time`.
+
+    With None, rows count however late they come, and nothing is forgotten.
+    """
+    return rows if lateness is None else rows.withWatermark(time, interval(lateness))
+
+
 def aggregate_windows(
     rows: DataFrame,
     keys: Sequence[str],

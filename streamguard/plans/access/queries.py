@@ -1,25 +1,21 @@
 """Queries on how often, how late and under which identities visitors come."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streamguard.batch import aliases, estimates, lateness, rates
 from streamguard.operators.screening import drop_listed
 from streamguard.plans.run import Run
 from streamguard.sources.archive import Archive
-from streamguard.sources.deliveries import Deliveries
 from streamguard.streaming import rates as live
-from streamguard.streaming.runtime import Job, StreamOptions
 
 
 def access_counts_append_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append each visitor's count per 30 seconds once, when the watermark closes the window."""
     run = Run(spark, data_dir, work_dir)
     counts = run.log("counts", live.FINAL_COUNTS)
-
-    def start(feed: Deliveries, options: StreamOptions) -> Job:
-        return live.start_final_counts(feed.stream, counts.append, options, closed_by=feed.previous)
-
-    run.play_by_delivery("access_lines", start, flush=True)
+    run.play_by_delivery(partial(live.start_final_counts, counts=counts.append), "access_lines", closing=True)
     return counts.read()
 
 
@@ -27,7 +23,7 @@ def access_alerts_update_stream(spark: SparkSession, data_dir: str, work_dir: st
     """Alert as soon as a visitor reaches 10 accesses in a 30-second window, and whenever that count grows."""
     run = Run(spark, data_dir, work_dir)
     alerts = run.log("alerts", live.ALERTS)
-    run.play_by_delivery("access_lines", lambda feed, options: live.start_alerts(feed.stream, alerts.append, options))
+    run.play_by_delivery(partial(live.start_alerts, alerts=alerts.append), "access_lines")
     return alerts.read()
 
 
@@ -35,7 +31,7 @@ def frequent_visitors_board_stream(spark: SparkSession, data_dir: str, work_dir:
     """Keep a complete board of unlisted visitors with 10 or more accesses in a 30-second window."""
     run = Run(spark, data_dir, work_dir)
     board = run.snapshot("board", live.BOARD)
-    live.start_board(run.stream("access_lines"), run.entries, board.replace, run.options()).wait()
+    run.play(partial(live.start_board, denylist=run.entries, board=board.replace), "access_lines")
     return board.read()
 
 
@@ -43,7 +39,7 @@ def approx_heavy_visitors_stream(spark: SparkSession, data_dir: str, work_dir: s
     """Track the names that dominate the access stream, with a state of fixed size."""
     run = Run(spark, data_dir, work_dir)
     report = run.snapshot("heavy_names", live.HEAVY_NAMES)
-    live.start_heavy_names(run.stream("access_lines"), report.replace, run.options()).wait()
+    run.play(partial(live.start_heavy_names, report=report.replace), "access_lines")
     return report.read()
 
 

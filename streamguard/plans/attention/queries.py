@@ -2,10 +2,12 @@
 
 import time
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streamguard.batch import attention, estimates
+from streamguard.operators.screening import mark_listed
 from streamguard.plans.run import Run
 from streamguard.settings import Expiry
 from streamguard.sources.archive import Archive
@@ -21,7 +23,7 @@ def attention_live_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     """Emit each product's current and running attention per tick; a state seen only once ends after 30 s."""
     run = Run(spark, data_dir, work_dir)
     updates = run.log("updates", live.UPDATES)
-    run.play_in_order(_TOPIC, lambda feed, options: live.start_live(feed, updates.append, options), quarantine=True)
+    run.play_in_order(partial(live.start_live, updates=updates.append), _TOPIC, quarantine=True)
     return updates.latest("product_id", "tick")
 
 
@@ -29,7 +31,7 @@ def attention_publish_stream(spark: SparkSession, data_dir: str, work_dir: str |
     """Publish current and running attention as keyed JSON, and return the last message of each key."""
     run = Run(spark, data_dir, work_dir)
     topic = run.log("topic", live.PUBLISHED)
-    run.play_in_order(_TOPIC, lambda feed, options: live.start_publisher(feed, topic.append, options), quarantine=True)
+    run.play_in_order(partial(live.start_publisher, topic=topic.append), _TOPIC, quarantine=True)
     return topic.latest("product_id", "window_start", order=["tick"]).drop("tick")
 
 
@@ -37,7 +39,7 @@ def attention_idle_expiry_stream(spark: SparkSession, data_dir: str, work_dir: s
     """Summarise each attention state: those that 5 silent minutes have ended, and those still alive."""
     run = Run(spark, data_dir, work_dir)
     ended = run.log("ended", live.SUMMARIES)
-    run.play_in_order(_TOPIC, lambda feed, options: live.start_idle_expiry(feed, ended.append, options))
+    run.play_in_order(partial(live.start_idle_expiry, ended=ended.append), _TOPIC)
     return ended.read().unionByName(live.live_summaries(spark, run.options()))
 
 
@@ -54,7 +56,8 @@ def attention_wall_clock_stream(
     """
     run = Run(spark, data_dir, work_dir)
     updates, topic = run.log("updates", live.UPDATES), run.deliveries(_TOPIC)
-    with start_wall_clock(topic.stream, updates.append, run.options(pace), Expiry(timeout, renew=True)) as job:
+    options = run.options([_TOPIC], trigger=pace)
+    with start_wall_clock(topic.stream, updates.append, options, Expiry(timeout, renew=True)) as job:
         for _ in topic.release():
             time.sleep(pace.total_seconds())
         if not topic.is_empty():
@@ -66,7 +69,7 @@ def attention_window_publish_stream(spark: SparkSession, data_dir: str, work_dir
     """Publish mean and summed attention per 30 seconds as keyed JSON, and return each key's last message."""
     run = Run(spark, data_dir, work_dir)
     topic = run.log("topic", windows.PUBLISHED)
-    windows.start_window_publisher(run.stream(_TOPIC), topic.append, run.options()).wait()
+    run.play(partial(windows.start_window_publisher, topic=topic.append), _TOPIC)
     return topic.latest("product_id", "window_start")
 
 
@@ -74,7 +77,7 @@ def attention_sliding_average_stream(spark: SparkSession, data_dir: str, work_di
     """Keep each product's 5-minute average attention, with a point every minute."""
     run = Run(spark, data_dir, work_dir)
     points = run.log("points", windows.POINTS)
-    windows.start_sliding_average(run.stream(_TOPIC), points.append, run.options()).wait()
+    run.play(partial(windows.start_sliding_average, points=points.append), _TOPIC)
     return points.latest("product_id", "window_start")
 
 
@@ -82,7 +85,7 @@ def active_products_stream(spark: SparkSession, data_dir: str, work_dir: str | N
     """Announce each product once per 30-second window in which it gets any attention."""
     run = Run(spark, data_dir, work_dir)
     active = run.log("active", windows.ACTIVE)
-    windows.start_active_products(run.stream(_TOPIC), active.append, run.options()).wait()
+    run.play(partial(windows.start_active_products, announcements=active.append), _TOPIC)
     return active.read()
 
 
@@ -90,7 +93,7 @@ def attention_sessions_stream(spark: SparkSession, data_dir: str, work_dir: str
     """Find each product's unbroken spells of attention, which 5 silent minutes of event time end."""
     run = Run(spark, data_dir, work_dir)
     sessions = run.snapshot("sessions", windows.SESSIONS)
-    windows.start_sessions(run.stream(_TOPIC), sessions.replace, run.options()).wait()
+    run.play(partial(windows.start_sessions, sessions=sessions.replace), _TOPIC)
     return sessions.read()
 
 
@@ -98,7 +101,7 @@ def attention_without_denied_stream(spark: SparkSession, data_dir: str, work_dir
     """Keep each product's running attention without listed senders, and show how much those added."""
     run = Run(spark, data_dir, work_dir)
     products = run.log("products", windows.SPLIT_TOTALS)
-    windows.start_without_denied(run.stream(_TOPIC), run.entries(), products.append, run.options()).wait()
+    run.play(partial(windows.start_without_denied, denylist=run.entries(), products=products.append), _TOPIC)
     return products.latest("product_id")
 
 
@@ -106,7 +109,7 @@ def attention_during_bursts_stream(spark: SparkSession, data_dir: str, work_dir:
     """Show which products a visitor pushes during a burst of accesses and in the minutes after it."""
     run = Run(spark, data_dir, work_dir)
     matches = run.log("matches", bursts.MATCHES)
-    bursts.start_burst_matching(run.stream("access_lines"), run.stream(_TOPIC), matches.append, run.options()).wait()
+    run.play(partial(bursts.start_burst_matching, matches=matches.append), "access_lines", _TOPIC)
     return matches.latest("user_id", "name", "window_start", "product_id")
 
 
@@ -134,6 +137,12 @@ def attention_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     return attention.surges(Archive(spark, data_dir).records())
 
 
+def product_push_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find products that owe most of 5 minutes' records to one sender, and tell whether that sender is listed."""
+    archive = Archive(spark, data_dir)
+    return mark_listed(attention.pushes(archive.records()), archive.entries(), "sender")
+
+
 def attention_rollup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store views, stay, bookmarks and purchases per product and hour, with subtotals."""
     run = Run(spark, data_dir, work_dir)

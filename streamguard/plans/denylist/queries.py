@@ -1,6 +1,7 @@
 """Queries that apply, maintain and audit the denylist."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ def denylist_file_filter_stream(spark: SparkSession, data_dir: str, work_dir: st
     """Stream access lines and pass the visitors whose name is not in the denylist text file."""
     run = Run(spark, data_dir, work_dir)
     passed = run.log("passed", gate.PASSED)
-    lines, options = run.stream("access_lines"), run.options(quarantine=True)
-    gate.start_filter(lines, _as_text_file(run), passed.append, options).wait()
+    start = partial(gate.start_filter, denylist=_as_text_file(run), passed=passed.append)
+    run.play(start, "access_lines", quarantine=True)
     return passed.read()
 
 
@@ -29,11 +30,8 @@ def denylist_feedback_stream(spark: SparkSession, data_dir: str, work_dir: str |
     """Filter each delivery by a list to which offenders are appended, and return the appended entries."""
     run = Run(spark, data_dir, work_dir)
     denylist, offenders = run.own_denylist(), run.log("offenders", feedback.OFFENDERS)
-    run.play_by_delivery(
-        "access_lines",
-        lambda feed, options: feedback.start_feedback(feed.stream, denylist, offenders.append, options),
-        quarantine=True,
-    )
+    start = partial(feedback.start_feedback, denylist=denylist, display=offenders.append)
+    run.play_by_delivery(start, "access_lines", quarantine=True)
     return offenders.read()
 
 
@@ -41,8 +39,8 @@ def denylist_reload_stream(spark: SparkSession, data_dir: str, work_dir: str | N
     """Pass the streamed accesses that are not on the list as operators have edited it by their delivery's end."""
     run = Run(spark, data_dir, work_dir)
     passed = run.log("passed", gate.PASSED_BY_DELIVERY)
-    lines = run.stream("access_lines")
-    gate.start_edited_filter(lines, run.entries, run.changes, passed.append, run.options()).wait()
+    start = partial(gate.start_edited_filter, entries=run.entries, changes=run.changes, passed=passed.append)
+    run.play(start, "access_lines")
     return passed.read()
 
 
@@ -91,6 +89,12 @@ def denylist_feedback_backfill(spark: SparkSession, data_dir: str, work_dir: str
     return run.store("passed", bans.before_bans(run.accesses(), run.entries(), banned))
 
 
+def ban_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each automatic ban lets through and blocks, and the innocent ids that share the banned name."""
+    archive = Archive(spark, data_dir)
+    return bans.ban_impact(archive.accesses(), archive.entries())
+
+
 def temporary_ban_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bans, and the accesses that each blocks, if a breach of the rate limit bans for 5 minutes."""
     archive = Archive(spark, data_dir)

@@ -1,11 +1,13 @@
 """Queries on the raw feeds: loading, validating, mirroring and auditing them."""
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamguard.batch import feed_health, ingest
+from streamguard.cluster import side_by_side
 from streamguard.operators.parsing import RECORD_FIELDS, parse_accesses, parse_messages
 from streamguard.plans.run import Run
 from streamguard.sources.archive import Archive
@@ -31,18 +33,18 @@ def behavior_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def feed_strict_validation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load only the deliveries without a malformed row, and report on every delivery of both feeds."""
     run = Run(spark, data_dir, work_dir)
-    reports = (
-        ingest.load_clean_deliveries(parse(run.table(feed)), run.snapshot(feed)).select(F.lit(feed).alias("feed"), "*")
-        for feed, parse in (("access_lines", parse_accesses), ("behavior_messages", parse_messages))
+    loads = (
+        partial(ingest.load_clean_deliveries, run.table(feed), parse, run.snapshot(feed))
+        for feed, parse in ingest.PARSERS.items()
     )
-    return reduce(DataFrame.unionByName, reports)
+    return _by_feed(dict(zip(ingest.PARSERS, side_by_side(spark, *loads))))
 
 
 def topic_mirror_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Copy the topic's values to a target and a display, and return what the target holds, in hexadecimal."""
     run = Run(spark, data_dir, work_dir)
     target, display = run.log("target", "msg_value binary"), run.log("display")
-    topics.start_mirror(run.stream("behavior_messages"), target.append, display.append, run.options()).wait()
+    run.play(partial(topics.start_mirror, target=target.append, display=display.append), "behavior_messages")
     return target.read().select(F.hex("msg_value").alias("value_hex"))
 
 
@@ -50,7 +52,7 @@ def behavior_dedup_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     """Keep the first copy of every valid message, so that none is counted twice."""
     run = Run(spark, data_dir, work_dir)
     unique = run.log("unique", topics.UNIQUE)
-    run.play_in_order("behavior_messages", lambda feed, options: topics.start_dedup(feed, unique.append, options))
+    run.play_in_order(partial(topics.start_dedup, unique=unique.append), "behavior_messages")
     return unique.read()
 
 
@@ -63,5 +65,21 @@ def trigger_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the batch sizes that triggers of 1, 5, 30 and 60 seconds give on each feed."""
     archive = Archive(spark, data_dir)
     payloads = {"access_lines": "line", "behavior_messages": "msg_value", "word_lines": "line"}
-    feeds = (feed_health.arrivals(feed, archive.table(feed), payload) for feed, payload in payloads.items())
-    return feed_health.trigger_profile(reduce(DataFrame.unionByName, feeds))
+    feeds = {feed: feed_health.arrivals(archive.table(feed), payload) for feed, payload in payloads.items()}
+    return feed_health.trigger_profile(_by_feed(feeds))
+
+
+def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each feed's rows arrive, to choose the lateness after which a live job may forget its state."""
+    archive = Archive(spark, data_dir)
+    profiles = {
+        "access_lines": feed_health.delay_profile(archive.accesses(), "ts"),
+        "behavior_messages": feed_health.delay_profile(archive.records(), "event_time"),
+        "word_lines": feed_health.delay_profile(archive.table("word_lines"), "ts"),
+    }
+    return _by_feed(profiles)
+
+
+def _by_feed(reports: Mapping[str, DataFrame]) -> DataFrame:
+    labelled = (report.select(F.lit(feed).alias("feed"), "*") for feed, report in reports.items())
+    return reduce(DataFrame.unionByName, labelled)

@@ -1,11 +1,11 @@
-"""What the ready-made queries share: a work folder for their outputs, and stored feeds as streams."""
+"""What the ready-made queries share: a work folder for their outputs, and stored feeds played as streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamguard.cluster import new_work_folder, session_settings
+from streamguard.cluster import local_heap_bytes, new_work_folder, session_settings
 from streamguard.sinks.folders import Folder
 from streamguard.sinks.tables import LogTable, SnapshotTable
 from streamguard.sources import schemas
@@ -13,13 +13,17 @@ from streamguard.sources.archive import Archive
 from streamguard.sources.deliveries import Deliveries
 from streamguard.sources.denylists import FolderDenylist
 from streamguard.sources.feeds import parquet_feed
-from streamguard.streaming.runtime import Job, StreamOptions
+from streamguard.streaming.runtime import NO_EMPTY_BATCHES, Job, StreamOptions
+
+# A `start_` function of a streaming job that lacks only its streams and the keyword `options`.
+Starter = Callable[..., Job]
 
 # The session setting for how many bytes of a stored feed make one micro-batch.
 BATCH_BYTES = "spark.streamguard.batchBytes"
 _BATCH_BYTES_PER_CORE = 256 << 20
 
-_NO_BATCHES_BETWEEN_DELIVERIES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# The heap that a job's state may need per byte of its stored feeds. Sliding windows, the worst case, take about 20.
+_HEAP_PER_FEED_BYTE = 100
 
 
 class Run(Archive):
@@ -32,6 +36,7 @@ class Run(Archive):
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None) -> None:
         super().__init__(spark, data_dir)
         self.work = Folder(spark, work_dir or new_work_folder(spark, "run"))
+        self._resumable = work_dir is not None
 
     def log(self, name: str, schema: str | None = None) -> LogTable:
         """An output table that grows by batches."""
@@ -54,55 +59,62 @@ class Run(Archive):
             folder.publish("initial", self.entries())
         return FolderDenylist(self.spark, folder.path, schema)
 
-    def options(self, trigger: timedelta | None = None, quarantine: bool = False) -> StreamOptions:
-        """Stream options with the checkpoint, and on request a table `quarantine`, in the work folder."""
-        invalid = self.log("quarantine").append if quarantine else None
-        return StreamOptions(self.work.child("checkpoint"), trigger, invalid)
+    def options(
+        self, feeds: Sequence[str] = (), trigger: timedelta | None = None, quarantine: bool = False
+    ) -> StreamOptions:
+        """Options for a job on `feeds`, with the checkpoint and, on request, a table `quarantine` in the work folder.
 
-    def stream(self, table: str) -> DataFrame:
-        """A stored feed as a stream in batches of bounded size, for jobs that take rows in any order."""
-        return parquet_feed(self.spark, self.path(table), schemas.BY_TABLE[table], self._batch_bytes())
+        State stays on the heap only if it certainly fits: the feeds are small, and no later run can add to them.
+        """
+        invalid = self.log("quarantine").append if quarantine else None
+        fits = sum(map(self._size, feeds)) * _HEAP_PER_FEED_BYTE < local_heap_bytes(self.spark)
+        return StreamOptions(self.work.child("checkpoint"), trigger, invalid, heap_state=fits and not self._resumable)
 
-    def deliveries(self, table: str) -> Deliveries:
+    def deliveries(self, feed: str) -> Deliveries:
         """A stored feed, ready to be released one delivery at a time."""
-        return Deliveries(self.table(table), self.work.child("deliveries"))
-
-    def play_by_delivery(
-        self,
-        table: str,
-        start: Callable[[Deliveries, StreamOptions], Job],
-        quarantine: bool = False,
-        flush: bool = False,
-    ) -> None:
-        """Run a job on a stored feed with one micro-batch per delivery, and with `flush` an empty one at the end."""
-        deliveries = self.deliveries(table)
-        with session_settings(self.spark, _NO_BATCHES_BETWEEN_DELIVERIES):
-            job = start(deliveries, self.options(timedelta(0), quarantine))
+        return Deliveries(self.table(feed), self.work.child("deliveries"))
+
+    def play(self, start: Starter, *feeds: str, quarantine: bool = False) -> None:
+        """Run a job that takes rows in any order on stored feeds, in batches of bounded size."""
+        streams = (self._stream(feed, self._batch_bytes()) for feed in feeds)
+        start(*streams, options=self.options(feeds, quarantine=quarantine)).wait()
+
+    def play_by_delivery(self, start: Starter, feed: str, quarantine: bool = False, closing: bool = False) -> None:
+        """Run a job on a stored feed with one micro-batch per delivery.
+
+        A `closing` job writes what a delivery has closed in the batch after it. It is told which delivery that was
+        through its keyword `closed_by`, and gets an empty batch at the end.
+        """
+        deliveries = self.deliveries(feed)
+        extras = {"closed_by": deliveries.previous} if closing else {}
+        with session_settings(self.spark, NO_EMPTY_BATCHES):
+            job = start(deliveries.stream, options=self.options([feed], timedelta(0), quarantine), **extras)
         with job:
             job.catch_up()
             for _ in deliveries.release():
                 job.catch_up()
-            if flush:
+            if closing:
                 deliveries.flush()
                 job.catch_up()
 
-    def play_in_order(
-        self, table: str, start: Callable[[DataFrame, StreamOptions], Job], quarantine: bool = False
-    ) -> None:
+    def play_in_order(self, start: Starter, feed: str, quarantine: bool = False) -> None:
         """Run a job that needs its batches in order of arrival, but doesn't care where they are cut.
 
         A feed that fits one batch is read where it lies; a larger one is played by delivery. A resumed run
         keeps to the way in which it began.
         """
-        if self.work.has("checkpoint"):
-            by_delivery = self.work.has("deliveries")
-        else:
-            by_delivery = Folder(self.spark, self.path(table)).size() > self._batch_bytes()
+        resumed = self.work.has("checkpoint")
+        by_delivery = self.work.has("deliveries") if resumed else self._size(feed) > self._batch_bytes()
         if by_delivery:
-            self.play_by_delivery(table, lambda feed, options: start(feed.stream, options), quarantine)
+            self.play_by_delivery(start, feed, quarantine)
         else:
-            whole = parquet_feed(self.spark, self.path(table), schemas.BY_TABLE[table])
-            start(whole, self.options(quarantine=quarantine)).wait()
+            start(self._stream(feed), options=self.options([feed], quarantine=quarantine)).wait()
+
+    def _stream(self, feed: str, batch_bytes: int | None = None) -> DataFrame:
+        return parquet_feed(self.spark, self.path(feed), schemas.BY_TABLE[feed], batch_bytes)
+
+    def _size(self, feed: str) -> int:
+        return Folder(self.spark, self.path(feed)).size()
 
     def _batch_bytes(self) -> int:
         default = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism

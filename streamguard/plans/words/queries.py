@@ -1,5 +1,7 @@
 """Queries on the feed of comma-separated words."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streamguard.batch import words
@@ -13,7 +15,7 @@ def word_window_counts_stream(spark: SparkSession, data_dir: str, work_dir: str
     """Count each word of the stream per 5-second window."""
     run = Run(spark, data_dir, work_dir)
     counts = run.log("counts", live.WINDOW_COUNTS)
-    live.start_window_counts(run.stream("word_lines"), counts.append, run.options()).wait()
+    run.play(partial(live.start_window_counts, counts=counts.append), "word_lines")
     return counts.latest("window_start", "word")
 
 
@@ -21,7 +23,7 @@ def word_running_counts_stream(spark: SparkSession, data_dir: str, work_dir: str
     """Keep a running count of every word over the whole stream."""
     run = Run(spark, data_dir, work_dir)
     counts = run.log("counts", live.RUNNING_COUNTS)
-    live.start_running_counts(run.stream("word_lines"), counts.append, run.options()).wait()
+    run.play(partial(live.start_running_counts, counts=counts.append), "word_lines")
     return counts.latest("word")
 
 
@@ -30,6 +32,11 @@ def word_window_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.leaders(split_words(Archive(spark, data_dir).table("word_lines")))
 
 
+def word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the ten words of every 5 minutes that stand out most against their usual frequency."""
+    return words.trends(split_words(Archive(spark, data_dir).table("word_lines")))
+
+
 def approx_word_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store word counts in a summary of fixed size, and estimate every word's count from it."""
     run = Run(spark, data_dir, work_dir)

@@ -37,11 +37,12 @@ def kafka_topic(servers: str, topic: str, options: Mapping[str, str] | None = No
     return send
 
 
-def jdbc_table(options: Mapping[str, str]) -> Sink:
-    """Insert each batch into a database table; `options` are those of Spark's JDBC source."""
+def jdbc_table(options: Mapping[str, str], replace: bool = False) -> Sink:
+    """Insert each batch into a database table, emptied first with `replace`. `options` are Spark's for JDBC."""
+    settings = {"truncate": "true", **options}
 
     def insert(rows: DataFrame, batch_id: int) -> None:
-        rows.write.format("jdbc").options(**options).mode("append").save()
+        rows.write.format("jdbc").options(**settings).mode("overwrite" if replace else "append").save()
 
     return insert
 

@@ -1,6 +1,7 @@
 """Live aggregates of product attention by event time.
 
-Records count however late they come, so these jobs set no watermark and their state grows with their result.
+By default records count however late they come, so the state of these jobs grows with their result. Give a job
+that runs without end a `lateness`: it then forgets windows older than that, and drops their records.
 """
 
 from datetime import timedelta
@@ -10,15 +11,17 @@ from pyspark.sql import functions as F
 
 from streamguard.functions.numbers import sum_if
 from streamguard.functions.payload import attention_message
-from streamguard.functions.time import shift, window_start
+from streamguard.functions.time import interval
 from streamguard.operators.parsing import parse_messages
 from streamguard.operators.screening import mark_listed
-from streamguard.operators.windows import aggregate_sessions, product_windows, score_totals
+from streamguard.operators.windows import aggregate_sessions, product_windows, score_totals, with_lateness
 from streamguard.settings import CURVE_WINDOW, SESSION_GAP, TREND_WINDOW, Weights
 from streamguard.sinks import Sink
 from streamguard.streaming.first_seen import first_seen
 from streamguard.streaming.runtime import Job, Output, StreamOptions, start
 
+AVERAGE_SLIDE = timedelta(minutes=1)
+
 _TOTALS = "records bigint, sum_score double, avg_score double"
 POINTS = f"product_id string, window_start timestamp, window_end timestamp, {_TOTALS}"
 SESSIONS = f"product_id string, session_start timestamp, session_end timestamp, {_TOTALS}"
@@ -41,11 +44,12 @@ def start_window_publisher(
     options: StreamOptions,
     length: timedelta = CURVE_WINDOW,
     weights: Weights = Weights(),
+    lateness: timedelta | None = None,
 ) -> Job:
     """Publish a product's mean and summed score in a window as a keyed JSON message, whenever they change."""
     parsed = parse_messages(messages, weights)
     published = (
-        product_windows(options.valid_rows(parsed), length)
+        product_windows(with_lateness(options.valid_rows(parsed), "event_time", lateness), length)
         .select("product_id", "window_start", "avg_score", "sum_score")
         .withColumns(attention_message(length, avg="avg_score", now="sum_score"))
     )
@@ -57,22 +61,28 @@ def start_sliding_average(
     points: Sink,
     options: StreamOptions,
     length: timedelta = TREND_WINDOW,
-    slide: timedelta = timedelta(minutes=1),
+    slide: timedelta = AVERAGE_SLIDE,
     weights: Weights = Weights(),
+    lateness: timedelta | None = None,
 ) -> Job:
     """Write the changed points of each product's average over `length`, which has a point every `slide`."""
     parsed = parse_messages(messages, weights)
-    curve = product_windows(options.valid_rows(parsed), length, slide)
+    curve = product_windows(with_lateness(options.valid_rows(parsed), "event_time", lateness), length, slide)
     return start(options, Output("points", curve, points, "update"), parsed)
 
 
 def start_active_products(
-    messages: DataFrame, announcements: Sink, options: StreamOptions, length: timedelta = CURVE_WINDOW
+    messages: DataFrame,
+    announcements: Sink,
+    options: StreamOptions,
+    length: timedelta = CURVE_WINDOW,
+    lateness: timedelta | None = None,
 ) -> Job:
     """Announce each product once per window in which it has a record, as soon as the first one comes."""
     parsed = parse_messages(messages)
-    pairs = first_seen(options.valid_rows(parsed), [window_start("event_time", length).alias("window_start"), "product_id"])
-    active = pairs.select("window_start", shift("window_start", length).alias("window_end"), "product_id")
+    records = with_lateness(options.valid_rows(parsed), "event_time", lateness)
+    pairs = first_seen(records, [F.window("event_time", interval(length)), "product_id"])
+    active = pairs.selectExpr("window.start AS window_start", "window.end AS window_end", "product_id")
     return start(options, Output("active", active, announcements, "update"), parsed)
 
 
@@ -82,14 +92,18 @@ def start_sessions(
     options: StreamOptions,
     gap: timedelta = SESSION_GAP,
     weights: Weights = Weights(),
+    lateness: timedelta | None = None,
 ) -> Job:
     """After every batch, write all spells in which a product has no silence longer than `gap`.
 
     A late record can lengthen a spell or join two, so each batch's rows replace those of the one before.
+    With a `lateness`, each spell is appended once instead, when no record can change it any more.
     """
     parsed = parse_messages(messages, weights)
-    spells = aggregate_sessions(options.valid_rows(parsed), ["product_id"], "event_time", score_totals(), gap)
-    return start(options, Output("sessions", spells, sessions, "complete", _LOCAL_SESSIONS), parsed)
+    records = with_lateness(options.valid_rows(parsed), "event_time", lateness)
+    spells = aggregate_sessions(records, ["product_id"], "event_time", score_totals(), gap)
+    mode = "complete" if lateness is None else "append"
+    return start(options, Output("sessions", spells, sessions, mode, _LOCAL_SESSIONS), parsed)
 
 
 def start_without_denied(

@@ -13,6 +13,8 @@ from streamguard.sinks import Sink
 from streamguard.sinks.tables import LogTable
 from streamguard.streaming.runtime import Job, Output, StreamOptions, start
 
+HORIZON = timedelta(minutes=5)
+
 MATCHES = "user_id bigint, name string, window_start timestamp, product_id string, records bigint, sum_score double"
 
 # A cell is a visitor's accesses (no product) or a sender's records of a product (no id) in one window.
@@ -26,7 +28,7 @@ def start_burst_matching(
     matches: Sink,
     options: StreamOptions,
     rule: RateLimit = RateLimit(),
-    horizon: timedelta = timedelta(minutes=5),
+    horizon: timedelta = HORIZON,
     weights: Weights = Weights(),
 ) -> Job:
     """Write `MATCHES`: per burst and product, the records that its name sent within `horizon` of its start.

@@ -17,6 +17,9 @@ from streamguard.sinks.folders import Folder
 
 _POLL_SECONDS = 0.1
 
+# Stops Spark from running batches without new rows, in which it would only close windows and fire timeouts.
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 # Unless the session says otherwise, state lives in RocksDB, off the heap, and a batch uploads only changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,12 +44,14 @@ class StreamOptions:
     `trigger` is the time between micro-batches. With None, the job handles what is there and ends.
     `quarantine` gets the invalid rows with their fault. Without one, they are skipped.
     With `strict`, an invalid row fails its micro-batch, and so the job.
+    `heap_state` keeps Spark's state on the heap, which is twice as fast if it is known to stay small.
     """
 
     checkpoint: str
     trigger: timedelta | None = TICK
     quarantine: Sink | None = None
     strict: bool = False
+    heap_state: bool = False
 
     def valid_rows(self, parsed: DataFrame) -> DataFrame:
         """The rows of a parsed feed that the job works on."""
@@ -155,7 +160,7 @@ def _start_query(options: StreamOptions, output: Output) -> StreamingQuery:
 
 
 def _defaults(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
-    defaults = dict(_STATE_DEFAULTS)
+    defaults = {} if options.heap_state else dict(_STATE_DEFAULTS)
     if is_local(spark):
         # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

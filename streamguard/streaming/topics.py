@@ -1,9 +1,12 @@
 """Jobs on the message topic itself: mirroring it and removing copies."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamguard.operators.parsing import parse_messages
+from streamguard.operators.windows import with_lateness
 from streamguard.settings import Weights
 from streamguard.sinks import Sink
 from streamguard.sinks.external import fan_out
@@ -24,16 +27,24 @@ def start_mirror(messages: DataFrame, target: Sink, display: Sink, options: Stre
     return start(options, Output("mirror", messages.select("msg_value"), fan_out(target, display)))
 
 
-def start_dedup(messages: DataFrame, unique: Sink, options: StreamOptions, weights: Weights = Weights()) -> Job:
+def start_dedup(
+    messages: DataFrame,
+    unique: Sink,
+    options: StreamOptions,
+    weights: Weights = Weights(),
+    lateness: timedelta | None = None,
+) -> Job:
     """Append each valid message once, from its first copy by arrival, partition and offset.
 
-    Copies have equal keys and values, and may come any time apart, so no message is ever forgotten.
+    Copies have equal keys and values, and may come any time apart, so no message is ever forgotten. With a
+    `lateness`, messages whose event time is older than that are forgotten, and dropped if they come.
     """
     parsed = parse_messages(messages, weights)
-    copy = F.struct("arrived_at", "partition_no", "offset_no", "product_id", "event_time", "score")
+    records = with_lateness(options.valid_rows(parsed), "event_time", lateness)
+    first = F.min(F.struct("arrived_at", "partition_no", "offset_no", "product_id", "score")).alias("first")
     firsts = (
-        first_seen(options.valid_rows(parsed), ["msg_key", "msg_value"], F.min(copy).alias("first"))
-        .select("first.*")
+        first_seen(records, ["event_time", "msg_key", "msg_value"], first)
+        .select("event_time", "first.*")
         .select("partition_no", "offset_no", "arrived_at", "product_id", "event_time", "score")
     )
     return start(options, Output("unique", firsts, unique, "update"), parsed)

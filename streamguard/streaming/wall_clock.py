@@ -22,7 +22,7 @@ from streamguard.functions.time import millis
 from streamguard.operators.parsing import parse_messages
 from streamguard.settings import Expiry, Weights
 from streamguard.sinks import Sink
-from streamguard.streaming.runtime import Job, Output, StreamOptions, start
+from streamguard.streaming.runtime import NO_EMPTY_BATCHES, Job, Output, StreamOptions, start
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,6 +32,7 @@ IDLE_EXPIRY = Expiry(timedelta(seconds=30), renew=True)
 _SUMS = "product_id string, score double, time bigint"
 _STATE = "avg_data double, first_time bigint"
 _UPDATE = "product_id string, tick bigint, now_data double, avg_data double, first_time bigint, expired boolean"
+_UPDATE_COLUMNS = pd.Index(field.split()[0] for field in _UPDATE.split(","))
 
 # How many Arrow batches a task sums at once: a million records, at Spark's default batch size.
 _BATCHES_PER_SUM = 100
@@ -58,7 +59,9 @@ def start_wall_clock(
         .applyInPandasWithState(advance, _UPDATE, _STATE, "update", GroupStateTimeout.ProcessingTimeTimeout)
         .withColumns({name: F.timestamp_millis(name) for name in ("tick", "first_time")})
     )
-    return start(options, Output("attention", states, updates, "update"), parsed)
+    # Spark checks such timeouts in empty batches without end, which a job that runs only once must not wait for.
+    settings = NO_EMPTY_BATCHES if options.trigger is None else {}
+    return start(options, Output("attention", states, updates, "update", settings), parsed)
 
 
 def _sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,4 +92,4 @@ def _advance(
 
 def _one_row(*values: object) -> pd.DataFrame:
     """One block of objects is several times cheaper to build and to concatenate than typed columns are."""
-    return pd.DataFrame(np.array([values], dtype=object), dtype=object)
+    return pd.DataFrame(np.array([values], dtype=object), columns=_UPDATE_COLUMNS, dtype=object)

@@ -1,4 +1,4 @@
-"""Live word counts. Words count however late they come.
+"""Live word counts. By default words count however late they come.
 
 In `update` mode a sink gets the counts that changed, and `LogTable.latest` gives the whole result at any
 time. In `complete` mode it gets all counts after every batch, which suits a display of a small result.
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from streamguard.batch.words import word_totals
 from streamguard.operators.parsing import split_words
-from streamguard.operators.windows import word_windows
+from streamguard.operators.windows import with_lateness, word_windows
 from streamguard.settings import WORD_WINDOW
 from streamguard.sinks import Sink
 from streamguard.streaming.runtime import Job, Output, StreamOptions, start
@@ -20,10 +20,18 @@ WINDOW_COUNTS = f"window_start timestamp, window_end timestamp, {RUNNING_COUNTS}
 
 
 def start_window_counts(
-    lines: DataFrame, counts: Sink, options: StreamOptions, length: timedelta = WORD_WINDOW, mode: str = "update"
+    lines: DataFrame,
+    counts: Sink,
+    options: StreamOptions,
+    length: timedelta = WORD_WINDOW,
+    mode: str = "update",
+    lateness: timedelta | None = None,
 ) -> Job:
-    """Count each comma-separated word per window of `ts`."""
-    return start(options, Output("counts", word_windows(split_words(lines), length), counts, mode))
+    """Count each comma-separated word per window of `ts`. A `lateness` closes and forgets older windows."""
+    if lateness is not None and mode == "complete":
+        raise ValueError("a complete result cannot forget windows; use update mode with a lateness")
+    words = split_words(with_lateness(lines, "ts", lateness))
+    return start(options, Output("counts", word_windows(words, length), counts, mode))
 
 
 def start_running_counts(lines: DataFrame, counts: Sink, options: StreamOptions, mode: str = "update") -> Job:

@@ -1,18 +1,22 @@
 """Helpers for building small archives and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from streamguard.plans.statements import statements, with_parsed_feeds
 from streamguard.sources import schemas
+from streamguard.sources.feeds import parquet_feed
+from streamguard.streaming.runtime import Job
 
 START = datetime(2025, 3, 1, 12, tzinfo=timezone.utc)
 STATEMENTS = statements()
@@ -21,6 +25,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
@@ -64,6 +69,45 @@ def add_file(folder: Path, rows: pa.Table) -> None:
     (folder / "_draft").rename(folder / name)
 
 
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+class Feed:
+    """A stream that gets one file, and so one micro-batch, for every call of `send`."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: str) -> None:
+        folder.mkdir()
+        self._folder = folder
+        self._schema = schema
+        self.stream = parquet_feed(spark, str(folder), schema)
+
+    def send(self, rows: Sequence[tuple], job: Job | None = None) -> None:
+        """Add the rows, and wait until `job` has handled them."""
+        add_file(self._folder, arrow_table(self._schema, rows))
+        if job:
+            job.catch_up()
+
+
+class Collected:
+    """A sink that keeps the rows of every batch."""
+
+    def __init__(self) -> None:
+        self.batches: dict[int, list[tuple]] = {}
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        self.batches[batch_id] = rows_of(rows)
+
+    def take(self) -> list[tuple]:
+        """The rows that have come since the last call."""
+        return [row for batch_id in sorted(self.batches) for row in self.batches.pop(batch_id)]
+
+
+def state_rows(job: Job) -> int:
+    """The rows in the state stores of a job after its last batch."""
+    return sum(state.numRowsTotal for query in job.queries.values() for state in query.lastProgress.stateOperators)
+
+
 def add_rows(archive: Path, **tables: Sequence[tuple]) -> str:
     """Add rows to the tables of an archive. Tables that don't exist yet are created, empty if not named."""
     for name, schema in schemas.BY_TABLE.items():
@@ -94,6 +138,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*columns), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The same rows, each as often, in any order. Doubles may differ in their last digits."""
     found, wanted = sorted(rows_of(result), key=_exact_first), sorted(expected, key=_exact_first)
@@ -102,9 +152,9 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted), f"extra {found[len(wanted) :][:3]}, missing {wanted[len(found) :][:3]}"
 
 
-def assert_matches_statement(name: str, result: DataFrame, archive: str) -> None:
+def assert_matches_statement(name: str, found: pa.Table, archive: str) -> None:
     """A query's result has the columns, types and rows of its SQL statement."""
-    found, expected = result.toArrow(), run_sql(archive, STATEMENTS[name])
+    expected = run_sql(archive, STATEMENTS[name])
     assert found.column_names == expected.column_names
     assert [_in_utc(column).type for column in found] == [_in_utc(column).type for column in expected]
     assert_rows(_with_parsed_json(found), rows_of(_with_parsed_json(expected)))

@@ -15,7 +15,7 @@ from streamguard.operators.parsing import MEASURES
 from streamguard.operators.ranking import top_per_group
 from streamguard.operators.windows import aggregate_windows, product_windows, score_totals
 from streamguard.settings import CURVE_WINDOW, DELIVERY, TREND_WINDOW
-from streamguard.sinks.folders import Folder
+from streamguard.sinks.folders import Folder, write_parquet
 from streamguard.sinks.tables import SnapshotTable
 
 TOTALS = (
@@ -123,7 +123,7 @@ def merge_new_deliveries(records: DataFrame, totals: SnapshotTable) -> None:
     )
     spark = records.sparkSession
     pending = Folder(spark, new_work_folder(spark, "deliveries"))
-    news.withColumn("start", F.unix_micros("last_delivery")).write.partitionBy("start").parquet(pending.path)
+    write_parquet(news.withColumn("start", F.unix_micros("last_delivery")), pending.path, ["start"])
     for start in pending.numbers("start"):
         delivery = spark.read.schema(TOTALS).parquet(pending.child(f"start={start}"))
         totals.replace(delivery if merged is None else _merge_totals(totals.read(), delivery), version=start)

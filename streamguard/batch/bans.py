@@ -18,7 +18,7 @@ from streamguard.sources.denylists import DenylistTable
 def new_offenders(accesses: DataFrame, entries: DataFrame, rule: RateLimit = RateLimit()) -> DataFrame:
     """A list entry for each unlisted visitor who breaks the limit, with the `first_window` in which they do."""
     offenders = breaches(accesses, rule).groupBy(*VISITOR).agg(F.min("window_start"))
-    return drop_listed(offenders, entries).toDF("black_id", "black_name", "first_window")
+    return drop_listed(offenders, entries, costly=True).toDF("black_id", "black_name", "first_window")
 
 
 def list_offenders(accesses: DataFrame, denylist: DenylistTable, rule: RateLimit = RateLimit()) -> None:
@@ -30,7 +30,7 @@ def list_offenders(accesses: DataFrame, denylist: DenylistTable, rule: RateLimit
 def lasting_bans(accesses: DataFrame, entries: DataFrame, rule: RateLimit = RateLimit()) -> DataFrame:
     """Each unlisted name that breaks the limit, `banned_from` the time that its first breach is final."""
     banned_from = shift(F.min("window_start"), rule.window + rule.delay).alias("banned_from")
-    return drop_listed(breaches(accesses, rule).groupBy("name").agg(banned_from), entries)
+    return drop_listed(breaches(accesses, rule).groupBy("name").agg(banned_from), entries, costly=True)
 
 
 def before_bans(accesses: DataFrame, entries: DataFrame, bans: DataFrame) -> DataFrame:
@@ -82,12 +82,11 @@ def temporary_bans(
     if length <= timedelta(0) or length % rule.window:
         raise ValueError("a ban must last a whole number of windows")
     per_name = visitor_counts(accesses, rule.window).groupBy("name", F.unix_micros("window_start").alias("window"))
-    counted = per_name.agg(F.sum("accesses").alias("accesses"), F.max("accesses").alias("peak"))
-    windows = drop_listed(checkpoint(counted), entries)
+    windows = checkpoint(per_name.agg(F.sum("accesses").alias("accesses"), F.max("accesses").alias("peak")))
 
     step, span = micros(rule.window), micros(length)
     bans = (
-        windows.where(F.col("peak") >= rule.limit)
+        drop_listed(windows.where(F.col("peak") >= rule.limit), entries)
         .groupBy("name")
         .agg(F.sort_array(F.collect_list(F.col("window") + step)).alias("breach_ends"))
         .select("name", F.posexplode(_further_apart_than("breach_ends", span)).alias("index", "start"))

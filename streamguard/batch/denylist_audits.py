@@ -27,7 +27,7 @@ def traffic_summary(parsed: DataFrame, denylist: DataFrame, length: timedelta =
     visitors = parsed.groupBy(window, *VISITOR).agg(F.count("*").alias("lines"))
     passes = F.isnotnull("name") & ~F.col("listed")
     return (
-        mark_listed(visitors, denylist)
+        mark_listed(visitors, denylist, costly=True)
         .groupBy("window_start")
         .agg(
             F.sum("lines").alias("total_lines"),
@@ -60,8 +60,8 @@ def hit_report(accesses: DataFrame, file_names: DataFrame, entries: DataFrame) -
 def renamed_visitors(accesses: DataFrame, entries: DataFrame) -> DataFrame:
     """The visitors whose id is listed but whose name is not, with the least name listed for that id."""
     ids = entries.groupBy(F.col("black_id").alias("user_id")).agg(F.min("black_name").alias("listed_name"))
-    known = lookup(_visitor_totals(accesses), measure(entries).reshaped(ids), "user_id")
-    return drop_listed(known, entries).select(*VISITOR, "listed_name", "accesses", "first_ts", "last_ts")
+    known = lookup(_visitor_totals(accesses), measure(entries).reshaped(ids), "user_id", costly=True)
+    return drop_listed(known, entries, costly=True).select(*VISITOR, "listed_name", "accesses", "first_ts", "last_ts")
 
 
 def lookalike_names(accesses: DataFrame, entries: DataFrame) -> DataFrame:
@@ -71,14 +71,14 @@ def lookalike_names(accesses: DataFrame, entries: DataFrame) -> DataFrame:
     left = materialize(unlisted.withColumn("left_text", fold("name")))
     right = materialize(listed.select(F.col("name").alias("black_name"), fold("name").alias("right_text")))
     pairs = within_one_edit(left.rows.select("left_text").toDF("text"), right.rows.select("right_text").toDF("text"))
-    as_written = lookup(lookup(checkpoint(pairs), left, "left_text"), right, "right_text")
+    as_written = lookup(lookup(checkpoint(pairs), left, "left_text"), right, "right_text", costly=True)
     return as_written.select("name", "black_name", "distance", "accesses")
 
 
 def stale_verdicts(accesses: DataFrame, entries: DataFrame, changes: DataFrame) -> DataFrame:
     """Per name, the accesses that the unedited list treats otherwise than the list of their own time."""
     edits = checkpoint(decisions(changes))
-    edited = materialize(mark_listed(edits.select("name").distinct(), entries).toDF("name", "stale"))
+    edited = materialize(mark_listed(edits.select("name").distinct(), entries, costly=True).toDF("name", "stale"))
     instants = (
         lookup(accesses.select("name", F.col("ts").alias("at")), edited, "name")
         .groupBy("name", "stale", "at")
@@ -105,7 +105,7 @@ def build_screen(denylist: DataFrame) -> DataFrame:
 
 def screen_names(accesses: DataFrame, screen: DataFrame, denylist: DataFrame) -> DataFrame:
     """Every visiting name with its accesses, whether it is `listed`, and whether the screen has `suspected` it."""
-    return bloom_probe(screen, mark_listed(_name_totals(accesses), denylist), "name", "suspected")
+    return bloom_probe(screen, mark_listed(_name_totals(accesses), denylist, costly=True), "name", "suspected")
 
 
 def _visitor_totals(accesses: DataFrame) -> DataFrame:

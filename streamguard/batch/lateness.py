@@ -68,7 +68,7 @@ def _counts_by_delivery(accesses: DataFrame, window: timedelta) -> DataFrame:
         )
     )
     counts = dated.groupBy(*VISITOR, window_start("ts", window).alias("window_start"), "delivery")
-    return lookup(counts.agg(F.count("*").alias("accesses")), materialize(progress), "delivery")
+    return lookup(counts.agg(F.count("*").alias("accesses")), materialize(progress), "delivery", costly=True)
 
 
 def _closed(greatest_ts: str, wait: timedelta) -> Column:

@@ -18,12 +18,13 @@ from streamguard.settings import SESSION_GAP, VISITOR, RateLimit
 # A visitor's instants are sorted in blocks of 2**24 microseconds, which is about 17 seconds.
 TIME_BLOCK_BITS = 24
 
+# Sliding windows start at seconds 05, 15, 25 and so on, and so never with a fixed one.
+SLIDE = timedelta(seconds=10)
+SLIDE_OFFSET = timedelta(seconds=5)
+
 
 def sliding_offenders(
-    accesses: DataFrame,
-    rule: RateLimit = RateLimit(),
-    slide: timedelta = timedelta(seconds=10),
-    offset: timedelta = timedelta(seconds=5),
+    accesses: DataFrame, rule: RateLimit = RateLimit(), slide: timedelta = SLIDE, offset: timedelta = SLIDE_OFFSET
 ) -> DataFrame:
     """The visitors at the limit in windows that start every `slide`, counted from `offset` after the epoch."""
     counts = aggregate_windows(accesses, VISITOR, "ts", [F.count("*").alias("accesses")], rule.window, slide, offset)
@@ -138,7 +139,7 @@ def limit_sweep(
         .withColumn("access_limit", F.explode(F.lit(list(limits))))
     )
     return (
-        mark_listed(flagged, entries)
+        mark_listed(flagged, entries, costly=True)
         .unionByName(settings, allowMissingColumns=True)
         .groupBy(*settings.columns)
         .agg(
@@ -159,7 +160,7 @@ def rate_quantiles(
 
     They are exact: the histogram of the counts is smaller than a sketch of them would be.
     """
-    counts = mark_listed(visitor_counts(accesses, window), entries)
+    counts = mark_listed(visitor_counts(accesses, window), entries, costly=True)
     columns = {str(permille): permille for permille in permilles}
     return (
         count_quantiles(counts, ["listed"], "accesses", columns)

@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+from streamguard.settings import RateLimit
+
 
 class Setting:
     """One argument of a command, with the details that `ArgumentParser.add_argument` takes."""
@@ -31,3 +33,10 @@ def key_and_value(text: str) -> tuple[str, str]:
 def pairs(flag: str, purpose: str) -> Setting:
     """A setting of the form `KEY=VALUE` that may be given many times."""
     return Setting(flag, purpose, type=key_and_value, action="append", default=[], metavar="KEY=VALUE")
+
+
+DENYLIST = Setting("--denylist", "where the denylist is kept", required=True)
+RATE_LIMIT = (
+    Setting("--limit", "the accesses per window that offend (default %(default)s)", type=int, default=RateLimit.limit),
+    duration("--window", "the window of the rate limit", RateLimit.window),
+)

@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 
-from streamguard.cli.arguments import Setting, duration
+from streamguard.cli.arguments import DENYLIST, RATE_LIMIT, Setting, duration
 from streamguard.cli.places import Places
 from streamguard.models.logistic import Logistic
 from streamguard.models.purchases import as_score_weights
@@ -166,23 +166,18 @@ _PARSED = (
     Setting("--strict", "fail on the first invalid row", action="store_true"),
 )
 _SCORED = (*_PARSED, Setting("--weights", "a table of learned weights, to score by those"))
-_LIMIT = (
-    Setting("--limit", "the accesses per window that offend (default %(default)s)", type=int, default=RateLimit.limit),
-    duration("--window", "the window of the rate limit", RateLimit.window),
-)
-_RULE = (*_LIMIT, duration("--delay", "how long a window waits for late accesses", RateLimit.delay))
-_DENYLIST = Setting("--denylist", "where the denylist is kept", required=True)
+_RULE = (*RATE_LIMIT, duration("--delay", "how long a window waits for late accesses", RateLimit.delay))
 _LATENESS = duration("--lateness", "drop rows that are later than this, which bounds the state")
 _RENEW = Setting("--renew", "restart the timeout with every record", action="store_true")
 _MODE = Setting("--mode", "write all counts, or the changed ones", choices=("complete", "update"), default="complete")
 _TIMEOUT, _WINDOW = ("--timeout", "the silence that ends a state"), ("--window", "the length of a window")
 
 COMMANDS = {
-    "gate": (_gate, *_PARSED, _DENYLIST, Setting("--edits", "a Parquet folder with operators' edits to the list")),
-    "feedback": (_feedback, *_PARSED, _DENYLIST, *_RULE),
+    "gate": (_gate, *_PARSED, DENYLIST, Setting("--edits", "a Parquet folder with operators' edits to the list")),
+    "feedback": (_feedback, *_PARSED, DENYLIST, *_RULE),
     "counts": (_counts, *_PARSED, *_RULE),
     "alerts": (_alerts, *_PARSED, *_RULE),
-    "board": (_board, *_PARSED, _DENYLIST, *_RULE),
+    "board": (_board, *_PARSED, DENYLIST, *_RULE),
     "heavy-names": (_heavy_names, *_PARSED),
     "attention": (
         _attention,
@@ -203,12 +198,12 @@ COMMANDS = {
     ),
     "active": (_active, *_PARSED, duration(*_WINDOW, CURVE_WINDOW), _LATENESS),
     "sessions": (_sessions, *_SCORED, duration("--gap", "the silence that ends a spell", SESSION_GAP), _LATENESS),
-    "clean-attention": (_clean_attention, *_SCORED, _DENYLIST),
+    "clean-attention": (_clean_attention, *_SCORED, DENYLIST),
     "bursts": (
         _bursts,
         *_PARSED,
         Setting("--messages", "where the behaviour messages come from", required=True),
-        *_LIMIT,
+        *RATE_LIMIT,
         duration("--horizon", "how long after its start a burst claims records", bursts.HORIZON),
     ),
     "mirror": (_mirror, *_STREAM, Setting("--display", "the second sink (default console)", default="console")),

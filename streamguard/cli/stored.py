@@ -6,14 +6,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamguard.batch import ingest
-from streamguard.cli.arguments import Setting
+from streamguard.batch import bans, ingest, rates
+from streamguard.cli.arguments import DENYLIST, RATE_LIMIT, Setting, duration
 from streamguard.cli.places import Places
 from streamguard.models import abuse
 from streamguard.models.logistic import Logistic
 from streamguard.operators.screening import drop_listed
 from streamguard.plans.catalog import QUERIES, takes_work_dir
-from streamguard.settings import DELIVERY, VISITOR
+from streamguard.settings import DELIVERY, VISITOR, RateLimit
 from streamguard.sinks.tables import SnapshotTable
 from streamguard.sources.archive import Archive
 
@@ -41,6 +41,18 @@ def _filter(args: Namespace, at: Places) -> None:
     _deliver(drop_listed(accesses, at.denylist(args.denylist)()), args.table)
 
 
+def _list_offenders(args: Namespace, at: Places) -> None:
+    """Add the offenders among the stored accesses to a denylist, once each."""
+    accesses, rule = Archive(at.spark, args.archive).accesses(), RateLimit(args.limit, args.window)
+    bans.list_offenders(accesses, at.denylist_table(args.denylist), rule)
+
+
+def _sliding_offenders(args: Namespace, at: Places) -> None:
+    """Find the visitors over the rate limit in overlapping windows of the stored accesses."""
+    accesses, rule = Archive(at.spark, args.archive).accesses(), RateLimit(args.limit, args.window)
+    _deliver(rates.sliding_offenders(accesses, rule, args.slide, args.offset), args.table)
+
+
 def _risks(args: Namespace, at: Places) -> None:
     """Give every visitor of an archive a risk from a saved model, without training."""
     model = Logistic.from_table(SnapshotTable(at.spark, args.model).read())
@@ -78,6 +90,15 @@ COMMANDS = {
         Setting("--delivery", "the start of the only delivery to load, in UTC by default", type=_instant),
         Setting("--strict", "fail on an invalid row, and leave the table as it was", action="store_true"),
     ),
-    "filter": (_filter, _ARCHIVE, Setting("--denylist", "where the denylist is kept", required=True), _TABLE),
+    "filter": (_filter, _ARCHIVE, DENYLIST, _TABLE),
+    "list-offenders": (_list_offenders, _ARCHIVE, DENYLIST, *RATE_LIMIT),
+    "sliding-offenders": (
+        _sliding_offenders,
+        _ARCHIVE,
+        *RATE_LIMIT,
+        duration("--slide", "the time between window starts", rates.SLIDE),
+        duration("--offset", "how long after the epoch a window starts", rates.SLIDE_OFFSET),
+        _TABLE,
+    ),
     "risks": (_risks, _ARCHIVE, Setting("--model", "the table that abuse_risk_model saved", required=True), _TABLE),
 }

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 _SETTINGS_LOCK = threading.RLock()
+_DEFAULTS_LOCK = threading.Lock()
+_default_users: Counter[tuple[int, str]] = Counter()
 
 
 def get_session(app_name: str, master: str | None = None) -> SparkSession:
@@ -91,3 +94,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
+
+
+@contextmanager
+def session_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Fill in a setting that the session leaves unset, for as long as any thread is inside such a block."""
+    slot = id(spark), key
+    with _DEFAULTS_LOCK:
+        applies = slot in _default_users or spark.conf.get(key, None) is None
+        if applies:
+            spark.conf.set(key, value)
+            _default_users[slot] += 1
+    try:
+        yield
+    finally:
+        with _DEFAULTS_LOCK:
+            if applies:
+                _default_users[slot] -= 1
+                if not _default_users[slot]:
+                    del _default_users[slot]
+                    spark.conf.unset(key)

@@ -65,7 +65,7 @@ def rhythms(accesses: DataFrame) -> DataFrame:
 
 def labelled_rhythms(accesses: DataFrame, entries: DataFrame) -> DataFrame:
     """The rhythms with the label `listed`, and `held_out` true for the third of ids that training must not see."""
-    labelled = mark_listed(checkpoint(rhythms(accesses)), entries)
+    labelled = checkpoint(mark_listed(rhythms(accesses), entries, costly=True))
     return labelled.withColumn("held_out", F.col("user_id") % 3 == 0)
 
 
@@ -87,8 +87,8 @@ def anomaly_scores(accesses: DataFrame, records: DataFrame, entries: DataFrame)
     the outliers themselves cannot shift. `anomaly` is the root mean square over the traits that are known:
     about 1 for an ordinary visitor.
     """
-    unlisted = drop_listed(checkpoint(rhythms(accesses)), entries)
-    visitors = checkpoint(lookup(unlisted, materialize(_shopping(records)), "name", "left"))
+    unlisted = drop_listed(rhythms(accesses), entries, costly=True)
+    visitors = checkpoint(lookup(unlisted, materialize(_shopping(records)), "name", "left", costly=True))
     traits = (*RHYTHM, *SHOPPING)
     quartiles = visitors.agg(*(F.percentile_approx(trait, [0.25, 0.5, 0.75]) for trait in traits)).first()
 

@@ -20,6 +20,9 @@ _WHOLE_SHOP = 0
 # Products that tie within a taste are numbered in this many slices.
 _TIE_SLICES = 256
 
+# A sender who has seen much of the shop needs many ranks, which are handed to the tasks this many at a time.
+_RANKS_PER_PAGE = 1000
+
 
 def recommend(records: DataFrame, places: int = 10, refinements: int = 1) -> DataFrame:
     """For each sender, `places` products that they have no record of, best first; fewer only if fewer exist.
@@ -35,11 +38,9 @@ def recommend(records: DataFrame, places: int = 10, refinements: int = 1) -> Dat
     both_tastes = F.posexplode(F.array("taste", F.lit(_WHOLE_SHOP))).alias("choice", "taste")
     rankings = materialize(_rankings(lookup(interests, senders, "sender").select("product_id", "fans", both_tastes)))
     # A sender has seen only `pairs` products, so the first `pairs + places` of a ranking hold the best new ones.
-    wanted = senders.rows.select("sender", "pairs", both_tastes).withColumn(
-        "rank", F.explode(F.sequence(F.lit(1), F.col("pairs") + places))
-    )
+    wanted = _ranks_down_to(senders.rows.select("sender", (F.col("pairs") + places).alias("depth"), both_tastes))
     unseen = (
-        lookup(wanted.drop("pairs"), rankings, ["taste", "rank"])
+        lookup(wanted, rankings, ["taste", "rank"])
         .join(interests.select("sender", "product_id"), ["sender", "product_id"], "anti")
         .groupBy("sender", "product_id")
         .agg(*(F.min(F.when(F.col("choice") == choice, F.col("rank"))).alias(f"rank_{choice}") for choice in (0, 1)))
@@ -80,3 +81,11 @@ def _rankings(interests: DataFrame) -> DataFrame:
     standing = F.struct(-F.col("fans_in_taste"), -F.col("fans"), F.pmod(F.xxhash64("product_id"), _TIE_SLICES))
     ranked = running(counted.withColumn("rank", F.lit(1)), ["taste"], "rank", F.sum, standing, "product_id")
     return ranked.select("taste", "rank", "product_id")
+
+
+def _ranks_down_to(rows: DataFrame) -> DataFrame:
+    """Each row once for every `rank` from 1 to its `depth`."""
+    pages = rows.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_PAGE))))
+    ranks = F.sequence("first", F.least(F.col("first") + (_RANKS_PER_PAGE - 1), "depth"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(partitions, "sender", "first").withColumn("rank", F.explode(ranks)).drop("first", "depth")

@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> Sized:
     """The `component` of every `node` that has an edge to another; it is named after one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
-    with the least hash. The graph shrinks by a constant factor per pass, so the total work is linear.
+    with the least hash. The graph shrinks by a constant factor per pass, so the total work is linear. The first
+    pass goes by the nodes themselves instead, which at once collapses every star around its least node.
     """
     merges = []
     remaining = materialize(_simple(edges))
@@ -60,7 +61,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "neighbour")
+    own, other = (F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in ("node", "neighbour"))
     choice = F.when(own < other, F.col("node")).otherwise(F.col("neighbour"))
     return _both_ways(edges).groupBy("node").agg(F.min_by(choice, F.least(own, other)).alias("component"))
 
@@ -78,7 +79,8 @@ def _first_pointers(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     known = materialize(sources.select("node").distinct())
     marks = known.reshaped(known.rows.select(F.col("node").alias("neighbour"), F.lit(True).alias("arrived")))
-    ways = lookup(lookup(_both_ways(_simple(edges)), known, "node", "anti"), marks, "neighbour", "left")
+    from_others = lookup(_both_ways(_simple(edges)), known, "node", "anti", costly=True)
+    ways = lookup(from_others, marks, "neighbour", "left", costly=True)
     one_edge = F.lit(1).cast("bigint")
     offer = F.struct(one_edge.alias("distance"), F.col("neighbour").alias("source"))
     return ways.select(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from streamguard.cluster import checkpoint
 
@@ -54,21 +54,29 @@ def materialize(rows: DataFrame) -> Sized:
 
 
 def lookup(
-    rows: DataFrame, table: Sized, on: str | Sequence[str], how: str = "inner", also: Sequence[Column] = ()
+    rows: DataFrame,
+    table: Sized,
+    on: str | Sequence[str],
+    how: str = "inner",
+    also: Sequence[Column] = (),
+    costly: bool = False,
 ) -> DataFrame:
     """Join `rows` to `table` on equal keys and the conditions in `also`; `how` is inner, left, semi or anti.
 
     A table within the broadcast limit is broadcast, and the rows stay where they are. Otherwise both sides
     are shuffled: the rows of a hot key are spread over all partitions, and its table rows are copied to
     each. A stream cannot be searched for hot keys, so all its keys are spread a fixed number of ways.
+
+    The search reads the rows a second time. Rows that are `costly` to compute are checkpointed for it.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if table.fits_broadcast():
         return _join(rows, F.broadcast(table.rows), keys, how, also)
 
+    if costly:
+        rows = checkpoint(rows)
     ways = F.lit(_STREAM_SALTS) if rows.isStreaming else _ways_to_spread(rows, keys)
-    # The salt comes from the input partition, not from the row, so that exact copies are spread too.
-    spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
+    spread = rows.withColumn("_salt", _salt(rows, ways))
     needed = table.rows.distinct() if how in ("semi", "anti") else table.rows
     copies = needed.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return _join(spread, copies, [*keys, "_salt"], how, also).drop("_salt")
@@ -80,6 +88,15 @@ def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, also: Se
     return rows.join(table.withColumnsRenamed(renamed), [*equal, *also], how).drop(*renamed.values())
 
 
+def _salt(rows: DataFrame, ways: Column) -> Column:
+    """A number below `ways` that spreads rows by their content, and exact copies by their partition.
+
+    A task that is run again must salt its rows as before, so doubles, whose last digits may vary, stay out.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, (IntegralType, StringType))]
+    return F.pmod(F.hash(F.lit("salt"), *exact).cast("bigint") + F.spark_partition_id(), ways)
+
+
 def _ways_to_spread(rows: DataFrame, keys: list[str]) -> Column:
     key_hash = F.xxhash64(*keys)
     hot = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]

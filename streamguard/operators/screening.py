@@ -1,4 +1,7 @@
-"""Holds rows against a denylist. Names match exactly; null and repeated entries change nothing."""
+"""Holds rows against a denylist. Names match exactly; null and repeated entries change nothing.
+
+The list may be of any size; see `joins.lookup`, also for the meaning of `costly`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +19,13 @@ def either_list(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.select("black_name").union(second.select("black_name"))
 
 
-def drop_listed(rows: DataFrame, denylist: DataFrame, column: str = "name") -> DataFrame:
+def drop_listed(rows: DataFrame, denylist: DataFrame, column: str = "name", costly: bool = False) -> DataFrame:
     """The rows whose `column` is not on the list. A null is never on it."""
-    return lookup(rows, measure(denylist.select(F.col("black_name").alias(column))), column, "anti")
+    return lookup(rows, measure(denylist.select(F.col("black_name").alias(column))), column, "anti", costly=costly)
 
 
-def mark_listed(rows: DataFrame, denylist: DataFrame, column: str = "name") -> DataFrame:
+def mark_listed(rows: DataFrame, denylist: DataFrame, column: str = "name", costly: bool = False) -> DataFrame:
     """All rows, with `listed` telling whether their `column` is on the list."""
     marks = listed_names(denylist, column).withColumn("listed", F.lit(True))
-    marked = lookup(rows, measure(denylist.select("black_name")).reshaped(marks), column, "left")
+    marked = lookup(rows, measure(denylist.select("black_name")).reshaped(marks), column, "left", costly=costly)
     return marked.withColumn("listed", F.isnotnull("listed"))

@@ -39,7 +39,7 @@ class CountMin:
 
     def estimate(self, sketch: DataFrame, items: DataFrame, item: str, count: str) -> DataFrame:
         """Each distinct `item` with its estimated `count`."""
-        counters = lookup(items.select(item, self._cells(item)), measure(sketch), "cell", "left")
+        counters = lookup(items.select(item, self._cells(item)), measure(sketch), "cell", "left", costly=True)
         return counters.groupBy(item).agg(F.min(F.coalesce("counter", F.lit(0))).alias(count))
 
     def _cells(self, item: str) -> Column:
@@ -62,7 +62,7 @@ def bloom_probe(bloom: DataFrame, rows: DataFrame, column: str, answer: str) ->
     any_block = bloom.select("blocks").first()
     located = rows.select("*", _bloom_block(column, F.lit(any_block.blocks if any_block else 1)))
     all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bloom_bits(column).items()))
-    probed = lookup(located, measure(bloom.drop("blocks")), "block", "left")
+    probed = lookup(located, measure(bloom.drop("blocks")), "block", "left", costly=True)
     return probed.select(*rows.columns, all_set.eqNullSafe(True).alias(answer))
 
 

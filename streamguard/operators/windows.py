@@ -47,10 +47,9 @@ def aggregate_sessions(
     return _flatten(sessions, "session_window", "session")
 
 
-def visitor_counts(accesses: DataFrame, length: timedelta, *more: Column) -> DataFrame:
-    """Each visitor's number of `accesses`, and any `more` aggregates, per `window_start` of `ts`."""
-    aggregates = [F.count("*").alias("accesses"), *more]
-    return aggregate_windows(accesses, VISITOR, "ts", aggregates, length).drop("window_end")
+def visitor_counts(accesses: DataFrame, length: timedelta) -> DataFrame:
+    """Each visitor's number of `accesses` per `window_start` of `ts`."""
+    return aggregate_windows(accesses, VISITOR, "ts", [F.count("*").alias("accesses")], length).drop("window_end")
 
 
 def breaches(accesses: DataFrame, rule: RateLimit) -> DataFrame:

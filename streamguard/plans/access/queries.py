@@ -1,5 +1,6 @@
 """Queries on how often, how late and under which identities visitors come."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streamguard.batch import aliases, estimates, lateness, rates
 from streamguard.operators.screening import drop_listed
 from streamguard.plans.run import Run
+from streamguard.settings import RateLimit
 from streamguard.sources.archive import Archive
 from streamguard.streaming import rates as live
 
@@ -43,9 +45,15 @@ def approx_heavy_visitors_stream(spark: SparkSession, data_dir: str, work_dir: s
     return report.read()
 
 
-def access_sliding_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_sliding_offenders(
+    spark: SparkSession,
+    data_dir: str,
+    rule: RateLimit = RateLimit(),
+    slide: timedelta = rates.SLIDE,
+    offset: timedelta = rates.SLIDE_OFFSET,
+) -> DataFrame:
     """Find visitors over the rate limit in overlapping windows, which catch bursts across a fixed edge."""
-    return rates.sliding_offenders(Archive(spark, data_dir).accesses())
+    return rates.sliding_offenders(Archive(spark, data_dir).accesses(), rule, slide, offset)
 
 
 def access_rolling_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +69,7 @@ def offender_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut passed traffic into visits and show their pace, which reveals steady robots."""
     archive = Archive(spark, data_dir)
-    return rates.visits(drop_listed(archive.accesses(), archive.entries()))
+    return drop_listed(rates.visits(archive.accesses()), archive.entries(), costly=True)
 
 
 def rate_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

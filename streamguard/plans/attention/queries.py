@@ -140,7 +140,7 @@ def attention_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_push_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find products that owe most of 5 minutes' records to one sender, and tell whether that sender is listed."""
     archive = Archive(spark, data_dir)
-    return mark_listed(attention.pushes(archive.records()), archive.entries(), "sender")
+    return mark_listed(attention.pushes(archive.records()), archive.entries(), "sender", costly=True)
 
 
 def attention_rollup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

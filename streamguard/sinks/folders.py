@@ -5,6 +5,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamguard.cluster import session_default
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder with standard timestamps. Spark's legacy ones are slower and have no statistics."""
+    with session_default(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        rows.write.partitionBy(*partition_by).parquet(path)
+
 
 class Folder:
     """A folder whose children appear whole or not at all.
@@ -64,7 +72,7 @@ class Folder:
         draft = f"_draft-{uuid.uuid4().hex}"
         self._made.add(draft)
         try:
-            rows.write.partitionBy(*partition_by).parquet(self.child(draft))
+            write_parquet(rows, self.child(draft), partition_by)
             self.move(draft, self.child(name))
             self._made.add(name)
         finally:

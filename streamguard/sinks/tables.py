@@ -20,14 +20,17 @@ class LogTable:
     With a `schema`, it can be read before its first batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._partition_by = partition_by
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """The table's sink. A batch that is there already is not written again."""
-        self._folder.publish(f"batch={batch_id}", rows)
+        self._folder.publish(f"batch={batch_id}", rows, self._partition_by)
 
     def batches(self) -> list[int]:
         """The numbers of the batches written so far."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamguard.functions.time import delivery_of, instant, shift
 from streamguard.settings import DELIVERY
-from streamguard.sinks.folders import Folder
+from streamguard.sinks.folders import Folder, write_parquet
 from streamguard.sources.feeds import parquet_feed
 
 
@@ -30,7 +30,7 @@ class Deliveries:
 
         if self._released:
             feed = feed.where(F.col("arrived_at") >= shift(delivery_of(instant(self._released[-1])), DELIVERY))
-        feed.withColumn("start", F.unix_micros(delivery_of())).write.partitionBy("start").parquet(self._waiting.path)
+        write_parquet(feed.withColumn("start", F.unix_micros(delivery_of())), self._waiting.path, ["start"])
 
     def release(self) -> Iterator[int]:
         """Move one delivery to the inbox per step, oldest first, and give its start in epoch microseconds."""

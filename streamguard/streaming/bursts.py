@@ -2,12 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamguard.cluster import cached
 from streamguard.functions.time import micros, window_start
 from streamguard.operators.joins import lookup, measure
 from streamguard.operators.parsing import parse_accesses, parse_messages
+from streamguard.operators.windows import breaches
 from streamguard.settings import VISITOR, RateLimit, Weights
 from streamguard.sinks import Sink
 from streamguard.sinks.tables import LogTable
@@ -17,9 +19,10 @@ HORIZON = timedelta(minutes=5)
 
 MATCHES = "user_id bigint, name string, window_start timestamp, product_id string, records bigint, sum_score double"
 
-# A cell is a visitor's accesses (no product) or a sender's records of a product (no id) in one window.
-_CELL = ("user_id", "name", "product_id", "window")
-_CELLS = "user_id bigint, name string, product_id string, window bigint, rows bigint, score double"
+# A cell of the kind `burst` is a visitor's window at the limit. One of the kind `sent` sums what a name sent on a
+# product in one window and batch. Windows are named by their start in epoch microseconds.
+_CELL = ("kind", "user_id", "name", "product_id", "window")
+_CELLS = "user_id bigint, name string, product_id string, window bigint, records bigint, score double, kind string"
 
 
 def start_burst_matching(
@@ -33,63 +36,55 @@ def start_burst_matching(
 ) -> Job:
     """Write `MATCHES`: per burst and product, the records that its name sent within `horizon` of its start.
 
-    Either feed may run ahead, and rows count however late they are; a match is written again when it may
-    have changed. A join of the raw streams would have to keep every row for that, a busy name's in one
-    task. So both feeds are summed per window in one aggregate, and only these cells are kept and joined.
+    Either feed may run ahead, and rows count however late they are; a burst's matches are written again when it
+    gains a record. A join of the raw streams would have to keep every row for that, a busy name's in one task.
+    So the stream keeps only the access counts. Bursts and summed records go to a log, and are joined from there.
     """
     if horizon <= timedelta(0) or horizon % rule.window:
         raise ValueError("the horizon must be a whole number of windows")
     parsed_lines, parsed_messages = parse_accesses(lines), parse_messages(messages, weights)
-    changed_cells = _cells(options.valid_rows(parsed_lines), options.valid_rows(parsed_messages), rule)
-    cells = LogTable(lines.sparkSession, options.checkpoint_of("cells"), _CELLS)
-    step = micros(rule.window)
-    reach = micros(horizon) - step
+    news = _bursts_and_records(options.valid_rows(parsed_lines), options.valid_rows(parsed_messages), rule)
+    cells = LogTable(lines.sparkSession, options.checkpoint_of("cells"), _CELLS, partition_by=["kind"])
+    # Each burst is copied to the windows that it covers, which turns the range into an equi-join.
+    covered = F.sequence("start", F.col("start") + micros(horizon - rule.window), F.lit(micros(rule.window)))
 
-    def match(changed: DataFrame, batch_id: int) -> None:
-        cells.append(changed, batch_id)
-        matches(_join_cells(_near_changes(cells.read_with_batch(), batch_id, reach), step, reach), batch_id)
+    def match(batch: DataFrame, batch_id: int) -> None:
+        cells.append(batch.groupBy(*_CELL).agg(F.count("*").alias("records"), F.sum("score").alias("score")), batch_id)
+        log = cells.read_with_batch()
+        with cached(_affected_bursts(log, batch_id, covered).withColumn("window", F.explode(covered))) as bursts:
+            matches(_matches(bursts, log.where(F.col("kind") == "sent")), batch_id)
 
     parsed = parsed_lines.unionByName(parsed_messages, allowMissingColumns=True)
-    return start(options, Output("matches", changed_cells, match, "update"), parsed)
+    return start(options, Output("matches", news, match, "update"), parsed)
 
 
-def _cells(accesses: DataFrame, records: DataFrame, rule: RateLimit) -> DataFrame:
-    """The cells of all senders, and those of visitors that are bursts."""
-    sent = records.selectExpr("sender AS name", "product_id", "event_time AS ts", "score")
-    return (
-        accesses.select(*VISITOR, "ts")
-        .unionByName(sent.where(F.isnotnull("name")), allowMissingColumns=True)
-        .withColumn("window", F.unix_micros(window_start("ts", rule.window)))
-        .groupBy(*_CELL)
-        .agg(F.count("*").alias("rows"), F.sum("score").alias("score"))
-        .where(F.isnotnull("product_id") | (F.col("rows") >= rule.limit))
-    )
+def _bursts_and_records(accesses: DataFrame, records: DataFrame, rule: RateLimit) -> DataFrame:
+    bursts = breaches(accesses, rule).selectExpr("'burst' AS kind", *VISITOR, "window_start AS time")
+    sent = records.selectExpr("'sent' AS kind", "sender AS name", "product_id", "score", "event_time AS time")
+    both = bursts.unionByName(sent.where(F.isnotnull("name")), allowMissingColumns=True)
+    return both.withColumn("window", F.unix_micros(window_start("time", rule.window))).drop("time")
 
 
-def _near_changes(log: DataFrame, batch_id: int, reach: int) -> DataFrame:
-    """The current cells of every burst that a batch may have affected, and of all that burst's records."""
-    if batch_id == 0:
-        return log
-    changed = log.where(F.col("batch") == batch_id)
-    touched = changed.groupBy("name").agg(F.min("window").alias("earliest"), F.max("window").alias("latest"))
-    last = F.col("latest") + F.when(F.isnull("product_id"), 0).otherwise(reach)
-    return (
-        lookup(log, measure(changed).reshaped(touched), "name")
-        .where(F.col("window").between(F.col("earliest") - reach, last))
-        .groupBy(*_CELL)
-        .agg(F.max("rows").alias("rows"), F.max_by("score", "batch").alias("score"))
+def _affected_bursts(log: DataFrame, batch_id: int, covered: Column) -> DataFrame:
+    """The bursts that are new in a batch, and the older ones that cover any of its records."""
+    bursts = (
+        log.where(F.col("kind") == "burst")
+        .groupBy(*VISITOR, F.col("window").alias("start"))
+        .agg((F.min("batch") == batch_id).alias("new"))
     )
+    if batch_id == 0:
+        return bursts.drop("new")
+    just_sent = log.where((F.col("kind") == "sent") & (F.col("batch") == batch_id)).select("name", "window")
+    older = bursts.where(~F.col("new")).withColumn("window", F.explode(covered))
+    touched = lookup(older, measure(just_sent), ["name", "window"], "semi").drop("window").distinct()
+    return bursts.where("new").unionByName(touched).drop("new")
 
 
-def _join_cells(cells: DataFrame, step: int, reach: int) -> DataFrame:
-    # Each burst is copied to the windows that it covers, which turns the range into an equi-join.
-    covered = F.explode(F.sequence("window", F.col("window") + reach, F.lit(step))).alias("window")
-    bursts = cells.where(F.isnull("product_id")).select(
-        *VISITOR, F.timestamp_micros("window").alias("window_start"), covered
-    )
-    sent = cells.where(F.isnotnull("product_id")).select("name", "window", "product_id", "rows", "score")
+def _matches(bursts: DataFrame, sent: DataFrame) -> DataFrame:
+    # As a literal, this bound lets the scan skip the files of all earlier windows.
+    earliest = bursts.agg(F.min("window")).first()[0]
     return (
-        lookup(sent, measure(bursts), ["name", "window"])
-        .groupBy(*VISITOR, "window_start", "product_id")
-        .agg(F.sum("rows").alias("records"), F.sum("score").alias("sum_score"))
+        lookup(sent.where(F.col("window") >= earliest).drop("user_id"), measure(bursts), ["name", "window"])
+        .groupBy(*VISITOR, F.timestamp_micros("start").alias("window_start"), "product_id")
+        .agg(F.sum("records").alias("records"), F.sum("score").alias("sum_score"))
     )

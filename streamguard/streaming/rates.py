@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamguard.cluster import cached
-from streamguard.functions.time import delivery_of, interval
+from streamguard.functions.time import delivery_of, instant, interval, window_start
 from streamguard.operators.parsing import parse_accesses
 from streamguard.operators.screening import drop_listed
-from streamguard.operators.windows import breaches, visitor_counts
-from streamguard.settings import RateLimit
+from streamguard.operators.windows import breaches
+from streamguard.settings import VISITOR, RateLimit
 from streamguard.sinks import Sink
 from streamguard.sources.denylists import Loader
 from streamguard.streaming.runtime import Job, Output, StreamOptions, start
@@ -103,4 +103,7 @@ def start_heavy_names(lines: DataFrame, report: Sink, options: StreamOptions, sh
 
 
 def _watermarked_counts(accesses: DataFrame, rule: RateLimit, *more: Column) -> DataFrame:
-    return visitor_counts(accesses.withWatermark("ts", interval(rule.delay)), rule.window, *more)
+    # Spark's watermark starts at the epoch. Stamps before it get their own window, which closes with the epoch's.
+    timed = accesses.withColumn("time", F.greatest("ts", instant(0))).withWatermark("time", interval(rule.delay))
+    windows = window_start("ts", rule.window).alias("window_start"), F.window("time", interval(rule.window))
+    return timed.groupBy(*VISITOR, *windows).agg(F.count("*").alias("accesses"), *more).drop("window")

@@ -33,8 +33,11 @@ def test_the_measured_size_decides_on_a_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(lookup(rows, table, "key"))
 
 
-def test_copies_of_a_hot_key_are_spread_over_the_tasks(spark):
-    rows = spark.range(0, 90_000, 1, 64).selectExpr("if(id % 3 = 0, 0, id) AS key")
+@pytest.mark.parametrize(
+    "columns", [["if(id % 3 = 0, 0, id) AS key"], ["if(id < 30000, 0, id) AS key", "id"]], ids=["copies", "adjacent"]
+)
+def test_a_hot_key_is_spread_over_the_tasks(spark, columns):
+    rows = spark.range(0, 90_000, 1, 64).selectExpr(*columns)
     settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, NO_BROADCAST | settings):
         joined = lookup(rows, measure(spark.range(90_000).toDF("key")), "key")

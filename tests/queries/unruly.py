@@ -65,6 +65,7 @@ def _access_lines(draw: random.Random, start: int) -> list[tuple]:
     # This visitor's windows are filled from two deliveries.
     rows += burst(f"8 edge{start}", start - 20, 6, arrived=start) + burst(f"8 edge{start + 600}", start + 575, 6)
     rows += [access(f"{100 + step // 2} link{(step + 1) // 2}", *_times(draw, start)) for step in range(30)]
+    rows += burst("9 before-1970", -2e9, arrived=start)
     if start:
         rows += [access(bad, *_times(draw, start)) for bad in _BAD_LINES] + [access("9 timeless", None, start)]
     return rows + rows[:15]

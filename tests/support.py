@@ -183,5 +183,5 @@ def _exact_first(row: tuple) -> list[tuple]:
 
 def _same(got: object, want: object) -> bool:
     if isinstance(got, float) and isinstance(want, float):
-        return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(want))
     return got == want

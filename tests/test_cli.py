@@ -10,6 +10,7 @@ from streamguard.models.logistic import Logistic
 from streamguard.settings import TICK
 from streamguard.sinks.tables import SnapshotTable
 from streamguard.sources import schemas
+from streamguard.sources.archive import Archive
 from tests.support import access, add_rows, at, burst, frame, on_topic, record, rows_of
 
 LINES, MESSAGES = "{archive}/access_lines.parquet", "{archive}/behavior_messages.parquet"
@@ -110,6 +111,14 @@ def test_saved_models_score_without_training(spark, run, tmp_path):
     assert risks == pytest.approx({"ann": 1 / 2, "bob": 10 / 11, "cy": 2 / 3})
 
 
+def test_stored_offenders_are_found_and_listed_by_the_given_rule(spark, run, tmp_path):
+    run("sliding-offenders --archive {archive} --limit 2 --window 900 --slide 900 --offset 840 --table {tmp}/out")
+    found = SnapshotTable(spark, f"{tmp_path}/out").read()
+    assert rows_of(found) == [(2, "bob", at(-60), at(840), 10), (3, "cy", at(-60), at(840), 2)]
+    run(f"list-offenders --archive {{archive}} --denylist {ENTRIES} --limit 2 --window 3600")
+    assert rows_of(Archive(spark, f"{tmp_path}/archive").entries()) == [(1, "ann"), (2, "bob"), (3, "cy")]
+
+
 def test_a_query_is_run_by_name(run, capsys):
     run("query denylist_consolidate --archive {archive} --work {tmp}/work")
     assert "ann" in capsys.readouterr().out

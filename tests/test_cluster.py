@@ -1,10 +1,11 @@
 """Checkpoints, temporary settings and concurrent actions."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from streamguard.cluster import checkpoint, new_work_folder, session_settings, side_by_side
+from streamguard.cluster import checkpoint, new_work_folder, session_default, session_settings, side_by_side
 
 
 def test_checkpoints_and_work_folders_lie_in_the_shared_folder(spark):
@@ -22,6 +23,17 @@ def test_settings_are_put_back_after_a_failure(spark):
     assert [spark.conf.get(key, None) for key in settings] == ["8", None]
 
 
+def test_a_default_lasts_until_its_last_user_leaves_and_yields_to_the_session(spark):
+    key, first = "spark.streamguard.other", ExitStack()
+    first.enter_context(session_default(spark, key, "default"))
+    with session_default(spark, key, "default"):
+        first.close()
+        assert spark.conf.get(key) == "default"
+    assert spark.conf.get(key, None) is None
+    with session_settings(spark, {key: "chosen"}), session_default(spark, key, "default"):
+        assert spark.conf.get(key) == "chosen"
+
+
 def test_concurrent_actions_give_their_results_in_order_or_their_failure(spark):
     assert side_by_side(spark, spark.range(3).count, spark.range(1).count, spark.range(2).count) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

@@ -4,9 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from streamguard.models import abuse, forecast, segments
 from streamguard.models.logistic import Logistic
+from streamguard.models.purchases import fit_purchases
 from streamguard.plans.learning import queries
 from streamguard.sinks.tables import SnapshotTable
 from streamguard.sources.archive import Archive
@@ -36,6 +38,12 @@ def test_without_labels_risk_is_even_and_a_robot_is_still_the_greatest_anomaly(s
     assert max(rows_of(queries.visitor_anomaly_scores(spark, folder).select("anomaly", "name")))[1] == "robot"
 
 
+def test_one_absurd_stay_does_not_disturb_the_weights(spark, sample):
+    records = Archive(spark, sample).records().select("views", "stay", "collected", "bought")
+    absurd = records.limit(1).withColumns({"stay": F.lit(1e300), "bought": F.lit(1.0)})
+    assert fit_purchases(records.union(absurd)).weights == pytest.approx(fit_purchases(records).weights, rel=1e-4)
+
+
 def test_segments_explain_much_of_the_spread(spark, sample):
     products = queries.product_segments(spark, sample).toArrow().to_pandas()
     figures = products.filter(like="avg_")

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamguard.cluster import new_work_folder
+from streamguard.cluster import shared_folder
 from streamguard.functions.time import delivery_of, instant, micros, window_start
 from streamguard.operators.parsing import MEASURES
 from streamguard.operators.ranking import top_per_group
@@ -122,12 +122,14 @@ def merge_new_deliveries(records: DataFrame, totals: SnapshotTable) -> None:
         F.min("event_time").alias("first_time"),
     )
     spark = records.sparkSession
-    pending = Folder(spark, new_work_folder(spark, "deliveries"))
-    write_parquet(news.withColumn("start", F.unix_micros("last_delivery")), pending.path, ["start"])
-    for start in pending.numbers("start"):
-        delivery = spark.read.schema(TOTALS).parquet(pending.child(f"start={start}"))
-        totals.replace(delivery if merged is None else _merge_totals(totals.read(), delivery), version=start)
-        merged = start
+    shared = Folder(spark, shared_folder(spark))
+    with shared.scratch() as name:
+        pending = Folder(spark, shared.child(name))
+        write_parquet(news.withColumn("start", F.unix_micros("last_delivery")), pending.path, ["start"])
+        for start in pending.numbers("start"):
+            delivery = spark.read.schema(TOTALS).parquet(pending.child(f"start={start}"))
+            totals.replace(delivery if merged is None else _merge_totals(totals.read(), delivery), version=start)
+            merged = start
 
 
 def _merge_totals(stored: DataFrame, delivery: DataFrame) -> DataFrame:

@@ -33,20 +33,19 @@ def fold(name: Column | str) -> Column:
 
 
 def wildcard_hashes(text: Column | str) -> Column:
-    """Hashes of a text with one wildcard in it, as a struct of the arrays `replaced` and `inserted`.
+    """The hashes of a text with one wildcard in it: in place of each code point, before each, and at the end.
 
-    `replaced` has the wildcard in place of each code point in turn, `inserted` before each and at the end.
     They come from prefix sums, so the work is linear in the length of the text.
     """
 
-    @F.arrow_udf("struct<replaced: array<bigint>, inserted: array<bigint>>")
+    @F.arrow_udf("array<bigint>")
     def hash_batch(texts: pa.Array) -> pa.Array:
         return _wildcard_hashes([value or "" for value in texts.to_pylist()])
 
     return hash_batch(text)
 
 
-def _wildcard_hashes(texts: list[str]) -> pa.StructArray:
+def _wildcard_hashes(texts: list[str]) -> pa.ListArray:
     # All texts lie end to end, each followed by a slot of weight 0 that stands for its end.
     slots = np.array([len(text) + 1 for text in texts], dtype=np.int64)
     bounds = np.concatenate([[0], np.cumsum(slots)])
@@ -62,10 +61,8 @@ def _wildcard_hashes(texts: list[str]) -> pa.StructArray:
     whole = np.repeat(before[ends], slots)
 
     mark = position.astype(np.uint64) * np.uint64(_POSITION)
-    replaced = np.delete(whole - terms + mark, ends).view(np.int64)
-    inserted = (before + (whole - before) * base + mark).view(np.int64)
-    arrays = [
-        pa.ListArray.from_arrays(bounds - np.arange(len(bounds)), replaced),
-        pa.ListArray.from_arrays(bounds, inserted),
-    ]
-    return pa.StructArray.from_arrays(arrays, ["replaced", "inserted"])
+    inserted = before + (whole - before) * base + mark
+    replaced = whole - terms + mark
+    # Nothing can be replaced in the slot at a text's end.
+    hashes = np.delete(np.column_stack([inserted, replaced]).ravel(), 2 * ends + 1)
+    return pa.ListArray.from_arrays(2 * bounds - np.arange(len(bounds)), hashes.view(np.int64))

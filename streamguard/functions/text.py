@@ -19,22 +19,20 @@ def split_fields(text: Column, separator: str) -> Column:
     return F.when((body == "") & (text != ""), F.array().cast("array<string>")).otherwise(fields)
 
 
-def to_integer(text: str) -> Column:
-    """The SQL expression `text` as a bigint if it is a sign and ASCII digits, perhaps padded; else null.
+def to_integer(text: Column) -> Column:
+    """A sign and ASCII digits, perhaps padded, as a bigint; null for anything else or beyond 64 bits.
 
     A cast is twice as fast as a regular expression. It differs only in taking U+007F for padding.
     """
-    return F.expr(f"if(contains({text}, char(127)), NULL, try_cast({text} AS bigint))")
+    return F.when(~text.contains("\x7f"), text.try_cast("bigint"))
 
 
-def to_number(text: str) -> Column:
-    """The SQL expression `text` as a double if it is a finite decimal number, perhaps padded; else null.
+def to_number(text: Column) -> Column:
+    """A decimal number, perhaps padded, as a double, which is infinite if it is too great; null for anything else.
 
     A cast alone would also take `NaN`, `Infinity`, the suffixes in `1d` and `1f`, and hexadecimal numbers.
     """
-    value = f"try_cast({text} AS double)"
-    not_decimal = " OR ".join(f"contains({text}, '{letter}')" for letter in "dDfFxX")
-    return F.expr(f"if(abs({value}) < double('Infinity') AND NOT ({not_decimal}), {value}, NULL)")
+    return F.when(~text.rlike("[dfnxDFNX]"), text.try_cast("double"))
 
 
 def decode_utf8(data: str) -> Column:

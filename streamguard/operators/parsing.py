@@ -37,7 +37,7 @@ def parse_accesses(lines: DataFrame, require_ts: bool = True) -> DataFrame:
         WHEN parsed_id IS NULL THEN 'bad_id'
         ELSE '{OK}'
     END"""
-    typed = fields.withColumn("parsed_id", to_integer("head"))
+    typed = fields.withColumn("parsed_id", to_integer(F.col("head")))
     return _with_status(typed, lines.columns, status, {"user_id": "parsed_id", "name": "tail"})
 
 
@@ -50,13 +50,14 @@ def parse_messages(messages: DataFrame, weights: Weights = Weights()) -> DataFra
     """
     # The seventh field takes all the rest, which may only be further separators.
     split = messages.withColumn("fields", F.split(decode_utf8("msg_value"), "::", 7))
-    numbers = {name: to_number(f"get(fields, {index})") for index, name in enumerate(MEASURES, 1)}
-    typed = split.withColumns(numbers | {"millis": to_integer("get(fields, 5)"), "sender": decode_utf8("msg_key")})
+    numbers = {name: to_number(F.get("fields", index)) for index, name in enumerate(MEASURES, 1)}
+    typed = split.withColumns(numbers | {"millis": to_integer(F.get("fields", 5)), "sender": decode_utf8("msg_key")})
+    all_finite = " AND ".join(f"abs({name}) < double('Infinity')" for name in MEASURES)
     status = f"""CASE
         WHEN msg_value IS NULL THEN 'missing'
         WHEN fields IS NULL THEN 'not_utf8'
         WHEN size(fields) < 6 OR get(fields, 5) = '' OR replace(get(fields, 6), '::') <> '' THEN 'field_count'
-        WHEN views IS NULL OR stay IS NULL OR collected IS NULL OR bought IS NULL THEN 'bad_number'
+        WHEN ({all_finite}) IS NOT TRUE THEN 'bad_number'
         WHEN millis BETWEEN 0 AND {_LAST_MILLISECOND} THEN '{OK}'
         ELSE 'bad_time'
     END"""

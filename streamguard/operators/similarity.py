@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from streamguard.functions.spelling import wildcard_hashes
 
-# Where each side has its wildcard if the texts are equally long, the left is longer, or the right is.
-_CASES = (("replaced", "replaced"), ("replaced", "inserted"), ("inserted", "replaced"))
-
 
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs `left_text`, `right_text` of non-empty texts with an edit `distance` of 0 or 1.
@@ -17,13 +14,7 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     Only hashes are shuffled for it, which keeps very long texts cheap; each pair is then checked in full.
     """
     left, right = (_with_ids(texts, side) for texts, side in ((left, "left"), (right, "right")))
-    left_kinds, right_kinds = zip(*_CASES)
-    candidates = (
-        _patterns(left, "left", left_kinds)
-        .join(_patterns(right, "right", right_kinds), ["case", "pattern"])
-        .select("left_id", "right_id")
-        .distinct()
-    )
+    candidates = _patterns(left, "left").join(_patterns(right, "right"), "pattern").drop("pattern").distinct()
     return (
         candidates.join(left, "left_id")
         .join(right, "right_id")
@@ -37,7 +28,6 @@ def _with_ids(texts: DataFrame, side: str) -> DataFrame:
     return distinct.select(F.xxhash64("text").alias(f"{side}_id"), F.col("text").alias(f"{side}_text"))
 
 
-def _patterns(texts: DataFrame, side: str, kinds: tuple[str, ...]) -> DataFrame:
-    hashed = texts.select(f"{side}_id", wildcard_hashes(f"{side}_text").alias("hashes"))
-    by_case = F.posexplode(F.array(*(F.col("hashes")[kind] for kind in kinds))).alias("case", "patterns")
-    return hashed.select(f"{side}_id", by_case).select(f"{side}_id", "case", F.explode("patterns").alias("pattern"))
+def _patterns(texts: DataFrame, side: str) -> DataFrame:
+    # Spark would size these rows as if each text had one pattern, and might broadcast them.
+    return texts.select(f"{side}_id", F.explode(wildcard_hashes(f"{side}_text")).alias("pattern")).hint("merge")

@@ -55,9 +55,9 @@ def attention_wall_clock_stream(
     The batches are real and the `timeout` runs on the wall clock, so no two runs give the same rows.
     """
     run = Run(spark, data_dir, work_dir)
-    updates, topic = run.log("updates", live.UPDATES), run.deliveries(_TOPIC)
-    options = run.options([_TOPIC], trigger=pace)
-    with start_wall_clock(topic.stream, updates.append, options, Expiry(timeout, renew=True)) as job:
+    updates = run.log("updates", live.UPDATES)
+    options, expiry = run.options([_TOPIC], trigger=pace), Expiry(timeout, renew=True)
+    with run.deliveries(_TOPIC) as topic, start_wall_clock(topic.stream, updates.append, options, expiry) as job:
         for _ in topic.release():
             time.sleep(pace.total_seconds())
         if not topic.is_empty():

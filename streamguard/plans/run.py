@@ -1,6 +1,7 @@
 """What the ready-made queries share: a work folder for their outputs, and stored feeds played as streams."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,9 +71,11 @@ class Run(Archive):
         fits = sum(map(self._size, feeds)) * _HEAP_PER_FEED_BYTE < local_heap_bytes(self.spark)
         return StreamOptions(self.work.child("checkpoint"), trigger, invalid, heap_state=fits and not self._resumable)
 
-    def deliveries(self, feed: str) -> Deliveries:
-        """A stored feed, ready to be released one delivery at a time."""
-        return Deliveries(self.table(feed), self.work.child("deliveries"))
+    @contextmanager
+    def deliveries(self, feed: str) -> Iterator[Deliveries]:
+        """A copy of a stored feed, to be released one delivery at a time. It is kept only if the run can be resumed."""
+        with nullcontext("deliveries") if self._resumable else self.work.scratch() as place:
+            yield Deliveries(self.table(feed), self.work.child(f"{place}/{feed}"))
 
     def play(self, start: Starter, *feeds: str, quarantine: bool = False) -> None:
         """Run a job that takes rows in any order on stored feeds, in batches of bounded size."""
@@ -85,17 +88,17 @@ class Run(Archive):
         A `closing` job writes what a delivery has closed in the batch after it. It is told which delivery that was
         through its keyword `closed_by`, and gets an empty batch at the end.
         """
-        deliveries = self.deliveries(feed)
-        extras = {"closed_by": deliveries.previous} if closing else {}
-        with session_settings(self.spark, NO_EMPTY_BATCHES):
-            job = start(deliveries.stream, options=self.options([feed], timedelta(0), quarantine), **extras)
-        with job:
-            job.catch_up()
-            for _ in deliveries.release():
-                job.catch_up()
-            if closing:
-                deliveries.flush()
+        with self.deliveries(feed) as deliveries:
+            extras = {"closed_by": deliveries.previous} if closing else {}
+            with session_settings(self.spark, NO_EMPTY_BATCHES):
+                job = start(deliveries.stream, options=self.options([feed], timedelta(0), quarantine), **extras)
+            with job:
                 job.catch_up()
+                for _ in deliveries.release():
+                    job.catch_up()
+                if closing:
+                    deliveries.flush()
+                    job.catch_up()
 
     def play_in_order(self, start: Starter, feed: str, quarantine: bool = False) -> None:
         """Run a job that needs its batches in order of arrival, but doesn't care where they are cut.

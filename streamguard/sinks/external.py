@@ -32,7 +32,7 @@ def kafka_topic(servers: str, topic: str, options: Mapping[str, str] | None = No
     settings = {**(options or {}), "kafka.bootstrap.servers": servers, "topic": topic}
 
     def send(rows: DataFrame, batch_id: int) -> None:
-        kafka_records(rows).write.format("kafka").options(**settings).save()
+        kafka_records(rows).write.format("kafka").options(**settings).mode("append").save()
 
     return send
 

@@ -1,7 +1,8 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,14 +70,20 @@ class Folder:
         if self.has(name):
             rows.write.format("noop").mode("append").save()
             return
-        draft = f"_draft-{uuid.uuid4().hex}"
-        self._made.add(draft)
-        try:
+        with self.scratch() as draft:
             write_parquet(rows, self.child(draft), partition_by)
             self.move(draft, self.child(name))
             self._made.add(name)
+
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """The name of a new child that readers of this folder overlook. It is removed after the block."""
+        name = f"_scratch-{uuid.uuid4().hex}"
+        self._made.add(name)
+        try:
+            yield name
         finally:
-            self.discard(draft)
+            self.discard(name)
 
     def discard(self, name: str) -> None:
         """Remove a child if this object wrote it. Anything else is left alone."""

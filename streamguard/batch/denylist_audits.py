@@ -5,7 +5,7 @@ Accesses are aggregated before they meet the list, so a flood from one visitor j
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamguard.batch.denylist_upkeep import consolidate, decisions
@@ -78,11 +78,13 @@ def lookalike_names(accesses: DataFrame, entries: DataFrame) -> DataFrame:
 def stale_verdicts(accesses: DataFrame, entries: DataFrame, changes: DataFrame) -> DataFrame:
     """Per name, the accesses that the unedited list treats otherwise than the list of their own time."""
     edits = checkpoint(decisions(changes))
-    edited = materialize(mark_listed(edits.select("name").distinct(), entries, costly=True).toDF("name", "stale"))
+    spans = edits.groupBy("name").agg(F.min("at").alias("first_edit"), F.max("at").alias("last_edit"))
+    edited = materialize(mark_listed(spans, entries, costly=True).withColumnRenamed("listed", "stale"))
+    # Accesses before a name's first edit are judged rightly, and all those after its last are judged alike.
     instants = (
-        lookup(accesses.select("name", F.col("ts").alias("at")), edited, "name")
-        .groupBy("name", "stale", "at")
-        .agg(F.count("*").alias("accesses"))
+        lookup(accesses.select("name", "ts"), edited, "name", also=[F.col("ts") >= F.col("first_edit")])
+        .groupBy("name", "stale", F.least("ts", "last_edit").alias("at"))
+        .agg(*_count_and_span())
     )
     return (
         as_of(checkpoint(instants), edits, ["name"], "at", "listed")
@@ -91,8 +93,8 @@ def stale_verdicts(accesses: DataFrame, entries: DataFrame, changes: DataFrame)
         .agg(
             sum_if(F.col("listed"), "accesses").alias("wrongly_passed"),
             sum_if(F.col("stale"), "accesses").alias("wrongly_blocked"),
-            F.min("at").alias("first_ts"),
-            F.max("at").alias("last_ts"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
         )
     )
 
@@ -108,10 +110,12 @@ def screen_names(accesses: DataFrame, screen: DataFrame, denylist: DataFrame) ->
     return bloom_probe(screen, mark_listed(_name_totals(accesses), denylist, costly=True), "name", "suspected")
 
 
+def _count_and_span() -> list[Column]:
+    return [F.count("*").alias("accesses"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
+
+
 def _visitor_totals(accesses: DataFrame) -> DataFrame:
-    return accesses.groupBy(*VISITOR).agg(
-        F.count("*").alias("accesses"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
+    return accesses.groupBy(*VISITOR).agg(*_count_and_span())
 
 
 def _name_totals(accesses: DataFrame) -> DataFrame:

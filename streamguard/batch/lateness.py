@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamguard.functions.numbers import sum_if
 from streamguard.functions.time import delivery_of, shift, window_start
 from streamguard.operators.joins import lookup, materialize
 from streamguard.settings import VISITOR, RateLimit
@@ -18,14 +17,11 @@ def delay_sweep(
     delay_seconds: Sequence[int] = (0, 30, 60, 300, 900),
 ) -> DataFrame:
     """For each watermark delay, the accesses dropped as late and the visitor windows that they belong to."""
-    dropped = {
-        f"dropped_{delay}": sum_if(_closed("seen_before", window + timedelta(seconds=delay)), "accesses")
-        for delay in delay_seconds
-    }
+    late = {f"dropped_{delay}": _closed("seen_before", window + timedelta(seconds=delay)) for delay in delay_seconds}
     per_window = (
-        _counts_by_delivery(accesses, window)
+        _with_progress(accesses, window)
         .groupBy(*VISITOR, "window_start")
-        .agg(F.sum("accesses").alias("accesses"), *(count.alias(name) for name, count in dropped.items()))
+        .agg(F.count("*").alias("accesses"), *(F.count_if(is_late).alias(name) for name, is_late in late.items()))
     )
     outcomes = (
         F.struct(
@@ -34,7 +30,7 @@ def delay_sweep(
             F.count_if(F.col(name) > 0).alias("affected_windows"),
             F.try_divide(F.sum(name), F.sum("accesses")).alias("dropped_share"),
         )
-        for delay, name in zip(delay_seconds, dropped)
+        for delay, name in zip(delay_seconds, late, strict=True)
     )
     return per_window.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
@@ -44,31 +40,31 @@ def missed_offenders(accesses: DataFrame, rule: RateLimit = RateLimit()) -> Data
     wait = rule.window + rule.delay
     reason = F.when(F.col("on_time") < rule.limit, "late").when(~_closed("seen_in_all", wait), "open")
     return (
-        _counts_by_delivery(accesses, rule.window)
+        _with_progress(accesses, rule.window)
         .groupBy(*VISITOR, "window_start", "seen_in_all")
-        .agg(F.sum("accesses").alias("accesses"), sum_if(~_closed("seen_before", wait), "accesses").alias("on_time"))
+        .agg(F.count("*").alias("accesses"), F.count_if(~_closed("seen_before", wait)).alias("on_time"))
         .withColumn("reason", reason)
         .where((F.col("accesses") >= rule.limit) & F.isnotnull("reason"))
         .drop("seen_in_all")
     )
 
 
-def _counts_by_delivery(accesses: DataFrame, window: timedelta) -> DataFrame:
-    """Visitor counts per window and delivery, with the greatest `ts` seen before that delivery and in all."""
-    dated = accesses.withColumn("delivery", delivery_of())
+def _with_progress(accesses: DataFrame, window: timedelta) -> DataFrame:
+    """Each access's visitor and window, with the greatest `ts` seen before its delivery and in all."""
+    delivery = delivery_of().alias("delivery")
     # These windows run over one row per delivery, 144 a day, however many accesses there are.
-    in_order = Window.orderBy("delivery")
+    earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
     progress = (
-        dated.groupBy("delivery")
+        accesses.groupBy(delivery)
         .agg(F.max("ts").alias("ts"))
         .select(
             "delivery",
-            F.max("ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("seen_before"),
+            F.max("ts").over(earlier).alias("seen_before"),
             F.max("ts").over(Window.partitionBy()).alias("seen_in_all"),
         )
     )
-    counts = dated.groupBy(*VISITOR, window_start("ts", window).alias("window_start"), "delivery")
-    return lookup(counts.agg(F.count("*").alias("accesses")), materialize(progress), "delivery", costly=True)
+    dated = accesses.select(*VISITOR, window_start("ts", window).alias("window_start"), delivery)
+    return lookup(dated, materialize(progress), "delivery")
 
 
 def _closed(greatest_ts: str, wait: timedelta) -> Column:

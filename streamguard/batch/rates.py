@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 
 from streamguard.functions.numbers import sum_if
 from streamguard.functions.time import floor_to, micros, shift
-from streamguard.operators.ordered import gap_blocks
+from streamguard.operators.ordered import TIME_SLICE, gap_blocks
 from streamguard.operators.ranking import count_quantiles
 from streamguard.operators.screening import mark_listed
 from streamguard.operators.windows import aggregate_windows, breaches, visitor_counts
 from streamguard.settings import SESSION_GAP, VISITOR, RateLimit
 
-# A visitor's instants are sorted in blocks of 2**24 microseconds, which is about 17 seconds.
-TIME_BLOCK_BITS = 24
-
 # Sliding windows start at seconds 05, 15, 25 and so on, and so never with a fixed one.
 SLIDE = timedelta(seconds=10)
 SLIDE_OFFSET = timedelta(seconds=5)
@@ -86,7 +83,7 @@ def streaks(accesses: DataFrame, rule: RateLimit = RateLimit()) -> DataFrame:
 def visits(accesses: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Cut each visitor's accesses at silences over `gap`, and give each visit's least and greatest pause."""
     # A block is no longer than the gap, so visits can only be cut between blocks.
-    block_bits = min(TIME_BLOCK_BITS, max(micros(gap).bit_length() - 1, 0))
+    block = min(TIME_SLICE, gap)
     repeats = F.when(F.col("copies") > 1, 0)
     inside = [
         F.sum("copies").alias("accesses"),
@@ -95,7 +92,7 @@ def visits(accesses: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     ]
     pause = F.when(F.col("gap_before") <= micros(gap), F.col("gap_before"))
     return (
-        gap_blocks(accesses, VISITOR, F.unix_micros("ts"), block_bits, inside)
+        gap_blocks(accesses, VISITOR, "ts", block, inside)
         .withColumn("visit", F.count_if(pause.isNull()).over(Window.partitionBy(*VISITOR).orderBy("block")))
         .groupBy(*VISITOR, "visit")
         .agg(

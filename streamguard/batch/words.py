@@ -13,11 +13,6 @@ from streamguard.operators.windows import word_windows
 from streamguard.settings import TREND_WINDOW, WORD_WINDOW
 
 
-def word_totals(words: DataFrame) -> DataFrame:
-    """The `occurrences` of each word. On a stream this is a running count."""
-    return words.groupBy("word").agg(F.count("*").alias("occurrences"))
-
-
 def leaders(words: DataFrame, length: timedelta = WORD_WINDOW, places: int = 10) -> DataFrame:
     """The most frequent non-empty words of each window, with their `share`; ties go to the smaller word."""
     counts = word_windows(words.where(F.col("word") != ""), length)

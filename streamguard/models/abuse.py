@@ -6,14 +6,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamguard.batch.rates import TIME_BLOCK_BITS
 from streamguard.cluster import checkpoint
 from streamguard.functions.time import micros
 from streamguard.models.logistic import Logistic
 from streamguard.operators.joins import lookup, materialize
 from streamguard.operators.ordered import gap_blocks
 from streamguard.operators.screening import drop_listed, mark_listed
-from streamguard.settings import SESSION_GAP, VISITOR
+from streamguard.settings import SESSION_GAP, VISITOR, RateLimit
 
 RHYTHM = ("volume", "peak", "density", "visits", "pause", "irregularity")
 SHOPPING = ("records", "focus", "stay")
@@ -29,7 +28,7 @@ def rhythms(accesses: DataFrame) -> DataFrame:
     """The `RHYTHM` of each visitor, on logarithmic scales, from nothing but the times of their accesses.
 
     `volume` counts accesses and `visits` the runs between long silences. `peak` and `density` are the most and
-    the mean accesses per active block of 17 seconds. `pause` and `irregularity` are the mean and the spread of
+    the mean accesses per active 30-second window. `pause` and `irregularity` are the mean and the spread of
     the pauses within visits: robots are fast, or unnaturally steady.
     """
 
@@ -50,7 +49,7 @@ def rhythms(accesses: DataFrame) -> DataFrame:
 
     pause = mean("total", outer)
     return (
-        gap_blocks(accesses, VISITOR, F.unix_micros("ts"), TIME_BLOCK_BITS, inside)
+        gap_blocks(accesses, VISITOR, "ts", RateLimit.window, inside)
         .groupBy(*VISITOR)
         .agg(
             F.log(F.sum("accesses")).alias("volume"),

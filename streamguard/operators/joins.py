@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from streamguard.cluster import checkpoint
+from streamguard.operators.ranking import heavy_hitters
 
 # The session setting for the greatest measured size, in bytes, at which a table is broadcast.
 BROADCAST_LIMIT = "spark.streamguard.broadcastLimit"
@@ -60,14 +61,16 @@ def lookup(
     how: str = "inner",
     also: Sequence[Column] = (),
     costly: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` on equal keys and the conditions in `also`; `how` is inner, left, semi or anti.
 
     A table within the broadcast limit is broadcast, and the rows stay where they are. Otherwise both sides
-    are shuffled: the rows of a hot key are spread over all partitions, and its table rows are copied to
-    each. A stream cannot be searched for hot keys, so all its keys are spread a fixed number of ways.
+    are shuffled: the rows of a hot key are spread over all partitions, and its table rows are copied to each.
 
-    The search reads the rows a second time. Rows that are `costly` to compute are checkpointed for it.
+    The search for hot keys reads the rows a second time; those that are `costly` to compute are checkpointed for it.
+    A stream cannot be searched. It takes the hot keys of stored rows `like` its own, or else all its keys are spread
+    a fixed number of ways.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if table.fits_broadcast():
@@ -75,7 +78,7 @@ def lookup(
 
     if costly:
         rows = checkpoint(rows)
-    ways = F.lit(_STREAM_SALTS) if rows.isStreaming else _ways_to_spread(rows, keys)
+    ways = _ways_to_spread(rows if like is None else like, keys)
     spread = rows.withColumn("_salt", _salt(rows, ways))
     needed = table.rows.distinct() if how in ("semi", "anti") else table.rows
     copies = needed.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -98,8 +101,10 @@ def _salt(rows: DataFrame, ways: Column) -> Column:
 
 
 def _ways_to_spread(rows: DataFrame, keys: list[str]) -> Column:
+    if rows.isStreaming:
+        return F.lit(_STREAM_SALTS)
     key_hash = F.xxhash64(*keys)
-    hot = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    hot = [row.value for row in heavy_hitters(rows, key_hash, _HOT_SHARE).collect()]
     if not hot:
         return F.lit(1)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

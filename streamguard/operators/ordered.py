@@ -9,11 +9,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamguard.functions.time import window_start
+from streamguard.functions.time import floor_to, micros, window_start
 
 Combine = Callable[[str], Column]
 
-_TIME_SLICE = timedelta(seconds=10)
+# A slice holds at most ten million distinct instants, and a day has 8640 slices.
+TIME_SLICE = timedelta(seconds=10)
 
 
 def running(
@@ -42,7 +43,7 @@ def running(
 
 def running_in_time(rows: DataFrame, keys: Sequence[str], column: str, combine: Combine, time: str) -> DataFrame:
     """`running` in order of `time`, for rows that are already aggregated per key and instant."""
-    return running(rows, keys, column, combine, window_start(time, _TIME_SLICE), time)
+    return running(rows, keys, column, combine, window_start(time, TIME_SLICE), time)
 
 
 def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -57,22 +58,22 @@ def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, v
 
 
 def gap_blocks(
-    rows: DataFrame, keys: Sequence[str], position: Column, block_bits: int, aggregates: Sequence[Column]
+    rows: DataFrame, keys: Sequence[str], time: str, length: timedelta, aggregates: Sequence[Column]
 ) -> DataFrame:
-    """Summarise the gaps between each key's distinct integer positions, per block of 2**`block_bits`.
+    """Summarise the gaps between each key's distinct instants, per `block` of time of the given `length`.
 
-    The `aggregates` see one row per position, with its number of `copies` and the `gap` to the position
-    before it in the block. A block also gets its `first` and `last` position and `gap_before`, the distance
-    from the key's block before it.
+    The `aggregates` see one row per instant, with its number of `copies` and the `gap` to the instant before it
+    in the block. A block also gets its `first` and `last` instant and `gap_before`, the distance from the key's
+    block before it. All of these are in microseconds.
     """
-    in_block = Window.partitionBy(*keys, "block").orderBy("position")
+    in_block = Window.partitionBy(*keys, "block").orderBy("at")
     in_key = Window.partitionBy(*keys).orderBy("block")
     return (
-        rows.groupBy(*keys, position.alias("position"))
+        rows.groupBy(*keys, F.unix_micros(time).alias("at"))
         .agg(F.count("*").alias("copies"))
-        .withColumn("block", F.shiftright("position", block_bits))
-        .withColumn("gap", F.col("position") - F.lag("position").over(in_block))
+        .withColumn("block", floor_to(F.col("at"), micros(length)))
+        .withColumn("gap", F.col("at") - F.lag("at").over(in_block))
         .groupBy(*keys, "block")
-        .agg(F.min("position").alias("first"), F.max("position").alias("last"), *aggregates)
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), *aggregates)
         .withColumn("gap_before", F.col("first") - F.lag("last").over(in_key))
     )

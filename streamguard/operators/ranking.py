@@ -1,10 +1,13 @@
-"""Top rows and exact quantiles per group."""
+"""Top rows and exact quantiles per group, and the values that dominate a column."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A frequent-items sketch of this many values is off by at most 0.043% of all rows.
+_TRACKED_VALUES = 6000
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
     """The first `places` rows of each group in `order`, numbered from 1 in `place`.
@@ -31,3 +34,18 @@ def count_quantiles(rows: DataFrame, keys: Sequence[str], column: str, permilles
         for name, permille in permilles.items()
     )
     return cumulative.groupBy(*keys).agg(F.max("total").alias("total"), *quantiles)
+
+
+def heavy_hitters(rows: DataFrame, value: Column, share: float) -> DataFrame:
+    """Each `value` whose estimated `count` is at least `share` of the exact `total`, on a table or a stream.
+
+    Every task fills one sketch of a fixed size, and only those are merged.
+    """
+    if not 0.001 <= share <= 1:
+        raise ValueError("the share must be between 0.001 and 1, well above the error of the sketch")
+    top = F.call_function("approx_top_k", value, F.lit(int(1 / share) + 1), F.lit(_TRACKED_VALUES))
+    return (
+        rows.agg(top.alias("top"), F.count("*").alias("total"))
+        .select(F.inline("top").alias("value", "count"), "total")
+        .where(F.col("count") >= F.col("total") * share)
+    )

@@ -101,7 +101,10 @@ def attention_without_denied_stream(spark: SparkSession, data_dir: str, work_dir
     """Keep each product's running attention without listed senders, and show how much those added."""
     run = Run(spark, data_dir, work_dir)
     products = run.log("products", windows.SPLIT_TOTALS)
-    run.play(partial(windows.start_without_denied, denylist=run.entries(), products=products.append), _TOPIC)
+    start = partial(
+        windows.start_without_denied, denylist=run.entries(), products=products.append, stored_records=run.records()
+    )
+    run.play(start, _TOPIC)
     return products.latest("product_id")
 
 

@@ -14,7 +14,7 @@ from streamguard.sources.archive import Archive
 from streamguard.sources.deliveries import Deliveries
 from streamguard.sources.denylists import FolderDenylist
 from streamguard.sources.feeds import parquet_feed
-from streamguard.streaming.runtime import NO_EMPTY_BATCHES, Job, StreamOptions
+from streamguard.streaming.runtime import EMPTY_BATCHES, Job, StreamOptions
 
 # A `start_` function of a streaming job that lacks only its streams and the keyword `options`.
 Starter = Callable[..., Job]
@@ -90,7 +90,7 @@ class Run(Archive):
         """
         with self.deliveries(feed) as deliveries:
             extras = {"closed_by": deliveries.previous} if closing else {}
-            with session_settings(self.spark, NO_EMPTY_BATCHES):
+            with session_settings(self.spark, {EMPTY_BATCHES: "false"}):
                 job = start(deliveries.stream, options=self.options([feed], timedelta(0), quarantine), **extras)
             with job:
                 job.catch_up()

@@ -107,14 +107,22 @@ def start_sessions(
 
 
 def start_without_denied(
-    messages: DataFrame, denylist: DataFrame, products: Sink, options: StreamOptions, weights: Weights = Weights()
+    messages: DataFrame,
+    denylist: DataFrame,
+    products: Sink,
+    options: StreamOptions,
+    weights: Weights = Weights(),
+    stored_records: DataFrame | None = None,
 ) -> Job:
-    """Write each changed product's records and score so far, split by whether their sender is listed."""
+    """Write each changed product's records and score so far, split by whether their sender is listed.
+
+    If the list is too large to broadcast, `stored_records` tell the join which senders to spread over all tasks.
+    """
     parsed = parse_messages(messages, weights)
     records = options.valid_rows(parsed).select("product_id", "score", "sender")
     denied = F.col("listed")
     totals = (
-        mark_listed(records, denylist, "sender")
+        mark_listed(records, denylist, "sender", like=stored_records)
         .groupBy("product_id")
         .agg(
             F.count_if(~denied).alias("clean_records"),

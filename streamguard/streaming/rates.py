@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamguard.cluster import cached
 from streamguard.functions.time import delivery_of, instant, interval, window_start
 from streamguard.operators.parsing import parse_accesses
+from streamguard.operators.ranking import heavy_hitters
 from streamguard.operators.screening import drop_listed
 from streamguard.operators.windows import breaches
 from streamguard.settings import VISITOR, RateLimit
@@ -24,9 +25,6 @@ HEAVY_NAMES = "name string, accesses bigint, total_accesses bigint"
 # operator it need not: a window then takes no more rows from the very batch after the one that closed it.
 _PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-# A frequent-items sketch of this many names is off by at most 0.043% of all accesses.
-_TRACKED_NAMES = 6000
-
 
 def delivery_now() -> Column:
     """The delivery that a live feed is in."""
@@ -86,19 +84,10 @@ def start_board(
 def start_heavy_names(lines: DataFrame, report: Sink, options: StreamOptions, share: float = 0.004) -> Job:
     """After every batch, write the names with an estimated `share` or more of all accesses so far.
 
-    The whole state is one counter and one sketch of a fixed number of names. Every task fills a sketch of
-    its own, and only those are merged.
+    The whole state is one counter and one sketch of a fixed number of names.
     """
-    if not 0.001 <= share <= 1:
-        raise ValueError("the share must be between 0.001 and 1, well above the error of the sketch")
     parsed = parse_accesses(lines)
-    top = F.call_function("approx_top_k", F.col("name"), F.lit(int(1 / share) + 1), F.lit(_TRACKED_NAMES))
-    heavy = (
-        options.valid_rows(parsed)
-        .agg(top.alias("top"), F.count("*").alias("total_accesses"))
-        .select(F.inline("top").alias("name", "accesses"), "total_accesses")
-        .where(F.col("accesses") >= F.col("total_accesses") * share)
-    )
+    heavy = heavy_hitters(options.valid_rows(parsed), F.col("name"), share).toDF("name", "accesses", "total_accesses")
     return start(options, Output("heavy_names", heavy, report, "complete"), parsed)
 
 

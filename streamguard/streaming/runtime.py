@@ -17,8 +17,8 @@ from streamguard.sinks.folders import Folder
 
 _POLL_SECONDS = 0.1
 
-# Stops Spark from running batches without new rows, in which it would only close windows and fire timeouts.
-NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# The setting for whether Spark runs batches without new rows, in which it only closes windows and fires timeouts.
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 # Unless the session says otherwise, state lives in RocksDB, off the heap, and a batch uploads only changes.
 _STATE_DEFAULTS = {

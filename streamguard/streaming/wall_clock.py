@@ -22,7 +22,7 @@ from streamguard.functions.time import millis
 from streamguard.operators.parsing import parse_messages
 from streamguard.settings import Expiry, Weights
 from streamguard.sinks import Sink
-from streamguard.streaming.runtime import NO_EMPTY_BATCHES, Job, Output, StreamOptions, start
+from streamguard.streaming.runtime import EMPTY_BATCHES, Job, Output, StreamOptions, start
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,7 +60,7 @@ def start_wall_clock(
         .withColumns({name: F.timestamp_millis(name) for name in ("tick", "first_time")})
     )
     # Spark checks such timeouts in empty batches without end, which a job that runs only once must not wait for.
-    settings = NO_EMPTY_BATCHES if options.trigger is None else {}
+    settings = {EMPTY_BATCHES: "false" if options.trigger is None else "true"}
     return start(options, Output("attention", states, updates, "update", settings), parsed)
 
 

@@ -7,8 +7,8 @@ time. In `complete` mode it gets all counts after every batch, which suits a dis
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from streamguard.batch.words import word_totals
 from streamguard.operators.parsing import split_words
 from streamguard.operators.windows import with_lateness, word_windows
 from streamguard.settings import WORD_WINDOW
@@ -36,4 +36,5 @@ def start_window_counts(
 
 def start_running_counts(lines: DataFrame, counts: Sink, options: StreamOptions, mode: str = "update") -> Job:
     """Count each comma-separated word over the whole stream."""
-    return start(options, Output("counts", word_totals(split_words(lines)), counts, mode))
+    totals = split_words(lines).groupBy("word").agg(F.count("*").alias("occurrences"))
+    return start(options, Output("counts", totals, counts, mode))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from streamguard.cluster import session_settings
 from streamguard.operators.joins import BROADCAST_LIMIT, lookup, materialize, measure
 from streamguard.operators.screening import drop_listed, mark_listed
-from tests.support import assert_rows, frame, plan_of, rows_of
+from streamguard.streaming.runtime import Output, start
+from tests.support import Collected, Feed, assert_rows, frame, plan_of, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -51,3 +52,11 @@ def test_names_match_exactly_and_nulls_match_nothing(either_way):
     assert rows_of(drop_listed(accesses, denylist)) == [(None,), ("X",), ("x ",)]
     assert rows_of(mark_listed(accesses, denylist).where("listed")) == [("x", True)] * 2
     assert drop_listed(accesses, denylist.limit(0)).count() == 5
+
+
+def test_a_stream_is_filtered_within_its_plan(either_way, tmp_path, options):
+    feed, passed = Feed(either_way, tmp_path / "feed", "name string"), Collected()
+    unlisted = drop_listed(feed.stream, frame(either_way, "black_name string", [("x",), ("x",), (None,)]))
+    with start(options, Output("passed", unlisted, passed)) as job:
+        feed.send([("x",), ("y",), ("y",), (None,)], job)
+    assert passed.take() == [(None,), ("y",), ("y",)]

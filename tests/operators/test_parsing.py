@@ -21,7 +21,7 @@ NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 ODD_NUMBERS = [
-    *("NaN", "nan", "Infinity", "-inf", "1e999", "1e-999", "0x1p3", "1_0", "1,5", "١", "１", "1 ", "\u00851", "1L"),
+    *("NaN", "nan", "Infinity", "-inf", "1e999", "1e-999", "0x1p3", "1_0", "1,5", "١", "１", "1\u00a0", "\u00851", "1L"),
     *(str(2**63 - 1), str(2**63), str(-(2**63)), str(-(2**63) - 1), "0" * 40 + "7"),
     *("253402300799999", "253402300800000"),
 ]

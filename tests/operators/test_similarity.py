@@ -18,5 +18,6 @@ def test_every_pair_within_one_edit_is_found_once(spark):
 
 
 def test_folding_removes_width_case_and_padding(spark):
-    folds = [("ＡＮＮ", "ann"), ("\tBob　", "bob"), ("É", "é"), ("İ", "i̇"), ("ΑΣ", "ας"), (" ", ""), (None, None)]
+    folds = [("ＡＮＮ", "ann"), ("\tBob\u3000", "bob"), ("E\u0301", "é"), ("İ", "i\u0307"), ("ΑΣ", "ας")]
+    folds += [(" ", ""), (None, None)]
     assert_rows(frame(spark, "name string", folds).select("name", fold("name")), folds)

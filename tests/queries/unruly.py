@@ -10,7 +10,7 @@ from tests.support import access, at, burst
 # Arrival times in seconds: three deliveries. The first has no invalid row, and the last comes after a pause.
 _DELIVERIES = (0, 600, 2400)
 
-_NAMES = ["ann", "Ann", "ａｎｎ", "anne", "bob", "bob\t", "guest", "é", "é", "𝔞😀", "😀", "﻿x", "l" * 300]
+_NAMES = ["ann", "Ann", "ａｎｎ", "anne", "bob", "bob\t", "guest", "é", "e\u0301", "𝔞😀", "😀", "\ufeffx", "l" * 300]
 _BAD_LINES = [None, "", " ", "7", "7  ann", " 7 ann", "x ann", "1.5 ann", "7 ann bob", "9223372036854775808 ann"]
 _PRODUCTS = ["", " p", 'q"\\', "商品", "a:b", *(f"p{number}" for number in range(14))]
 _BAD_VALUES = [None, b"", b"\xff::1::1::1::1::1", b"p::1::1::1::1", b"p::NaN::1::1::1::1", b"p::1::1::1::1::-1"]
@@ -28,7 +28,7 @@ def denylists(seed: int) -> dict[str, list[tuple]]:
     ]
     entries = [(1, "ann"), (1, "ann"), (5, "ann"), (None, "é"), (2, None), (None, None), (3, ""), (4, " BOB ")]
     return {
-        "denylist_lines": [(line,) for line in ("﻿x", "bob", "bob", "", "# ann", "anne\nguest", "Ann\r", "é")],
+        "denylist_lines": [(line,) for line in ("\ufeffx", "bob", "bob", "", "# ann", "anne\nguest", "Ann\r", "é")],
         "denylist_entries": [*entries, (6, "a😀"), (8, "l" * 299), (99, "link0"), (98, "link10")],
         "denylist_changes": changes + changes[:10],
     }

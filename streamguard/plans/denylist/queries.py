@@ -1,10 +1,8 @@
 """Queries that apply, maintain and audit the denylist."""
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamguard.batch import aliases, bans, denylist_audits, denylist_upkeep
 from streamguard.operators.parsing import parse_accesses
@@ -13,7 +11,7 @@ from streamguard.plans.run import Run
 from streamguard.settings import VISITOR
 from streamguard.sources import schemas
 from streamguard.sources.archive import Archive
-from streamguard.sources.denylists import DenylistTable, FolderDenylist, Loader, TextDenylist
+from streamguard.sources.denylists import DenylistTable, FolderDenylist
 from streamguard.streaming import feedback, gate
 
 
@@ -21,8 +19,8 @@ def denylist_file_filter_stream(spark: SparkSession, data_dir: str, work_dir: st
     """Stream access lines and pass the visitors whose name is not in the denylist text file."""
     run = Run(spark, data_dir, work_dir)
     passed = run.log("passed", gate.PASSED)
-    start = partial(gate.start_filter, denylist=_as_text_file(run), passed=passed.append)
-    run.play(start, "access_lines", quarantine=True)
+    with run.denylist_file() as denylist:
+        run.play(partial(gate.start_filter, denylist=denylist, passed=passed.append), "access_lines", quarantine=True)
     return passed.read()
 
 
@@ -144,16 +142,3 @@ def gate_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     denylist = either_list(archive.file_names(), archive.entries())
     return denylist_audits.traffic_summary(parse_accesses(archive.table("access_lines")), denylist)
-
-
-def _as_text_file(run: Run) -> Loader:
-    """Write the archived lines back to the text file that they stand for, and read the list from there.
-
-    A text file cannot hold a line feed within a line, and loses a leading byte order mark. Archived lines
-    with either are listed beside the file.
-    """
-    names, path = run.file_names(), run.work.child(f"denylist-{uuid.uuid4().hex}")
-    unwritable = F.col("black_name").contains("\n") | F.col("black_name").startswith("\ufeff")
-    names.where(~unwritable).write.text(path, lineSep="\n")
-    text_file = TextDenylist(run.spark, path, line_end="\n")
-    return lambda: either_list(text_file.read(), names.where(unwritable))

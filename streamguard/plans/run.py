@@ -5,14 +5,16 @@ from contextlib import contextmanager, nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamguard.cluster import local_heap_bytes, new_work_folder, session_settings
+from streamguard.operators.screening import either_list
 from streamguard.sinks.folders import Folder
 from streamguard.sinks.tables import LogTable, SnapshotTable
 from streamguard.sources import schemas
 from streamguard.sources.archive import Archive
 from streamguard.sources.deliveries import Deliveries
-from streamguard.sources.denylists import FolderDenylist
+from streamguard.sources.denylists import FolderDenylist, Loader, TextDenylist
 from streamguard.sources.feeds import parquet_feed
 from streamguard.streaming.runtime import EMPTY_BATCHES, Job, StreamOptions
 
@@ -60,6 +62,21 @@ class Run(Archive):
             folder.publish("initial", self.entries())
         return FolderDenylist(self.spark, folder.path, schema)
 
+    @contextmanager
+    def denylist_file(self) -> Iterator[Loader]:
+        """The denylist text file, restored from its archived lines.
+
+        A text file cannot hold a line feed within a line, and loses a leading byte order mark. Archived lines
+        with either are listed beside the file.
+        """
+        names = self.file_names()
+        unwritable = F.col("black_name").contains("\n") | F.col("black_name").startswith("\ufeff")
+        with self.work.scratch() as place:
+            path = self.work.child(f"{place}/denylist")
+            names.where(~unwritable).write.text(path, lineSep="\n")
+            text_file = TextDenylist(self.spark, path, line_end="\n")
+            yield lambda: either_list(text_file.read(), names.where(unwritable))
+
     def options(
         self, feeds: Sequence[str] = (), trigger: timedelta | None = None, quarantine: bool = False
     ) -> StreamOptions:

@@ -56,7 +56,10 @@ def start_publisher(
     expiry: Expiry = PUBLISH_EXPIRY,
     weights: Weights = Weights(),
 ) -> Job:
-    """Write `PUBLISHED`: a keyed JSON message per product and tick. The end of a state publishes nothing."""
+    """Write `PUBLISHED`: a keyed JSON message per product and tick. The end of a state publishes nothing.
+
+    The messages of one key leave from one task in order of time, so the last one on the topic is the newest.
+    """
     return _start_tracking(parse_messages(messages, weights), expiry, _as_messages, topic, options)
 
 
@@ -106,6 +109,8 @@ def _as_messages(states: DataFrame) -> DataFrame:
     return (
         states.where(~F.col("expired"))
         .select("product_id", window, F.col("last_tick").alias("tick"), "now_data", "avg_data")
+        .repartition("product_id", "window_start")
+        .sortWithinPartitions("product_id", "tick")
         .withColumns(attention_message(_MESSAGE_WINDOW, avg="avg_data", now="now_data"))
     )
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from streamguard.cluster import is_local, session_settings, side_by_side
+from streamguard.cluster import session_settings, side_by_side
 from streamguard.functions.time import interval
 from streamguard.operators import parsing
 from streamguard.settings import TICK
@@ -161,7 +161,7 @@ def _start_query(options: StreamOptions, output: Output) -> StreamingQuery:
 
 def _defaults(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
     defaults = {} if options.heap_state else dict(_STATE_DEFAULTS)
-    if is_local(spark):
+    if spark.sparkContext.master.startswith("local"):
         # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if Folder(spark, options.checkpoint).is_on_local_disk():

@@ -64,19 +64,19 @@ def places(spark, tmp_path, monkeypatch):
     return Places(spark, kafka_options={"root": str(tmp_path)})
 
 
-def test_attention_goes_from_one_topic_to_another(places, options, tmp_path):
+def test_attention_goes_from_one_topic_to_another_in_order(places, options, tmp_path):
     source, target = tmp_path / SERVERS / "behaviour", tmp_path / SERVERS / "attention"
     for topic in (source, target):
         topic.mkdir(parents=True)
-    (source / "sent").write_bytes(pickle.dumps([(*record("p", 2, 120), 0, 0), (*record("p", 3, 125), 1, 0)]))
+    (source / "sent").write_bytes(pickle.dumps([(*record("p", 3, 125), 0, 0), (*record("p", 2, 120), 1, 0)]))
 
     messages, sink = places.messages(f"kafka://{SERVERS}/behaviour"), places.sink(f"kafka://{SERVERS}/attention")
     with start_publisher(messages, sink, options) as job:
         job.catch_up()
 
-    published = sorted(message for file in target.iterdir() for message in pickle.loads(file.read_bytes()))
+    (from_one_task,) = filter(None, (pickle.loads(file.read_bytes()) for file in target.iterdir()))
     key = {"window": "[2025-03-01 12:02:00, 2025-03-01 12:32:00]", "key": "p"}
-    assert [tuple(map(json.loads, message)) for message in published] == [
+    assert [tuple(map(json.loads, message)) for message in from_one_task] == [
         (key, key | {"avg": "2.0", "now": "2.0"}),
         (key, key | {"avg": "5.0", "now": "3.0"}),
     ]

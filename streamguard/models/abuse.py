@@ -1,70 +1,23 @@
-"""Finds abusive visitors by their rhythm: with the denylist as a teacher, or with no labels at all."""
+"""Learns from the denylist which rhythms of access are abusive."""
 
-from functools import reduce
-from operator import add
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamguard.cluster import checkpoint
-from streamguard.functions.time import micros
 from streamguard.models.logistic import Logistic
-from streamguard.operators.joins import lookup, materialize
-from streamguard.operators.ordered import gap_blocks
-from streamguard.operators.screening import drop_listed, mark_listed
-from streamguard.settings import SESSION_GAP, VISITOR, RateLimit
+from streamguard.models.rhythm import RHYTHM, rhythms
+from streamguard.operators.screening import mark_listed
+from streamguard.settings import SESSION_GAP, VISITOR
 
-RHYTHM = ("volume", "peak", "density", "visits", "pause", "irregularity")
-SHOPPING = ("records", "focus", "stay")
-
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_IQR = 1.349
-
-# Keeps a trait in which nearly all visitors agree from turning small differences into great distances.
-_LEAST_SPREAD = 0.25
-
-
-def rhythms(accesses: DataFrame) -> DataFrame:
-    """The `RHYTHM` of each visitor, on logarithmic scales, from nothing but the times of their accesses.
-
-    `volume` counts accesses and `visits` the runs between long silences. `peak` and `density` are the most and
-    the mean accesses per active 30-second window. `pause` and `irregularity` are the mean and the spread of
-    the pauses within visits: robots are fast, or unnaturally steady.
-    """
-
-    def log_seconds(gap: Column) -> Column:
-        return F.log(F.when(gap <= micros(SESSION_GAP), gap) / 1e6)
-
-    inner, outer = log_seconds(F.col("gap")), log_seconds(F.col("gap_before"))
-    inside = [
-        F.sum("copies").alias("accesses"),
-        F.count(inner).alias("pauses"),
-        F.sum(inner).alias("total"),
-        F.sum(inner * inner).alias("squares"),
-    ]
-
-    def mean(in_blocks: str, between_blocks: Column) -> Column:
-        total = F.sum(F.zeroifnull(in_blocks) + F.zeroifnull(between_blocks))
-        return F.try_divide(total, F.sum("pauses") + F.count(outer))
-
-    pause = mean("total", outer)
-    return (
-        gap_blocks(accesses, VISITOR, "ts", RateLimit.window, inside)
-        .groupBy(*VISITOR)
-        .agg(
-            F.log(F.sum("accesses")).alias("volume"),
-            F.log(F.max("accesses")).alias("peak"),
-            F.log(F.avg("accesses")).alias("density"),
-            F.log(F.count_if(outer.isNull())).alias("visits"),
-            F.coalesce(pause, F.log(F.lit(SESSION_GAP.total_seconds()))).alias("pause"),
-            F.sqrt(F.greatest(mean("squares", outer * outer) - pause * pause, F.lit(0.0))).alias("irregularity"),
-        )
-    )
+# The model needs every feature. A visitor with too few pauses counts as the slowest that a visit allows.
+_WITHOUT_PAUSES = {"pause": math.log(SESSION_GAP.total_seconds()), "irregularity": 0.0}
 
 
 def labelled_rhythms(accesses: DataFrame, entries: DataFrame) -> DataFrame:
     """The rhythms with the label `listed`, and `held_out` true for the third of ids that training must not see."""
-    labelled = checkpoint(mark_listed(rhythms(accesses), entries, costly=True))
+    labelled = checkpoint(mark_listed(rhythms(accesses).fillna(_WITHOUT_PAUSES), entries, costly=True))
     return labelled.withColumn("held_out", F.col("user_id") % 3 == 0)
 
 
@@ -76,42 +29,4 @@ def fit_risk(labelled: DataFrame) -> Logistic:
 
 def risks(accesses: DataFrame, model: Logistic) -> DataFrame:
     """Each visitor's `risk` by a model that `fit_risk` has learned before."""
-    return rhythms(accesses).select(*VISITOR, model.chance().alias("risk"))
-
-
-def anomaly_scores(accesses: DataFrame, records: DataFrame, entries: DataFrame) -> DataFrame:
-    """How far each unlisted visitor lies from the usual one, and the trait that stands out most as `reason`.
-
-    Each trait of rhythm and shopping is measured from its median, in units of its interquartile range, which
-    the outliers themselves cannot shift. `anomaly` is the root mean square over the traits that are known:
-    about 1 for an ordinary visitor.
-    """
-    unlisted = drop_listed(rhythms(accesses), entries, costly=True)
-    visitors = checkpoint(lookup(unlisted, materialize(_shopping(records)), "name", "left", costly=True))
-    traits = (*RHYTHM, *SHOPPING)
-    quartiles = visitors.agg(*(F.percentile_approx(trait, [0.25, 0.5, 0.75]) for trait in traits)).first()
-
-    distances = {}
-    for trait, found in zip(traits, quartiles):
-        low, median, high = found or (0.0, 0.0, 0.0)
-        distances[trait] = F.abs(F.col(trait) - median) / max((high - low) / _NORMAL_IQR, _LEAST_SPREAD)
-    squares = reduce(add, (F.zeroifnull(distance * distance) for distance in distances.values()))
-    known = reduce(add, (F.isnotnull(trait).cast("int") for trait in traits))
-    ranked = (F.struct(distance.alias("by"), F.lit(trait).alias("trait")) for trait, distance in distances.items())
-    return visitors.select(
-        *VISITOR, F.sqrt(squares / known).alias("anomaly"), F.greatest(*ranked)["trait"].alias("reason")
-    )
-
-
-def _shopping(records: DataFrame) -> DataFrame:
-    """Each sender's `SHOPPING`: their records, their records per product and their usual stay, as logarithms."""
-    stay = F.log1p(F.greatest("stay", F.lit(0.0)))
-    return (
-        records.where(F.isnotnull("sender"))
-        .groupBy(F.col("sender").alias("name"))
-        .agg(
-            F.log(F.count("*")).alias("records"),
-            F.log(F.count("*") / F.count_distinct("product_id")).alias("focus"),
-            F.avg(stay).alias("stay"),
-        )
-    )
+    return rhythms(accesses).fillna(_WITHOUT_PAUSES).select(*VISITOR, model.chance().alias("risk"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from streamguard.cluster import checkpoint
 from streamguard.functions.time import delivery_of
-from streamguard.models import abuse, forecast, purchases, recommendations, segments
+from streamguard.models import abuse, anomalies, forecast, purchases, recommendations, segments
 from streamguard.models.logistic import Logistic
 from streamguard.operators.screening import drop_listed
 from streamguard.plans.run import Run
@@ -24,7 +24,7 @@ def abuse_risk_model(spark: SparkSession, data_dir: str, work_dir: str | None =
 def visitor_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score unlisted visitors by how unusual their rhythm and their shopping are, without labels."""
     archive = Archive(spark, data_dir)
-    return abuse.anomaly_scores(archive.accesses(), archive.records(), archive.entries())
+    return anomalies.anomaly_scores(archive.accesses(), archive.records(), archive.entries())
 
 
 def attention_weights_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -132,9 +132,11 @@ def _risks(result: pa.Table, archive: str) -> None:
 
 
 def _anomalies(result: pa.Table, archive: str) -> None:
-    unlisted = "SELECT DISTINCT user_id, name FROM accesses ANTI JOIN listed USING (name)"
-    assert_rows(result.select(["user_id", "name"]), select(archive, unlisted))
-    assert all(0 <= anomaly < math.inf and reason for anomaly, reason in rows_of(result.select(["anomaly", "reason"])))
+    unlisted = """SELECT DISTINCT user_id, name, (user_id, name) IN (SELECT (user_id, name) FROM breaches)
+        FROM accesses ANTI JOIN listed USING (name)"""
+    assert_rows(result.select(["user_id", "name", "over_limit"]), select(archive, unlisted))
+    for anomaly, reason in rows_of(result.select(["anomaly", "reason"])):
+        assert 0 <= anomaly < math.inf and (reason is None) == (anomaly == 0)
 
 
 def _weights(result: pa.Table, archive: str) -> None:

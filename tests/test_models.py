@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streamguard.models import abuse, forecast, segments
+from streamguard.models import abuse, anomalies, forecast, segments
 from streamguard.models.logistic import Logistic
 from streamguard.models.purchases import fit_purchases
+from streamguard.operators.screening import mark_listed
 from streamguard.plans.learning import queries
 from streamguard.sinks.tables import SnapshotTable
 from streamguard.sources.archive import Archive
@@ -21,16 +22,27 @@ def sample(data_root):
     return str(data_root / "sf0.01")
 
 
+def area_under_roc(visitors, score):
+    """The chance that a listed visitor has a greater score than another."""
+    scored = visitors.toArrow().to_pandas()
+    listed, others = (scored[score][scored.listed == label].to_numpy() for label in (True, False))
+    return (np.sign(listed[:, None] - others).mean() + 1) / 2
+
+
 def test_risk_ranks_held_out_abusers_first_and_the_saved_model_scores_alike(spark, sample, tmp_path):
     risks = queries.abuse_risk_model(spark, sample, str(tmp_path))
-    held_out = risks.where("held_out").toArrow().to_pandas()
-    listed, others = (held_out.risk[held_out.listed == label].to_numpy() for label in (True, False))
-    assert (np.sign(listed[:, None] - others).mean() + 1) / 2 >= 0.8
+    assert area_under_roc(risks.where("held_out"), "risk") >= 0.8
 
     saved = Logistic.from_table(SnapshotTable(spark, str(tmp_path / "model")).read())
     assert_rows(abuse.risks(Archive(spark, sample).accesses(), saved), rows_of(risks.drop("listed", "held_out")))
 
 
+def test_anomalies_point_to_abusers_under_the_limit_when_the_list_is_hidden(spark, sample):
+    archive = Archive(spark, sample)
+    scores = anomalies.anomaly_scores(archive.accesses(), archive.records(), archive.entries().limit(0))
+    assert area_under_roc(mark_listed(scores.where("NOT over_limit"), archive.entries()), "anomaly") >= 0.8
+
+
 def test_without_labels_risk_is_even_and_a_robot_is_still_the_greatest_anomaly(spark, tmp_path):
     people = [access(f"{n} person{n}", second**1.5 * (n % 7 + 2)) for n in range(40) for second in range(n % 4 + 3)]
     folder = add_rows(tmp_path, access_lines=people + [access("99 robot", second * 4) for second in range(900)])

@@ -34,6 +34,9 @@ _STATE = "avg_data double, first_time bigint"
 _UPDATE = "product_id string, tick bigint, now_data double, avg_data double, first_time bigint, expired boolean"
 _UPDATE_COLUMNS = pd.Index(field.split()[0] for field in _UPDATE.split(","))
 
+# `Job.wait_for_empty_state` needs the number of states, which RocksDB can be told not to keep.
+_COUNT_STATES = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+
 # How many Arrow batches a task sums at once: a million records, at Spark's default batch size.
 _BATCHES_PER_SUM = 100
 
@@ -60,7 +63,7 @@ def start_wall_clock(
         .withColumns({name: F.timestamp_millis(name) for name in ("tick", "first_time")})
     )
     # Spark checks such timeouts in empty batches without end, which a job that runs only once must not wait for.
-    settings = {EMPTY_BATCHES: "false" if options.trigger is None else "true"}
+    settings = {EMPTY_BATCHES: "false" if options.trigger is None else "true", **_COUNT_STATES}
     return start(options, Output("attention", states, updates, "update", settings), parsed)
 
 

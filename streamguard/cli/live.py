@@ -140,6 +140,8 @@ def _pace(args: Namespace, **faults: object) -> StreamOptions:
 
 
 def _options(args: Namespace, at: Places) -> StreamOptions:
+    if args.quarantine and args.source.startswith("socket://") and args.action not in (_gate, _feedback):
+        raise ValueError(f"{args.command} reads its source a second time for the quarantine, which a socket forbids")
     return _pace(args, quarantine=at.sink(args.quarantine) if args.quarantine else None, strict=args.strict)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamguard.cli.arguments import Setting, pairs
 from streamguard.sinks import Sink, external
+from streamguard.sinks.folders import Folder
 from streamguard.sinks.tables import LogTable, SnapshotTable
 from streamguard.sources import feeds, schemas
 from streamguard.sources.denylists import DenylistTable, FolderDenylist, JdbcDenylist, Loader, TextDenylist
@@ -32,17 +33,19 @@ SETTINGS = (
 
 @dataclass(frozen=True)
 class Places:
-    """Opens what the command line names."""
+    """Opens what the command line names. `resuming` tells that the job's checkpoint exists already."""
 
     spark: SparkSession
     kafka_options: Mapping[str, str] = field(default_factory=dict)
     jdbc_options: Mapping[str, str] = field(default_factory=dict)
     list_columns: Sequence[str] = _LIST_COLUMNS
+    resuming: bool = False
 
     @classmethod
     def from_args(cls, spark: SparkSession, args: Namespace) -> "Places":
         """The places under the parsed `SETTINGS`."""
-        return cls(spark, dict(args.kafka_option), dict(args.jdbc_option), args.list_columns)
+        resuming = "checkpoint" in args and Folder(spark, args.checkpoint).exists()
+        return cls(spark, dict(args.kafka_option), dict(args.jdbc_option), args.list_columns, resuming)
 
     def lines(self, place: str) -> DataFrame:
         """A stream of access or word lines."""
@@ -83,6 +86,8 @@ class Places:
             return external.kafka_topic(*_servers_and_topic(place), self.kafka_options)
         if place.startswith("jdbc:"):
             return external.jdbc_table(self._jdbc(place), replace)
+        if not self.resuming and Folder(self.spark, place).numbers("version" if replace else "batch"):
+            raise ValueError(f"{place} belongs to another checkpoint; a new job's batches would pass for repeats")
         return SnapshotTable(self.spark, place).replace if replace else LogTable(self.spark, place).append
 
     def _jdbc(self, place: str) -> dict[str, str]:

@@ -33,13 +33,17 @@ class Folder:
         """The path of a child."""
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether the folder exists."""
+        return self._files.exists(self._root)
+
     def has(self, name: str) -> bool:
         """Whether the child exists."""
         return self._files.exists(self._hadoop_path(self.child(name)))
 
     def create(self) -> str:
         """Make sure that the folder exists, and return its path."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             self._files.mkdirs(self._root)
         return self.path
 

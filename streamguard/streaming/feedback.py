@@ -58,7 +58,8 @@ def start_feedback(
         )
         writes = [partial(display, offenders, batch_id)]
         if first_breach is not None and first_breach <= last_closed:
-            receipt = options.checkpoint_of(f"receipts/{batch_id}")
+            # Batch numbers start over if the checkpoint is cleared, while the list remembers its receipts.
+            receipt = options.checkpoint_of(f"receipts/{batch_id}-{last_closed}")
             writes.append(partial(denylist.append, offenders.select("black_id", "black_name"), receipt))
         side_by_side(accesses.sparkSession, *writes)
 

@@ -1,6 +1,7 @@
 """The gate and the self-updating denylist, batch by batch and across failures."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from streamguard.sources import schemas
 from streamguard.sources.denylists import TextDenylist
 from streamguard.streaming.feedback import start_feedback
 from streamguard.streaming.gate import start_edited_filter, start_filter
-from tests.support import Collected, access, at, burst, frame, rows_of
+from tests.support import Collected, Feed, access, at, burst, frame, rows_of
 
 
 @pytest.fixture
@@ -66,6 +67,15 @@ def test_an_offender_is_listed_when_the_window_closes_and_then_blocked(spark, li
     assert (at(0),) not in rows_of(kept.select("window_start"))
 
 
+def test_offenders_are_still_listed_after_the_checkpoint_was_reset(spark, sink, options, denylist, tmp_path):
+    for hour, line in enumerate(["2 bob", "3 cy"]):
+        lines = Feed(spark, tmp_path / f"lines-{hour}", schemas.LINES)
+        with start_feedback(lines.stream, denylist, sink, options) as job:
+            lines.send([*burst(line, hour * 3600), access("4 di", hour * 3600 + 60)], job)
+        Path(options.checkpoint).rename(tmp_path / f"old-checkpoint-{hour}")
+    assert rows_of(denylist.read()) == [(1, "ann"), (2, "bob"), (3, "cy")]
+
+
 def test_a_batch_that_fails_after_listing_is_repeated_without_harm(lines, sink, options, denylist):
     def fail_on_offenders(offenders, batch_id):
         assert offenders.isEmpty()

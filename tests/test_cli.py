@@ -67,6 +67,19 @@ def test_live_command(spark, run, tmp_path, command, rows):
     assert spark.read.parquet(str(tmp_path / "out")).count() == rows
 
 
+def test_a_sink_folder_takes_batches_only_from_its_own_checkpoint(run):
+    mirror = f"mirror --source {MESSAGES} --sink {{tmp}}/out --once --checkpoint {{tmp}}/"
+    for _ in range(2):
+        run(mirror + "first")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run(mirror + "second")
+
+
+def test_a_socket_is_never_read_twice(run):
+    with pytest.raises(ValueError, match="second time"):
+        run("alerts --source socket://localhost:9999 --quarantine console --checkpoint {tmp}/checkpoint")
+
+
 def test_text_lines_pass_a_text_list_to_the_console(run, tmp_path, capsys):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "today.txt").write_text("1 ann\n2 bob\n")

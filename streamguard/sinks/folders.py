@@ -33,6 +33,10 @@ class Folder:
         """The path of a child."""
         return f"{self.path}/{name}"
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         """Whether the folder exists."""
         return self._files.exists(self._root)

@@ -1,15 +1,36 @@
 """Each corpus operator, with its production settings, on the whole tables of a folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamguard.llm.corpus import read_table
+from streamguard.cluster import checkpoint, new_work_folder
+from streamguard.llm.corpus import binary_labels, read_table
+from streamguard.llm.decontamination.search import benchmark_matches
 from streamguard.llm.exact_dedup import exact_duplicates
 from streamguard.llm.mixing import Mix, Recipe, cyclic_weights
 from streamguard.llm.pii.kinds import KINDS
 from streamguard.llm.pii.spans import find_personal_data
+from streamguard.llm.quality import importance_resample
+from streamguard.llm.tokens.store import TokenStore
+from streamguard.llm.toxicity.scoring import score_toxicity
+from streamguard.llm.warc.reader import read_records, with_originals
+from streamguard.llm.warc.writer import write_pages
+from streamguard.operators.joins import lookup, materialize
 
 RECIPE = Recipe(cyclic_weights([5, 2, 1]), total_share=1.5, max_epochs=2)
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+
+
+def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell for each document whether it quotes the benchmark, how many items, and how closely."""
+    docs = read_table(spark, sf_dir, "documents")
+    matches = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
+    items, closest = F.count("similarity"), F.coalesce(F.max("similarity"), F.lit(0.0))
+    per_document = _ids(docs).join(matches, "doc_id", "left").groupBy("doc_id")
+    return per_document.agg((items > 0).alias("contaminated"), items.alias("n_items"), closest.alias("similarity"))
 
 
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,6 +43,26 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Mix(read_table(spark, sf_dir, "documents"), RECIPE).report()
 
 
+def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the token ids of all documents, and read back each document's position, length and checksum."""
+    return token_digests(read_table(spark, sf_dir, "documents"))
+
+
+def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write a token store in the shared folder and summarise it. `tokenizer_dir` defaults to `$TOKENIZER_DIR`."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    store = TokenStore.write(docs, new_work_folder(docs.sparkSession, "tokens"), tokenizer, END_ID)
+    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Resample the documents towards those labelled good, and select as large a share as the labels call good."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = materialize(binary_labels(read_table(spark, sf_dir, "labels"), "quality"))
+    good = lookup(docs, labels.reshaped(labels.rows.where(F.col("label") == 1)), "doc_id", "semi")
+    return importance_resample(docs, good, share=labels.rows.agg(F.coalesce(F.avg("label"), F.lit(1.0))).first()[0])
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List each document's spans of personal data, with counts and a digest of those of the base kinds."""
     docs = read_table(spark, sf_dir, "documents")
@@ -31,9 +72,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listing(wanted: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.when(wanted, span)))["text"], ",")
 
-    ids = docs.select("doc_id").dropna().distinct()
     return (
-        ids.join(find_personal_data(docs), "doc_id", "left")
+        _ids(docs)
+        .join(find_personal_data(docs), "doc_id", "left")
         .groupBy("doc_id")
         .agg(
             *(F.count_if(F.col("kind") == kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.base),
@@ -41,3 +82,33 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
             listing(F.isnotnull("kind")).alias("spans"),
         )
     )
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and give each page's payload size, digest and kind of record."""
+    folder = new_work_folder(spark, "warc")
+    write_pages(read_table(spark, sf_dir, "pages"), folder)
+    sized = read_records(spark, folder).withColumn("payload_bytes", F.length("payload").cast("bigint"))
+    about_payload = ["payload_bytes", "payload_digest"]
+    records = checkpoint(sized.select("record_id", "record_type", "refers_to", "page_id", *about_payload, "fault"))
+    return with_originals(records, ["page_id", *about_payload]).select(
+        "page_id",
+        *(F.coalesce(name, f"original.{name}").alias(name) for name in about_payload),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+        "fault",
+    )
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents with a classifier that has not seen the labels of a held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_toxicity(read_table(spark, sf_dir, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"
+    )
+
+
+def _ids(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id").dropna().distinct()

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from streamguard.cluster import checkpoint
 from streamguard.operators.ranking import heavy_hitters
@@ -123,6 +123,8 @@ def _value_size(value: Column, kind: DataType) -> Column | int:
         return sum(_value_size(value[field.name], field.dataType) for field in kind) + _FIELD_BYTES
     if isinstance(kind, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, IntegralType):
+        return (F.coalesce(F.array_size(value), F.lit(0)).cast("bigint") + 1) * _FIELD_BYTES
     if isinstance(kind, AtomicType):
         return _FIELD_BYTES
     raise TypeError(f"cannot bound the size of a column of type {kind.simpleString()}")

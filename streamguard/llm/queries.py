@@ -9,6 +9,8 @@ from streamguard.cluster import checkpoint, new_work_folder
 from streamguard.llm.corpus import binary_labels, read_table
 from streamguard.llm.decontamination.search import benchmark_matches
 from streamguard.llm.exact_dedup import exact_duplicates
+from streamguard.llm.jaccard.join import jaccard_classes
+from streamguard.llm.lines.dedup import dedup_lines
 from streamguard.llm.mixing import Mix, Recipe, cyclic_weights
 from streamguard.llm.pii.kinds import KINDS
 from streamguard.llm.pii.spans import find_personal_data
@@ -55,6 +57,11 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link documents whose 5-word shingles have a Jaccard similarity of 0.8, and give each its class and links."""
+    return jaccard_classes(read_table(spark, sf_dir, "documents"))
+
+
 def quality_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Resample the documents towards those labelled good, and select as large a share as the labels call good."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -100,6 +107,11 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Return every document without the lines that repeat an earlier line within three edits."""
+    return dedup_lines(read_table(spark, sf_dir, "documents"))
+
+
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents with a classifier that has not seen the labels of a held-out fifth."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

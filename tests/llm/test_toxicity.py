@@ -33,7 +33,8 @@ def test_wider_filters_learn_word_order():
 
 def test_each_language_gets_its_own_threshold(spark):
     rows = [("low", 0.05, 0), ("low", 0.305, 1), (None, 0.705, 0), (None, 0.9, 1), ("even", 0.0, 0), ("even", 1.0, 1)]
-    labelled = table(spark, rows * 2 + [("rare", 0.1, 1)], {"lang": pa.string(), "score": pa.float64(), "label": pa.int8()})
+    schema = {"lang": pa.string(), "score": pa.float64(), "label": pa.int8()}
+    labelled = table(spark, rows * 2 + [("rare", 0.1, 1)], schema)
     thresholds = calibrate(labelled.withColumn("language", F.struct("lang")), 2).select("language.lang", "threshold")
     assert dict(thresholds.collect()) == {"low": 0.3, None: 0.71, "even": 0.5}
 

@@ -73,7 +73,8 @@ def test_no_pages(spark, tmp_path):
 
 
 def test_chunk_extensions_and_trailers_are_dropped():
-    assert http_payload(HEAD + b"A;note=1\r\n0123456789\r\n2 \r\n\r\n\r\n000\r\nExpires: 0\r\n\r\n") == b"0123456789\r\n"
+    body = b"A;note=1\r\n0123456789\r\n2 \r\n\r\n\r\n000\r\nExpires: 0\r\n\r\n"
+    assert http_payload(HEAD + body) == b"0123456789\r\n"
     assert http_payload(b"HTTP/1.1 200 OK\r\n\r\n2\r\nab") == b"2\r\nab"
 
 

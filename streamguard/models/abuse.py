@@ -24,7 +24,7 @@ def labelled_rhythms(accesses: DataFrame, entries: DataFrame) -> DataFrame:
 def fit_risk(labelled: DataFrame) -> Logistic:
     """The chance that a visitor with a given rhythm is listed, learned from those that are not held out."""
     training = labelled.where(~F.col("held_out"))
-    return Logistic.fit(training, RHYTHM, F.col("listed"), penalty=0.001, standardize=True, tolerance=1e-3)
+    return Logistic.fit(training, RHYTHM, F.col("listed"), penalty=0.001, tolerance=1e-3)
 
 
 def risks(accesses: DataFrame, model: Logistic) -> DataFrame:

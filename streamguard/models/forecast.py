@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamguard.cluster import checkpoint
 from streamguard.functions.numbers import finite
-from streamguard.functions.time import micros, window_start
+from streamguard.functions.time import floor_to, micros, window_start
 from streamguard.settings import TREND_WINDOW
 
 # The weights of a product's usual level and of its last window among which training chooses.
@@ -16,17 +16,13 @@ _BLENDS = tuple(product((1.0, 0.9, 1.1, 0.75, 0.5, 0.0), (0.0, 0.1, 0.25, 0.5, 1
 
 
 def backtest(
-    records: DataFrame,
-    length: timedelta = TREND_WINDOW,
-    test_windows: int = 4,
-    training_windows: int = 4,
-    lookback: int = 24,
+    records: DataFrame, length: timedelta = TREND_WINDOW, test_windows: int = 4, lookback: int = 24
 ) -> DataFrame:
     """The `actual` score and the `forecast` of each product in the newest `test_windows` of arrival time.
 
     Attention is spiky: a promotion passes, and most products are silent in most windows. So the forecast
     blends the median of the `lookback` windows before it, which peaks don't move, with the last window.
-    The blend is the one with the least absolute error in the `training_windows` just before the test.
+    The blend is the one with the least absolute error over all windows before the test.
     Only products that were seen before the test are forecast.
     """
     step, span = micros(length), Observation()
@@ -34,37 +30,48 @@ def backtest(
     summed = records.groupBy("product_id", window).agg(F.sum("score").alias("score"))
     sums = checkpoint(summed.observe(span, F.min("window").alias("first"), F.max("window").alias("last")))
     first, last = (span.get[end] or 0 for end in ("first", "last"))
-    test_start = last - (test_windows - 1) * step
-    training_start = test_start - training_windows * step
+    test_start, reach = last - (test_windows - 1) * step, lookback * step
+    scored = F.struct("window", "score")
 
-    # A product's series holds no more than the lookback, training and test windows.
-    recent = F.when(F.col("window") >= training_start - lookback * step, F.struct("window", "score"))
-    series = sums.groupBy("product_id").agg(
-        F.min("window").alias("since"), F.map_from_entries(F.collect_list(recent)).alias("scores")
+    # History is cut into stretches of one lookback. Each gets the scores of its own windows and of those before.
+    stretch = floor_to(F.col("window"), reach)
+    stretches = (
+        sums.where(F.col("window") < test_start)
+        .withColumn("start", F.explode(F.array(stretch, stretch + reach)))
+        .groupBy("product_id", "start")
+        .agg(F.map_from_entries(F.collect_list(scored)).alias("scores"))
     )
-    targets = F.sequence(*(F.lit(value).cast("bigint") for value in (training_start, last, step)))
-    past = F.sequence(F.greatest(F.col("window") - lookback * step, F.lit(first)), F.col("window") - step, F.lit(step))
-    cases = checkpoint(
-        series.where(F.col("since") < test_start)
-        .withColumn("window", F.explode(targets))
-        .where(F.col("window") > F.col("since"))
-        .select(
-            "product_id",
-            "window",
-            _score_in(F.col("window")).alias("actual"),
-            _score_in(F.col("window") - step).alias("previous"),
-            F.get(F.sort_array(F.transform(past, _score_in)), F.shiftright(F.size(past) - 1, 1)).alias("level"),
-        )
-    )
-
-    training = cases.where(F.col("window") < test_start)
+    training = _cases(stretches, lookback, step, reach, first).where(F.col("window") < test_start)
     errors = training.agg(*(F.sum(finite(F.abs(_blend(*blend) - F.col("actual")))) for blend in _BLENDS)).first()
-    best = min(zip(errors, _BLENDS), key=lambda scored: scored[0] or 0.0)[1]
-    return cases.where(F.col("window") >= test_start).select(
+    best = min(zip(errors, _BLENDS), key=lambda error: error[0] or 0.0)[1]
+
+    in_reach = F.collect_list(F.when(F.col("window") >= test_start - reach, scored))
+    tested = (
+        sums.groupBy("product_id")
+        .agg(F.min("window").alias("since"), F.map_from_entries(in_reach).alias("scores"))
+        .where(F.col("since") < test_start)
+        .withColumn("start", F.lit(test_start).cast("bigint"))
+    )
+    return _cases(tested, test_windows, step, reach, first).select(
         "product_id", F.timestamp_micros("window").alias("window_start"), "actual", _blend(*best).alias("forecast")
     )
 
 
+def _cases(series: DataFrame, windows: int, step: int, reach: int, first: int) -> DataFrame:
+    """The `actual`, `previous` and usual `level` of so many `windows` from the `start` of each row of `scores`."""
+    window = F.col("window")
+    past = F.sequence(F.greatest(window - reach, F.lit(first)), window - step, F.lit(step))
+    median = F.get(F.sort_array(F.transform(past, _score_in)), F.shiftright(F.size(past) - 1, 1))
+    # With scores in fewer than half the windows, the median is a silent one.
+    level = F.when(2 * F.size("scores") >= F.size(past), median).otherwise(0.0)
+    case = F.struct(_score_in(window).alias("actual"), _score_in(window - step).alias("previous"), level.alias("level"))
+    return (
+        series.withColumn("window", F.explode(F.sequence("start", F.col("start") + (windows - 1) * step, F.lit(step))))
+        .where(window > first)
+        .select("product_id", "window", F.inline(F.array(case)))
+    )
+
+
 def _score_in(window: Column) -> Column:
     return F.zeroifnull(F.try_element_at("scores", window))
 

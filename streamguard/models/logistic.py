@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamguard.cluster import checkpoint
+from streamguard.models import newton
 
 INTERCEPT = "intercept"
 
+_MAX_ITERATIONS = 1000
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -22,36 +25,30 @@ class Logistic:
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        features: Sequence[str],
-        label: Column,
-        penalty: float,
-        standardize: bool,
-        tolerance: float,
+        cls, rows: DataFrame, features: Sequence[str], label: Column, penalty: float, tolerance: float
     ) -> "Logistic":
-        """Minimise the mean logistic loss plus `penalty` times the squared weights of the features.
+        """Minimise the mean logistic loss plus `penalty` times the squared weights of the standardised features.
 
-        With `standardize`, the penalty applies to features scaled to unit variance. Training ends when the loss
-        changes by less than the share `tolerance`. Equal examples are merged into one weighted row first.
-        If the boolean `label` does not take both values, there are no weights.
+        Training ends when the loss changes by less than the share `tolerance`. If the boolean `label` does not take
+        both values, there are no weights.
         """
-        labels = Observation()
-        merged = rows.groupBy(*features, label.cast("double").alias("label")).agg(F.count("*").alias("copies"))
-        examples = checkpoint(merged.observe(labels, (F.min("label") < F.max("label")).alias("both")))
-        if not labels.get["both"]:
+        if (examples := _examples(rows, features, label)) is None:
             return cls({})
         regression = LogisticRegression(
-            family="binomial",
-            weightCol="copies",
-            regParam=2 * penalty,
-            standardization=standardize,
-            maxIter=1000,
-            tol=tolerance,
+            family="binomial", weightCol="copies", regParam=2 * penalty, maxIter=_MAX_ITERATIONS, tol=tolerance
         )
         model = regression.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
+        if model.summary.totalIterations >= _MAX_ITERATIONS:
+            raise ArithmeticError("the logistic regression did not converge")
         return cls({INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))})
 
+    @classmethod
+    def fit_unscaled(cls, rows: DataFrame, features: Sequence[str], label: Column, penalty: float) -> "Logistic":
+        """Like `fit`, with a positive `penalty` on the weights of a few features as they are, however extreme."""
+        if (examples := _examples(rows, features, label)) is None:
+            return cls({})
+        return cls(dict(zip([INTERCEPT, *features], newton.minimise(examples, penalty))))
+
     @classmethod
     def from_table(cls, table: DataFrame) -> "Logistic":
         """The model that `to_table` describes."""
@@ -67,3 +64,11 @@ class Logistic:
         """The predicted chance of the label, for a table or stream with the feature columns."""
         terms = (weight if term == INTERCEPT else F.col(term) * weight for term, weight in self.weights.items())
         return 1 / (1 + F.exp(-sum(terms, F.lit(0.0))))
+
+
+def _examples(rows: DataFrame, features: Sequence[str], label: Column) -> DataFrame | None:
+    """The distinct examples with their number of `copies`; None unless both labels occur."""
+    labels = Observation()
+    merged = rows.groupBy(*features, label.cast("double").alias("label")).agg(F.count("*").alias("copies"))
+    examples = checkpoint(merged.observe(labels, (F.min("label") < F.max("label")).alias("both")))
+    return examples if labels.get["both"] else None

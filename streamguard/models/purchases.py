@@ -8,15 +8,10 @@ from streamguard.settings import Weights
 
 _FEATURES = ("views", "stay", "collected")
 
-# A value this far out settles a record's chance under any weight but 0; still greater ones would overflow the solver.
-_FAR_OUT = 1e12
-
 
 def fit_purchases(records: DataFrame, penalty: float = 0.0005) -> Logistic:
     """The chance that a record has a purchase, from its unscaled views, stay and bookmark."""
-    bound = F.lit(_FAR_OUT)
-    bounded = records.withColumns({name: F.greatest(F.least(name, bound), -bound) for name in _FEATURES})
-    return Logistic.fit(bounded, _FEATURES, F.col("bought") > 0, penalty, standardize=False, tolerance=1e-12)
+    return Logistic.fit_unscaled(records, _FEATURES, F.col("bought") > 0, penalty)
 
 
 def as_score_weights(model: Logistic) -> Weights:

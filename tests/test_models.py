@@ -56,6 +56,20 @@ def test_one_absurd_stay_does_not_disturb_the_weights(spark, sample):
     assert fit_purchases(records.union(absurd)).weights == pytest.approx(fit_purchases(records).weights, rel=1e-4)
 
 
+def test_the_weights_reach_the_minimum_beside_an_enormous_record_that_contradicts_them(spark, data_root):
+    records = Archive(spark, str(data_root / "sf0.001")).records().select("views", "stay", "collected", "bought")
+    enormous = spark.range(1).selectExpr("1e15", "1e13", "0d", "0d")
+    weights = np.array(list(fit_purchases(records.union(enormous)).weights.values()))
+
+    # At the minimum, the others' gradient points straight at the wall that the enormous record sets up.
+    others = np.array(records.collect())
+    features, wall = np.column_stack([np.ones(len(others)), others[:, :3]]), np.array([0, 1, 0.01, 0])
+    gradient = features.T @ (1 / (1 + np.exp(-features @ weights)) - (others[:, 3] > 0)) / len(others)
+    gradient[1:] += 0.001 * weights[1:]
+    assert gradient[1] < 0 and gradient == pytest.approx(gradient[1] * wall, abs=1e-5)
+    assert -1e-9 < weights @ wall < 0
+
+
 def test_segments_explain_much_of_the_spread(spark, sample):
     products = queries.product_segments(spark, sample).toArrow().to_pandas()
     figures = products.filter(like="avg_")
@@ -88,6 +102,13 @@ def test_a_forecast_does_not_see_its_own_window(spark, tmp_path):
     assert forecasts(last_score=1) == forecasts(last_score=1000) != []
 
 
+def test_the_forecast_learns_from_the_oldest_windows_too(spark, tmp_path):
+    rising = [record("old", 1000 * n, n * 300) for n in range(40)]
+    steady = [record("new", 9 if n == 118 else 1, n * 300) for n in range(80, 120)]
+    records = Archive(spark, add_rows(tmp_path, behavior_messages=on_topic(rising + steady))).records()
+    assert rows_of(forecast.backtest(records).where("product_id = 'new'"))[-1][-1] == 9
+
+
 def test_recommendations_hit_more_often_than_the_most_popular_products(spark, sample):
     seen, held_out = interests(sample)
     fans = Counter(product for products in seen.values() for product in products)

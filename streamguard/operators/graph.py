@@ -4,12 +4,17 @@ Edges are undirected rows of `a` and `b`. Every pass is checkpointed, and runs u
 Hubs do no harm: neighbours are only ever aggregated or joined with `lookup`, never collected.
 """
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamguard.cluster import checkpoint
 from streamguard.operators.joins import Sized, lookup, materialize
 
+# With more frontiers than this, the smaller half are merged, which keeps the plans short.
+_KEPT_APART = 16
+
 
 def connected_components(edges: DataFrame) -> Sized:
     """The `component` of every `node` that has an edge to another; it is named after one of its nodes.
@@ -34,20 +39,27 @@ def connected_components(edges: DataFrame) -> Sized:
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The nearest `source` and its `distance` for every other `node` that can reach one.
 
-    `sources` has the column `node`; ties go to the least source. Each node holds one pointer per neighbour,
-    and learns from the node that a pointer ends at. A pointer jumps over a node that has only one way
-    onward, and is dropped at a dead end. So chains halve with every pass, and only forks cost a pass each.
+    `sources` has the column `node`; ties go to the least source. Chains are first replaced by pointers to their
+    ends. Then offers spread along the pointers, one fork per pass. A pass shuffles and writes only its frontier:
+    the nodes that have just got a better offer.
     """
-    first = materialize(_first_pointers(edges, sources))
-    pointers = first.rows
-    while True:
-        progress = Observation()
-        improved = F.count_if("best.improved").alias("improved")
-        nodes = materialize(_node_summaries(pointers).observe(progress, improved))
-        if not progress.get["improved"]:
-            return nodes.rows.where(F.isnotnull("best")).select("node", "best.distance", "best.source")
-        # No shortest path is longer than the graph: such a pointer is running in a circle.
-        pointers = checkpoint(_follow(pointers, nodes).where(F.col("length") <= first.count))
+    own = F.struct(F.lit(0).cast("bigint").alias("distance"), F.col("node").alias("source"))
+    frontier = materialize(sources.select("node").distinct().withColumn("best", own))
+    pointers = _chain_ends(_ways(edges, frontier))
+    reached = [Sized(frontier.rows.limit(0), 0, 0)]
+    while frontier.count:
+        heard = lookup(pointers, frontier.reshaped(frontier.rows.toDF("end", "best")), "end")
+        offer = F.struct((F.col("best.distance") + F.col("length")).alias("distance"), "best.source")
+        offers = materialize(heard.groupBy("node").agg(F.min(offer).alias("best")))
+        known = lookup(_together(reached).rows, offers.reshaped(offers.rows.select("node")), "node", "semi")
+        contest = known.withColumn("new", F.lit(False)).union(offers.rows.withColumn("new", F.lit(True)))
+        winners = contest.groupBy("node").agg(F.min(F.struct("best", "new")).alias("winner"))
+        frontier = materialize(winners.where("winner.new").select("node", "winner.best")) if offers.count else offers
+        reached.append(frontier)
+        if len(reached) > _KEPT_APART:
+            reached.sort(key=lambda part: -part.count)
+            reached[_KEPT_APART // 2 :] = [materialize(_best(_together(reached[_KEPT_APART // 2 :]).rows))]
+    return _best(_together(reached).rows).select("node", "best.distance", "best.source")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -72,56 +84,51 @@ def _relabel(rows: DataFrame, column: str, components: Sized) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def _first_pointers(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """A pointer leaves `node` through `via`, and after `length` edges comes through `before` to `end`.
+def _ways(edges: DataFrame, sources: Sized) -> DataFrame:
+    """Each `neighbour` through which a `node` may reach a source, and whether that is `passing`: it has one way on.
 
-    `offer` is the nearest source known that way. A pointer that has arrived at a source has no `end`.
+    Sources need no ways, and no way leads through a leaf, so a chain with leaves on it is still a chain.
     """
-    known = materialize(sources.select("node").distinct())
-    marks = known.reshaped(known.rows.select(F.col("node").alias("neighbour"), F.lit(True).alias("arrived")))
-    from_others = lookup(_both_ways(_simple(edges)), known, "node", "anti", costly=True)
-    ways = lookup(from_others, marks, "neighbour", "left", costly=True)
-    one_edge = F.lit(1).cast("bigint")
-    offer = F.struct(one_edge.alias("distance"), F.col("neighbour").alias("source"))
-    return ways.select(
-        "node",
-        F.col("neighbour").alias("via"),
-        F.col("node").alias("before"),
-        F.when(F.isnull("arrived"), F.col("neighbour")).alias("end"),
-        one_edge.alias("length"),
-        F.when(F.col("arrived"), offer).alias("offer"),
-        F.lit(True).alias("improved"),
-    )
+    ways = materialize(_both_ways(_simple(edges))).rows
+    ways = lookup(ways, sources.reshaped(sources.rows.select("node")), "node", "anti")
+    leaves = materialize(_with_degree(ways, 1))
+    ways = lookup(ways, leaves.reshaped(leaves.rows.toDF("neighbour")), "neighbour", "anti")
+    links = materialize(_with_degree(ways, 2).select(F.col("node").alias("neighbour"), F.lit(True).alias("link")))
+    marked = lookup(ways, leaves.reshaped(leaves.rows.withColumn("leaf", F.lit(True))), "node", "left")
+    passing = F.isnotnull("link") & F.isnull("leaf")
+    return lookup(marked, links, "neighbour", "left").select("node", "neighbour", passing.alias("passing"))
 
 
-def _node_summaries(pointers: DataFrame) -> DataFrame:
-    """Each node's best offer, its number of pointers, and two of them: all, unless the node is a fork."""
-    path = F.struct("via", "before", "end", "length")
-    offer = F.when(F.isnotnull("offer"), F.struct("offer.distance", "offer.source", "improved"))
-    return pointers.groupBy("node").agg(
-        F.min(offer).alias("best"),
-        F.count("*").alias("ways"),
-        F.min(path).alias("one"),
-        F.max(path).alias("other"),
-    )
+def _with_degree(ways: DataFrame, degree: int) -> DataFrame:
+    return ways.groupBy("node").count().where(F.col("count") == degree).select("node")
+
 
+def _chain_ends(ways: DataFrame) -> DataFrame:
+    """For each way of a `node`, the `end` of its chain and the `length` to there.
 
-def _follow(pointers: DataFrame, nodes: Sized) -> DataFrame:
-    at_end = lookup(pointers, nodes.reshaped(nodes.rows.withColumnRenamed("node", "end")), "end", "left")
-    onward = F.filter(F.array_distinct(F.array("one", "other")), lambda path: path["via"] != F.col("before"))
-    only_way = F.when((F.col("ways") <= 2) & (F.size("onward") == 1), F.get("onward", 0))
-    heard = F.struct((F.col("best.distance") + F.col("length")).alias("distance"), "best.source")
-    offer = F.least("offer", F.when(F.isnotnull("best"), heard))
-    return (
-        at_end.withColumn("onward", onward)
-        .where(F.isnull("end") | (F.size("onward") > 0))
-        .select(
-            "node",
-            "via",
-            F.coalesce(only_way["before"], "before").alias("before"),
-            F.when(only_way.isNull(), F.col("end")).otherwise(only_way["end"]).alias("end"),
-            (F.col("length") + F.coalesce(only_way["length"], F.lit(0))).alias("length"),
-            offer.alias("offer"),
-            (~offer.eqNullSafe(F.col("offer"))).alias("improved"),
-        )
+    A pointer leaves through `via` and arrives through `before`. While it is passing, it takes over the onward pointer
+    of its end, and so doubles. Pointers that have arrived are not written again, and those on a ring never arrive.
+    """
+    pointers = materialize(
+        ways.selectExpr("node", "neighbour AS via", "node AS before", "neighbour AS end", "1L AS length", "passing")
     )
+    arrived = []
+    while True:
+        arrived.append(pointers.reshaped(pointers.rows.where(~F.col("passing"))))
+        passing = pointers.rows.where("passing")
+        if passing.count() in (0, pointers.count):
+            return _together(arrived).rows.select("node", "end", "length")
+        everything = _together([*arrived[:-1], pointers])
+        onward = everything.rows.select(F.col("node").alias("end"), F.struct(*passing.columns[1:]).alias("next"))
+        joined = lookup(passing, everything.reshaped(onward), "end", also=[F.col("next.via") != F.col("before")])
+        length = (F.col("length") + F.col("next.length")).alias("length")
+        pointers = materialize(joined.select("node", "via", "next.before", "next.end", length, "next.passing"))
+
+
+def _together(parts: Sequence[Sized]) -> Sized:
+    rows = reduce(DataFrame.union, (part.rows for part in parts))
+    return Sized(rows, sum(part.count for part in parts), sum(part.size for part in parts))
+
+
+def _best(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min("best").alias("best"))

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from streamguard.operators.graph import connected_components, nearest_source
+from streamguard.operators.joins import materialize
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -55,3 +56,17 @@ def test_nearest_source(spark, graph):
     found = nearest_source(frame(spark, "a bigint, b bigint", edges), frame(spark, "node bigint", list(zip(sources))))
     reached = search(neighbours_in(edges), sources)
     assert_rows(found, [(node, *nearest) for node, nearest in reached.items() if node not in sources])
+
+
+def test_a_pass_over_forks_writes_only_the_frontier(spark, monkeypatch):
+    def counted(rows):
+        written.append((stored := materialize(rows)).count)
+        return stored
+
+    written = []
+    monkeypatch.setattr("streamguard.operators.graph.materialize", counted)
+    forked = [(end, 100 * side + link) for link in range(9) for side in (1, 2) for end in (link, link + 1)]
+    settled_at_once = [(0, leaf) for leaf in range(1000, 3000)]
+    found = nearest_source(frame(spark, "a bigint, b bigint", forked + settled_at_once), spark.range(1).toDF("node"))
+    assert rows_of(found.where("node < 100")) == [(node, 2 * node, 0) for node in range(1, 10)]
+    assert max(written[-16:]) < 10

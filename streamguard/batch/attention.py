@@ -6,17 +6,17 @@ follow the fields `now` and `avg` of the published messages.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamguard.cluster import shared_folder
-from streamguard.functions.time import delivery_of, instant, micros, window_start
+from streamguard.functions.time import delivery_of, instant, window_start
 from streamguard.operators.parsing import MEASURES
 from streamguard.operators.ranking import top_per_group
 from streamguard.operators.windows import aggregate_windows, product_windows, score_totals
-from streamguard.settings import CURVE_WINDOW, DELIVERY, TREND_WINDOW
+from streamguard.settings import CURVE_WINDOW, TREND_WINDOW
 from streamguard.sinks.folders import Folder, write_parquet
-from streamguard.sinks.tables import SnapshotTable
+from streamguard.sinks.upserts import UpsertTable
 
 TOTALS = (
     "product_id string, last_delivery timestamp, now_data double, avg_data double, records bigint, "
@@ -107,40 +107,51 @@ def rollup(records: DataFrame) -> DataFrame:
     return report.select("grain", *report.columns[:-1])
 
 
-def merge_new_deliveries(records: DataFrame, totals: SnapshotTable) -> None:
-    """Merge into a table of `TOTALS` every delivery that it lacks, oldest first. Deliveries must be complete.
+class RunningTotals:
+    """A stored table of `TOTALS`, of which a delivery reads and writes only its own products.
 
-    Each merge commits a version that is numbered by the delivery's start. So the table itself tells where
-    to go on, older deliveries are filtered out in the scan, and none can be merged twice.
+    A row also keeps its sums from before its last delivery. So loading that delivery again replaces its share: nothing
+    changes if the delivery is the same, and rows that it has gained meanwhile are taken in.
     """
-    if (merged := totals.version()) is not None:
-        records = records.where(F.col("arrived_at") >= instant(merged + micros(DELIVERY)))
-    news = records.groupBy("product_id", delivery_of().alias("last_delivery")).agg(
-        F.sum("score").alias("now_data"),
-        F.sum("score").alias("avg_data"),
-        F.count("*").alias("records"),
-        F.min("event_time").alias("first_time"),
-    )
-    spark = records.sparkSession
-    shared = Folder(spark, shared_folder(spark))
-    with shared.scratch() as name:
-        pending = Folder(spark, shared.child(name))
-        write_parquet(news.withColumn("start", F.unix_micros("last_delivery")), pending.path, ["start"])
-        for start in pending.numbers("start"):
-            delivery = spark.read.schema(TOTALS).parquet(pending.child(f"start={start}"))
-            totals.replace(delivery if merged is None else _merge_totals(totals.read(), delivery), version=start)
-            merged = start
-
-
-def _merge_totals(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(delivery)
-        .groupBy("product_id")
-        .agg(
-            F.max("last_delivery").alias("last_delivery"),
-            F.max_by("now_data", "last_delivery").alias("now_data"),
-            F.sum("avg_data").alias("avg_data"),
-            F.sum("records").alias("records"),
-            F.min_by("first_time", "last_delivery").alias("first_time"),
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._table = UpsertTable(spark, path, f"{TOTALS}, earlier_data double, earlier_records bigint", ["product_id"])
+
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        return self._table.read().drop("earlier_data", "earlier_records")
+
+    def load(self, records: DataFrame) -> None:
+        """Merge in the newest loaded delivery of `records` and all later ones, oldest first. No older one is read."""
+        version = self._table.version()
+        if version is not None:
+            newest = self._table.changes(version).select(F.unix_micros("last_delivery")).first()[0]
+            records = records.where(F.col("arrived_at") >= instant(newest))
+        news = records.groupBy("product_id", F.unix_micros(delivery_of()).alias("start")).agg(
+            F.sum("score").alias("score"), F.count("*").alias("count"), F.min("event_time").alias("earliest")
         )
+        shared = Folder(self._spark, shared_folder(self._spark))
+        with shared.scratch() as name:
+            pending = Folder(self._spark, shared.child(name))
+            write_parquet(news.hint("rebalance", "start"), pending.path, ["start"])
+            reader = self._spark.read.schema(news.drop("start").schema)
+            for number, start in enumerate(pending.numbers("start"), 0 if version is None else version + 1):
+                delivery = reader.parquet(pending.child(f"start={start}"))
+                self._table.append(_updated_totals(self._table.rows_of(delivery, number), delivery, start), number)
+
+
+def _updated_totals(stored: DataFrame, delivery: DataFrame, start: int) -> DataFrame:
+    again = F.col("last_delivery") == instant(start)
+    data = F.zeroifnull(F.when(again, F.col("earlier_data")).otherwise(F.col("avg_data")))
+    records = F.zeroifnull(F.when(again, F.col("earlier_records")).otherwise(F.col("records")))
+    return delivery.join(stored.hint("merge"), "product_id", "left").select(
+        "product_id",
+        instant(start).alias("last_delivery"),
+        F.col("score").alias("now_data"),
+        (data + F.col("score")).alias("avg_data"),
+        (records + F.col("count")).alias("records"),
+        F.when(records > 0, F.col("first_time")).otherwise(F.col("earliest")).alias("first_time"),
+        data.alias("earlier_data"),
+        records.alias("earlier_records"),
     )

@@ -1,17 +1,19 @@
 """Applies the rate limit to stored accesses, with bans that take effect by event time."""
 
+import time
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamguard.cluster import checkpoint, new_work_folder
+from streamguard.cluster import checkpoint
 from streamguard.functions.numbers import sum_if
 from streamguard.functions.time import micros, shift
 from streamguard.operators.joins import lookup, materialize, measure
 from streamguard.operators.screening import drop_listed
 from streamguard.operators.windows import aggregate_windows, breaches, visitor_counts
 from streamguard.settings import VISITOR, RateLimit
+from streamguard.sinks.folders import Folder
 from streamguard.sources.denylists import DenylistTable
 
 
@@ -21,10 +23,23 @@ def new_offenders(accesses: DataFrame, entries: DataFrame, rule: RateLimit = Rat
     return drop_listed(offenders, entries, costly=True).toDF("black_id", "black_name", "first_window")
 
 
-def list_offenders(accesses: DataFrame, denylist: DenylistTable, rule: RateLimit = RateLimit()) -> None:
-    """Add the new offenders to the list. Their names are listed then, so a second run adds nothing."""
-    receipt = new_work_folder(accesses.sparkSession, "offenders")
-    denylist.append(new_offenders(accesses, denylist.read(), rule), receipt)
+def list_offenders(accesses: DataFrame, denylist: DenylistTable, journal: str, rule: RateLimit = RateLimit()) -> None:
+    """Add the new offenders to the list. Their names are listed then, so a second run adds nothing.
+
+    They are noted in the folder `journal` first, and a run begins by finishing what an interrupted one has noted.
+    Else a name that got only one of its ids would pass for listed, and never get the others.
+    """
+    spark = accesses.sparkSession
+    folder = Folder(spark, journal)
+
+    def finish_noted() -> None:
+        for number in sorted({*folder.numbers("noted")} - {*folder.numbers("done")}):
+            denylist.append(spark.read.parquet(folder.child(f"noted={number}")), folder.child(f"receipt={number}"))
+            folder.create(f"done={number}")
+
+    finish_noted()
+    folder.publish(f"noted={time.time_ns()}", new_offenders(accesses, denylist.read(), rule))
+    finish_noted()
 
 
 def lasting_bans(accesses: DataFrame, entries: DataFrame, rule: RateLimit = RateLimit()) -> DataFrame:

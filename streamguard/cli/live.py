@@ -42,7 +42,8 @@ def _alerts(args: Namespace, at: Places) -> Job:
 def _board(args: Namespace, at: Places) -> Job:
     """Keep a complete board of the unlisted visitors at the rate limit."""
     denylist, board = at.denylist(args.denylist), at.sink(args.sink, replace=True)
-    return rates.start_board(at.lines(args.source), denylist, board, _options(args, at), _rule(args))
+    rule = RateLimit(args.limit, args.window)
+    return rates.start_board(at.lines(args.source), denylist, board, _options(args, at), rule)
 
 
 def _heavy_names(args: Namespace, at: Places) -> Job:
@@ -102,7 +103,7 @@ def _clean_attention(args: Namespace, at: Places) -> Job:
     """Keep each product's running attention, with that of listed senders apart."""
     messages, denylist = at.messages(args.source), at.denylist(args.denylist)
     return attention_windows.start_without_denied(
-        messages, denylist(), at.sink(args.sink), _options(args, at), _weights(args, at)
+        messages, denylist, at.sink(args.sink), _options(args, at), _weights(args, at)
     )
 
 
@@ -179,7 +180,7 @@ COMMANDS = {
     "feedback": (_feedback, *_PARSED, DENYLIST, *_RULE),
     "counts": (_counts, *_PARSED, *_RULE),
     "alerts": (_alerts, *_PARSED, *_RULE),
-    "board": (_board, *_PARSED, DENYLIST, *_RULE),
+    "board": (_board, *_PARSED, DENYLIST, *RATE_LIMIT),
     "heavy-names": (_heavy_names, *_PARSED),
     "attention": (
         _attention,

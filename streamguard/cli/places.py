@@ -28,6 +28,8 @@ SETTINGS = (
     pairs("--kafka-option", "an option of Spark's Kafka connector, such as startingOffsets=earliest"),
     pairs("--jdbc-option", "an option of Spark's JDBC source, such as user=NAME; keep passwords in an @FILE"),
     Setting("--list-columns", "the columns of a JDBC denylist", nargs=2, default=_LIST_COLUMNS, metavar=("ID", "NAME")),
+    Setting("--batch-bytes", "the bytes of Parquet files per micro-batch (default 256 MiB per core)", type=int),
+    Setting("--console-rows", "the most rows that the console shows of a batch (default all)", type=int),
 )
 
 
@@ -40,12 +42,15 @@ class Places:
     jdbc_options: Mapping[str, str] = field(default_factory=dict)
     list_columns: Sequence[str] = _LIST_COLUMNS
     resuming: bool = False
+    batch_bytes: int | None = None
+    console_rows: int | None = None
 
     @classmethod
     def from_args(cls, spark: SparkSession, args: Namespace) -> "Places":
         """The places under the parsed `SETTINGS`."""
         resuming = "checkpoint" in args and Folder(spark, args.checkpoint).exists()
-        return cls(spark, dict(args.kafka_option), dict(args.jdbc_option), args.list_columns, resuming)
+        options = dict(args.kafka_option), dict(args.jdbc_option)
+        return cls(spark, *options, args.list_columns, resuming, args.batch_bytes, args.console_rows)
 
     def lines(self, place: str) -> DataFrame:
         """A stream of access or word lines."""
@@ -56,13 +61,13 @@ class Places:
             return feeds.messages_as_lines(self.messages(place))
         if place.startswith("text:"):
             return feeds.text_feed(self.spark, place.removeprefix("text:"))
-        return feeds.parquet_feed(self.spark, place, schemas.LINES)
+        return self._parquet_feed(place, schemas.LINES)
 
     def messages(self, place: str) -> DataFrame:
         """A stream of behaviour messages."""
         if place.startswith("kafka://"):
             return feeds.kafka_feed(self.spark, *_servers_and_topic(place), self.kafka_options)
-        return feeds.parquet_feed(self.spark, place, schemas.MESSAGES)
+        return self._parquet_feed(place, schemas.MESSAGES)
 
     def denylist(self, place: str) -> Loader:
         """A denylist to filter by."""
@@ -81,7 +86,7 @@ class Places:
     def sink(self, place: str, replace: bool = False) -> Sink:
         """A sink. With `replace`, each batch is a whole result, which in a folder or table replaces the one before."""
         if place == "console":
-            return external.console()
+            return external.console(self.console_rows)
         if place.startswith("kafka://"):
             return external.kafka_topic(*_servers_and_topic(place), self.kafka_options)
         if place.startswith("jdbc:"):
@@ -90,6 +95,9 @@ class Places:
             raise ValueError(f"{place} belongs to another checkpoint; a new job's batches would pass for repeats")
         return SnapshotTable(self.spark, place).replace if replace else LogTable(self.spark, place).append
 
+    def _parquet_feed(self, place: str, schema: str) -> DataFrame:
+        return feeds.parquet_feed(self.spark, place, schema, self.batch_bytes or feeds.batch_size(self.spark))
+
     def _jdbc(self, place: str) -> dict[str, str]:
         url, _, table = place.rpartition("#")
         if not url or not table:

@@ -23,7 +23,7 @@ def _query(args: Namespace, at: Places) -> None:
     if args.work and not takes_work_dir(args.name):
         raise ValueError(f"{args.name} keeps no tables or checkpoints, so it takes no --work folder")
     extras = {"work_dir": args.work} if args.work else {}
-    _deliver(QUERIES[args.name](at.spark, args.archive, **extras), args.table)
+    _deliver(QUERIES[args.name](at.spark, args.archive, **extras), args.table, at)
 
 
 def _load(args: Namespace, at: Places) -> None:
@@ -38,32 +38,32 @@ def _load(args: Namespace, at: Places) -> None:
 def _filter(args: Namespace, at: Places) -> None:
     """Filter the stored accesses by a denylist that is kept elsewhere."""
     accesses = Archive(at.spark, args.archive).accesses().select(*VISITOR, "ts")
-    _deliver(drop_listed(accesses, at.denylist(args.denylist)()), args.table)
+    _deliver(drop_listed(accesses, at.denylist(args.denylist)()), args.table, at)
 
 
 def _list_offenders(args: Namespace, at: Places) -> None:
     """Add the offenders among the stored accesses to a denylist, once each."""
     accesses, rule = Archive(at.spark, args.archive).accesses(), RateLimit(args.limit, args.window)
-    bans.list_offenders(accesses, at.denylist_table(args.denylist), rule)
+    bans.list_offenders(accesses, at.denylist_table(args.denylist), args.journal, rule)
 
 
 def _sliding_offenders(args: Namespace, at: Places) -> None:
     """Find the visitors over the rate limit in overlapping windows of the stored accesses."""
     accesses, rule = Archive(at.spark, args.archive).accesses(), RateLimit(args.limit, args.window)
-    _deliver(rates.sliding_offenders(accesses, rule, args.slide, args.offset), args.table)
+    _deliver(rates.sliding_offenders(accesses, rule, args.slide, args.offset), args.table, at)
 
 
 def _risks(args: Namespace, at: Places) -> None:
     """Give every visitor of an archive a risk from a saved model, without training."""
     model = Logistic.from_table(SnapshotTable(at.spark, args.model).read())
-    _deliver(abuse.risks(Archive(at.spark, args.archive).accesses(), model), args.table)
+    _deliver(abuse.risks(Archive(at.spark, args.archive).accesses(), model), args.table, at)
 
 
-def _deliver(rows: DataFrame, table: str | None) -> None:
+def _deliver(rows: DataFrame, table: str | None, at: Places) -> None:
     if table:
         SnapshotTable(rows.sparkSession, table).replace(rows)
     else:
-        rows.show(truncate=False)
+        at.sink("console")(rows, 0)
 
 
 def _instant(text: str) -> datetime:
@@ -72,7 +72,7 @@ def _instant(text: str) -> datetime:
 
 
 _ARCHIVE = Setting("--archive", "the folder with the stored feeds and denylists", required=True)
-_TABLE = Setting("--table", "the table that the result replaces; without it, the first rows are printed")
+_TABLE = Setting("--table", "the table that the result replaces; without it, the rows are printed")
 
 COMMANDS = {
     "query": (
@@ -91,7 +91,13 @@ COMMANDS = {
         Setting("--strict", "fail on an invalid row, and leave the table as it was", action="store_true"),
     ),
     "filter": (_filter, _ARCHIVE, DENYLIST, _TABLE),
-    "list-offenders": (_list_offenders, _ARCHIVE, DENYLIST, *RATE_LIMIT),
+    "list-offenders": (
+        _list_offenders,
+        _ARCHIVE,
+        DENYLIST,
+        Setting("--journal", "a shared folder, the same for every run, to finish an interrupted one", required=True),
+        *RATE_LIMIT,
+    ),
     "sliding-offenders": (
         _sliding_offenders,
         _ARCHIVE,

@@ -30,11 +30,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def local_heap_bytes(spark: SparkSession) -> int:
-    """The heap of a local session's only process; 0 on a cluster."""
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() if is_local(spark) else 0
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`, which outlives any executor.
 

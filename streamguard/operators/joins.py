@@ -20,7 +20,6 @@ _FIELD_BYTES = 16
 
 # A key is hot if it has this share of the rows; there can be no more than a thousand such keys.
 _HOT_SHARE = 0.001
-_STREAM_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,9 @@ class Sized:
 
 def measure(rows: DataFrame) -> Sized:
     """Measure rows that are cheap to read twice, such as a stored or cached table."""
-    return Sized(rows, **rows.agg(*_metrics(rows)).first().asDict())
+    observation = Observation()
+    rows.observe(observation, *_metrics(rows)).write.format("noop").mode("append").save()
+    return Sized(rows, **observation.get)
 
 
 def materialize(rows: DataFrame) -> Sized:
@@ -61,7 +62,6 @@ def lookup(
     how: str = "inner",
     also: Sequence[Column] = (),
     costly: bool = False,
-    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` on equal keys and the conditions in `also`; `how` is inner, left, semi or anti.
 
@@ -69,8 +69,7 @@ def lookup(
     are shuffled: the rows of a hot key are spread over all partitions, and its table rows are copied to each.
 
     The search for hot keys reads the rows a second time; those that are `costly` to compute are checkpointed for it.
-    A stream cannot be searched. It takes the hot keys of stored rows `like` its own, or else all its keys are spread
-    a fixed number of ways.
+    A stream cannot be searched, so join it batch by batch if the table may be large.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if table.fits_broadcast():
@@ -78,7 +77,7 @@ def lookup(
 
     if costly:
         rows = checkpoint(rows)
-    ways = _ways_to_spread(rows if like is None else like, keys)
+    ways = _ways_to_spread(rows, keys)
     spread = rows.withColumn("_salt", _salt(rows, ways))
     needed = table.rows.distinct() if how in ("semi", "anti") else table.rows
     copies = needed.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -101,10 +100,8 @@ def _salt(rows: DataFrame, ways: Column) -> Column:
 
 
 def _ways_to_spread(rows: DataFrame, keys: list[str]) -> Column:
-    if rows.isStreaming:
-        return F.lit(_STREAM_SALTS)
     key_hash = F.xxhash64(*keys)
-    hot = [row.value for row in heavy_hitters(rows, key_hash, _HOT_SHARE).collect()]
+    hot = [] if rows.isStreaming else [row.value for row in heavy_hitters(rows, key_hash, _HOT_SHARE).collect()]
     if not hot:
         return F.lit(1)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,6 @@
 """Holds rows against a denylist. Names match exactly; null and repeated entries change nothing.
 
-The rows may be a stream, and the list of any size; see `joins.lookup`, also for `costly` and `like`.
+The rows may be a stream, and the list of any size; see `joins.lookup`, also for `costly`.
 """
 
 from pyspark.sql import DataFrame
@@ -24,10 +24,8 @@ def drop_listed(rows: DataFrame, denylist: DataFrame, column: str = "name", cost
     return lookup(rows, measure(denylist.select(F.col("black_name").alias(column))), column, "anti", costly=costly)
 
 
-def mark_listed(
-    rows: DataFrame, denylist: DataFrame, column: str = "name", costly: bool = False, like: DataFrame | None = None
-) -> DataFrame:
+def mark_listed(rows: DataFrame, denylist: DataFrame, column: str = "name", costly: bool = False) -> DataFrame:
     """All rows, with `listed` telling whether their `column` is on the list."""
     marks = listed_names(denylist, column).withColumn("listed", F.lit(True))
     sized = measure(denylist.select("black_name")).reshaped(marks)
-    return lookup(rows, sized, column, "left", costly=costly, like=like).withColumn("listed", F.isnotnull("listed"))
+    return lookup(rows, sized, column, "left", costly=costly).withColumn("listed", F.isnotnull("listed"))

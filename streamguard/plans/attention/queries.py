@@ -1,6 +1,5 @@
 """Queries on the attention that products get."""
 
-import time
 from datetime import timedelta
 from functools import partial
 
@@ -14,7 +13,7 @@ from streamguard.sources.archive import Archive
 from streamguard.streaming import attention as live
 from streamguard.streaming import attention_windows as windows
 from streamguard.streaming import bursts
-from streamguard.streaming.wall_clock import start_wall_clock
+from streamguard.streaming.wall_clock import IDLE_EXPIRY, start_wall_clock
 
 _TOPIC = "behavior_messages"
 
@@ -22,17 +21,17 @@ _TOPIC = "behavior_messages"
 def attention_live_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Emit each product's current and running attention per tick; a state seen only once ends after 30 s."""
     run = Run(spark, data_dir, work_dir)
-    updates = run.log("updates", live.UPDATES)
+    updates = run.upserts("updates", live.UPDATES, "product_id", "tick")
     run.play_in_order(partial(live.start_live, updates=updates.append), _TOPIC, quarantine=True)
-    return updates.latest("product_id", "tick")
+    return updates.read()
 
 
 def attention_publish_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish current and running attention as keyed JSON, and return the last message of each key."""
     run = Run(spark, data_dir, work_dir)
-    topic = run.log("topic", live.PUBLISHED)
+    topic = run.upserts("topic", live.PUBLISHED, "product_id", "window_start", order=["tick"])
     run.play_in_order(partial(live.start_publisher, topic=topic.append), _TOPIC, quarantine=True)
-    return topic.latest("product_id", "window_start", order=["tick"]).drop("tick")
+    return topic.read().drop("tick")
 
 
 def attention_idle_expiry_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -44,41 +43,39 @@ def attention_idle_expiry_stream(spark: SparkSession, data_dir: str, work_dir: s
 
 
 def attention_wall_clock_stream(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    pace: timedelta = timedelta(milliseconds=200),
-    timeout: timedelta = timedelta(seconds=1),
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, expiry: Expiry = IDLE_EXPIRY
 ) -> DataFrame:
-    """Play the topic live, a delivery every `pace`, and return all updates until the last state has expired.
+    """Play the topic in real micro-batches, and return all updates until the last state has expired.
 
-    The batches are real and the `timeout` runs on the wall clock, so no two runs give the same rows.
+    Each delivery is released when the batch before it has ended. The timeout runs on the wall clock, so the query
+    takes at least that long, and no two runs give the same rows.
     """
     run = Run(spark, data_dir, work_dir)
-    updates = run.log("updates", live.UPDATES)
-    options, expiry = run.options([_TOPIC], trigger=pace), Expiry(timeout, renew=True)
-    with run.deliveries(_TOPIC) as topic, start_wall_clock(topic.stream, updates.append, options, expiry) as job:
-        for _ in topic.release():
-            time.sleep(pace.total_seconds())
-        if not topic.is_empty():
+    updates, options = run.log("updates", live.UPDATES), run.options(trigger=timedelta(seconds=1))
+    with run.deliveries(_TOPIC) as topic:
+        with start_wall_clock(topic.stream, updates.append, options, expiry) as job:
+            batch_id = -1
+            for _ in topic.release():
+                batch_id = job.wait_for_rows(after=batch_id)
             job.wait_for_empty_state()
+        topic.clear_inbox()
     return updates.read()
 
 
 def attention_window_publish_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish mean and summed attention per 30 seconds as keyed JSON, and return each key's last message."""
     run = Run(spark, data_dir, work_dir)
-    topic = run.log("topic", windows.PUBLISHED)
+    topic = run.upserts("topic", windows.PUBLISHED, "product_id", "window_start")
     run.play(partial(windows.start_window_publisher, topic=topic.append), _TOPIC)
-    return topic.latest("product_id", "window_start")
+    return topic.read()
 
 
 def attention_sliding_average_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep each product's 5-minute average attention, with a point every minute."""
     run = Run(spark, data_dir, work_dir)
-    points = run.log("points", windows.POINTS)
+    points = run.upserts("points", windows.POINTS, "product_id", "window_start")
     run.play(partial(windows.start_sliding_average, points=points.append), _TOPIC)
-    return points.latest("product_id", "window_start")
+    return points.read()
 
 
 def active_products_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -100,20 +97,17 @@ def attention_sessions_stream(spark: SparkSession, data_dir: str, work_dir: str
 def attention_without_denied_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep each product's running attention without listed senders, and show how much those added."""
     run = Run(spark, data_dir, work_dir)
-    products = run.log("products", windows.SPLIT_TOTALS)
-    start = partial(
-        windows.start_without_denied, denylist=run.entries(), products=products.append, stored_records=run.records()
-    )
-    run.play(start, _TOPIC)
-    return products.latest("product_id")
+    products = run.upserts("products", windows.SPLIT_TOTALS, "product_id")
+    run.play(partial(windows.start_without_denied, denylist=run.entries, products=products.append), _TOPIC)
+    return products.read()
 
 
 def attention_during_bursts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show which products a visitor pushes during a burst of accesses and in the minutes after it."""
     run = Run(spark, data_dir, work_dir)
-    matches = run.log("matches", bursts.MATCHES)
+    matches = run.upserts("matches", bursts.MATCHES, "user_id", "name", "window_start", "product_id")
     run.play(partial(bursts.start_burst_matching, matches=matches.append), "access_lines", _TOPIC)
-    return matches.latest("user_id", "name", "window_start", "product_id")
+    return matches.read()
 
 
 def attention_curve_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -125,8 +119,8 @@ def attention_curve_backfill(spark: SparkSession, data_dir: str, work_dir: str |
 def attention_totals_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a table of each product's latest and total attention, merging in one new delivery at a time."""
     run = Run(spark, data_dir, work_dir)
-    totals = run.snapshot("totals", attention.TOTALS)
-    attention.merge_new_deliveries(run.records(), totals)
+    totals = attention.RunningTotals(spark, run.work.child("totals"))
+    totals.load(run.records())
     return totals.read()
 
 

@@ -76,7 +76,7 @@ def denylist_offender_upsert(spark: SparkSession, data_dir: str, work_dir: str |
     """Add each unlisted visitor who broke the rate limit to a stored list, once, and return that list."""
     run = Run(spark, data_dir, work_dir)
     denylist = run.own_denylist(f"{schemas.ENTRIES}, first_window timestamp")
-    bans.list_offenders(run.accesses(), denylist)
+    bans.list_offenders(run.accesses(), denylist, run.work.child("journal"))
     return denylist.read()
 
 

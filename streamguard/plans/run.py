@@ -3,30 +3,30 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from datetime import timedelta
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamguard.cluster import local_heap_bytes, new_work_folder, session_settings
+from streamguard.cluster import new_work_folder, session_settings
 from streamguard.operators.screening import either_list
 from streamguard.sinks.folders import Folder
 from streamguard.sinks.tables import LogTable, SnapshotTable
+from streamguard.sinks.upserts import UpsertTable
 from streamguard.sources import schemas
 from streamguard.sources.archive import Archive
 from streamguard.sources.deliveries import Deliveries
 from streamguard.sources.denylists import FolderDenylist, Loader, TextDenylist
-from streamguard.sources.feeds import parquet_feed
-from streamguard.streaming.runtime import EMPTY_BATCHES, Job, StreamOptions
+from streamguard.sources.feeds import batch_size, parquet_feed
+from streamguard.streaming import runtime
+from streamguard.streaming.runtime import EMPTY_BATCHES, Job, Output, StreamOptions
 
 # A `start_` function of a streaming job that lacks only its streams and the keyword `options`.
 Starter = Callable[..., Job]
 
-# The session setting for how many bytes of a stored feed make one micro-batch.
-BATCH_BYTES = "spark.streamguard.batchBytes"
-_BATCH_BYTES_PER_CORE = 256 << 20
-
-# The heap that a job's state may need per byte of its stored feeds. Sliding windows, the worst case, take about 20.
-_HEAP_PER_FEED_BYTE = 100
+# The session setting that says that the newest delivery of an archive may still gain rows.
+GROWING_ARCHIVE = "spark.streamguard.growingArchive"
 
 
 class Run(Archive):
@@ -45,6 +45,10 @@ class Run(Archive):
         """An output table that grows by batches."""
         return LogTable(self.spark, self.work.child(name), schema)
 
+    def upserts(self, name: str, schema: str, *keys: str, order: Sequence[str] = ()) -> UpsertTable:
+        """An output table that keeps the newest row of each key."""
+        return UpsertTable(self.spark, self.work.child(name), schema, keys, order)
+
     def snapshot(self, name: str, schema: str | None = None) -> SnapshotTable:
         """An output table that is replaced as a whole."""
         return SnapshotTable(self.spark, self.work.child(name), schema)
@@ -77,65 +81,57 @@ class Run(Archive):
             text_file = TextDenylist(self.spark, path, line_end="\n")
             yield lambda: either_list(text_file.read(), names.where(unwritable))
 
-    def options(
-        self, feeds: Sequence[str] = (), trigger: timedelta | None = None, quarantine: bool = False
-    ) -> StreamOptions:
-        """Options for a job on `feeds`, with the checkpoint and, on request, a table `quarantine` in the work folder.
-
-        State stays on the heap only if it certainly fits: the feeds are small, and no later run can add to them.
-        """
+    def options(self, trigger: timedelta | None = None, quarantine: bool = False) -> StreamOptions:
+        """Options for a job with its checkpoint and, on request, a table `quarantine` in the work folder."""
         invalid = self.log("quarantine").append if quarantine else None
-        fits = sum(map(self._size, feeds)) * _HEAP_PER_FEED_BYTE < local_heap_bytes(self.spark)
-        return StreamOptions(self.work.child("checkpoint"), trigger, invalid, heap_state=fits and not self._resumable)
+        return StreamOptions(self.work.child("checkpoint"), trigger, invalid)
 
     @contextmanager
     def deliveries(self, feed: str) -> Iterator[Deliveries]:
-        """A copy of a stored feed, to be released one delivery at a time. It is kept only if the run can be resumed."""
+        """The files of a stored feed that no earlier run has read, staged to be released in order of arrival."""
         with nullcontext("deliveries") if self._resumable else self.work.scratch() as place:
-            yield Deliveries(self.table(feed), self.work.child(f"{place}/{feed}"))
+            path = self.work.child(f"{place}/{feed}")
+            deliveries = Deliveries(self.spark, path, schemas.BY_TABLE[feed])
+            runtime.start(StreamOptions(path, None), Output("source", self._stream(feed), deliveries.stage)).wait()
+            yield deliveries
 
     def play(self, start: Starter, *feeds: str, quarantine: bool = False) -> None:
         """Run a job that takes rows in any order on stored feeds, in batches of bounded size."""
-        streams = (self._stream(feed, self._batch_bytes()) for feed in feeds)
-        start(*streams, options=self.options(feeds, quarantine=quarantine)).wait()
+        streams = (self._stream(feed, batch_size(self.spark)) for feed in feeds)
+        start(*streams, options=self.options(quarantine=quarantine)).wait()
+
+    def play_in_order(self, start: Starter, feed: str, quarantine: bool = False) -> None:
+        """Run a job that needs its batches in order of arrival, but doesn't care where they are cut."""
+        with self.deliveries(feed) as deliveries:
+            self._play_releases(start, deliveries, deliveries.release(batch_size(self.spark)), quarantine)
 
     def play_by_delivery(self, start: Starter, feed: str, quarantine: bool = False, closing: bool = False) -> None:
-        """Run a job on a stored feed with one micro-batch per delivery.
+        """Run a job whose result is defined by whole deliveries, with one micro-batch for each.
+
+        The newest delivery of a growing archive is left for a later run. If a delivery gains rows after it has been
+        played, the run fails with `LateRows`.
 
         A `closing` job writes what a delivery has closed in the batch after it. It is told which delivery that was
         through its keyword `closed_by`, and gets an empty batch at the end.
         """
+        growing = self.spark.conf.get(GROWING_ARCHIVE, "false").lower() == "true"
         with self.deliveries(feed) as deliveries:
-            extras = {"closed_by": deliveries.previous} if closing else {}
-            with session_settings(self.spark, {EMPTY_BATCHES: "false"}):
-                job = start(deliveries.stream, options=self.options([feed], timedelta(0), quarantine), **extras)
-            with job:
+            releases = deliveries.release(whole=True, hold_newest=growing)
+            if closing:
+                start, releases = partial(start, closed_by=deliveries.previous), chain(releases, deliveries.flush())
+            self._play_releases(start, deliveries, releases, quarantine)
+
+    def _play_releases(self, start: Starter, deliveries: Deliveries, releases: Iterator[int], quarantine: bool) -> None:
+        """Let a job handle what an interrupted run has left in the inbox, and then each release before the next."""
+        with session_settings(self.spark, {EMPTY_BATCHES: "false"}):
+            job = start(deliveries.stream, options=self.options(timedelta(0), quarantine))
+        job.before_batch = partial(deliveries.clear_inbox, but_newest=True)
+        with job:
+            job.catch_up()
+            for _ in releases:
                 job.catch_up()
-                for _ in deliveries.release():
-                    job.catch_up()
-                if closing:
-                    deliveries.flush()
-                    job.catch_up()
-
-    def play_in_order(self, start: Starter, feed: str, quarantine: bool = False) -> None:
-        """Run a job that needs its batches in order of arrival, but doesn't care where they are cut.
-
-        A feed that fits one batch is read where it lies; a larger one is played by delivery. A resumed run
-        keeps to the way in which it began.
-        """
-        resumed = self.work.has("checkpoint")
-        by_delivery = self.work.has("deliveries") if resumed else self._size(feed) > self._batch_bytes()
-        if by_delivery:
-            self.play_by_delivery(start, feed, quarantine)
-        else:
-            start(self._stream(feed), options=self.options([feed], quarantine=quarantine)).wait()
+            job.finish()
+        deliveries.clear_inbox()
 
     def _stream(self, feed: str, batch_bytes: int | None = None) -> DataFrame:
         return parquet_feed(self.spark, self.path(feed), schemas.BY_TABLE[feed], batch_bytes)
-
-    def _size(self, feed: str) -> int:
-        return Folder(self.spark, self.path(feed)).size()
-
-    def _batch_bytes(self) -> int:
-        default = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return int(self.spark.conf.get(BATCH_BYTES, str(default)))

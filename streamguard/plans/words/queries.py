@@ -14,17 +14,17 @@ from streamguard.streaming import words as live
 def word_window_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count each word of the stream per 5-second window."""
     run = Run(spark, data_dir, work_dir)
-    counts = run.log("counts", live.WINDOW_COUNTS)
+    counts = run.upserts("counts", live.WINDOW_COUNTS, "window_start", "word")
     run.play(partial(live.start_window_counts, counts=counts.append), "word_lines")
-    return counts.latest("window_start", "word")
+    return counts.read()
 
 
 def word_running_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a running count of every word over the whole stream."""
     run = Run(spark, data_dir, work_dir)
-    counts = run.log("counts", live.RUNNING_COUNTS)
+    counts = run.upserts("counts", live.RUNNING_COUNTS, "word")
     run.play(partial(live.start_running_counts, counts=counts.append), "word_lines")
-    return counts.latest("word")
+    return counts.read()
 
 
 def word_window_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

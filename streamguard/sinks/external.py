@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from streamguard.cluster import cached
 from streamguard.sinks import Sink
 
+_ROWS_PER_PIECE = 50_000
 
-def console(max_rows: int = 20, truncate: bool = False) -> Sink:
-    """Print each batch's size and its first rows."""
+
+def console(max_rows: int | None = None) -> Sink:
+    """Print each batch's size and all its rows in full, or the first `max_rows`. They are fetched in small pieces."""
 
     def show(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            print(f"Batch {batch_id}: {rows.count()} rows")
-            rows.show(max_rows, truncate)
+        values = (F.coalesce(rows[name].cast("string"), F.lit("NULL")) for name in rows.columns)
+        with cached(rows.select(F.make_valid_utf8(F.concat_ws(" | ", *values)))) as lines:
+            count = lines.count()
+            print(f"Batch {batch_id}: {count} rows", " | ".join(rows.columns), sep="\n")
+            shown = lines if max_rows is None else lines.limit(max_rows)
+            for (line,) in shown.repartition(count // _ROWS_PER_PIECE + 1).toLocalIterator():
+                print(line)
 
     return show
 

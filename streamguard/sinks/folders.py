@@ -4,7 +4,9 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from streamguard.cluster import session_default
 
@@ -16,7 +18,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 class Folder:
-    """A folder whose children appear whole or not at all.
+    """A folder whose children, at any depth, appear whole or not at all.
 
     That takes a file system that renames folders atomically, as streaming checkpoints do, and one writer
     per child.
@@ -25,8 +27,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        # The children that hold nothing but what this object wrote.
         self._made: set[str] = set()
 
     def child(self, name: str) -> str:
@@ -35,41 +37,52 @@ class Folder:
 
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
-        return self._files.makeQualified(self._root).toString()
+        return self._files.makeQualified(self._at("")).toString()
 
     def exists(self) -> bool:
         """Whether the folder exists."""
-        return self._files.exists(self._root)
+        return self.has("")
 
     def has(self, name: str) -> bool:
         """Whether the child exists."""
-        return self._files.exists(self._hadoop_path(self.child(name)))
+        return self._files.exists(self._at(name))
 
-    def create(self) -> str:
-        """Make sure that the folder exists, and return its path."""
-        if not self.exists():
-            self._files.mkdirs(self._root)
-        return self.path
+    def create(self, name: str = "") -> str:
+        """Make sure that the folder, or the child `name`, exists, and return its path."""
+        if not self.has(name):
+            self._files.mkdirs(self._at(name))
+            self._made |= {name} - {""}
+        return self.child(name).rstrip("/")
 
     def is_on_local_disk(self) -> bool:
         """Whether the path is a plain file path, as opposed to one on HDFS or in an object store."""
         return self._files.getUri().getScheme() == "file"
 
-    def size(self) -> int:
-        """The bytes of all files below the path."""
-        return self._files.getContentSummary(self._root).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes of all files in the folder, or in the child `name`."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def find(self, pattern: str) -> list[str]:
+        """The names of the children that match a glob."""
+        found = self._files.globStatus(self._at(pattern)) or []
+        return ["/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :]) for status in found]
 
     def numbers(self, column: str) -> list[int]:
         """The numbers N of the children named `column=N`, in ascending order."""
-        found = self._files.globStatus(self._hadoop_path(self.child(f"{column}=*"))) or []
-        return sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
+        return sorted(int(name.partition("=")[2]) for name in self.find(f"{column}=*"))
 
     def move(self, name: str, target: str) -> None:
-        """Rename a child to the path `target`."""
-        if not self._files.rename(self._hadoop_path(self.child(name)), self._hadoop_path(target)):
-            raise OSError(f"could not move {self.child(name)} to {target}")
-
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Rename a child."""
+        self.create(target.rpartition("/")[0])
+        if not self._files.rename(self._at(name), self._at(target)):
+            raise OSError(f"could not move {self.child(name)} to {self.child(target)}")
+        if self._made.isdisjoint(_with_parents(name)):
+            self._made -= _with_parents(target)
+        else:
+            self._made.discard(name)
+            self._made.add(target)
+
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), even_empty: bool = True) -> None:
         """Write `rows` as the Parquet child `name`, unless that exists already.
 
         The rows go to a hidden draft first, so readers never see a part of them. They are computed even
@@ -78,10 +91,13 @@ class Folder:
         if self.has(name):
             rows.write.format("noop").mode("append").save()
             return
+        written = Observation()
+        if not even_empty:
+            rows = rows.observe(written, F.count("*").alias("rows"))
         with self.scratch() as draft:
             write_parquet(rows, self.child(draft), partition_by)
-            self.move(draft, self.child(name))
-            self._made.add(name)
+            if even_empty or written.get["rows"]:
+                self.move(draft, name)
 
     @contextmanager
     def scratch(self) -> Iterator[str]:
@@ -94,7 +110,15 @@ class Folder:
             self.discard(name)
 
     def discard(self, name: str) -> None:
-        """Remove a child if this object wrote it. Anything else is left alone."""
+        """Remove a child if this object wrote all of it. Anything else is left alone."""
         if name in self._made:
             self._made.remove(name)
-            self._files.delete(self._hadoop_path(self.child(name)), True)
+            self._files.delete(self._at(name), True)
+
+    def _at(self, name: str) -> JavaObject:
+        return self._hadoop_path(self.child(name))
+
+
+def _with_parents(name: str) -> set[str]:
+    steps = name.split("/")
+    return {"/".join(steps[: depth + 1]) for depth in range(len(steps))}

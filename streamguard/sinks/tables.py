@@ -15,50 +15,26 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class LogTable:
-    """A table that grows by one folder `batch=N` per micro-batch. It belongs to one stream checkpoint.
+    """A table that grows by one folder `batch=N` per micro-batch with rows. It belongs to one stream checkpoint.
 
     With a `schema`, it can be read before its first batch.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._partition_by = partition_by
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """The table's sink. A batch that is there already is not written again."""
-        self._folder.publish(f"batch={batch_id}", rows, self._partition_by)
+        """The table's sink. A batch that is there already is not written again. The first one records the columns."""
+        self._folder.publish(f"batch={batch_id}", rows, even_empty=batch_id == 0)
 
-    def batches(self) -> list[int]:
-        """The numbers of the batches written so far."""
-        return self._folder.numbers("batch")
-
-    def read_with_batch(self) -> DataFrame:
-        """All rows, with the number of their micro-batch in `batch`."""
+    def read(self) -> DataFrame:
+        """All rows."""
         reader = self._spark.read
         if self._schema:
             reader = reader.schema(f"{self._schema}, batch bigint")
-        return reader.parquet(self._folder.create())
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.read_with_batch().drop("batch")
-
-    def latest(self, *keys: str, order: Sequence[str] = ()) -> DataFrame:
-        """The newest row of each key, for a log of updates.
-
-        If one batch can hold several rows of a key, the columns in `order` tell which is the newest.
-        """
-        if not order and len(self.batches()) <= 1:
-            return self.read()
-        rows = self.read_with_batch()
-        columns = [name for name in rows.columns if name != "batch"]
-        values = F.struct(*(name for name in columns if name not in keys))
-        newest = rows.groupBy(*keys).agg(F.max_by(values, F.struct("batch", *order)).alias("newest"))
-        return newest.select(*keys, "newest.*").select(*columns)
+        return reader.parquet(self._folder.create()).drop("batch")
 
 
 class SnapshotTable:

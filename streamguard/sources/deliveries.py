@@ -1,54 +1,106 @@
 """Hands a stored feed to a streaming job in order of arrival."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamguard.functions.time import delivery_of, instant, shift
-from streamguard.settings import DELIVERY
-from streamguard.sinks.folders import Folder, write_parquet
+from streamguard.functions.time import delivery_of, instant
+from streamguard.sinks.folders import Folder
+from streamguard.sinks.tables import empty_table
 from streamguard.sources.feeds import parquet_feed
 
 
+class LateRows(ValueError):
+    """A feed has gained rows in a delivery that its job is done with."""
+
+
 class Deliveries:
-    """A stored feed, cut into one folder per window of `arrived_at`, and an inbox that `stream` reads.
+    """The rows of a feed, staged by window of `arrived_at`, and an inbox that `stream` reads.
 
-    A delivery is written by as many tasks as read the feed, without a shuffle. It enters the inbox with a
-    single rename, so a micro-batch gets all of it. The inbox records the progress: a later run on the same
-    `path` takes only the deliveries after the newest one there.
+    Deliveries enter the inbox with a single rename, so a micro-batch gets all that is released, and leave it when the
+    job has committed them. The folders record the progress, so a later run on the same `path` goes on from there.
     """
 
-    def __init__(self, feed: DataFrame, path: str) -> None:
-        spark = feed.sparkSession
-        self._nothing = feed.limit(0)
-        self._inbox = Folder(spark, f"{path}/inbox")
-        self._waiting = Folder(spark, f"{path}/waiting-{uuid.uuid4().hex}")
-        self._released = self._inbox.numbers("start")
-        self.stream = parquet_feed(spark, self._inbox.create(), feed.schema.toDDL())
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._nothing = empty_table(spark, schema)
+        self._folder = Folder(spark, path)
+        self._released = sorted(map(_start_of, self._folder.find("{played,inbox}/*/start=*")))
+        self._last_played: str | None = None
+        self.stream = parquet_feed(spark, self._folder.create("inbox"), schema)
 
-        if self._released:
-            feed = feed.where(F.col("arrived_at") >= shift(delivery_of(instant(self._released[-1])), DELIVERY))
-        write_parquet(feed.withColumn("start", F.unix_micros(delivery_of())), self._waiting.path, ["start"])
-
-    def release(self) -> Iterator[int]:
-        """Move one delivery to the inbox per step, oldest first, and give its start in epoch microseconds."""
-        for start in self._waiting.numbers("start"):
-            self._released.append(start)
-            self._waiting.move(f"start={start}", self._inbox.child(f"start={start}"))
-            yield start
-
-    def flush(self) -> None:
-        """Release a file without rows, whose batch lets a job act on the watermark of the last delivery."""
+    def stage(self, rows: DataFrame, batch_id: int) -> None:
+        """A sink for the feed's new rows. The number of files follows the bytes of each delivery."""
+        dated = rows.withColumn("start", F.unix_micros(delivery_of()))
+        self._folder.publish(f"staged/{batch_id}", dated.hint("rebalance", "start"), ["start"])
+
+    def release(self, batch_bytes: int = 0, whole: bool = False, hold_newest: bool = False) -> Iterator[int]:
+        """Per step, move the oldest deliveries that fit `batch_bytes`, at least one, to the inbox.
+
+        Gives the start of the newest of them in epoch microseconds. The rest of a delivery that an earlier run began is
+        released like any other, unless the job needs deliveries `whole`; such a job can `hold_newest` back instead.
+        """
+        pieces = defaultdict(list)
+        for piece in self._folder.find("staged/*/start=*"):
+            pieces[_start_of(piece)].append(piece)
+        if pieces and self._released and min(pieces) < self._released[-1] + whole:
+            raise LateRows(
+                f"the feed has gained rows in a delivery that has been played from {self._folder.path}; "
+                "start afresh in a new work folder"
+            )
+        starts = sorted(pieces)[: len(pieces) - hold_newest]
+        bundle, size = [], 0
+        for start in starts:
+            own_size = sum(map(self._folder.size, pieces[start]))
+            if bundle and size + own_size > batch_bytes:
+                yield self._hand_over(bundle)
+                bundle, size = [], 0
+            bundle += pieces[start]
+            size += own_size
+        if bundle:
+            yield self._hand_over(bundle)
+
+    def flush(self) -> Iterator[int]:
+        """One more step: a file without rows, whose batch lets a job act on the watermark of the last delivery."""
         if self._released:
             self._released.append(self._released[-1] + 1)
-            self._inbox.publish(f"start={self._released[-1]}", self._nothing)
+            self._folder.publish(f"{self._new_place('inbox')}/start={self._released[-1]}", self._nothing)
+            yield self._released[-1]
+
+    def clear_inbox(self, but_newest: bool = False) -> None:
+        """Take committed releases out of the inbox; of those that this run staged, only the last is kept as a mark.
+
+        The stream must not be listing the inbox meanwhile: call this within a batch, or when the job has stopped.
+        """
+        releases = sorted(self._folder.find("inbox/*/start=*"), key=_start_of)
+        for release in releases[: len(releases) - but_newest]:
+            name = release.split("/")[1]
+            self._folder.move(f"inbox/{name}", f"played/{name}")
+            if self._last_played:
+                self._folder.discard(self._last_played)
+            self._last_played = f"played/{name}"
 
     def previous(self) -> Column:
         """The start of the delivery before the newest release. It set the watermark of that release's batch."""
         return delivery_of(instant(self._released[-2] if len(self._released) > 1 else None))
 
-    def is_empty(self) -> bool:
-        """Whether no delivery has been released yet."""
-        return not self._released
+    def _hand_over(self, pieces: list[str]) -> int:
+        """Gather the pieces and move them at once. If that is interrupted, the gathered ones pass for one piece."""
+        place = self._new_place("staged")
+        bundle = f"{place}/start={_start_of(pieces[0])}"
+        for number, piece in enumerate(pieces):
+            self._folder.move(piece, f"{bundle}/{number}")
+        self._released.append(_start_of(pieces[-1]))
+        self._folder.move(bundle, f"{self._new_place('inbox')}/start={self._released[-1]}")
+        self._folder.discard(place)
+        return self._released[-1]
+
+    def _new_place(self, parent: str) -> str:
+        self._folder.create(name := f"{parent}/{uuid.uuid4().hex}")
+        return name
+
+
+def _start_of(name: str) -> int:
+    return int(name.rpartition("=")[2])

@@ -5,6 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The session setting for how many bytes of stored files make one micro-batch.
+BATCH_BYTES = "spark.streamguard.batchBytes"
+_BATCH_BYTES_PER_CORE = 256 << 20
+
+
+def batch_size(spark: SparkSession) -> int:
+    """The bytes of stored files that the session wants in one micro-batch."""
+    return int(spark.conf.get(BATCH_BYTES, str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+
 
 def parquet_feed(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
     """The Parquet files at or below `path` as they appear, about `batch_bytes` of them per micro-batch."""

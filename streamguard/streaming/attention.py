@@ -16,6 +16,7 @@ from streamguard.functions.time import shift, window_start
 from streamguard.operators.parsing import parse_messages
 from streamguard.settings import SESSION_GAP, Expiry, Weights
 from streamguard.sinks import Sink
+from streamguard.sinks.folders import Folder
 from streamguard.streaming.attention_state import AttentionStates
 from streamguard.streaming.runtime import Job, StreamOptions, start_per_batch
 
@@ -58,9 +59,27 @@ def start_publisher(
 ) -> Job:
     """Write `PUBLISHED`: a keyed JSON message per product and tick. The end of a state publishes nothing.
 
-    The messages of one key leave from one task in order of time, so the last one on the topic is the newest.
+    A tick is published once, when a record of a later tick shows that it is complete, or when the input ends. For
+    that, the sink gets the number 2N for micro-batch N, and 2N + 1 if the input ends after it. The messages of one
+    key leave from one task in order of time, so the last one on the topic is the newest.
     """
-    return _start_tracking(parse_messages(messages, weights), expiry, _as_messages, topic, options)
+    states = AttentionStates(messages.sparkSession, options.checkpoint_of("states"))
+
+    def handle(records: DataFrame, batch_id: int) -> None:
+        topic(_as_messages(states.advance(records, 2 * batch_id, expiry, complete_ticks=True)), 2 * batch_id)
+
+    def publish_last_tick() -> None:
+        if (version := states.version()) is not None and not receipts.has(f"batch={version | 1}"):
+            topic(_as_messages(states.release_held(version | 1, expiry)), version | 1)
+            receipts.create(f"batch={version | 1}")
+
+    # Spark knows nothing of the last step, so it does not repeat one that failed.
+    receipts = Folder(messages.sparkSession, options.checkpoint_of("endings"))
+    if (states.version() or 0) % 2:
+        publish_last_tick()
+    job = start_per_batch(options, "attention", parse_messages(messages, weights), handle)
+    job.at_end = publish_last_tick
+    return job
 
 
 def start_idle_expiry(

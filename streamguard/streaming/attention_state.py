@@ -8,55 +8,101 @@ rest: a product with a third of all records costs its task no more than any othe
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamguard.cluster import cached
 from streamguard.functions.time import instant, shift, window_start
 from streamguard.settings import TICK, Expiry
-from streamguard.streaming.state_table import State, StateTable
+from streamguard.sinks.upserts import UpsertTable
 
 # `now_data` sums a state's last tick and `avg_data` all its ticks; `first_time` is the earliest of its first.
 _FIGURES = ("product_id", "first_tick", "last_tick", "now_data", "avg_data", "first_time")
 
-# A step is a state after one tick. It is the state's last if `deadline` passes before the product's `next_tick`.
+# A step is a state after one tick. It is `reported` now, or `held` until its tick is complete. The last step of a
+# state that has `ended` removes the product. The clock must pass `due` before a silent product needs another look.
 _STEPS = (
     "product_id string, first_tick timestamp, last_tick timestamp, now_data double, avg_data double, "
-    "first_time timestamp, changed boolean, deadline timestamp, next_tick timestamp"
+    "first_time timestamp, reported boolean, held boolean, ended boolean, due timestamp"
 )
 
 
 class AttentionStates:
-    """The states of all products, kept at `path` from batch to batch."""
+    """The states of all products, in a table at `path`.
+
+    A batch reads and writes only its own products, and those that have fallen due since the batch before it.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StateTable(spark, path, _STEPS, {"clock": F.unix_micros(F.max("last_tick"))})
+        self._table = UpsertTable(spark, path, _STEPS, ["product_id"], ["last_tick"], removed=F.col("ended"))
+        self._clock: int | None = None
+
+    def version(self) -> int | None:
+        """The number that the last change was given."""
+        return self._table.version()
 
-    def advance(self, records: DataFrame, batch_id: int, expiry: Expiry) -> DataFrame:
+    def advance(self, records: DataFrame, version: int, expiry: Expiry, complete_ticks: bool = False) -> DataFrame:
         """Take in a batch. Returns each state after each of its ticks, and once more, `expired`, if it ends.
 
-        A tick that spans two batches is returned again, complete. A record that comes after a newer tick of its
-        product, as when a topic's partitions are read unevenly, counts towards that newer tick.
+        A tick that spans two batches is returned again, complete; with `complete_ticks`, the newest tick is held
+        back instead. A record that comes after a newer tick of its product, as when a topic's partitions are read
+        unevenly, counts towards that newer tick. A `version` that is repeated returns what it did the first time.
         """
-        ticks = _ticks(records, _alive(self._table.before(batch_id)))
-        state = self._table.commit(_steps(ticks, expiry), batch_id)
-        reports = F.array(F.when(F.col("changed"), False), F.when(_ends(state), True))
-        return state.rows.select(*_FIGURES, F.explode(reports).alias("expired")).where(F.isnotnull("expired"))
+        if self.version() != version:
+            sums = F.sum("score").alias("score"), F.min("event_time").alias("earliest")
+            ticks = records.groupBy("product_id", window_start("arrived_at", TICK).alias("tick")).agg(*sums)
+            with cached(ticks):
+                self._append(ticks, version, expiry, complete_ticks)
+        return self._reports(version)
+
+    def release_held(self, version: int, expiry: Expiry) -> DataFrame:
+        """Return the steps that `advance` has held back, as the input has ended."""
+        if self.version() != version:
+            candidates = self._table.entries().where(F.col("held") & (F.col("due") == self._clock_before(version)))
+            held = self._table.rows_of(candidates, version).where("held")
+            marks = {"reported": F.lit(True), "held": F.lit(False), "due": _deadline(expiry)}
+            self._table.append(held.withColumns(marks), version)
+        return self._reports(version)
 
     def alive(self) -> DataFrame:
         """The states that have not ended by the last batch, in the columns that `advance` returns."""
-        return _alive(self._table.newest()).withColumn("expired", F.lit(False))
+        return self._table.read().select(*_FIGURES, F.lit(False).alias("expired"))
+
+    def _append(self, ticks: DataFrame, version: int, expiry: Expiry, complete_ticks: bool) -> None:
+        earlier = self._clock_before(version)
+        clock = ticks.agg(F.unix_micros(F.greatest(F.max("tick"), earlier))).first()[0]
+        now = instant(clock)
+        due = self._table.entries(version).where((F.col("due") >= earlier) & (F.col("due") < now))
+        carried = self._table.rows_of(ticks.select("product_id").union(due.select("product_id")), version)
+
+        held = F.col("changed") & (F.col("last_tick") == now) & F.lit(complete_ticks)
+        ended = (_deadline(expiry) < F.coalesce("next_tick", now)).eqNullSafe(True)
+        steps = _steps(_ticks(ticks, carried), expiry).select(
+            *_FIGURES,
+            (F.col("changed") & ~held).alias("reported"),
+            held.alias("held"),
+            ended.alias("ended"),
+            F.when(held, now).when(F.isnull("next_tick") & ~ended, _deadline(expiry)).alias("due"),
+        )
+        self._table.append(steps, version)
+        self._clock = clock
 
+    def _clock_before(self, version: int) -> Column:
+        """The newest tick so far. Its states cannot have ended, so after a restart the table tells it."""
+        if self._clock is None and version:
+            self._clock = self._table.entries(version).agg(F.unix_micros(F.max("last_tick"))).first()[0]
+        return instant(self._clock)
 
-def _ends(state: State) -> Column:
-    return (F.col("deadline") < F.coalesce("next_tick", instant(state.marks["clock"]))).eqNullSafe(True)
+    def _reports(self, version: int) -> DataFrame:
+        reports = F.explode(F.array(F.when(F.col("reported"), False), F.when(F.col("ended"), True)))
+        return self._table.changes(version).select(*_FIGURES, reports.alias("expired")).where(F.isnotnull("expired"))
 
 
-def _alive(state: State) -> DataFrame:
-    return state.rows.where(F.isnull("next_tick") & ~_ends(state)).select(*_FIGURES)
+def _deadline(expiry: Expiry) -> Column:
+    """When a state ends unless its product comes again. Without `renew`, one that has gone on once never does."""
+    armed = F.lit(expiry.renew) | (F.col("first_tick") == F.col("last_tick"))
+    return F.when(armed, shift("last_tick", expiry.timeout))
 
 
-def _ticks(records: DataFrame, carried: DataFrame) -> DataFrame:
+def _ticks(sums: DataFrame, carried: DataFrame) -> DataFrame:
     """Each tick of a product as a state of its own. A carried state takes in the ticks up to its last."""
-    sums = records.groupBy("product_id", window_start("arrived_at", TICK).alias("tick")).agg(
-        F.sum("score").alias("score"), F.min("event_time").alias("earliest")
-    )
     past_first_tick = F.col("first_tick") < F.col("last_tick")
     return (
         sums.unionByName(carried, allowMissingColumns=True)
@@ -69,7 +115,7 @@ def _ticks(records: DataFrame, carried: DataFrame) -> DataFrame:
             F.coalesce(
                 F.min(F.when(past_first_tick, F.col("first_time"))), F.min(F.coalesce("first_time", "earliest"))
             ).alias("first_time"),
-            (F.count("tick") > 0).alias("changed"),
+            F.bool_or(F.isnotnull("tick") | F.col("held")).alias("changed"),
         )
     )
 
@@ -80,11 +126,9 @@ def _steps(ticks: DataFrame, expiry: Expiry) -> DataFrame:
     in_state = Window.partitionBy("product_id", "state_no").orderBy("last_tick")
     in_time = F.col("last_tick") <= shift(F.lag("last_tick").over(in_product), expiry.timeout)
     linked = ticks.withColumn("goes_on", in_time.eqNullSafe(True) | (F.col("first_tick") < F.col("last_tick")))
-    deadline = shift("last_tick", expiry.timeout)
     if not expiry.renew:
         # A state that has gone on once goes on for good.
         linked = linked.withColumn("goes_on", F.bool_or("goes_on").over(in_product))
-        deadline = F.when(~F.col("goes_on"), deadline)
     numbered = linked.withColumns(
         {"state_no": F.count_if(~F.col("goes_on")).over(in_product), "next_tick": F.lead("last_tick").over(in_product)}
     )
@@ -96,6 +140,5 @@ def _steps(ticks: DataFrame, expiry: Expiry) -> DataFrame:
         F.sum("avg_data").over(in_state).alias("avg_data"),
         F.first("first_time").over(in_state).alias("first_time"),
         "changed",
-        deadline.alias("deadline"),
         "next_tick",
     )

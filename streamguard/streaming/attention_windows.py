@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamguard.cluster import cached
 from streamguard.functions.numbers import sum_if
 from streamguard.functions.payload import attention_message
 from streamguard.functions.time import interval
@@ -17,8 +18,10 @@ from streamguard.operators.screening import mark_listed
 from streamguard.operators.windows import aggregate_sessions, product_windows, score_totals, with_lateness
 from streamguard.settings import CURVE_WINDOW, SESSION_GAP, TREND_WINDOW, Weights
 from streamguard.sinks import Sink
+from streamguard.sinks.upserts import UpsertTable
+from streamguard.sources.denylists import Loader
 from streamguard.streaming.first_seen import first_seen
-from streamguard.streaming.runtime import Job, Output, StreamOptions, start
+from streamguard.streaming.runtime import Job, Output, StreamOptions, start, start_per_batch
 
 AVERAGE_SLIDE = timedelta(minutes=1)
 
@@ -107,28 +110,28 @@ def start_sessions(
 
 
 def start_without_denied(
-    messages: DataFrame,
-    denylist: DataFrame,
-    products: Sink,
-    options: StreamOptions,
-    weights: Weights = Weights(),
-    stored_records: DataFrame | None = None,
+    messages: DataFrame, denylist: Loader, products: Sink, options: StreamOptions, weights: Weights = Weights()
 ) -> Job:
-    """Write each changed product's records and score so far, split by whether their sender is listed.
+    """Write each changed product's records and score so far, split by whether their sender was listed at the time.
 
-    If the list is too large to broadcast, `stored_records` tell the join which senders to spread over all tasks.
+    The list is read and joined for each micro-batch, which a streaming plan cannot do before its aggregate. So the
+    totals are a table in the checkpoint folder, of which a batch reads and writes only its own products.
     """
-    parsed = parse_messages(messages, weights)
-    records = options.valid_rows(parsed).select("product_id", "score", "sender")
+    totals = UpsertTable(messages.sparkSession, options.checkpoint_of("totals"), SPLIT_TOTALS, ["product_id"])
     denied = F.col("listed")
-    totals = (
-        mark_listed(records, denylist, "sender", like=stored_records)
-        .groupBy("product_id")
-        .agg(
-            F.count_if(~denied).alias("clean_records"),
-            sum_if(~denied, "score").alias("clean_score"),
-            F.count_if(denied).alias("denied_records"),
-            sum_if(denied, "score").alias("denied_score"),
-        )
-    )
-    return start(options, Output("products", totals, products, "update"), parsed)
+    figures = {
+        "clean_records": F.count_if(~denied),
+        "clean_score": sum_if(~denied, "score"),
+        "denied_records": F.count_if(denied),
+        "denied_score": sum_if(denied, "score"),
+    }
+
+    def handle(records: DataFrame, batch_id: int) -> None:
+        if totals.version() != batch_id:
+            marked = mark_listed(records.select("product_id", "score", "sender"), denylist(), "sender")
+            with cached(marked.groupBy("product_id").agg(*(figures[name].alias(name) for name in figures))) as news:
+                both = news.unionByName(totals.rows_of(news, batch_id)).groupBy("product_id")
+                totals.append(both.agg(*(F.sum(name).alias(name) for name in figures)), batch_id)
+        products(totals.changes(batch_id), batch_id)
+
+    return start_per_batch(options, "products", parse_messages(messages, weights), handle)

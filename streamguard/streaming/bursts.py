@@ -12,7 +12,7 @@ from streamguard.operators.parsing import parse_accesses, parse_messages
 from streamguard.operators.windows import breaches
 from streamguard.settings import VISITOR, RateLimit, Weights
 from streamguard.sinks import Sink
-from streamguard.sinks.tables import LogTable
+from streamguard.sinks.upserts import CompactedLog
 from streamguard.streaming.runtime import Job, Output, StreamOptions, start
 
 HORIZON = timedelta(minutes=5)
@@ -23,6 +23,8 @@ MATCHES = "user_id bigint, name string, window_start timestamp, product_id strin
 # product in one window and batch. Windows are named by their start in epoch microseconds.
 _CELL = ("kind", "user_id", "name", "product_id", "window")
 _CELLS = "user_id bigint, name string, product_id string, window bigint, records bigint, score double, kind string"
+# Cells lie in slots of one horizon of event time, which come round again after so many.
+_SLOTS = 4096
 
 
 def start_burst_matching(
@@ -39,18 +41,23 @@ def start_burst_matching(
     Either feed may run ahead, and rows count however late they are; a burst's matches are written again when it
     gains a record. A join of the raw streams would have to keep every row for that, a busy name's in one task.
     So the stream keeps only the access counts. Bursts and summed records go to a log, and are joined from there.
+    A batch reads only the stretches of event time next to its own rows.
     """
     if horizon <= timedelta(0) or horizon % rule.window:
         raise ValueError("the horizon must be a whole number of windows")
     parsed_lines, parsed_messages = parse_accesses(lines), parse_messages(messages, weights)
     news = _bursts_and_records(options.valid_rows(parsed_lines), options.valid_rows(parsed_messages), rule)
-    cells = LogTable(lines.sparkSession, options.checkpoint_of("cells"), _CELLS, partition_by=["kind"])
+    slot = F.pmod("window", F.lit(micros(horizon) * _SLOTS)) / micros(horizon)
+    cells = CompactedLog(lines.sparkSession, options.checkpoint_of("cells"), _CELLS, slot, _merged)
     # Each burst is copied to the windows that it covers, which turns the range into an equi-join.
     covered = F.sequence("start", F.col("start") + micros(horizon - rule.window), F.lit(micros(rule.window)))
 
     def match(batch: DataFrame, batch_id: int) -> None:
         cells.append(batch.groupBy(*_CELL).agg(F.count("*").alias("records"), F.sum("score").alias("score")), batch_id)
-        log = cells.read_with_batch()
+        log = cells.entries()
+        if batch_id:
+            touched = cells.added(batch_id).agg(F.collect_set("slot")).first()[0]
+            log = log.where(F.col("slot").isin({(slot + side) % _SLOTS for slot in touched for side in (-1, 0, 1)}))
         with cached(_affected_bursts(log, batch_id, covered).withColumn("window", F.explode(covered))) as bursts:
             matches(_matches(bursts, log.where(F.col("kind") == "sent")), batch_id)
 
@@ -65,26 +72,29 @@ def _bursts_and_records(accesses: DataFrame, records: DataFrame, rule: RateLimit
     return both.withColumn("window", F.unix_micros(window_start("time", rule.window))).drop("time")
 
 
+def _merged(cells: DataFrame, complete: bool) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("records", "score"))
+    return cells.groupBy(*_CELL, "slot").agg(*sums, F.min("version").alias("version"))
+
+
 def _affected_bursts(log: DataFrame, batch_id: int, covered: Column) -> DataFrame:
     """The bursts that are new in a batch, and the older ones that cover any of its records."""
     bursts = (
         log.where(F.col("kind") == "burst")
         .groupBy(*VISITOR, F.col("window").alias("start"))
-        .agg((F.min("batch") == batch_id).alias("new"))
+        .agg((F.min("version") == batch_id).alias("new"))
     )
     if batch_id == 0:
         return bursts.drop("new")
-    just_sent = log.where((F.col("kind") == "sent") & (F.col("batch") == batch_id)).select("name", "window")
+    just_sent = log.where((F.col("kind") == "sent") & (F.col("version") == batch_id)).select("name", "window")
     older = bursts.where(~F.col("new")).withColumn("window", F.explode(covered))
     touched = lookup(older, measure(just_sent), ["name", "window"], "semi").drop("window").distinct()
     return bursts.where("new").unionByName(touched).drop("new")
 
 
 def _matches(bursts: DataFrame, sent: DataFrame) -> DataFrame:
-    # As a literal, this bound lets the scan skip the files of all earlier windows.
-    earliest = bursts.agg(F.min("window")).first()[0]
     return (
-        lookup(sent.where(F.col("window") >= earliest).drop("user_id"), measure(bursts), ["name", "window"])
+        lookup(sent.drop("user_id"), measure(bursts), ["name", "window"])
         .groupBy(*VISITOR, F.timestamp_micros("start").alias("window_start"), "product_id")
         .agg(F.sum("records").alias("records"), F.sum("score").alias("sum_score"))
     )

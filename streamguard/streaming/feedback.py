@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamguard.cluster import side_by_side
+from streamguard.cluster import cached, side_by_side
 from streamguard.functions.time import delivery_of, instant, micros, window_start
 from streamguard.operators.parsing import parse_accesses
 from streamguard.operators.screening import drop_listed
@@ -47,9 +47,10 @@ def start_feedback(
     counts = StateTable(lines.sparkSession, options.checkpoint_of("counts"), _COUNTS, marks)
 
     def handle(accesses: DataFrame, batch_id: int) -> None:
-        passed = drop_listed(accesses, denylist.read())
-        # The counts are committed first. A repeated batch keeps them, although the list has moved on.
-        state = counts.commit(_add_to_open_counts(passed, counts.before(batch_id), rule), batch_id)
+        with cached(denylist.read().select("black_name")) as names:
+            grown = _add_to_open_counts(drop_listed(accesses, names), counts.before(batch_id), rule)
+            # The counts are committed first. A repeated batch keeps them, although the list has moved on.
+            state = counts.commit(grown, batch_id)
         last_closed, first_breach = _last_closed(state, rule), state.marks["first_breach"]
         offenders = (
             state.rows.where(breach & (F.unix_micros("window_start") <= last_closed))

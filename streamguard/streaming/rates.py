@@ -1,12 +1,13 @@
 """Live access counts: final counts, early alerts, a board of frequent visitors and the heaviest names."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamguard.cluster import cached
-from streamguard.functions.time import delivery_of, instant, interval, window_start
+from streamguard.functions.time import delivery_of, interval, shift, window_start
 from streamguard.operators.parsing import parse_accesses
 from streamguard.operators.ranking import heavy_hitters
 from streamguard.operators.screening import drop_listed
@@ -25,6 +26,9 @@ HEAVY_NAMES = "name string, accesses bigint, total_accesses bigint"
 # operator it need not: a window then takes no more rows from the very batch after the one that closed it.
 _PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+# More than lies between the year 1 and the epoch.
+_BEFORE_EPOCH = timedelta(days=800_000)
+
 
 def delivery_now() -> Column:
     """The delivery that a live feed is in."""
@@ -92,7 +96,8 @@ def start_heavy_names(lines: DataFrame, report: Sink, options: StreamOptions, sh
 
 
 def _watermarked_counts(accesses: DataFrame, rule: RateLimit, *more: Column) -> DataFrame:
-    # Spark's watermark starts at the epoch. Stamps before it get their own window, which closes with the epoch's.
-    timed = accesses.withColumn("time", F.greatest("ts", instant(0))).withWatermark("time", interval(rule.delay))
+    # Spark's watermark starts at the epoch. Moving all stamps ahead by whole windows lets earlier windows close too.
+    ahead = shift("ts", _BEFORE_EPOCH // rule.window * rule.window)
+    timed = accesses.withColumn("time", ahead).withWatermark("time", interval(rule.delay))
     windows = window_start("ts", rule.window).alias("window_start"), F.window("time", interval(rule.window))
     return timed.groupBy(*VISITOR, *windows).agg(F.count("*").alias("accesses"), *more).drop("window")

@@ -1,7 +1,8 @@
 """Starting, awaiting and stopping the queries of a streaming job."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import threading
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import partial
 
@@ -44,14 +45,12 @@ class StreamOptions:
     `trigger` is the time between micro-batches. With None, the job handles what is there and ends.
     `quarantine` gets the invalid rows with their fault. Without one, they are skipped.
     With `strict`, an invalid row fails its micro-batch, and so the job.
-    `heap_state` keeps Spark's state on the heap, which is twice as fast if it is known to stay small.
     """
 
     checkpoint: str
     trigger: timedelta | None = TICK
     quarantine: Sink | None = None
     strict: bool = False
-    heap_state: bool = False
 
     def valid_rows(self, parsed: DataFrame) -> DataFrame:
         """The rows of a parsed feed that the job works on."""
@@ -74,10 +73,29 @@ class Output:
 
 
 class Job:
-    """The running queries of one job, by name. As a context manager it stops them on the way out."""
+    """The running queries of one job, by name. As a context manager it stops them on the way out.
+
+    `before_batch` runs in a query's own thread, just before its sink. `at_end` runs when the job has handled the end
+    of its input, but not when it is stopped or fails.
+    """
 
     def __init__(self) -> None:
         self.queries: dict[str, StreamingQuery] = {}
+        self.before_batch: Callable[[], None] = lambda: None
+        self.at_end: Callable[[], None] = lambda: None
+        self._writing: dict[str, threading.RLock] = {}
+        self._stopped = False
+
+    def add(self, options: StreamOptions, output: Output) -> None:
+        """Start one more query."""
+        writing = self._writing[output.name] = threading.RLock()
+
+        def write(rows: DataFrame, batch_id: int) -> None:
+            with writing:
+                self.before_batch()
+                output.sink(rows, batch_id)
+
+        self.queries[output.name] = _start_query(options, replace(output, sink=write))
 
     def wait(self) -> None:
         """Block until all queries have ended. If any one fails, stop the others and raise its error."""
@@ -85,29 +103,46 @@ class Job:
             running = list(self.queries.values())
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            if not self._stopped:
+                self.at_end()
 
     def catch_up(self) -> None:
         """Block until everything that the sources hold now has reached the sinks."""
         for query in self.queries.values():
             query.processAllAvailable()
 
-    def wait_for_empty_state(self) -> None:
-        """Block until what the sources hold now has been handled and all state has expired.
+    def finish(self) -> None:
+        """Handle what the sources hold now as the end of the input, and stop."""
+        with self:
+            self.catch_up()
+        self.at_end()
+
+    def wait_for_rows(self, after: int) -> int:
+        """Block until a batch with a number above `after` has handled rows, and return its number.
 
         This stands in for `catch_up` where timeouts run on the wall clock: such a query never falls idle.
         """
+        query = next(iter(self.queries.values()))
+        while not query.awaitTermination(_POLL_SECONDS):
+            for progress in query.recentProgress:
+                if progress.batchId > after and progress.numInputRows:
+                    return progress.batchId
+        return after
+
+    def wait_for_empty_state(self) -> None:
+        """Block until a batch finds neither new rows nor any state left, or the job has had nothing to start on."""
         for query in self.queries.values():
-            # The batch after the last reported one may have begun already; the one after that sees everything.
-            fresh = query.lastProgress.batchId + 2 if query.lastProgress else None
             while not query.awaitTermination(_POLL_SECONDS):
-                if progress := query.lastProgress:
-                    fresh = fresh or progress.batchId + 1
-                    if progress.batchId >= fresh and not any(each.numRowsTotal for each in progress.stateOperators):
-                        break
+                progress = query.lastProgress
+                if progress and not progress.numInputRows + sum(each.numRowsTotal for each in progress.stateOperators):
+                    break
 
     def stop(self) -> None:
-        """Stop all queries."""
-        for query in self.queries.values():
+        """Stop all queries, each as soon as its sink has finished the batch that it is writing."""
+        self._stopped = True
+        for name, query in self.queries.items():
+            self._writing[name].acquire()
+            self._writing[name].release()
             query.stop()
 
     def __enter__(self) -> "Job":
@@ -125,7 +160,7 @@ def start(options: StreamOptions, output: Output, parsed: DataFrame | None = Non
     job = Job()
     try:
         for each in outputs:
-            job.queries[each.name] = _start_query(options, each)
+            job.add(options, each)
     except Exception:
         job.stop()
         raise
@@ -160,7 +195,7 @@ def _start_query(options: StreamOptions, output: Output) -> StreamingQuery:
 
 
 def _defaults(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
-    defaults = {} if options.heap_state else dict(_STATE_DEFAULTS)
+    defaults = dict(_STATE_DEFAULTS)
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

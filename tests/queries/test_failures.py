@@ -4,8 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from streamguard.plans.catalog import QUERIES
-from streamguard.plans.run import BATCH_BYTES
 from streamguard.sinks.tables import LogTable
+from streamguard.sinks.upserts import CompactedLog
+from streamguard.sources.deliveries import LateRows
+from streamguard.sources.feeds import BATCH_BYTES
 from tests.queries import unruly
 from tests.queries.expectations import assert_expected
 from tests.support import add_rows
@@ -17,6 +19,8 @@ from tests.support import add_rows
         "access_counts_append_stream",
         "attention_during_bursts_stream",
         "attention_idle_expiry_stream",
+        "attention_publish_stream",
+        "attention_without_denied_stream",
         "behavior_dedup_stream",
         "denylist_feedback_stream",
         "topic_mirror_stream",
@@ -26,16 +30,26 @@ def test_nothing_is_lost_or_doubled(spark, tmp_path, monkeypatch, name):
     archive, work_dir = add_rows(tmp_path / "archive", **unruly.denylists(seed=2)), str(tmp_path / "work")
     for delivery in unruly.deliveries(seed=2):
         add_rows(tmp_path / "archive", **delivery)
-    append = LogTable.append
 
-    def append_and_fail(table, rows, batch_id):
-        append(table, rows, batch_id)
-        if batch_id == 1:
-            raise OSError("the machine is gone")
+    def failing(append):
+        def append_and_fail(table, rows, batch_id):
+            append(table, rows, batch_id)
+            if batch_id:
+                raise OSError("the machine is gone")
+
+        return append_and_fail
 
     session = spark.newSession()
     session.conf.set(BATCH_BYTES, "1")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the machine is gone"):
-        patch.setattr(LogTable, "append", append_and_fail)
+        for table in (LogTable, CompactedLog):
+            patch.setattr(table, "append", failing(table.append))
         QUERIES[name](session, archive, work_dir)
     assert_expected(name, QUERIES[name](session, archive, work_dir).toArrow(), archive)
+
+
+def test_a_job_of_whole_deliveries_refuses_the_rest_of_one_that_it_has_played(spark, tmp_path):
+    begun, rest = unruly.cut(unruly.deliveries(seed=2)[0])
+    QUERIES["access_alerts_update_stream"](spark, add_rows(tmp_path / "archive", **begun), str(tmp_path / "work"))
+    with pytest.raises(LateRows):
+        QUERIES["access_alerts_update_stream"](spark, add_rows(tmp_path / "archive", **rest), str(tmp_path / "work"))

@@ -1,11 +1,15 @@
 """Every ready-made query returns what is expected of it, on a sample, an unruly and an empty archive."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from streamguard.plans.catalog import QUERIES, takes_work_dir
-from streamguard.plans.run import BATCH_BYTES
+from streamguard.plans.run import GROWING_ARCHIVE
+from streamguard.settings import Expiry
+from streamguard.sources.feeds import BATCH_BYTES
 from tests.queries import unruly
 from tests.queries.expectations import assert_expected
 from tests.support import add_rows
@@ -21,28 +25,38 @@ AS_IF_LARGE = {
 LEARNS_FROM_EARLIER_RUNS = "denylist_offender_upsert"
 
 
+def query(name):
+    """The query with its defaults, except that none waits long for the wall clock."""
+    waits = name == "attention_wall_clock_stream"
+    return partial(QUERIES[name], expiry=Expiry(timedelta(seconds=1), renew=True)) if waits else QUERIES[name]
+
+
 def on_sample(session, name, folder, data_root):
     archive = str(data_root / "sf0.001")
-    return QUERIES[name](session, archive), archive
+    return query(name)(session, archive), archive
 
 
 def on_empty_tables(session, name, folder, data_root):
     archive = add_rows(folder)
-    return QUERIES[name](session, archive), archive
+    return query(name)(session, archive), archive
 
 
 def on_unruly_rows(session, name, folder, data_root):
-    """A query that can be resumed first runs on one delivery, and then goes on with the others."""
+    """A query that can be resumed first runs up to the middle of a tick of the second delivery, and then goes on."""
     for key, value in AS_IF_LARGE.items():
         session.conf.set(key, value)
-    first, *later = unruly.deliveries(seed=1)
+    first, second, *later = unruly.deliveries(seed=1)
+    begun, rest = unruly.cut(second)
     archive, extras = add_rows(folder / "archive", **first, **unruly.denylists(seed=1)), {}
+    add_rows(folder / "archive", **begun)
     if takes_work_dir(name) and name != LEARNS_FROM_EARLIER_RUNS:
         extras = {"work_dir": str(folder / "work")}
-        QUERIES[name](session, archive, **extras)
-    for delivery in later:
+        session.conf.set(GROWING_ARCHIVE, "true")
+        query(name)(session, archive, **extras)
+        session.conf.unset(GROWING_ARCHIVE)
+    for delivery in (rest, *later):
         add_rows(folder / "archive", **delivery)
-    return QUERIES[name](session, archive, **extras), archive
+    return query(name)(session, archive, **extras), archive
 
 
 @pytest.fixture(scope="module")

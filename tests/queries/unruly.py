@@ -4,6 +4,7 @@ All of it, the corrupted text too, is made up for the tests.
 """
 
 import random
+from itertools import pairwise
 
 from tests.support import access, at, burst
 
@@ -47,6 +48,17 @@ def deliveries(seed: int) -> list[dict[str, list[tuple]]]:
     ]
 
 
+def cut(delivery: dict[str, list[tuple]]) -> tuple[dict, dict]:
+    """The rows of a delivery that have arrived by the middle of one of its ticks, and the others."""
+    arrivals = sorted(row[-1] for row in delivery["behavior_messages"])
+    edges = [one for one, other in pairwise(arrivals) if one < other and one.timestamp() // 5 == other.timestamp() // 5]
+    edge = edges[len(edges) // 2]
+    return tuple(
+        {feed: [row for row in rows if (row[-1] <= edge) == early] for feed, rows in delivery.items()}
+        for early in (True, False)
+    )
+
+
 def _times(draw: random.Random, start: int) -> tuple[float, float]:
     """An event time and an arrival time. Most lie on or next to the edge of a tick."""
     arrived = start + draw.randrange(0, 600, 5) + draw.choice([0, 0, 1.5, 4.999])

@@ -2,14 +2,16 @@
 
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from streamguard.settings import Expiry
+from streamguard.sources import schemas
 from streamguard.streaming import attention, attention_windows
 from streamguard.streaming.bursts import start_burst_matching
 from streamguard.streaming.wall_clock import start_wall_clock
-from tests.support import at, burst, on_topic, record, rows_of, state_rows
+from tests.support import at, burst, frame, on_topic, record, rows_of, state_rows
 
 
 def test_only_a_state_that_is_never_seen_again_ends(spark, topic, sink, options):
@@ -36,6 +38,36 @@ def test_a_tick_cut_by_a_restart_is_completed_and_a_straggler_is_not_lost(topic,
     ]
 
 
+def test_a_small_batch_writes_only_its_own_and_the_due_states(spark, topic, sink, options):
+    kept = [record(f"kept{number}", 1, seconds) for number in range(5000) for seconds in (0, 5)]
+    with attention.start_live(topic.stream, sink, options) as job:
+        topic.send(on_topic([*kept, record("once", 1, 5)]), job)
+        topic.send(on_topic([record("kept7", 1, 100)]), job)
+    written = spark.read.parquet(options.checkpoint_of("states/versions=1-1"))
+    assert rows_of(written.select("product_id").distinct()) == [("kept7",), ("once",)]
+    assert attention.live_summaries(spark, options).count() == 5000
+
+
+def test_a_cut_tick_is_published_once_and_the_last_one_at_the_end(topic, sink, options):
+    for batch in ([record("p", 1, 10), record("q", 5, 11)], [record("p", 2, 12)], [record("r", 4, 15)]):
+        with attention.start_publisher(topic.stream, sink, options) as job:
+            topic.send(on_topic(batch), job)
+    assert [(row[0], row[3]) for row in sink.take()] == [("p", 3), ("q", 5)]
+    for _ in range(2):
+        attention.start_publisher(topic.stream, sink, options).finish()
+    topic.send(on_topic([record("s", 6, 20)]))
+    attention.start_publisher(topic.stream, sink, options).finish()
+    assert [(row[0], row[3]) for row in sink.take()] == [("r", 4), ("s", 6)]
+
+
+def test_a_newly_listed_sender_is_denied_from_the_next_batch(spark, topic, sink, options, denylist, tmp_path):
+    with attention_windows.start_without_denied(topic.stream, denylist.read, sink, options) as job:
+        topic.send(on_topic([record("p", 1, 0, sender="bob"), record("q", 1, 0)]), job)
+        denylist.append(frame(spark, schemas.ENTRIES, [(2, "bob")]), str(tmp_path / "receipt"))
+        topic.send(on_topic([record("p", 2, 1, sender="bob")]), job)
+    assert sink.batches[1] == [("p", 1, 1, 1, 2)]
+
+
 def test_any_long_silence_ends_a_renewed_state_once(topic, sink, options):
     with attention.start_idle_expiry(topic.stream, sink, options) as job:
         topic.send(on_topic([record("p", 1, 0), record("p", 2, 300), record("other", 1, 604)]), job)
@@ -81,3 +113,12 @@ def test_bursts_meet_their_records_whichever_feed_runs_ahead(lines, topic, sink,
             feed.send(rows, job)
         assert state_rows(job) == 1
     assert sink.take() == [(1, "ann", at(30), "p", 2, 4)]
+
+
+def test_a_late_record_finds_its_burst_in_the_compacted_log(lines, topic, sink, options):
+    with start_burst_matching(lines.stream, topic.stream, sink, options) as job:
+        lines.send([row for hour in range(9) for row in burst("1 ann", 3600 * hour + 280)], job)
+        for hour in (*range(9), 0):
+            topic.send(on_topic([record("p", 2, 3600 * hour + 400, sender="ann")]), job)
+    assert sink.batches[10] == [(1, "ann", at(270), "p", 2, 4)]
+    assert len(list(Path(options.checkpoint_of("cells")).iterdir())) == 4

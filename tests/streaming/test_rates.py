@@ -24,6 +24,12 @@ def test_a_final_count_comes_once_when_its_window_closes(lines, sink, options):
         assert state_rows(job) == 2
 
 
+def test_windows_before_1970_close_too(lines, sink, options):
+    with rates.start_final_counts(lines.stream, sink, options) as job:
+        lines.send([*burst("1 ann", -3e9), access("2 bob", -3e9 + 60)], job)
+    assert [row[3] for row in sink.take()] == [10]
+
+
 def test_an_alert_comes_at_once_and_ignores_rows_for_closed_windows(lines, sink, options):
     with rates.start_alerts(lines.stream, sink, options) as job:
         assert list(counts_after_each_batch(job, lines, sink, 3)) == [[10], [], [], []]

@@ -144,6 +144,21 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(collected: DataFrame) -> int:
+    """The rows that the file scans gave when `collected` was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The same rows, each as often, in any order. Doubles may differ in their last digits."""
     found, wanted = sorted(rows_of(result), key=_exact_first), sorted(expected, key=_exact_first)

@@ -10,8 +10,10 @@ from streamguard.batch import attention, bans, feed_health, rates
 from streamguard.batch.denylist_upkeep import EDITED_LIST, EditedList
 from streamguard.operators.parsing import valid_accesses, valid_records
 from streamguard.settings import RateLimit
+from streamguard.sinks.folders import Folder
 from streamguard.sinks.tables import SnapshotTable
 from streamguard.sources import schemas
+from streamguard.sources.denylists import JdbcDenylist
 from tests.support import access, at, burst, frame, on_topic, record, rows_of
 
 
@@ -23,13 +25,30 @@ def records_of(spark, records):
     return valid_records(frame(spark, schemas.MESSAGES, on_topic(records)))
 
 
-def test_offenders_are_listed_once_however_often_the_job_runs(spark, denylist):
+def test_offenders_are_listed_once_however_often_the_job_runs(spark, denylist, tmp_path):
     accesses = accesses_of(spark, [*burst("1 ann", 0), *burst("2 bob", 0), *burst("2 bob", 60), *burst("3 bob", 0)])
     for _ in range(2):
-        bans.list_offenders(accesses, denylist)
+        bans.list_offenders(accesses, denylist, str(tmp_path / "journal"))
     assert rows_of(denylist.read()) == [(1, "ann"), (2, "bob"), (3, "bob")]
 
 
+def test_an_interrupted_listing_is_finished_by_the_next_run(spark, database, tmp_path, monkeypatch):
+    def insert_one_row_and_fail(entries, receipt):
+        Folder(spark, receipt).publish("wanted", entries.select("black_id", "black_name"))
+        frame(spark, schemas.ENTRIES, [(2, "bob")]).write.jdbc(database, "denied", "append")
+        raise OSError("the connection is gone")
+
+    created = frame(spark, schemas.ENTRIES, []).write.option("createTableColumnTypes", "black_name VARCHAR(50)")
+    created.jdbc(database, "denied")
+    denylist = JdbcDenylist(spark, {"url": database, "dbtable": "denied"})
+    accesses = accesses_of(spark, [*burst("2 bob", 0), *burst("3 bob", 0)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(denylist, "append", insert_one_row_and_fail)
+        bans.list_offenders(accesses, denylist, str(tmp_path))
+    bans.list_offenders(accesses, denylist, str(tmp_path))
+    assert rows_of(denylist.read()) == [(2, "bob"), (3, "bob")]
+
+
 def test_an_older_edit_that_is_loaded_late_cannot_undo_a_removal(spark, tmp_path):
     edited = EditedList(SnapshotTable(spark, str(tmp_path), EDITED_LIST))
     edited.start_from(frame(spark, schemas.ENTRIES, [(1, "ann"), (2, "bob")]))
@@ -41,10 +60,12 @@ def test_an_older_edit_that_is_loaded_late_cannot_undo_a_removal(spark, tmp_path
 
 def test_totals_go_on_from_the_table_and_take_each_delivery_once(spark, tmp_path):
     first, second = [record("p", 1, 5), record("q", 8, 5)], [record("p", 2, 0, arrived=600)]
-    for load in (first, second, second, first + second):
-        totals = SnapshotTable(spark, str(tmp_path), attention.TOTALS)
-        attention.merge_new_deliveries(records_of(spark, load), totals)
+    for load in (first[:1], first, second, second, first + second):
+        totals = attention.RunningTotals(spark, str(tmp_path))
+        totals.load(records_of(spark, load))
     assert rows_of(totals.read()) == [("p", at(600), 2, 3, 2, at(5)), ("q", at(0), 8, 8, 1, at(5))]
+    newest = max(tmp_path.iterdir())
+    assert rows_of(spark.read.parquet(str(newest)).select("product_id")) == [("p",)]
 
 
 def test_a_surge_is_judged_in_decimals_and_against_the_adjacent_window(spark):

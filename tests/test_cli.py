@@ -89,6 +89,18 @@ def test_text_lines_pass_a_text_list_to_the_console(run, tmp_path, capsys):
     assert "bob" in printed and "ann" not in printed
 
 
+def test_the_console_shows_every_word_and_a_backlog_comes_in_batches(run, tmp_path, capsys):
+    add_rows(tmp_path / "archive", word_lines=[access(",".join(f"word{number}" for number in range(50)), 9)])
+    run(f"words --source {WORDS} --checkpoint {{tmp}}/checkpoint --once --batch-bytes 1")
+    printed = capsys.readouterr().out
+    assert "Batch 1: 52 rows" in printed and all(f" word{number} " in printed for number in range(50))
+
+
+def test_the_board_takes_no_delay():
+    with pytest.raises(SystemExit):
+        build_parser().parse_args("board --source in --denylist list --checkpoint here --delay 5".split())
+
+
 def test_feedback_and_filter_share_a_database_list(spark, run, tmp_path, database):
     # The user and password are made up for the test.
     login = {"user": "shop", "password": "not-a-secret"}
@@ -128,7 +140,7 @@ def test_stored_offenders_are_found_and_listed_by_the_given_rule(spark, run, tmp
     run("sliding-offenders --archive {archive} --limit 2 --window 900 --slide 900 --offset 840 --table {tmp}/out")
     found = SnapshotTable(spark, f"{tmp_path}/out").read()
     assert rows_of(found) == [(2, "bob", at(-60), at(840), 10), (3, "cy", at(-60), at(840), 2)]
-    run(f"list-offenders --archive {{archive}} --denylist {ENTRIES} --limit 2 --window 3600")
+    run(f"list-offenders --archive {{archive}} --denylist {ENTRIES} --journal {{tmp}}/j --limit 2 --window 3600")
     assert rows_of(Archive(spark, f"{tmp_path}/archive").entries()) == [(1, "ann"), (2, "bob"), (3, "cy")]
 
 

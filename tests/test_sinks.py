@@ -6,18 +6,34 @@ from pyspark.sql import functions as F
 
 from streamguard.sinks import external
 from streamguard.sinks.tables import LogTable, SnapshotTable
-from tests.support import Collected, frame, rows_of
+from streamguard.sinks.upserts import UpsertTable
+from tests.support import Collected, frame, rows_of, rows_read
 
 SCHEMA = "key string, n bigint"
 
 
-def test_a_repeated_batch_is_logged_once(spark, tmp_path):
-    log = LogTable(spark, str(tmp_path / "log"), SCHEMA)
-    assert rows_of(log.read()) == []
-    for batch_id, rows in [(0, [("a", 1), (None, 1)]), (1, [("a", 2)]), (1, [("a", 2)]), (10, [(None, None)])]:
-        log.append(frame(spark, SCHEMA, rows), batch_id)
-    assert log.read().count() == 4
-    assert rows_of(log.latest("key")) == [(None, None), ("a", 2)]
+def test_a_repeated_batch_is_logged_once_and_an_empty_one_leaves_no_folder(spark, tmp_path):
+    log, latest = LogTable(spark, str(tmp_path / "log"), SCHEMA), UpsertTable(spark, f"{tmp_path}/t", SCHEMA, ["key"])
+    assert rows_of(log.read()) == rows_of(latest.read()) == []
+    for batch_id, rows in [(0, [("a", 1), (None, 1)]), (1, [("a", 2)]), (1, [("a", 2)]), (2, []), (10, [(None, None)])]:
+        external.fan_out(log.append, latest.append)(frame(spark, SCHEMA, rows), batch_id)
+    assert log.read().count() == 4 and len(list((tmp_path / "log").iterdir())) == 3
+    assert rows_of(latest.read()) == [(None, None), ("a", 2)]
+
+
+def test_fifty_upserts_and_a_restart_leave_few_folders_and_the_large_one_untouched(spark, tmp_path):
+    def reopened():
+        return UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], removed=F.col("n") < 0)
+
+    table = reopened()
+    table.append(spark.range(0, 500_000, 1, 2).selectExpr("string(id) AS key", "0L AS n"), 0)
+    for version in range(1, 51):
+        table = reopened() if version == 25 else table
+        table.append(frame(spark, SCHEMA, [("9", -1) if version == 3 else (str(version % 2), version)]), version)
+    assert len(list(tmp_path.iterdir())) < 16 and (tmp_path / "versions=0-0").exists()
+    assert table.read().count() == 499_999
+    found = table.rows_of(frame(spark, "key string", [("1",), ("9",), ("new",)]), before=51)
+    assert found.collect() == [("1", 49)] and rows_read(found) < 150_000
 
 
 def test_a_failed_write_leaves_a_snapshot_as_it_was(spark, tmp_path):
@@ -43,7 +59,12 @@ def test_fan_out_gives_all_sinks_the_same_rows(spark, capsys):
     external.fan_out(one, other, external.console())(spark.range(30).selectExpr("repeat(uuid(), 2) AS text"), 7)
     assert one.batches == other.batches and len(one.batches[7]) == 30
     printed = capsys.readouterr().out
-    assert "Batch 7: 30 rows" in printed and sum(text in printed for (text,) in one.batches[7]) == 20
+    assert "Batch 7: 30 rows" in printed and sum(text in printed for (text,) in one.batches[7]) == 30
+
+
+def test_the_console_can_be_limited(spark, capsys):
+    external.console(max_rows=2)(spark.range(0, 50, 1, 1).selectExpr("id", "NULL AS nothing"), 0)
+    assert capsys.readouterr().out.splitlines() == ["Batch 0: 50 rows", "id | nothing", "0 | NULL", "1 | NULL"]
 
 
 def test_kafka_gets_messages_as_they_are_and_other_rows_as_json(spark):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from streamguard.sources import feeds, schemas
-from streamguard.sources.deliveries import Deliveries
+from streamguard.sources.deliveries import Deliveries, LateRows
 from streamguard.sources.denylists import FolderDenylist, JdbcDenylist, TextDenylist
 from tests.support import access, at, frame, rows_of
 
@@ -49,11 +49,34 @@ def test_kafka_rows_become_messages_and_lines(spark):
     assert rows_of(feeds.messages_as_lines(messages)) == [access("1 ann", 1)]
 
 
+def lines_at(spark, *seconds):
+    return frame(spark, schemas.LINES, [access("1 ann", each) for each in seconds])
+
+
+def starts(*seconds):
+    return [int(at(each).timestamp()) * 10**6 for each in seconds]
+
+
 def test_deliveries_come_oldest_first_and_only_once(spark, tmp_path):
-    feed = frame(spark, schemas.LINES, [access("1 ann", seconds) for seconds in (1800, 599.9, 600, 0)])
-    starts = [int(at(seconds).timestamp()) * 10**6 for seconds in (0, 600, 1800)]
-    interrupted = Deliveries(feed, str(tmp_path))
-    assert next(interrupted.release()) == starts[0]
-    interrupted.flush()
-    assert list(Deliveries(feed, str(tmp_path)).release()) == starts[1:]
-    assert rows_of(spark.read.parquet(str(tmp_path / "inbox")).drop("start")) == rows_of(feed)
+    interrupted = Deliveries(spark, str(tmp_path), schemas.LINES)
+    interrupted.stage(lines_at(spark, 1800, 599.9, 600, 0), 0)
+    assert [next(interrupted.release())] == starts(0)
+    next(interrupted.flush())
+    resumed = Deliveries(spark, str(tmp_path), schemas.LINES)
+    assert list(resumed.release(whole=True, hold_newest=True)) == starts(600)
+    resumed.stage(lines_at(spark, 601, 1801, 2400), 1)
+    with pytest.raises(LateRows):
+        next(resumed.release(whole=True))
+    assert list(resumed.release(batch_bytes=1 << 20)) == starts(2400)
+    released = spark.read.parquet(str(tmp_path / "inbox"), recursiveFileLookup=True)
+    assert rows_of(released) == rows_of(lines_at(spark, 0, 599.9, 600, 601, 1800, 1801, 2400))
+
+
+def test_staged_files_follow_bytes_and_committed_ones_leave_the_inbox(spark, tmp_path):
+    deliveries = Deliveries(spark, str(tmp_path), schemas.LINES)
+    deliveries.stage(lines_at(spark, *range(1800)).repartition(40), 0)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    for _ in deliveries.release():
+        assert len(list((tmp_path / "inbox").rglob("*.parquet"))) == 1
+        deliveries.clear_inbox()
+    assert [path.relative_to(tmp_path).parts[0] for path in tmp_path.rglob("*.parquet")] == ["played"]

@@ -3,7 +3,7 @@
 Equal sets are merged first. The index of `index.py` then names the lists that each remaining set probes. Sets with
 the same anchor form teams of bounded size, which probe together and are compared with their candidates in blocks of
 bounded size. A block reports only link counts and a spanning forest, so a large group of near copies is spread over
-many tasks and its pairs never become rows.
+many tasks and its pairs never become rows. The pairs within the core of such a group (`cores.py`) are not even visited.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,7 @@ from streamguard.cluster import checkpoint
 from streamguard.llm.arrays import from_binary
 from streamguard.llm.corpus import texts_of, without
 from streamguard.llm.jaccard import index
+from streamguard.llm.jaccard.cores import find_cores, links_within
 from streamguard.llm.jaccard.pigeonhole import Similarity
 from streamguard.llm.jaccard.sets import Sets, intersections, least_reachable
 from streamguard.operators.graph import connected_components
@@ -27,13 +28,15 @@ from streamguard.operators.joins import Sized, lookup, materialize
 _BLOCK_SHINGLES = 1 << 18
 _BLOCK_SETS = 1 << 10
 
+_TEAM = ("anchor", "team")
+
 
 def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, the least id that it reaches as `component_id`, and its `n_links`.
 
-    Words are runs between ASCII white space, with A to Z in lower case. No link is lost, and every link is verified on
-    the whole sets, whose shingles are 64-bit hashes. Counting all links takes time in the square of a group of
-    *different* near copies; exact copies cost nothing.
+    Words are runs between ASCII white space, with A to Z in lower case. No link is lost, and every link is proved on
+    the whole sets, whose shingles are 64-bit hashes. Exact copies and tight groups of near copies take linear time; a
+    loose group, in which some pairs link and others nearly do, takes time in the square of its size.
 
     A text with fewer words than a shingle has one. A text without words, or a null one, has none and links with
     nothing. Rows that repeat an id count once.
@@ -66,28 +69,47 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _verified(indexed: DataFrame, similarity: Similarity) -> DataFrame:
     """For every block, each linked `doc_id` with its `links` there and the `root` of its tree."""
-    probers = indexed.where(F.size("probes") > 0)
-    teams = lookup(probers, _splits(probers, ["anchor"]), "anchor", "left").withColumn("team", _part("team"))
-    team = ["anchor", "team"]
+    crowds = _splits(indexed.where(F.size("probes") > 0), ["anchor"])
+    sets = lookup(indexed, crowds, "anchor", "left").withColumn("team", _part("team"))
+    if not crowds.count:
+        return _compared(sets.drop("parts").withColumn("core", F.lit(None).cast("bigint")), similarity)
+    crowded = sets.where(F.isnotnull("parts"))
+    cores = find_cores(crowded, crowded.where(F.col("team") == 0), similarity)
+    sets = lookup(sets.drop("parts"), cores.reshaped(cores.rows.drop("copies")), "doc_id", "left")
+    apart = F.when(F.isnull("core"), F.col("team")).otherwise(-1 - F.col("team"))
+    return _compared(sets.withColumn("team", apart), similarity).union(links_within(cores))
+
+
+def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each team, the `doc_id` and `size` of the sets in the lists that it probes, but for those of its own core."""
     sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
-    probes = teams.withColumn("list", F.explode("probes")).groupBy("list", *team).agg(*sizes)
-    postings = indexed.select(F.explode("postings").alias("list"), "doc_id", "size")
+    asked = sets.withColumn("list", F.explode("probes")).withColumnRenamed("core", "own_core")
+    probes = checkpoint(asked.groupBy("list", *_TEAM, "own_core").agg(*sizes))
+    postings = sets.select(F.explode("postings").alias("list"), "doc_id", "size", "core")
+    in_cores = postings.where(F.isnotnull("core"))
+    met_cores = probes.join(in_cores.select("list", "core").distinct(), "list")
+    through_cores = met_cores.where(~F.col("core").eqNullSafe(F.col("own_core"))).join(in_cores, ["list", "core"])
+    met = probes.join(postings.where(F.isnull("core")), "list").unionByName(through_cores)
     in_reach = (100 * F.col("size") >= similarity.percent * F.col("smallest")) & (F.col("size") <= F.col("largest"))
-    candidates = checkpoint(probes.join(postings, "list").where(in_reach).select(*team, "doc_id", "size").distinct())
+    return met.where(in_reach).select(*_TEAM, "doc_id", "size").distinct()
+
 
-    blocks = _splits(candidates, team)
+def _compared(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cut each team's candidates into blocks, give each block a copy of the team, and verify it."""
+    candidates = checkpoint(_candidates(sets, similarity))
+    blocks = _splits(candidates, _TEAM)
     every_block = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
-    asking = lookup(teams.drop("parts"), blocks, team, "left").withColumn("block", every_block)
-    asked = lookup(candidates, blocks, team, "left").select(*team, _part("block").alias("block"), "doc_id")
-    asked = asked.join(indexed.select("doc_id", "copies", "shingles"), "doc_id")
+    asking = lookup(sets.where(F.size("probes") > 0), blocks, _TEAM, "left").withColumn("block", every_block)
+    asked = lookup(candidates, blocks, _TEAM, "left").select(*_TEAM, _part("block").alias("block"), "doc_id")
+    asked = asked.join(sets.select("doc_id", "copies", "shingles"), "doc_id")
     sides = (
-        side.select(*team, "block", F.lit(side is asking).alias("asks"), "doc_id", "copies", "shingles")
+        side.select(*_TEAM, "block", F.lit(side is asking).alias("asks"), "doc_id", "copies", "shingles")
         for side in (asking, asked)
     )
     compare = partial(_compare, similarity)
     return (
         DataFrame.union(*sides)
-        .groupBy(*team, "block")
+        .groupBy(*_TEAM, "block")
         .applyInArrow(lambda block: compare(block), "doc_id bigint, links bigint, root bigint")
     )
 

@@ -49,6 +49,19 @@ def test_other_settings_with_tiny_blocks(spark, no_broadcasts, monkeypatch):
     assert by_id(found, "n_shingles", "component_id", "n_links") == brute_force.jaccard_classes(texts, 2, 55)
 
 
+def test_a_tight_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def counted(sets, similarity):
+        sizes.append((found := candidates(sets, similarity)).count())
+        return found
+
+    sizes, candidates = [], join._candidates
+    monkeypatch.setattr(join, "_candidates", counted)
+    copies = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{text(0, 60)} ', id) AS text")
+    stray = spark.range(-1, 0).selectExpr("id", f"'{text(0, 52)}'")
+    found = jaccard_classes(copies.union(stray)).groupBy("component_id", "n_links").count()
+    assert found.collect() == [(-1, 20_000, 20_001)] and sizes[0] < 25_000
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no documents", "no words"])
 def test_nothing_to_link(spark, rows):
     assert by_id(jaccard_classes(documents(spark, rows)), "component_id") == {row[0]: (row[0],) for row in rows}

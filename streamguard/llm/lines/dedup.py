@@ -22,6 +22,7 @@ from streamguard.llm.exchange import addresses, bucket_count, gathered, occurren
 from streamguard.llm.lines.edits import Lines, Tolerance, banded_distances, segment_keys
 from streamguard.llm.words import text_chunks
 from streamguard.operators.joins import Sized, lookup, materialize
+from streamguard.operators.ranking import top_per_group
 
 _CHUNK_BYTES = 2 << 20
 # Either side of a tile has about so many characters at most, and about so many lines.
@@ -66,7 +67,7 @@ def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFram
 
 def _repeats(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
     split = texts.select("doc_id", F.posexplode(F.split(F.make_valid_utf8("text"), "\n")).alias("line_no", "text"))
-    place = F.struct("doc_id", "line_no").alias("place")
+    place = _place("doc_id", "line_no")
     lines = split.where(F.col("text").rlike(r"\S")).select(place, "text", F.xxhash64("text").alias("hash"))
 
     hashed = materialize(lines.select("place", F.unhex(F.md5("text")).alias("digest")))
@@ -76,9 +77,13 @@ def _repeats(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
 
     meeting = lookup(lines, _meeting(lines, hashed.count, tolerance), "hash", "semi")
     distinct = checkpoint(meeting.groupBy("text").agg(F.min("place").alias("place")))
-    near = _tiles(distinct, tolerance).mapInArrow(partial(_verify, tolerance), _REPEAT)
-    earliest = near.groupBy("doc_id", "line_no").agg(F.min(F.struct(*near.columns[2:])).alias("first"))
-    return earliest.select("doc_id", "line_no", "first.*").union(exact.select("place.*", "first.*", F.lit(0)))
+    near = _near_repeats(distinct, tolerance).select("place.*", "first.*", "edits")
+    repeats = near.union(exact.select("place.*", "first.*", F.lit(0)))
+    return repeats.toDF("doc_id", "line_no", "first_doc_id", "first_line_no", "edits")
+
+
+def _place(doc_id: str, line_no: str) -> Column:
+    return F.struct(F.col(doc_id).alias("doc_id"), F.col(line_no).alias("line_no")).alias("place")
 
 
 def _meeting(lines: DataFrame, count: int, tolerance: Tolerance) -> Sized:
@@ -117,21 +122,44 @@ def _find_meetings(bucket: pa.Table) -> pa.Table:
     return pa.table({"hash": np.unique(hashes[(indexed & mixed)[keys] | (tags == 0)])})
 
 
-def _tiles(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Rows of `lines` that share a key, where those that are `indexed` are to be compared with the others."""
-    schema = "key bigint, own boolean, length bigint, place struct<doc_id: bigint, line_no: int>"
+def _near_repeats(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The `place` of each of distinct `lines` that has a near line before it, the `first` of those, and the `edits`.
+
+    The lines of a crowded key are compared with its earliest few first. One that finds a near line among those can find
+    no earlier one under that key, so a dense group takes linear time. Only the others are compared with all.
+    """
+    schema = "key bigint, indexed boolean, length bigint, place struct<doc_id: bigint, line_no: int>"
     keys = lines.mapInArrow(partial(_list_keys, tolerance), schema)
+    grids = _grids(keys)
+    crowded = materialize(grids.rows.where(F.col("rows") > 1).select("key"))
+    if not crowded.count:
+        return _earliest(_compared(keys, grids, lines, tolerance))
+
+    crowds = checkpoint(lookup(keys, crowded, "key", "semi"))
+    few = top_per_group(crowds.select("key", F.col("place").alias("line")), ["key"], ["line"], _TILE_LINES // 4)
+    crowds = lookup(crowds, materialize(few.groupBy("key").agg(F.max("line").alias("last_of_few"))), "key")
+    with_few = crowds.withColumn("indexed", F.col("place") <= F.col("last_of_few"))
+    early = materialize(_earliest(_compared(with_few, _grids(with_few), lines, tolerance)))
+    unsettled = F.coalesce("first", "place") > F.col("last_of_few")
+    rest = lookup(crowds, early, "place", "left").withColumn("indexed", unsettled).select(*keys.columns)
+    rest = rest.union(lookup(lookup(keys, grids, "key", "semi"), crowded, "key", "anti"))
+    return _earliest(early.rows.union(_compared(rest, _grids(rest), lines, tolerance)))
+
+
+def _earliest(found: DataFrame) -> DataFrame:
+    return found.groupBy("place").agg(F.min(F.struct("first", "edits")).alias("best")).select("place", "best.*")
+
+
+def _grids(keys: DataFrame) -> Sized:
+    """The `rows` and `columns` of tiles for each `key` that has an indexed line and another one."""
     weight = F.least(F.greatest("length", F.lit(_TILE_CHARS // _TILE_LINES)), F.lit(_TILE_CHARS)) / _TILE_CHARS
-    grids = materialize(
-        keys.groupBy("key")
-        .agg(
-            F.ceil(F.sum(F.when(F.col("own"), weight))).alias("rows"),
-            F.ceil(F.sum(weight)).alias("columns"),
-            F.count("*").alias("count"),
-        )
-        .where(F.isnotnull("rows") & (F.col("count") > 1))
-        .drop("count")
-    )
+    rows, columns = F.ceil(F.sum(F.when(F.col("indexed"), weight))), F.ceil(F.sum(weight))
+    grids = keys.groupBy("key").agg(rows.alias("rows"), columns.alias("columns"), F.count("*").alias("count"))
+    return materialize(grids.where(F.isnotnull("rows") & (F.col("count") > 1)).drop("count"))
+
+
+def _compared(keys: DataFrame, grids: Sized, lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Compare the `indexed` lines of each key with all its lines, tile by tile."""
 
     def stripe(indexed: bool) -> Column:
         """The tiles of an indexed line's row, or of a probing line's column."""
@@ -146,7 +174,7 @@ def _tiles(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
             ),
         )
 
-    tiles = F.inline(F.when(F.col("own"), F.concat(stripe(True), stripe(False))).otherwise(stripe(False)))
+    tiles = F.inline(F.when(F.col("indexed"), F.concat(stripe(True), stripe(False))).otherwise(stripe(False)))
     entries = lookup(keys, grids, "key").join(lines, "place").select("key", "place.*", "text", tiles)
     # The work of a tile far exceeds its bytes, so the tasks are not left to be merged by size.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -155,6 +183,8 @@ def _tiles(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
         .groupBy("key", "row", "column")
         .agg(F.collect_list(F.struct("indexed", "doc_id", "line_no", "text")).alias("lines"))
         .select("lines")
+        .mapInArrow(partial(_verify, tolerance), _REPEAT)
+        .select(_place("doc_id", "line_no"), _place("first_doc_id", "first_line_no").alias("first"), "edits")
     )
 
 
@@ -162,9 +192,8 @@ def _list_keys(tolerance: Tolerance, batches: Iterable[pa.RecordBatch]) -> Itera
     for chunk in text_chunks(batches):
         lines = Lines.of(chunk["text"])
         keys, rows, own = segment_keys(lines, tolerance)
-        yield pa.record_batch(
-            {"key": keys.view(np.int64), "own": own, "length": lines.lengths[rows], "place": chunk["place"].take(rows)}
-        )
+        about_lines = {"length": lines.lengths[rows], "place": chunk["place"].take(rows)}
+        yield pa.record_batch({"key": keys.view(np.int64), "indexed": own} | about_lines)
 
 
 def _verify(tolerance: Tolerance, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

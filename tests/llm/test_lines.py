@@ -51,6 +51,17 @@ def test_texts_lose_their_repeats_and_keep_blank_lines(spark):
     }
 
 
+def test_a_dense_group_of_near_lines_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def counted(keys, grids, *others):
+        tiles.append(grids.rows.selectExpr("zeroifnull(sum(rows * columns))").first()[0])
+        return compared(keys, grids, *others)
+
+    tiles, compared = [], dedup._compared
+    monkeypatch.setattr(dedup, "_compared", counted)
+    docs = spark.range(10_000, 40_000).selectExpr("id AS doc_id", f"concat('{text(0, 9)} ', id) AS text")
+    assert repeated_lines(docs).count() == 29_999 and sum(tiles) < 200
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 

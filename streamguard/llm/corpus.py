@@ -7,11 +7,15 @@ A document is a `doc_id` with a `text`. Unless an operator says otherwise:
 - a null text is the empty text, and texts of any length are read whole;
 - other columns are ignored whatever their names, and filters hand them on unchanged;
 - no documents give no rows.
+
+The operators read their input several times, and a repeated task must get the same rows in the same order. A stored
+table is like that; store or checkpoint a DataFrame that is the result of a shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamguard.cluster import checkpoint
 from streamguard.operators.joins import lookup, materialize
 
 
@@ -28,7 +32,7 @@ def unique_rows(rows: DataFrame, key: str = "doc_id", content: str = "text") ->
         return named
     whole = wrapped(named, key)
     greatest = F.max_by("row", F.struct(F.col("row")[content], F.col("row").cast("string")))
-    chosen = lookup(whole, repeated, key, "semi").groupBy(key).agg(greatest.alias("row"))
+    chosen = checkpoint(lookup(whole, repeated, key, "semi").groupBy(key).agg(greatest.alias("row")))
     return lookup(whole, repeated, key, "anti").unionByName(chosen).select("row.*")
 
 

@@ -34,14 +34,15 @@ def summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def suspects(texts: DataFrame, summary: DataFrame, similarity: Similarity) -> DataFrame:
     """The `doc_id` of every document that shares more segments with others than it can spare."""
-    buckets = bucket_count(texts.sparkSession, summary.agg(F.sum("size")).first()[0] or 0)
-    packed = texts.mapInArrow(
-        partial(_send_segments, similarity, buckets), "bucket bigint, tags binary, doc_ids binary, resident binary"
-    )
-    counts = "doc_id bigint, at_home bigint, on_visit bigint"
-    shared = packed.groupBy("bucket").applyInArrow(_count_shared, counts).groupBy("doc_id")
+    # Two shingles make about one segment.
+    buckets = bucket_count(texts.sparkSession, (summary.agg(F.sum("size")).first()[0] or 0) // 2)
+    stays = "bucket bigint, doc_ids binary, resident binary"
     return (
-        shared.agg(F.sum("at_home").alias("at_home"), F.sum("on_visit").alias("on_visit"))
+        texts.mapInArrow(partial(_send_segments, similarity, buckets), f"{stays}, tags binary")
+        .groupBy("bucket")
+        .applyInArrow(lambda bucket: _return_shared(buckets, bucket), stays)
+        .groupBy("bucket")
+        .applyInArrow(_count_shared, "doc_id bigint, at_home bigint, on_visit bigint")
         .join(summary, "doc_id")
         .where((F.col("at_home") > F.col("spare_at_home")) | (F.col("on_visit") > F.col("spare_on_visit")))
         .select("doc_id")
@@ -107,14 +108,20 @@ def _send_segments(similarity: Similarity, buckets: int, batches: Iterable[pa.Re
         surplus = occurrences(keys)[0] >= 2
         keys[surplus] = scrambled(doc_ids[surplus]) << 32
         places = addresses(keys, buckets)
-        yield scatter(places >> 32, tags=places.astype(np.uint32), doc_ids=doc_ids, resident=segments.resident[stays])
+        yield scatter(places >> 32, doc_ids=doc_ids, resident=segments.resident[stays], tags=places.astype(np.uint32))
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
+def _return_shared(buckets: int, bucket: pa.Table) -> pa.Table:
+    """Send each shared segment on to the bucket of its document."""
     tags = gathered(bucket, "tags", np.uint32)
     shared = (tags == 0) | pd.Series(tags).duplicated(keep=False).to_numpy()
-    doc_ids, rows = np.unique(gathered(bucket, "doc_ids", np.int64)[shared], return_inverse=True)
-    resident = gathered(bucket, "resident", bool)[shared]
+    doc_ids, resident = gathered(bucket, "doc_ids", np.int64)[shared], gathered(bucket, "resident", bool)[shared]
+    return pa.table(scatter(addresses(scrambled(doc_ids), buckets) >> 32, doc_ids=doc_ids, resident=resident))
+
+
+def _count_shared(bucket: pa.Table) -> pa.Table:
+    doc_ids, rows = np.unique(gathered(bucket, "doc_ids", np.int64), return_inverse=True)
+    resident = gathered(bucket, "resident", bool)
     at_home, on_visit = (np.bincount(rows[stays], minlength=len(doc_ids)) for stays in (resident, ~resident))
     return pa.table({"doc_id": doc_ids, "at_home": at_home, "on_visit": on_visit})
 

@@ -34,13 +34,16 @@ def rolling_peaks(accesses: DataFrame, rule: RateLimit = RateLimit()) -> DataFra
 
     An access raises the rate at its own time and lowers it one window later, in the next fixed window.
     So a fixed window holds all that its rates depend on, and a busy visitor's windows are sorted apart.
-    Only the visitors with enough accesses in two adjacent fixed windows are sorted at all.
+    Only a visitor with enough accesses in two adjacent fixed windows can reach the limit. If those are few enough to
+    broadcast, the others' accesses are dropped before the shuffle.
     """
     length = micros(rule.window)
     pairs = F.explode(F.array("window_start", shift("window_start", rule.window))).alias("pair")
     in_pairs = visitor_counts(accesses, rule.window).select(*VISITOR, "accesses", pairs).groupBy(*VISITOR, "pair")
     busy = in_pairs.agg(F.sum("accesses").alias("accesses")).where(F.col("accesses") >= rule.limit)
-    accesses = lookup(accesses.select(*VISITOR, "ts"), materialize(busy.select(*VISITOR).distinct()), VISITOR, "semi")
+    candidates = materialize(busy.select(*VISITOR).distinct())
+    if candidates.fits_broadcast():
+        accesses = lookup(accesses, candidates, VISITOR, "semi")
     instants = accesses.groupBy(*VISITOR, F.unix_micros("ts").alias("at")).agg(F.count("*").alias("change"))
     leaving = F.struct((F.col("at") + length).alias("at"), (-F.col("change")).alias("change"))
     changes = instants.select(*VISITOR, F.inline(F.array(F.struct("at", "change"), leaving)))

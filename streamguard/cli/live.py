@@ -25,8 +25,9 @@ def _gate(args: Namespace, at: Places) -> Job:
 
 def _feedback(args: Namespace, at: Places) -> Job:
     """Add the visitors who break the rate limit to the denylist that filters them, and show them on the sink."""
-    denylist = at.denylist_table(args.denylist)
-    return feedback.start_feedback(at.lines(args.source), denylist, at.sink(args.sink), _options(args, at), _rule(args))
+    lines, denylist = at.lines(args.source), at.denylist_table(args.denylist)
+    board = at.sink(args.board, replace=True) if args.board else None
+    return feedback.start_feedback(lines, denylist, at.sink(args.sink), _options(args, at), _rule(args), board)
 
 
 def _counts(args: Namespace, at: Places) -> Job:
@@ -177,7 +178,7 @@ _TIMEOUT, _WINDOW = ("--timeout", "the silence that ends a state"), ("--window",
 
 COMMANDS = {
     "gate": (_gate, *_PARSED, DENYLIST, Setting("--edits", "a Parquet folder with operators' edits to the list")),
-    "feedback": (_feedback, *_PARSED, DENYLIST, *_RULE),
+    "feedback": (_feedback, *_PARSED, DENYLIST, *_RULE, Setting("--board", "a sink for the counts at the limit now")),
     "counts": (_counts, *_PARSED, *_RULE),
     "alerts": (_alerts, *_PARSED, *_RULE),
     "board": (_board, *_PARSED, DENYLIST, *RATE_LIMIT),

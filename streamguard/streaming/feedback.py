@@ -27,11 +27,13 @@ def start_feedback(
     display: Sink,
     options: StreamOptions,
     rule: RateLimit = RateLimit(),
+    board: Sink | None = None,
 ) -> Job:
     """Filter accesses by the list, count the rest, and append each closed window's offenders to the list.
 
     Every micro-batch is one delivery: it is filtered by the list as it stands then, and what it appends
     blocks from the next one on. `display` gets the same offenders, in the columns of `OFFENDERS`.
+    A `board` gets them sooner: after every batch, all counts at the limit, also those of windows still open.
 
     A join inside a streaming plan would keep the list's files and the join strategy of the first batch. So
     the join is made per batch, and the counts that follow it are kept in a table in the checkpoint folder.
@@ -58,6 +60,9 @@ def start_feedback(
             .withColumn("delivery", instant(state.marks["delivery"]))
         )
         writes = [partial(display, offenders, batch_id)]
+        if board:
+            at_limit = state.rows.where(breach).select(*VISITOR, "window_start", "accesses")
+            writes.append(partial(board, at_limit, batch_id))
         if first_breach is not None and first_breach <= last_closed:
             # Batch numbers start over if the checkpoint is cleared, while the list remembers its receipts.
             receipt = options.checkpoint_of(f"receipts/{batch_id}-{last_closed}")

@@ -30,6 +30,11 @@ def test_a_plan_aggregates_first_shuffles_little_and_stays_in_the_jvm(spark, dat
     assert "partial_" in plan.rpartition("Exchange")[2]
 
 
+@pytest.mark.parametrize("name, join", [("access_rolling_peaks", "LeftSemi"), ("visitor_sessions", "LeftAnti")])
+def test_visitors_who_cannot_matter_are_dropped_before_the_first_shuffle(spark, data_root, name, join):
+    assert join in plan_of(QUERIES[name](spark, str(data_root / "sf0.001"))).rpartition("Exchange hash")[2]
+
+
 @pytest.mark.parametrize(
     "name, columns",
     [

@@ -96,6 +96,13 @@ def test_the_console_shows_every_word_and_a_backlog_comes_in_batches(run, tmp_pa
     assert "Batch 1: 52 rows" in printed and all(f" word{number} " in printed for number in range(50))
 
 
+def test_the_feedback_board_shows_a_breach_before_its_window_closes(spark, run, tmp_path):
+    feedback = f"feedback --source {LINES} --denylist {ENTRIES} --delay 3600"
+    run(feedback + " --sink {tmp}/out --board {tmp}/board --checkpoint {tmp}/checkpoint --once")
+    assert rows_of(SnapshotTable(spark, f"{tmp_path}/board").read()) == [(2, "bob", at(0), 10)]
+    assert spark.read.parquet(f"{tmp_path}/out").isEmpty()
+
+
 def test_the_board_takes_no_delay():
     with pytest.raises(SystemExit):
         build_parser().parse_args("board --source in --denylist list --checkpoint here --delay 5".split())

@@ -68,15 +68,17 @@ def test_attention_goes_from_one_topic_to_another_in_order(places, options, tmp_
     source, target = tmp_path / SERVERS / "behaviour", tmp_path / SERVERS / "attention"
     for topic in (source, target):
         topic.mkdir(parents=True)
-    (source / "sent").write_bytes(pickle.dumps([(*record("p", 3, 125), 0, 0), (*record("p", 2, 120), 1, 0)]))
+    records = [record("p", 3, 125), record("p", 2, 120), record("p", 4, 130)]
+    (source / "sent").write_bytes(pickle.dumps([(*each, offset, 0) for offset, each in enumerate(records)]))
 
     messages, sink = places.messages(f"kafka://{SERVERS}/behaviour"), places.sink(f"kafka://{SERVERS}/attention")
-    with start_publisher(messages, sink, options) as job:
-        job.catch_up()
+    start_publisher(messages, sink, options).finish()
 
-    (from_one_task,) = filter(None, (pickle.loads(file.read_bytes()) for file in target.iterdir()))
+    by_task = filter(None, (pickle.loads(file.read_bytes()) for file in target.iterdir()))
+    at_the_end, from_one_task = sorted(by_task, key=len)
     key = {"window": "[2025-03-01 12:02:00, 2025-03-01 12:32:00]", "key": "p"}
-    assert [tuple(map(json.loads, message)) for message in from_one_task] == [
+    assert [tuple(map(json.loads, message)) for message in from_one_task + at_the_end] == [
         (key, key | {"avg": "2.0", "now": "2.0"}),
         (key, key | {"avg": "5.0", "now": "3.0"}),
+        (key, key | {"avg": "9.0", "now": "4.0"}),
     ]

@@ -20,7 +20,7 @@ from streamguard.llm.arrays import bounds_of, slabs, to_binary
 from streamguard.llm.files import create_folder, open_file, publishing
 from streamguard.llm.tokens import codes
 from streamguard.llm.tokens.encoder import Encoder
-from streamguard.llm.words import text_chunks
+from streamguard.llm.words import small_batches, text_chunks
 from streamguard.operators.joins import lookup, materialize
 from streamguard.operators.ordered import running
 from streamguard.sinks.folders import Folder
@@ -29,7 +29,7 @@ _MAGIC = b"TOKDAC01"
 
 # A task gets this much text, enough to have seen most words before, and encodes it in chunks.
 _TASK_BYTES = 256 << 20
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 5 << 20
 _READ_TOKENS = 1 << 19
 _CELL_BITS = 22
 
@@ -61,7 +61,8 @@ class TokenStore:
         ordered = rows.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
 
         write = partial(_write_shards, folder, definition, end_id, shard_tokens)
-        shards = checkpoint(ordered.mapInArrow(write, "task int, file string, documents bigint, tokens bigint"))
+        with small_batches(spark):
+            shards = checkpoint(ordered.mapInArrow(write, "task int, file string, documents bigint, tokens bigint"))
         placed = running(shards.withColumn("end", F.col("tokens")), [], "end", F.sum, F.col("task"), "file")
         manifest = placed.select("file", (F.col("end") - F.col("tokens")).alias("start"), "tokens", "documents")
         Folder(spark, folder).publish("manifest", manifest.hint("rebalance"))
@@ -123,7 +124,7 @@ def _encode_shards(
 ) -> Iterator[list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
     """For each shard, its chunks' document ids, numbers of tokens and token ids."""
     encoder, parts = None, []
-    for chunk in text_chunks(batches, min(_CHUNK_BYTES, shard_tokens)):
+    for chunk in text_chunks(batches, min(_CHUNK_BYTES, 2 * shard_tokens)):
         encoder = encoder or Encoder(definition)
         ids, bounds = encoder(chunk["text"])
         parts.append((chunk["doc_id"].to_numpy().copy(), np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)))

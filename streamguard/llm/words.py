@@ -1,12 +1,15 @@
 """Words and their n-grams as 64-bit hashes, computed for a batch of texts at a time."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+from streamguard.cluster import session_default
 from streamguard.llm.arrays import GOLDEN, bounds_of, from_binary, ranges, scrambled, slabs
 
 _SPACE, _LETTER, _MARK = range(3)
@@ -31,6 +34,11 @@ class Words(NamedTuple):
         return hash_spans(self.data, self.starts, self.lengths)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside this block, tasks get their rows 4 MiB at a time. A batch lies in memory several times over."""
+    return session_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their column `text` holds at most `max_bytes`, or a single longer text."""
     for batch in batches:

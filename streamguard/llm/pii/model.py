@@ -60,7 +60,11 @@ class SpanModel:
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """The share of right votes of each column of `votes`, and the chance that each row is personal data."""
+    """The share of right votes of each column of `votes`, and the chance that each row is personal data.
+
+    A lone vote agrees with nothing and contradicts nothing, so only rows with several count towards the shares.
+    """
+    counts = counts * (np.abs(votes).sum(axis=1) > 1)
     cast = counts @ np.abs(votes)
     imagined = _PRIOR_VOTES + _PRIOR_SHARE * cast
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)

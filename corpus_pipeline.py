@@ -1,6 +1,11 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus's tables.
+
+Odd rows: the first four stages leave out rows without an id, take rows that share an id as one document, and hand on
+all columns whatever their names or nulls. Texts are read whole, however long. A null or empty text is a copy of
+nothing and quotes nothing, and takes no place in the mix. The last stage encodes every row, since the mix repeats
+documents on purpose. Empty tables give an empty result; empty labels or an empty benchmark remove nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession

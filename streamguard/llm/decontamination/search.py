@@ -130,7 +130,7 @@ def _scan(passages: pa.Table, search: Search, batches: Iterable[pa.RecordBatch])
         words = folded_words(chunk["text"])
         hashes = np.insert(words.hashes(), np.repeat(words.bounds, len(_MARGIN)), np.tile(_MARGIN, len(words.bounds)))
         margins = words.bounds + len(_MARGIN) * np.arange(len(words.bounds))
-        for size, (starts, candidates) in _candidates(hashes, by_size).items():
+        for size, starts, candidates in _candidates(hashes, by_size):
             rows = np.searchsorted(margins[1:-1], starts, "right")
             inside = starts + size <= margins[rows + 1] + len(_MARGIN)
             rows, starts, candidates = rows[inside], starts[inside], candidates[inside]
@@ -145,15 +145,18 @@ def _scan(passages: pa.Table, search: Search, batches: Iterable[pa.RecordBatch])
                 yield pa.record_batch(matches).filter(similar)
 
 
-def _candidates(hashes: np.ndarray, by_size: dict[int, _SameSize]) -> dict[int, np.ndarray]:
-    """For each size, the starts of windows and the passages whose fingerprints are near theirs."""
-    found = {size: [] for size in by_size}
+def _candidates(hashes: np.ndarray, by_size: dict[int, _SameSize]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each size, with the starts of its windows and the passages whose fingerprints are near theirs."""
+    possible = {size: [] for size in by_size}
     padded = np.concatenate([hashes, np.zeros(MAX_WINDOW, np.uint64)])
     for first in range(0, len(hashes), _STRIP):
         stop = min(first + _STRIP, len(hashes))
         columns = (padded[first + place : stop + place] for place in range(max(by_size, default=0)))
         for size, windows in enumerate(growing_fingerprints(columns), 1):
             if size in by_size:
-                starts, passages = by_size[size].index.search(windows)
-                found[size].append((starts + first, passages))
-    return {size: np.concatenate(pairs, axis=1) for size, pairs in found.items()}
+                starts = by_size[size].index.possible(windows)
+                possible[size].append((starts + first, windows[starts]))
+    for size, strips in possible.items():
+        starts, windows = map(np.concatenate, zip(*strips))
+        near, passages = by_size[size].index.search(windows)
+        yield size, starts[near], passages

@@ -11,8 +11,12 @@ MAX_WINDOW = (1 << _PLANES) - 1
 
 _BLOCKS = 4
 _BLOCK_BITS = 16
-# Picks from the flags of a fingerprint's four blocks, one byte each, the bit that stands for that block.
-_OWN_FLAGS = np.uint32(0x08040201)
+_BLOCK_NUMBERS = np.arange(_BLOCKS, dtype=np.int32)
+# A table entry has four bits for each block. Of the entries of a fingerprint's four blocks, the mask leaves each its
+# own four bits, and the factor adds those up in the highest twelve.
+_OWN_BITS = np.uint64(0x000F_00F0_0F00_F000)
+_ADDING = np.uint64(0x0000_0100_1001_0010)
+_SUM_SHIFT = 52
 
 
 def growing_fingerprints(columns: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -60,22 +64,44 @@ class HammingIndex:
         self._radius = radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(1 << _BLOCK_BITS)) <= radius // _BLOCKS).astype(np.int32)
         near = stored.view(np.uint16).reshape(-1, _BLOCKS, 1) ^ flips
-        self._flags = np.zeros(1 << _BLOCK_BITS, np.uint8)
-        for block in range(_BLOCKS):
-            self._flags[near[:, block]] |= 1 << block
-        keys = (near * _BLOCKS + np.arange(_BLOCKS, dtype=np.int32)[:, None]).ravel()
+        self._gaps = np.zeros(1 << _BLOCK_BITS, np.uint16)
+        for values in stored.view(np.uint16).reshape(-1, _BLOCKS).T:
+            self._gaps = self._gaps << 4 | _distances_to_nearest(values)
+        keys = (near * _BLOCKS + _BLOCK_NUMBERS[:, None]).ravel()
         order = np.argsort(keys)
         self._bounds = run_bounds(keys[order]).astype(np.int32)
         self._keys = keys[order[self._bounds[:-1]]]
         self._entries = (order // (_BLOCKS * len(flips))).astype(np.int32)
 
+    def possible(self, probes: np.ndarray) -> np.ndarray:
+        """The positions of the probes that are worth a search.
+
+        Each block is at least as far from a stored fingerprint's as from the nearest of any. Where those distances add
+        up to more than the radius, as they nearly always do, no list needs to be read.
+        """
+        gaps = self._gaps.take(probes.view(np.uint16), mode="clip").view("<u8")
+        gaps &= _OWN_BITS
+        gaps *= _ADDING
+        return (gaps < (self._radius + 1) << _SUM_SHIFT).nonzero()[0]
+
     def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions among `probes` and among the stored fingerprints of all pairs within the radius."""
-        values = probes.view(np.uint16)
-        flagged = self._flags.take(values, mode="wrap").view("<u4") & _OWN_FLAGS
-        hits = np.flatnonzero(flagged.view(np.uint8) != 0)
-        lists = np.searchsorted(self._keys, values[hits].astype(np.int32) * _BLOCKS + (hits % _BLOCKS).astype(np.int32))
+        keys = (probes.view(np.uint16).reshape(-1, _BLOCKS) * np.int32(_BLOCKS) + _BLOCK_NUMBERS).ravel()
+        lists = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        hits = np.flatnonzero(self._keys[lists] == keys)
+        lists = lists[hits]
         lengths = self._bounds[lists + 1] - self._bounds[lists]
         probe, entry = np.repeat(hits // _BLOCKS, lengths), self._entries[ranges(self._bounds[lists], lengths)]
         near = np.bitwise_count(probes[probe] ^ self._stored[entry]) <= self._radius
         return np.divmod(np.unique(probe[near] * len(self._stored) + entry[near]), len(self._stored))
+
+
+def _distances_to_nearest(values: np.ndarray) -> np.ndarray:
+    """For every 16-bit number, its Hamming distance to the nearest of `values`, but at most 15."""
+    distances = np.full(1 << _BLOCK_BITS, 15, np.uint8)
+    distances[values] = 0
+    for _ in range(_BLOCK_BITS):
+        # Each turn lets the lowest bit differ, and rotates it to the top.
+        clear, set_ = distances[::2].copy(), distances[1::2].copy()
+        distances = np.concatenate([np.minimum(clear, set_ + 1), np.minimum(set_, clear + 1)])
+    return distances

@@ -76,4 +76,6 @@ def test_the_index_finds_all_fingerprints_within_the_radius(radius):
     noise = np.packbits(chance.random((5000, 64)) < (radius + 0.5) / 64, axis=1).view(np.uint64).ravel()
     probes = chance.choice(stored, 5000) ^ noise
     expected = np.nonzero(np.bitwise_count(probes[:, None] ^ stored) <= radius)
-    assert len(expected[0]) > 1000 and np.array_equal(HammingIndex(stored, radius).search(probes), expected)
+    index = HammingIndex(stored, radius)
+    assert len(expected[0]) > 1000 and np.array_equal(index.search(probes), expected)
+    assert set(expected[0]) <= set(index.possible(probes)) != set(range(5000))

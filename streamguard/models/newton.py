@@ -26,7 +26,7 @@ _CERTAIN_MARGIN = 40
 _HOLDING_CURVATURE = 1e-6
 _ROUNDING = 1e-14
 _TOLERANCE = 1e-11
-_CALM_STEPS = 2
+_CALM_STEPS = 4
 _MAX_STEPS = 200
 
 
@@ -50,11 +50,13 @@ def minimise(examples: DataFrame, penalty: float) -> list[float]:
             weights, blocked, calm = trials[losses.argmin()], [], 0
         elif not as_good[_LENGTHS == 1]:
             blocked = [*blocked, weights + step]
-        elif calm < _CALM_STEPS:
-            # An enormous row that is nearly certain makes any point look like the minimum. A long step sheds it.
-            weights, calm = trials[as_good][-1], calm + 1
-        else:
+        elif calm == _CALM_STEPS:
             return (weights + step).tolist()
+        elif as_good[-1]:
+            # An enormous row that is nearly certain makes any point look like the minimum. The longest step sheds it.
+            weights, calm = trials[-1], _CALM_STEPS
+        else:
+            weights, calm = weights + step, calm + 1
     raise ArithmeticError("the logistic regression did not converge")
 
 

@@ -187,7 +187,7 @@ class Mix:
             "bundle", F.explode(F.sequence(F.lit(0), last, F.lit(_SLICE_ROWS)))
         )
         numbers = F.explode(F.sequence("bundle", F.least(F.col("bundle") + (_SLICE_ROWS - 1), last)))
-        spread = bundles.repartition(self._docs.sparkSession.sparkContext.defaultParallelism, "key", "bundle")
+        spread = _spread(bundles, "key", "bundle")
         place = permuted(F.col("first_ticket") + F.col("number"), F.col("all_tickets"), F.lit(self._recipe.seed))
         shard = _div(place, self._recipe.shard_blocks).alias("shard")
         return spread.withColumn("number", numbers).groupBy(shard, "key").count()
@@ -199,6 +199,7 @@ class Mix:
         slots = (
             self._shard_counts()
             .withColumn("first_draw", F.sum(count).over(Window.partitionBy("key").orderBy("shard")) - count)
+            .transform(_spread, "shard")
             .withColumn("first_slot", F.sum(count).over(in_shard.orderBy("key")) - count)
             .withColumn("slots", F.sum(count).over(in_shard))
             .withColumn("number", F.explode(F.sequence(F.lit(0), count - 1)))
@@ -229,6 +230,11 @@ def permuted(index: Column, size: Column, seed: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("bigint"), swap_or_not)
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to be exploded. Going by their bytes, Spark would give them all to one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _excerpt(text: Column, spans: Column) -> Column:
     """The words of `text` that lie in `spans`, each with the space after it. The text is split only once."""
 

@@ -54,9 +54,9 @@ def minimise(examples: DataFrame, penalty: float) -> list[float]:
             return (weights + step).tolist()
         elif as_good[-1]:
             # An enormous row that is nearly certain makes any point look like the minimum. The longest step sheds it.
-            weights, calm = trials[-1], _CALM_STEPS
+            weights, blocked, calm = trials[-1], [], _CALM_STEPS
         else:
-            weights, calm = weights + step, calm + 1
+            weights, blocked, calm = weights + step, [], calm + 1
     raise ArithmeticError("the logistic regression did not converge")
 
 
@@ -81,7 +81,7 @@ def _reduce(weights: np.ndarray, blocked: Sequence[np.ndarray], batches: Iterabl
         margins = _margins(rows, np.array([weights, *blocked]))
         own = np.clip(margins[:, 0], -_CERTAIN_MARGIN, _CERTAIN_MARGIN)
         error = (own < _CERTAIN_MARGIN) / (1 + np.exp(own))
-        held = (own >= 0) & (margins < 0).any(axis=1)
+        held = (own >= 0) & (margins.min(axis=1) < own - 1)
         curvature = np.maximum(error / (1 + np.exp(-own)), held * _HOLDING_CURVATURE)
         # A held row is to gain a little more than rounding can cost it.
         gain = np.where(held, (np.abs(rows) * _ROUNDING) @ np.abs([weights, *blocked]).max(axis=0) - margins[:, 0], 0)

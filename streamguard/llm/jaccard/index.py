@@ -149,13 +149,15 @@ def _report_keys(similarity: Similarity, buckets: int, batches: Iterable[pa.Reco
         holders = np.concatenate([residents[segments.stays], np.full(len(segments.shingles), _NO_ID)])
         order = np.argsort(places)
         starts = run_bounds(places[order])[:-1]
-        rows = scatter(
-            places[order[starts]] >> 32,
-            tags=places[order[starts]].astype(np.uint32),
-            segments=np.add.reduceat(is_segment[order], starts, dtype=np.uint32),
-            deletions=np.add.reduceat(1 - is_segment[order], starts, dtype=np.uint32),
-            least=np.minimum.reduceat(holders[order], starts),
-        )
+        totals = {
+            "tags": places[order[starts]].astype(np.uint32),
+            "segments": np.add.reduceat(is_segment[order], starts, dtype=np.uint32),
+            "deletions": np.add.reduceat(1 - is_segment[order], starts, dtype=np.uint32),
+            "least": np.minimum.reduceat(holders[order], starts),
+        }
+        # In this order all columns but the tags consist of long runs, which the shuffle compresses well.
+        by_holder = np.argsort(totals["least"], kind="stable")
+        rows = scatter(places[order[starts[by_holder]]] >> 32, **{name: totals[name][by_holder] for name in totals})
         yield rows.append_column("sheet", pa.repeat(sheet["sheet"][0], len(rows)))
 
 

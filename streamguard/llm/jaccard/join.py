@@ -26,7 +26,7 @@ from streamguard.operators.joins import Sized, lookup, materialize
 
 # Either side of a block has about so many shingles at most, and about so many sets.
 _BLOCK_SHINGLES = 1 << 18
-_BLOCK_SETS = 1 << 10
+_BLOCK_SETS = 1 << 9
 
 _TEAM = ("anchor", "team")
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SETTINGS_LOCK = threading.RLock()
 _DEFAULTS_LOCK = threading.Lock()
 _default_users: Counter[tuple[int, str]] = Counter()
@@ -52,8 +54,14 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder, which cuts their lineage."""
+    """Compute `rows` once and keep them in the shared folder, which cuts their lineage.
+
+    Nothing needs the shuffles that led to them any more, so Spark is told to free their disk space at once.
+    """
     shared_folder(rows.sparkSession)
+    with session_default(rows.sparkSession, _FREE_SHUFFLES, "true"):
+        # A DataFrame reads this setting when it is created.
+        rows = rows.select("*")
     return rows.checkpoint()
 
 

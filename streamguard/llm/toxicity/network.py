@@ -16,6 +16,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from streamguard.llm.arrays import bounds_of, owners, ranges
 from streamguard.llm.words import folded_words, hash_spans, text_chunks
 
+# So much text is worked on at a time.
+CHUNK_BYTES = 1 << 18
+
 _STEM_BYTES = 6
 # Even a small sample gets this many updates.
 _MIN_STEPS = 300
@@ -53,7 +56,9 @@ class Network:
     Unless both labels occur there is nothing to learn, and every text gets the chance 0.
     """
 
-    def __init__(self, texts: pa.Array, labels: np.ndarray, weights: np.ndarray, design: Design = Design()) -> None:
+    def __init__(
+        self, texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, weights: np.ndarray, design: Design = Design()
+    ) -> None:
         self._design = design
         self._reach = max(design.widths)
         self._trained = 0 < labels.sum() < len(labels)
@@ -93,13 +98,13 @@ class Network:
         logits = pooled.astype(float) @ self._layers.output + self._layers.output_bias
         return pooled, np.exp(-np.logaddexp(0, -logits))
 
-    def _start_embeddings(self, texts: pa.Array, labels: np.ndarray) -> list[np.ndarray]:
+    def _start_embeddings(self, texts: pa.Array | pa.ChunkedArray, labels: np.ndarray) -> list[np.ndarray]:
         """Give a row to each bucket that two texts share, and return the texts as rows.
 
         A row's first component starts as the evidence that its bucket marks label 1, and the others as zero.
         """
         examples = []
-        for chunk in text_chunks([pa.record_batch({"text": texts})]):
+        for chunk in text_chunks(pa.table({"text": texts}).to_batches(), CHUNK_BYTES):
             buckets, bounds = _buckets(chunk["text"])
             examples += np.split(buckets, bounds[1:-1], axis=1)
         distinct = [np.unique(example) for example in examples]
@@ -108,7 +113,9 @@ class Network:
         marked = [self._rows(distinct[place]) for place in np.flatnonzero(labels)]
         self._embeddings = np.zeros((len(seen) + 1, self._design.dimensions), np.float32)
         self._embeddings[:, 0] = 4 * _evidence(marked, np.append(np.inf, seen))
-        return [self._rows(example) for example in examples]
+        for example in examples:
+            example[:] = self._rows(example)
+        return examples
 
     def _start_layers(self, random: np.random.Generator) -> None:
         """All filters are stored at the greatest width, with the part beyond their own held at zero."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from streamguard.cluster import checkpoint
 from streamguard.llm.corpus import binary_labels, texts_of, without
-from streamguard.llm.toxicity.network import Design, Network
+from streamguard.llm.toxicity.network import CHUNK_BYTES, Design, Network
 from streamguard.llm.words import text_chunks
 from streamguard.operators.joins import lookup, materialize
 
@@ -76,10 +76,10 @@ def train(texts: DataFrame, known: DataFrame, training: Training) -> Network:
         tied = (F.col("bytes") == excess["bytes"]) & (F.col("doc_id") < excess["doc_id"])
         sample = sample.where((F.col("bytes") < excess["bytes"]) | tied)
 
-    examples = sample.toArrow().sort_by("doc_id")
+    examples = sample.orderBy("doc_id").toArrow()
     labels = examples["label"].to_numpy()
     weights = np.array(totals)[labels] / np.bincount(labels, minlength=2)[labels]
-    return Network(examples["text"].combine_chunks(), labels, weights, training.design)
+    return Network(examples["text"], labels, weights, training.design)
 
 
 def calibrate(labelled: DataFrame, min_per_language: int) -> DataFrame:
@@ -106,5 +106,5 @@ def calibrate(labelled: DataFrame, min_per_language: int) -> DataFrame:
 
 
 def _score(network: Network, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, 1 << 18):
+    for chunk in text_chunks(batches, CHUNK_BYTES):
         yield chunk.drop_columns("text").append_column("score", pa.array(network.chances(chunk["text"])))

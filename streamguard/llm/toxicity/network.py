@@ -1,7 +1,9 @@
 """A convolutional text classifier (Kim, 2014) in NumPy.
 
-A word's vector is the sum of two hashed embeddings, one for the word and one for its stem. Filters of several widths
-slide over the vectors, each keeps its greatest response in the text, and a logistic layer turns those into a chance.
+A word's vector is the sum of hashed embeddings of the word and of its prefixes, so inflections and compounds share
+what is learnt about any of them. Filters of several widths slide over the vectors, each keeps its greatest response in
+the text, and a logistic layer turns those into a chance.
+
 Of the many hash buckets only those met in training have a row; all others read as zero.
 """
 
@@ -13,25 +15,24 @@ import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from streamguard.llm.arrays import bounds_of, owners, ranges
+from streamguard.llm.arrays import bounds_of, ranges
 from streamguard.llm.words import folded_words, hash_spans, text_chunks
 
 # So much text is worked on at a time.
 CHUNK_BYTES = 1 << 18
 
-_STEM_BYTES = 6
 # Even a small sample gets this many updates.
 _MIN_STEPS = 300
-
-_BLAME_ROUNDS = 10
-# The chance that a text has label 1 although none of its words is to blame.
-_UNEXPLAINED = 0.01
+# A bucket's share of label 1 is taken so many standard errors below the share that was seen.
+_CAUTION = 3
 
 
 @dataclass(frozen=True)
 class Design:
-    """The shape of the network and how it is trained."""
+    """The shape of the network and how it is trained. A bucket gets an embedding if `min_texts` examples have it."""
 
+    min_texts: int = 3
+    prefix_bytes: tuple[int, ...] = (4, 5, 6, 7, 8)
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     dimensions: int = 8
@@ -39,7 +40,6 @@ class Design:
     batch_size: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 0.3
-    word_dropout: float = 0.1
     seed: int = 0
 
 
@@ -50,6 +50,14 @@ class _Layers(NamedTuple):
     output_bias: np.ndarray
 
 
+class _Spelled(NamedTuple):
+    """Texts as numbers of `words`, the `bounds` between them, and the `buckets` of each word. Word 0 is blank."""
+
+    words: np.ndarray
+    bounds: np.ndarray
+    buckets: np.ndarray
+
+
 class Network:
     """The classifier, trained on `texts` with `labels` of 0 and 1. Each text stands for `weights` documents.
 
@@ -64,32 +72,36 @@ class Network:
         self._trained = 0 < labels.sum() < len(labels)
         if self._trained:
             random = np.random.default_rng(design.seed)
-            examples = self._start_embeddings(texts, labels)
+            examples, buckets = _spell_sample(texts, design.prefix_bytes)
+            spellings = self._start_embeddings(examples, buckets, labels)
             self._start_layers(random)
-            self._train(examples, labels, weights / weights.mean(), random)
+            self._train(examples, spellings, labels, weights / weights.mean(), random)
 
     def chances(self, texts: pa.Array) -> np.ndarray:
         """The chance of label 1 for each whole text."""
         if not self._trained:
             return np.zeros(len(texts))
-        buckets, bounds = _buckets(texts)
-        rows, bounds = self._spaced(self._rows(buckets), np.diff(bounds))
-        responses = self._layers.filters @ self._windows(rows).T
+        spelled = _spell(texts, self._design.prefix_bytes)
+        words, bounds = self._spaced(spelled.words, np.diff(spelled.bounds))
+        vectors = self._vectors(self._rows(spelled.buckets)).take(words, axis=0)
+        responses = self._layers.filters @ self._windows(vectors).T
         return self._decide(np.maximum.reduceat(responses, bounds[:-1], axis=1).T)[1]
 
     def _rows(self, buckets: np.ndarray) -> np.ndarray:
         """The embedding of each bucket. Row 0 is blank."""
         return (self._known.get_indexer(buckets.ravel()) + 1).astype(np.int32).reshape(buckets.shape)
 
-    def _spaced(self, rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _spaced(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put blanks around each text, so that no window sees two texts and an empty text has a window too."""
         bounds = bounds_of(lengths + self._reach)
-        spaced = np.zeros((2, bounds[-1] + self._reach - 1), np.int32)
-        spaced[:, ranges(bounds[:-1] + self._reach, lengths)] = rows
+        spaced = np.zeros(bounds[-1] + self._reach - 1, np.int32)
+        spaced[ranges(bounds[:-1] + self._reach, lengths)] = words
         return spaced, bounds
 
-    def _windows(self, rows: np.ndarray) -> np.ndarray:
-        vectors = self._embeddings.take(rows[0], axis=0) + self._embeddings.take(rows[1], axis=0)
+    def _vectors(self, rows: np.ndarray) -> np.ndarray:
+        return sum(self._embeddings.take(column, axis=0) for column in rows.T)
+
+    def _windows(self, vectors: np.ndarray) -> np.ndarray:
         size = self._design.dimensions
         return np.ascontiguousarray(sliding_window_view(vectors.ravel(), self._reach * size)[::size])
 
@@ -98,24 +110,22 @@ class Network:
         logits = pooled.astype(float) @ self._layers.output + self._layers.output_bias
         return pooled, np.exp(-np.logaddexp(0, -logits))
 
-    def _start_embeddings(self, texts: pa.Array | pa.ChunkedArray, labels: np.ndarray) -> list[np.ndarray]:
-        """Give a row to each bucket that two texts share, and return the texts as rows.
+    def _start_embeddings(self, examples: list[np.ndarray], buckets: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Give a row to each bucket that enough texts share, and return the rows of each word.
 
         A row's first component starts as the evidence that its bucket marks label 1, and the others as zero.
         """
-        examples = []
-        for chunk in text_chunks(pa.table({"text": texts}).to_batches(), CHUNK_BYTES):
-            buckets, bounds = _buckets(chunk["text"])
-            examples += np.split(buckets, bounds[1:-1], axis=1)
-        distinct = [np.unique(example) for example in examples]
-        buckets, seen = np.unique(np.concatenate(distinct), return_counts=True)
-        self._known, seen = pd.Index(buckets[seen > 1]), seen[seen > 1]
-        marked = [self._rows(distinct[place]) for place in np.flatnonzero(labels)]
-        self._embeddings = np.zeros((len(seen) + 1, self._design.dimensions), np.float32)
-        self._embeddings[:, 0] = 4 * _evidence(marked, np.append(np.inf, seen))
-        for example in examples:
-            example[:] = self._rows(example)
-        return examples
+        numbers, distinct = pd.factorize(buckets.ravel())
+        numbers = numbers.reshape(buckets.shape)
+        by_label = np.zeros((2, len(distinct)), np.int32)
+        for example, label in zip(examples, labels):
+            # A bucket that the text has several times is still counted once.
+            by_label[label, numbers[example]] += 1
+        shared = (by_label.sum(axis=0) >= self._design.min_texts) & (distinct != 0)
+        self._known = pd.Index(distinct[shared])
+        self._embeddings = np.zeros((len(self._known) + 1, self._design.dimensions), np.float32)
+        self._embeddings[1:, 0] = 4 * _least_share(*by_label[:, shared]) ** 2
+        return self._rows(buckets)
 
     def _start_layers(self, random: np.random.Generator) -> None:
         """All filters are stored at the greatest width, with the part beyond their own held at zero."""
@@ -128,7 +138,12 @@ class Network:
         self._layers = _Layers(*(layer.astype(np.float32) for layer in layers))
 
     def _train(
-        self, examples: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, random: np.random.Generator
+        self,
+        examples: list[np.ndarray],
+        spellings: np.ndarray,
+        labels: np.ndarray,
+        weights: np.ndarray,
+        random: np.random.Generator,
     ) -> None:
         """Adam for the layers. The embeddings take plain steps, which move a word the less, the rarer it is."""
         design = self._design
@@ -137,9 +152,8 @@ class Network:
         for step in range(1, steps + 1):
             batch = random.integers(len(examples), size=design.batch_size)
             texts = [examples[place] for place in batch]
-            rows, bounds = self._spaced(np.hstack(texts), np.array([text.shape[1] for text in texts]))
-            rows *= random.random(rows.shape[1], np.float32) >= design.word_dropout
-            gradients, touched, by_vector = self._gradients(rows, bounds, labels[batch], weights[batch])
+            words, bounds = self._spaced(np.concatenate(texts), np.array([len(text) for text in texts]))
+            gradients, touched, by_vector = self._gradients(spellings[words], bounds, labels[batch], weights[batch])
 
             slowing = 1 - (step - 1) / steps
             for layer, gradient, (mean, square) in zip(self._layers, gradients, moments):
@@ -147,7 +161,7 @@ class Network:
                 square += 0.001 * (gradient**2 - square)
                 scale = np.sqrt(square / (1 - 0.999**step)) + 1e-8
                 layer -= slowing * design.learning_rate * mean / (1 - 0.9**step) / scale
-            for embedding in touched:
+            for embedding in touched.T:
                 np.subtract.at(self._embeddings, embedding, slowing * design.embedding_rate * by_vector)
             self._embeddings[0] = 0
 
@@ -155,7 +169,7 @@ class Network:
         self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray, weights: np.ndarray
     ) -> tuple[_Layers, np.ndarray, np.ndarray]:
         """The loss's gradient by the layers, the rows in the winning windows, and its gradient by their vectors."""
-        windows = self._windows(rows)
+        windows = self._windows(self._vectors(rows))
         responses = self._layers.filters @ windows.T
         winners = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in zip(bounds, bounds[1:])])
         pooled, chances = self._decide(responses[np.arange(len(responses)), winners])
@@ -163,28 +177,45 @@ class Network:
         by_peak = by_logit[:, None] * self._layers.output * (pooled > 0)
         by_filter = np.einsum("tf,tfw->fw", by_peak, windows[winners]) * self._in_use
         by_vector = (by_peak[:, :, None] * self._layers.filters).reshape(-1, self._design.dimensions)
-        touched = rows[:, (winners[:, :, None] + np.arange(self._reach)).ravel()]
+        touched = rows[(winners[:, :, None] + np.arange(self._reach)).ravel()]
         layers = _Layers(by_filter, by_peak.sum(axis=0), by_logit @ pooled, by_logit.sum(keepdims=True))
         return layers, touched, by_vector.astype(np.float32)
 
 
-def _evidence(marked: list[np.ndarray], seen: np.ndarray) -> np.ndarray:
-    """For each row, the chance that it alone gives a text label 1, from the distinct rows of such texts.
+def _least_share(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The lower end of Wilson's (1927) interval for the share of label 1 among the texts that have a bucket.
 
-    Expectation-maximisation shares the blame for each text among its rows, and a row must earn more than a text's
-    worth. So words that merely stand beside an insult get none, and a few hundred examples find those that matter.
+    A rare word that merely stands beside an insult stays low, so a few hundred examples find the words that matter.
     """
-    rows, text = np.concatenate(marked), owners(np.array([len(rows) for rows in marked]))
-    chances = (np.bincount(rows, minlength=len(seen)) / (seen + 1)) ** 2
-    for _ in range(_BLAME_ROUNDS):
-        explained = -np.expm1(np.bincount(text, np.log1p(-chances[rows])) - _UNEXPLAINED)
-        blame = np.bincount(rows, chances[rows] / explained[text], len(seen))
-        chances = np.maximum(blame - 1, 0) / seen
-    return chances
+    seen = zeros + ones
+    margin = _CAUTION * np.sqrt(ones * (zeros / seen) + _CAUTION**2 / 4)
+    return (ones + _CAUTION**2 / 2 - margin) / (seen + _CAUTION**2)
 
 
-def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit buckets of all words in one row and of their stems in another, and the bounds between the texts."""
+def _spell(texts: pa.Array, prefix_bytes: tuple[int, ...]) -> _Spelled:
+    """The 32-bit buckets of each distinct word: its own, then those of its prefixes, or 0 where it is too short."""
     words = folded_words(texts)
-    stems = hash_spans(words.data, words.starts, np.minimum(words.lengths, _STEM_BYTES))
-    return np.stack([words.hashes(), stems >> 32]).astype(np.uint32), words.bounds
+    numbers, hashes = pd.factorize(words.hashes())
+    place = np.empty(len(hashes), np.int64)
+    place[numbers] = np.arange(len(numbers))
+    starts, lengths = words.starts[place], words.lengths[place]
+    buckets = np.zeros((len(hashes) + 1, len(prefix_bytes) + 1), np.uint32)
+    buckets[1:, 0] = hashes
+    for column, size in enumerate(prefix_bytes, 1):
+        buckets[1:, column] = (hash_spans(words.data, starts, np.minimum(lengths, size)) >> 32) * (lengths >= size)
+    return _Spelled(numbers.astype(np.int32) + 1, words.bounds, buckets)
+
+
+def _spell_sample(
+    texts: pa.Array | pa.ChunkedArray, prefix_bytes: tuple[int, ...]
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each text as numbers of words in one vocabulary, and the buckets of those words."""
+    examples, vocabulary = [], np.zeros((1, len(prefix_bytes) + 1), np.uint32)
+    for chunk in text_chunks(pa.table({"text": texts}).to_batches()):
+        spelled = _spell(chunk["text"], prefix_bytes)
+        numbers, distinct = pd.factorize(np.concatenate([vocabulary[:, 0], spelled.buckets[:, 0]]))
+        numbers = numbers[len(vocabulary) :].astype(np.int32)
+        vocabulary = np.pad(vocabulary, ((0, len(distinct) - len(vocabulary)), (0, 0)))
+        vocabulary[numbers] = spelled.buckets
+        examples += np.split(numbers[spelled.words], spelled.bounds[1:-1])
+    return examples, vocabulary

@@ -31,6 +31,21 @@ def test_wider_filters_learn_word_order():
     assert ((network.chances(pa.array(texts[1000:])) >= 0.5) == labels[1000:]).mean() > 0.95
 
 
+def test_an_unseen_inflection_is_known_by_its_prefix():
+    texts = [text(number, 20) + f" zorg{text(-number, 1)}" * (number % 4 == 0) for number in range(400)]
+    network = Network(pa.array(texts), (np.arange(400) % 4 == 0).astype(int), np.ones(400))
+    inflected, clean = network.chances(pa.array([f"{text('new', 20)} zorgy", f"{text('new', 20)} zoo"]))
+    assert inflected > 0.5 > clean
+
+
+def test_a_score_does_not_depend_on_the_texts_beside_it():
+    texts = [text(number, 9) + " gronk" * (number % 2) for number in range(40)]
+    network = Network(pa.array(texts), np.arange(40) % 2, np.ones(40))
+    batch = ["gronk", "", texts[0], texts[1], "?!"]
+    alone = [network.chances(pa.array([one]))[0] for one in batch]
+    assert network.chances(pa.array(batch)) == pytest.approx(alone, rel=1e-4)
+
+
 def test_each_language_gets_its_own_threshold(spark):
     rows = [("low", 0.05, 0), ("low", 0.305, 1), (None, 0.705, 0), (None, 0.9, 1), ("even", 0.0, 0), ("even", 1.0, 1)]
     schema = {"lang": pa.string(), "score": pa.float64(), "label": pa.int8()}

@@ -4,16 +4,21 @@ Streaming jobs take a list's `read` method and call it for every micro-batch, so
 """
 
 import hashlib
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamguard.sinks.folders import Folder
+from streamguard.sinks.folders import Folder, write_parquet
 from streamguard.sources import schemas
 
 Loader = Callable[[], DataFrame]
 
+_MERGED_AT_ONCE = 16
+# The hidden child of a merged subfolder that names the subfolders whose entries it has taken over.
+_REPLACES = "_replaces"
+
 
 class DenylistTable(Protocol):
     """A list of `black_id` and `black_name` that jobs can add to. It has no key."""
@@ -22,7 +27,7 @@ class DenylistTable(Protocol):
         """The entries as they stand now."""
 
     def append(self, entries: DataFrame, receipt: str) -> None:
-        """Add `entries`. Calling it again with the same `receipt`, a shared path, adds none twice."""
+        """Add `entries`. A job that repeats its last call with the same `receipt`, a shared path, adds none twice."""
 
 
 class TextDenylist:
@@ -42,20 +47,53 @@ class TextDenylist:
 
 
 class FolderDenylist:
-    """The entries in all Parquet files at or below a path."""
+    """The entries in all Parquet files at or below a path.
+
+    Every addition is a subfolder. When this object has written sixteen, it merges them into one that replaces them.
+    They are removed only at the merge after that, so other jobs that are reading them meanwhile can finish.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = schemas.ENTRIES) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._written: list[str] = []
+        self._replaced: list[str] = []
 
     def read(self) -> DataFrame:
         """The entries as they stand now. A missing folder is an error, not an empty list."""
-        return self._spark.read.schema(self._schema).parquet(self._folder.path, recursiveFileLookup=True)
+        if not self._folder.find("merged-*"):
+            return self._read([self._folder.path])
+        children = set(self._folder.find("[^_.]*"))
+        marks = (mark.split("/") for mark in self._folder.find(f"merged-*/{_REPLACES}/*"))
+        current = children - {replaced for merged, _, replaced in marks if merged in children}
+        return self._read(map(self._folder.child, sorted(current)))
 
     def append(self, entries: DataFrame, receipt: str) -> None:
         """Add `entries` in one step, as a subfolder that is named after the receipt."""
-        self._folder.publish(f"added-{hashlib.sha256(receipt.encode()).hexdigest()[:32]}", entries)
+        name = f"added-{hashlib.sha256(receipt.encode()).hexdigest()[:32]}"
+        if self._folder.has(name):
+            return
+        if len(self._written) >= _MERGED_AT_ONCE:
+            self._merge()
+        self._folder.publish(name, entries)
+        self._written.append(name)
+
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _merge(self) -> None:
+        for name in self._replaced:
+            self._folder.discard(name)
+        merged = f"merged-{uuid.uuid4().hex}"
+        entries = self._spark.read.parquet(*map(self._folder.child, self._written), mergeSchema=True)
+        with self._folder.scratch() as draft:
+            write_parquet(entries.hint("rebalance"), self._folder.child(draft))
+            marks = Folder(self._spark, self._folder.child(f"{draft}/{_REPLACES}"))
+            for name in self._written:
+                marks.create(name)
+            self._folder.move(draft, merged)
+        self._replaced, self._written = self._written, [merged]
 
 
 class JdbcDenylist:

@@ -11,6 +11,7 @@ from streamguard.operators.parsing import parse_accesses
 from streamguard.operators.screening import drop_listed
 from streamguard.settings import VISITOR, RateLimit
 from streamguard.sinks import Sink
+from streamguard.sinks.folders import Folder
 from streamguard.sources.denylists import DenylistTable
 from streamguard.streaming.runtime import Job, StreamOptions, start_per_batch
 from streamguard.streaming.state_table import State, StateTable
@@ -47,8 +48,12 @@ def start_feedback(
         "first_breach": F.unix_micros(F.min(F.when(breach, F.col("window_start")))),
     }
     counts = StateTable(lines.sparkSession, options.checkpoint_of("counts"), _COUNTS, marks)
+    receipts, issued = Folder(lines.sparkSession, options.checkpoint_of("receipts")), []
 
     def handle(accesses: DataFrame, batch_id: int) -> None:
+        # The batch before this one is committed, and will never need its receipt again.
+        if issued:
+            receipts.discard(issued.pop())
         with cached(denylist.read().select("black_name")) as names:
             grown = _add_to_open_counts(drop_listed(accesses, names), counts.before(batch_id), rule)
             # The counts are committed first. A repeated batch keeps them, although the list has moved on.
@@ -65,7 +70,8 @@ def start_feedback(
             writes.append(partial(board, at_limit, batch_id))
         if first_breach is not None and first_breach <= last_closed:
             # Batch numbers start over if the checkpoint is cleared, while the list remembers its receipts.
-            receipt = options.checkpoint_of(f"receipts/{batch_id}-{last_closed}")
+            issued.append(f"{batch_id}-{last_closed}")
+            receipt = receipts.create(issued[-1])
             writes.append(partial(denylist.append, offenders.select("black_id", "black_name"), receipt))
         side_by_side(accesses.sparkSession, *writes)
 

@@ -1,5 +1,7 @@
 """The gate and the self-updating denylist, batch by batch and across failures."""
 
+import threading
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from streamguard.sinks.tables import SnapshotTable
 from streamguard.sources import schemas
-from streamguard.sources.denylists import TextDenylist
+from streamguard.sources.denylists import FolderDenylist, TextDenylist
 from streamguard.streaming.feedback import start_feedback
 from streamguard.streaming.gate import start_edited_filter, start_filter
 from tests.support import Collected, Feed, access, at, burst, frame, rows_of
@@ -41,6 +43,21 @@ def test_a_strict_gate_stops_at_an_invalid_line_and_passes_nothing(spark, lines,
     assert sink.take() == []
 
 
+def test_stopping_lets_the_sink_finish_its_batch(spark, lines, sink, options, list_folder):
+    begun = threading.Event()
+
+    def slow_sink(rows, batch_id):
+        begun.set()
+        time.sleep(0.5)
+        sink(rows, batch_id)
+
+    lines.send([access("2 bob", 0)])
+    with start_filter(lines.stream, TextDenylist(spark, str(list_folder)).read, slow_sink, options) as job:
+        assert begun.wait(60)
+    assert sink.take() == [(2, "bob")]
+    assert not any(query.isActive or query.exception() for query in job.queries.values())
+
+
 def test_edits_are_taken_up_while_the_job_runs(spark, lines, sink, options):
     entries, edits = frame(spark, schemas.ENTRIES, [(1, "ann")]), []
 
@@ -91,3 +108,15 @@ def test_a_batch_that_fails_after_listing_is_repeated_without_harm(lines, sink,
         lines.send([access("4 di", 120)], job)
     assert sink.take() == [(2, "bob", at(0), 12, at(0)), (2, "bob", at(60), 10, at(0))]
     assert rows_of(denylist.read()) == [(1, "ann"), (2, "bob"), (2, "bob")]
+
+
+def test_fifty_batches_and_a_restart_leave_few_folders(spark, lines, sink, options, tmp_path):
+    (folder := tmp_path / "denylist").mkdir()
+    for minutes in (range(48), range(48, 50)):
+        denylist = FolderDenylist(spark, str(folder))
+        with start_feedback(lines.stream, denylist, sink, options) as job:
+            for minute in minutes:
+                lines.send([*burst(f"{minute} bot{minute}", 60 * minute), access("99 di", 60 * minute + 60)], job)
+    assert sorted(rows_of(denylist.read())) == [(minute, f"bot{minute}") for minute in range(50)]
+    places = folder, Path(options.checkpoint_of("receipts")), Path(options.checkpoint_of("counts"))
+    assert [len(list(place.iterdir())) for place in places] == [21, 2, 5]

@@ -26,6 +26,19 @@ def test_a_receipt_lets_entries_in_once(spark, denylist, tmp_path):
     assert rows_of(denylist.read()) == [(1, "ann")] * 2 + [(2, "bob")] * 2
 
 
+def test_a_folder_list_is_merged_without_disturbing_its_readers(spark, tmp_path):
+    writer, reader = (FolderDenylist(spark, str(tmp_path)) for _ in range(2))
+    entries = [(number, f"name{number}") for number in range(48)]
+    for number, entry in enumerate(entries):
+        begun = reader.read()
+        writer.append(frame(spark, schemas.ENTRIES, [entry]), f"receipt{number}")
+        if number in (16, 31, 46):
+            assert sorted(rows_of(begun)) == entries[:number]
+    FolderDenylist(spark, str(tmp_path)).append(frame(spark, schemas.ENTRIES, entries[-1:]), "receipt47")
+    assert sorted(rows_of(reader.read())) == entries
+    assert len(list(tmp_path.iterdir())) == 19
+
+
 def test_an_interrupted_database_insert_is_completed(spark, database, tmp_path):
     options = {"url": database, "dbtable": "denied", "createTableColumnTypes": "who VARCHAR(50)"}
     denylist = JdbcDenylist(spark, options, "id", "who")

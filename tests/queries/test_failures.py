@@ -1,4 +1,4 @@
-"""A stream that fails right after a write, before Spark has noted the batch, resumes to the same result."""
+"""Results stay the same if shuffle output is lost, or a stream fails after a write that Spark has not yet noted."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +8,7 @@ from streamguard.sinks.tables import LogTable
 from streamguard.sinks.upserts import CompactedLog
 from streamguard.sources.deliveries import LateRows
 from streamguard.sources.feeds import BATCH_BYTES
+from tests.losses import losing_shuffles
 from tests.queries import unruly
 from tests.queries.expectations import assert_expected
 from tests.support import add_rows
@@ -48,6 +49,20 @@ def test_nothing_is_lost_or_doubled(spark, tmp_path, monkeypatch, name):
     assert_expected(name, QUERIES[name](session, archive, work_dir).toArrow(), archive)
 
 
+@pytest.mark.parametrize(
+    "name", ["alias_clusters", "attention_live_stream", "denylist_alias_spread", "denylist_feedback_stream"]
+)
+def test_lost_shuffles_change_nothing(spark, tmp_path, name):
+    archive = add_rows(tmp_path, **unruly.denylists(seed=2))
+    for delivery in unruly.deliveries(seed=2):
+        add_rows(tmp_path, **delivery)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with losing_shuffles(session):
+        found = QUERIES[name](session, archive).toArrow()
+    assert_expected(name, found, archive)
+
+
 def test_a_job_of_whole_deliveries_refuses_the_rest_of_one_that_it_has_played(spark, tmp_path):
     begun, rest = unruly.cut(unruly.deliveries(seed=2)[0])
     QUERIES["access_alerts_update_stream"](spark, add_rows(tmp_path / "archive", **begun), str(tmp_path / "work"))

@@ -15,6 +15,7 @@ from streamguard.llm import queries
 from streamguard.llm.statements import statement
 from tests.llm.brute_force import base_spans
 from tests.llm.support import by_id, sample_column
+from tests.losses import losing_shuffles
 from tests.support import plan_of
 
 
@@ -36,6 +37,14 @@ def test_against_sql(spark, sample, query):
         assert found.columns == expected.columns and sorted(found.collect()) == sorted(expected.fetchall())
 
 
+@pytest.mark.parametrize("query", [queries.near_duplicates, queries.source_mix, queries.token_ids])
+def test_lost_shuffles_change_nothing(spark, data_root, no_broadcasts, query):
+    folder = str(data_root / "sf0.001")
+    with losing_shuffles(spark):
+        found = query(spark, folder).collect()
+    assert sorted(found) == sorted(query(spark, folder).collect())
+
+
 def test_decontamination(spark, sample, texts, data_root):
     items = [item.casefold() for item in sample_column(data_root, "benchmark", "text").values()]
     expected = {doc_id: (sum(item in text.casefold() for item in items),) for doc_id, text in texts.items()}

@@ -1,8 +1,11 @@
-"""Benchmark items in documents: SimHash over item-sized windows finds them, and weighted shingles confirm them.
+"""Benchmark items in documents: an index of their rarest shingles finds them, and weighted shingles confirm them.
 
-Every window of a document that has as many words as some item gets a fingerprint. An item whose fingerprint lies
-within the radius is a candidate. The similarity of the two is the share of the item's shingle weight that the window
-holds. A shingle weighs the less, the more items have it, so that a shared instruction alone proves little.
+A window is a stretch of a document that has as many words as an item, or the whole document if that is shorter. The
+similarity of the two is the share of the item's shingle weight that the window holds. A shingle weighs the less, the
+more items have it, so that a shared instruction alone proves little.
+
+An item's anchors are its heaviest shingles, so many that all the others together stay below the threshold. A window
+that reaches the threshold therefore holds an anchor, and comparing only those windows misses nothing.
 
 An item of more than 63 words is sought as overlapping passages of that size, and any one of them counts.
 """
@@ -18,15 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamguard.cluster import checkpoint
-from streamguard.llm.arrays import scrambled
+from streamguard.llm.arrays import bounds_of, owners, ranges, slabs
 from streamguard.llm.corpus import texts_of, without
-from streamguard.llm.decontamination.simhash import MAX_WINDOW, HammingIndex, fingerprints, growing_fingerprints
 from streamguard.llm.words import folded_words, gram_hashes, text_chunks
 
-# Blank words around each document, over which a window may hang if the document ends before the item does.
-_MARGIN = scrambled(np.arange(1, 9))
-# So many windows are fingerprinted at a time, which keeps their counters in the processor's cache.
-_STRIP = 12_000
+_PASSAGE_WORDS = 63
+# A table over so many leading bits of a hash rules out most shingles of a text without a search.
+_SIEVE_BITS = 22
+# Running sums count weight in whole units, rounded up, so that they never understate a window however long the text.
+_UNIT = 2.0**-10
+# The filters aim this far below the threshold, since a similarity may be rounded up to it.
+_SLACK = 1e-9
+_ANCHORS_AT_ONCE = 4096
 _VERIFIED_AT_ONCE = 512
 
 _MATCH = "doc_id bigint, item_id bigint, similarity double, first_word bigint"
@@ -36,17 +42,20 @@ _MATCH = "doc_id bigint, item_id bigint, similarity double, first_word bigint"
 class Search:
     """What counts as a match. At most about `shard_passages` passages are sent to the tasks at a time."""
 
-    radius: int = 11
     shingle_words: int = 5
     threshold: float = 0.8
     shard_passages: int = 8192
 
+    def __post_init__(self) -> None:
+        if self.threshold <= 0:
+            raise ValueError("the threshold must be positive, or every document would match every item")
+
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """Each `doc_id` and `item_id` that match, with the `similarity` and the `first_word` of the best window.
 
-    Case and punctuation are ignored. A verbatim quotation is always found; an edited one is if its fingerprint stays
-    within the radius. The documents are never shuffled: they are scanned once per shard of the benchmark.
+    Case and punctuation are ignored. Every window that reaches the threshold is found, whether it is verbatim,
+    shortened or edited. The documents are never shuffled: they are scanned once per shard of the benchmark.
 
     Texts without words match nothing, and an item shorter than a shingle must occur whole. Rows of `docs` that repeat
     an id count once. Every distinct row of `benchmark` is sought, even if its id is null or repeated.
@@ -70,13 +79,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
 
 
 def _weighted_passages(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each passage's `item_id`, the hashes of its `words`, and its distinct `shingles` with their `weights`."""
+    """Each passage's `item_id`, the hashes of its `words`, and its distinct `shingles` by rising `weights`."""
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).dropna(subset="text")
     schema = "item_id bigint, words binary, shingles array<bigint>"
     passages = checkpoint(items.mapInArrow(partial(_cut_passages, shingle_words), schema).distinct())
     shingles = passages.select("item_id", "words", F.explode("shingles").alias("shingle"))
     weights = shingles.groupBy("shingle").agg(F.log1p(passages.count() / F.count("*")).alias("weight"))
-    weighted = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
+    weighted = F.sort_array(F.collect_list(F.struct("weight", "shingle")))
     return (
         shingles.join(weights, "shingle")
         .groupBy("item_id", "words")
@@ -89,74 +98,108 @@ def _cut_passages(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iter
     for chunk in text_chunks(batches):
         words, rows = folded_words(chunk["text"]), []
         for item_id, hashes in zip(chunk["item_id"].to_pylist(), np.split(words.hashes(), words.bounds[1:-1])):
-            last = max(len(hashes) - MAX_WINDOW, 0)
-            for start in [*range(0, last, MAX_WINDOW // 2), last] if len(hashes) else []:
-                passage = hashes[start : start + MAX_WINDOW]
+            last = max(len(hashes) - _PASSAGE_WORDS, 0)
+            for start in [*range(0, last, _PASSAGE_WORDS // 2), last] if len(hashes) else []:
+                passage = hashes[start : start + _PASSAGE_WORDS]
                 shingles = np.unique(gram_hashes(passage, min(shingle_words, len(passage)))).view(np.int64)
                 rows.append({"item_id": item_id, "words": passage.tobytes(), "shingles": shingles})
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-class _SameSize:
-    """The passages that have `size` words, ready to be compared with windows."""
+class _ShingleIndex:
+    """The passages whose shingles have `width` words, ready to be sought in texts."""
 
-    def __init__(self, passages: pa.Table, size: int, search: Search) -> None:
-        self.item_ids = passages["item_id"].combine_chunks()
-        self._size, self._shingle_words = size, min(search.shingle_words, size)
-        words = np.frombuffer(b"".join(passages["words"].to_pylist()), np.uint64).reshape(-1, size)
-        self.index = HammingIndex(fingerprints(words), search.radius)
+    def __init__(self, passages: pa.Table, width: int, threshold: float) -> None:
+        self._item_ids = passages["item_id"].combine_chunks()
+        self._width, self._threshold = width, threshold
+        self._spans = _sizes(passages) - width + 1
         counts = pc.list_value_length(passages["shingles"]).to_numpy()
+        shingles = pc.list_flatten(passages["shingles"]).to_numpy().view(np.uint64)
+        weights = pc.list_flatten(passages["weights"]).to_numpy()
         filled = np.arange(counts.max()) < counts[:, None]
         self._shingles, self._weights = np.zeros(filled.shape, np.uint64), np.zeros(filled.shape)
-        self._shingles[filled] = pc.list_flatten(passages["shingles"]).to_numpy().view(np.uint64)
-        self._weights[filled] = pc.list_flatten(passages["weights"]).to_numpy()
+        self._shingles[filled], self._weights[filled] = shingles, weights
+        self._needed = (threshold - _SLACK) * self._weights.sum(axis=1)
+
+        self._known, firsts, numbers = np.unique(shingles, return_index=True, return_inverse=True)
+        self._units = np.ceil(weights[firsts] / _UNIT).astype(np.int64)
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[self._known >> (64 - _SIEVE_BITS)] = True
+        anchors = (self._weights.cumsum(axis=1) >= self._needed[:, None])[filled]
+        self._anchored = owners(counts)[anchors][np.argsort(numbers[anchors])]
+        self._bounds = bounds_of(np.bincount(numbers[anchors], minlength=len(self._known)))
+
+    def matches(self, doc_ids: pa.Array, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The windows that reach the threshold, in documents whose word `hashes` lie between these `bounds`."""
+        grams = gram_hashes(hashes, self._width)
+        places, numbers = self._occurrences(grams, bounds)
+        running = bounds_of(self._units[numbers])
+        counts = self._bounds[numbers + 1] - self._bounds[numbers]
+        for part in slabs(counts, _ANCHORS_AT_ONCE):
+            anchored = self._anchored[ranges(self._bounds[numbers[part]], counts[part])]
+            rows, starts, stops, passages = self._windows(np.repeat(places[part], counts[part]), anchored, bounds)
+            # A window holds no more of one passage's weight than of all passages' together.
+            most = (running[np.searchsorted(places, stops)] - running[np.searchsorted(places, starts)]) * _UNIT
+            heavy = most >= self._needed[passages]
+            rows, starts, stops, passages = rows[heavy], starts[heavy], stops[heavy], passages[heavy]
+            similarities = self._similarities(grams, starts, stops, passages)
+            matches = {
+                "doc_id": doc_ids.take(rows),
+                "item_id": self._item_ids.take(passages),
+                "similarity": similarities,
+                "first_word": starts - bounds[rows],
+            }
+            if (similar := similarities >= self._threshold).any():
+                yield pa.record_batch(matches).filter(similar)
 
-    def similarities(self, hashes: np.ndarray, starts: np.ndarray, passages: np.ndarray) -> np.ndarray:
-        """The share of each passage's weight that the window at its start holds."""
-        shares = np.empty(len(starts))
+    def _occurrences(self, grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places at which a known shingle lies within one document, and its number among the known ones."""
+        places = np.flatnonzero(self._sieve[grams >> (64 - _SIEVE_BITS)])
+        numbers = np.minimum(np.searchsorted(self._known, grams[places]), len(self._known) - 1)
+        inside = places + self._width <= bounds[np.searchsorted(bounds, places, "right")]
+        found = inside & (self._known[numbers] == grams[places])
+        return places[found], numbers[found]
+
+    def _windows(self, places: np.ndarray, passages: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The row, the start and stop among the shingles, and the passage of each window around these anchors."""
+        order = np.lexsort((places, passages))
+        places, passages = places[order], passages[order]
+        rows, spans = np.searchsorted(bounds, places, "right") - 1, self._spans[passages]
+        ends = bounds[rows + 1] - self._width + 1
+        firsts = np.maximum(places - spans + 1, bounds[rows])
+        lasts = np.clip(ends - spans, bounds[rows], places)
+        # A window that holds several anchors of its passage is left to the first.
+        later = np.flatnonzero(passages[1:] == passages[:-1]) + 1
+        firsts[later] = np.maximum(firsts[later], lasts[later - 1] + 1)
+        counts = lasts - firsts + 1
+        starts, anchors = ranges(firsts, counts), owners(counts)
+        return rows[anchors], starts, np.minimum(starts + spans[anchors], ends[anchors]), passages[anchors]
+
+    def _similarities(
+        self, grams: np.ndarray, starts: np.ndarray, stops: np.ndarray, passages: np.ndarray
+    ) -> np.ndarray:
+        """The share of each passage's weight that its window holds."""
+        shares, steps = np.empty(len(starts)), np.arange(self._spans.max())
         for first in range(0, len(starts), _VERIFIED_AT_ONCE):
             part = slice(first, first + _VERIFIED_AT_ONCE)
-            in_window = gram_hashes(hashes[starts[part, None] + np.arange(self._size)], self._shingle_words)
+            in_window = grams[np.minimum(starts[part, None] + steps, stops[part, None] - 1)]
             held = (self._shingles[passages[part], :, None] == in_window[:, None, :]).any(axis=2)
             weights = self._weights[passages[part]]
             shares[part] = (weights * held).sum(axis=1) / weights.sum(axis=1)
         return shares.round(12)
 
 
+def _sizes(passages: pa.Table) -> np.ndarray:
+    return pc.binary_length(passages["words"]).to_numpy() // 8
+
+
 def _scan(passages: pa.Table, search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sizes = pc.binary_length(passages["words"]).to_numpy() // 8
-    by_size = {size: _SameSize(passages.filter(sizes == size), size, search) for size in np.unique(sizes).tolist()}
+    widths = np.minimum(_sizes(passages), search.shingle_words)
+    indexes = [
+        _ShingleIndex(passages.filter(widths == width), width, search.threshold) for width in np.unique(widths).tolist()
+    ]
     for chunk in text_chunks(batches):
         words = folded_words(chunk["text"])
-        hashes = np.insert(words.hashes(), np.repeat(words.bounds, len(_MARGIN)), np.tile(_MARGIN, len(words.bounds)))
-        margins = words.bounds + len(_MARGIN) * np.arange(len(words.bounds))
-        for size, starts, candidates in _candidates(hashes, by_size):
-            rows = np.searchsorted(margins[1:-1], starts, "right")
-            inside = starts + size <= margins[rows + 1] + len(_MARGIN)
-            rows, starts, candidates = rows[inside], starts[inside], candidates[inside]
-            similarities = by_size[size].similarities(hashes, starts, candidates)
-            matches = {
-                "doc_id": chunk["doc_id"].take(rows),
-                "item_id": by_size[size].item_ids.take(candidates),
-                "similarity": similarities,
-                "first_word": np.maximum(starts - margins[rows] - len(_MARGIN), 0),
-            }
-            if (similar := similarities >= search.threshold).any():
-                yield pa.record_batch(matches).filter(similar)
-
-
-def _candidates(hashes: np.ndarray, by_size: dict[int, _SameSize]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each size, with the starts of its windows and the passages whose fingerprints are near theirs."""
-    possible = {size: [] for size in by_size}
-    padded = np.concatenate([hashes, np.zeros(MAX_WINDOW, np.uint64)])
-    for first in range(0, len(hashes), _STRIP):
-        stop = min(first + _STRIP, len(hashes))
-        columns = (padded[first + place : stop + place] for place in range(max(by_size, default=0)))
-        for size, windows in enumerate(growing_fingerprints(columns), 1):
-            if size in by_size:
-                starts = by_size[size].index.possible(windows)
-                possible[size].append((starts + first, windows[starts]))
-    for size, strips in possible.items():
-        starts, windows = map(np.concatenate, zip(*strips))
-        near, passages = by_size[size].index.search(windows)
-        yield size, starts[near], passages
+        hashes = words.hashes()
+        for index in indexes:
+            yield from index.matches(chunk["doc_id"], hashes, words.bounds)

@@ -1,5 +1,9 @@
 """Benchmark decontamination."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -56,6 +60,60 @@ def test_quotations_are_found_and_clean_documents_are_not(spark, search):
     assert by_id(matches, "first_word")[1] == (40_000,)
 
 
+def shingles_of(words, width):
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
+
+
+def best_windows(texts, items, search):
+    """The similarity and first word of each match, from comparing every window of every text with every item."""
+    widths = [min(search.shingle_words, len(item)) for item in items]
+    holders = Counter(shingle for item, width in zip(items, widths) for shingle in shingles_of(item, width))
+    best = {}
+    for item_id, (item, width) in enumerate(zip(items, widths)):
+        weights = {shingle: math.log1p(len(items) / holders[shingle]) for shingle in shingles_of(item, width)}
+        for doc_id, words in enumerate(texts):
+            windows = (words[start : start + len(item)] for start in range(max(len(words) - len(item), 0) + 1))
+            held = (sum(weights.get(shingle, 0) for shingle in shingles_of(window, width)) for window in windows)
+            shares = [round(weight / sum(weights.values()), 12) for weight in held]
+            if max(shares) >= search.threshold:
+                best[doc_id, item_id] = (pytest.approx(max(shares)), shares.index(max(shares)))
+    return best
+
+
+def found_windows(spark, texts, items, search):
+    docs, benchmark = (list(enumerate(map(" ".join, rows))) for rows in (texts, items))
+    matches = benchmark_matches(documents(spark, docs), table(spark, benchmark, ITEM), search)
+    return {(row.doc_id, row.item_id): (row.similarity, row.first_word) for row in matches.collect()}
+
+
+def test_shortened_and_edited_quotations_are_all_found(spark):
+    # The items and their damaged quotations are made up for the test.
+    items, texts = [prose(size, size) for size in range(14, 64, 3)], []
+    for item in items:
+        least, middle = math.ceil(0.8 * (len(item) - 4)) + 4, len(item) // 2
+        shortened = [item[:least], item[-least:], item[: least - 1], item[: round(0.85 * len(item))]]
+        edited = [item[:middle] + prose("edit", new) + item[middle + old :] for old, new in [(3, 3), (2, 0), (0, 2)]]
+        texts += [prose("before", 15) + quotation + prose("after", 15) for quotation in shortened + edited]
+    expected = best_windows(texts, items, Search())
+    assert len(texts) / 2 < len(expected) < len(texts)
+    assert found_windows(spark, texts, items, Search()) == expected
+
+
+def test_a_document_far_shorter_than_the_item_can_hold_enough_of_its_weight(spark):
+    items = [prose("instruction", 20) + prose(number, 43) for number in range(50)]
+    texts = [prose(7, 43), prose("instruction", 20)]
+    found = found_windows(spark, texts, items, Search())
+    assert list(found) == [(0, 7)] and found == best_windows(texts, items, Search())
+
+
+@pytest.mark.parametrize("search", [Search(), Search(threshold=0.3), Search(shingle_words=2, threshold=1)])
+def test_texts_whose_shingles_repeat(spark, search):
+    chance = random.Random(1)
+    items = [chance.choices("ab", k=size) for size in [1, 2, 3, 4, 5, 6, 9, 9, 14, 30, 63]]
+    texts = [chance.choices("ab", k=size) for size in [*range(70), 5000]]
+    assert found_windows(spark, texts, items, search) == best_windows(texts, items, search)
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, "some words")]), table(spark, [], ITEM)).count() == 1
     assert drop_contaminated(documents(spark, []), table(spark, ITEMS, ITEM)).isEmpty()

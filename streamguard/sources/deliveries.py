@@ -7,11 +7,15 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamguard.cluster import session_default
 from streamguard.functions.time import delivery_of, instant
 from streamguard.sinks.folders import Folder
 from streamguard.sinks.tables import empty_table
 from streamguard.sources.feeds import parquet_feed
 
+# One task reads a whole row group. At Parquet's default of 128 MiB, it would parse a delivery alone.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 class LateRows(ValueError):
     """A feed has gained rows in a delivery that its job is done with."""
@@ -34,7 +38,8 @@ class Deliveries:
     def stage(self, rows: DataFrame, batch_id: int) -> None:
         """A sink for the feed's new rows. The number of files follows the bytes of each delivery."""
         dated = rows.withColumn("start", F.unix_micros(delivery_of()))
-        self._folder.publish(f"staged/{batch_id}", dated.hint("rebalance", "start"), ["start"])
+        with session_default(rows.sparkSession, "parquet.block.size", str(_ROW_GROUP_BYTES)):
+            self._folder.publish(f"staged/{batch_id}", dated.hint("rebalance", "start"), ["start"])
 
     def release(self, batch_bytes: int = 0, whole: bool = False, hold_newest: bool = False) -> Iterator[int]:
         """Per step, move the oldest deliveries that fit `batch_bytes`, at least one, to the inbox.

@@ -1,7 +1,9 @@
 """Product attention per real micro-batch, with keyed state that expires by the wall clock.
 
-Only Spark's state timeouts fire while a topic is silent, so this job, unlike those paced by ticks, calls Python
-once per product and batch. Times cross as epoch milliseconds, because pandas timestamps end in the year 2262.
+Only Spark's state timeouts fire while a topic is silent, so this job, unlike those paced by ticks, calls Python.
+A call costs milliseconds, so Spark's key is a bucket of products. Each product has its own figures and deadline in
+the bucket, and the bucket's timeout is the earliest deadline. Times cross as epoch milliseconds, because pandas
+timestamps end in the year 2262.
 """
 
 import sys
@@ -29,10 +31,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 IDLE_EXPIRY = Expiry(timedelta(seconds=30), renew=True)
 
+# Checkpoints depend on this number: with another one, a product would not find its state again.
+_BUCKETS = 512
+
 _SUMS = "product_id string, score double, time bigint"
-_STATE = "avg_data double, first_time bigint"
+_STATE = "products binary"
 _UPDATE = "product_id string, tick bigint, now_data double, avg_data double, first_time bigint, expired boolean"
-_UPDATE_COLUMNS = pd.Index(field.split()[0] for field in _UPDATE.split(","))
+
+_ARROW_SUMS = pa.schema({"product_id": pa.string(), "score": pa.float64(), "time": pa.int64()})
+
+# A bucket's state is an Arrow stream of these columns. A product that is kept for good has the deadline `_NEVER`.
+_PRODUCTS = pa.schema(
+    {"product_id": pa.string(), "avg_data": pa.float64(), "first_time": pa.int64(), "deadline": pa.float64()}
+)
+_NEVER = np.inf
 
 # `Job.wait_for_empty_state` needs the number of states, which RocksDB can be told not to keep.
 _COUNT_STATES = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
@@ -58,7 +70,8 @@ def start_wall_clock(
         options.valid_rows(parsed)
         .select("product_id", "score", F.unix_millis("event_time").alias("time"))
         .mapInArrow(_sum_in_task, _SUMS)
-        .groupBy("product_id")
+        .withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(_BUCKETS)))
+        .groupBy("bucket")
         .applyInPandasWithState(advance, _UPDATE, _STATE, "update", GroupStateTimeout.ProcessingTimeTimeout)
         .withColumns({name: F.timestamp_millis(name) for name in ("tick", "first_time")})
     )
@@ -69,30 +82,64 @@ def start_wall_clock(
 
 def _sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(batches, _BATCHES_PER_SUM)):
-        products = pa.Table.from_batches(some).group_by("product_id", use_threads=False)
-        sums = products.aggregate([("score", "sum"), ("time", "min")]).select(["product_id", "score_sum", "time_min"])
-        yield from sums.rename_columns(["product_id", "score", "time"]).to_batches()
+        yield from _sum_by_product(pa.Table.from_batches(some)).to_batches()
+
+
+def _sum_by_product(rows: pa.Table) -> pa.Table:
+    sums = rows.group_by("product_id", use_threads=False).aggregate([("score", "sum"), ("time", "min")])
+    return sums.select(["product_id", "score_sum", "time_min"]).rename_columns(_ARROW_SUMS.names)
 
 
 def _advance(
     timeout: int, renew: bool, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    """Update a bucket's products that have records in this batch, and end the others whose deadline has passed."""
     batch_time = state.getCurrentProcessingTimeMs()
-    if state.hasTimedOut:
+    sums = _sum_by_product(pa.concat_tables(_to_arrow(chunk, _ARROW_SUMS) for chunk in chunks))
+    joined = _load(state).join(sums, "product_id", join_type="full outer", use_threads=False)
+    # The side that a product lacks turns into NaN. Doubles hold milliseconds exactly, far beyond the year 9999.
+    before = {name: joined[name].to_numpy() for name in joined.column_names}
+    new, silent = np.isnan(before["deadline"]), np.isnan(before["time"])
+
+    now_data = np.where(silent, 0.0, before["score"])
+    after = {
+        "product_id": before["product_id"],
+        "avg_data": np.where(new, 0.0, before["avg_data"]) + now_data,
+        "first_time": np.where(new, before["time"], before["first_time"]).astype(np.int64),
+        "deadline": np.select([silent, new | renew], [before["deadline"], batch_time + timeout], _NEVER),
+    }
+    expired = after["deadline"] < batch_time
+    _store(state, {name: values[~expired] for name, values in after.items()})
+
+    updates = {
+        "product_id": after["product_id"],
+        "tick": np.full(len(joined), batch_time),
+        "now_data": now_data,
+        "avg_data": np.where(expired, 0.0, after["avg_data"]),
+        "first_time": np.where(expired, None, after["first_time"]),
+        "expired": expired,
+    }
+    # Spark pads the result with a frame of objects, and pandas warns if typed columns meet that.
+    yield pd.DataFrame({name: values[expired | ~silent] for name, values in updates.items()}, dtype=object)
+
+
+def _load(state: GroupState) -> pa.Table:
+    return pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _PRODUCTS.empty_table()
+
+
+def _store(state: GroupState, products: dict[str, np.ndarray]) -> None:
+    if not len(products["product_id"]):
         state.remove()
-        yield _one_row(*key, batch_time, 0.0, 0.0, None, True)
         return
-
-    scores, times = zip(*((sum(chunk["score"].tolist()), min(chunk["time"].tolist())) for chunk in chunks))
-    now_data = sum(scores)
-    so_far, first_time = state.getOption or (0.0, min(times))
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, _PRODUCTS) as writer:
+        writer.write_table(_to_arrow(products, _PRODUCTS))
+    state.update((packed.getvalue().to_pybytes(),))
     # Spark clears a timeout on every call, so one that is not set again never fires.
-    if renew or not state.exists:
-        state.setTimeoutDuration(timeout)
-    state.update((so_far + now_data, first_time))
-    yield _one_row(*key, batch_time, now_data, *state.get, False)
+    if (earliest := products["deadline"].min()) < _NEVER:
+        state.setTimeoutDuration(max(1, int(earliest) - state.getCurrentProcessingTimeMs()))
 
 
-def _one_row(*values: object) -> pd.DataFrame:
-    """One block of objects is several times cheaper to build and to concatenate than typed columns are."""
-    return pd.DataFrame(np.array([values], dtype=object), columns=_UPDATE_COLUMNS, dtype=object)
+def _to_arrow(columns: pd.DataFrame | dict[str, np.ndarray], schema: pa.Schema) -> pa.Table:
+    """By way of NumPy, because Arrow would take a NaN from pandas for null, and leave it out of sums."""
+    return pa.table({name: np.asarray(columns[name]) for name in schema.names}, schema)

@@ -1,6 +1,7 @@
 """Product attention across batches, restarts and timeouts."""
 
 import time
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -96,6 +97,30 @@ def test_states_end_by_the_wall_clock_on_a_silent_topic(topic, sink, options, re
     assert [row[2:] for row in sink.batches[1]] == [(1, 1, at(0), False), (2, 7, at(5), False)]
 
 
+@pytest.mark.parametrize("renew", [False, True])
+def test_products_share_few_wall_clock_states_but_end_one_by_one(topic, sink, options, renew):
+    def run_once(products, score, timeout):
+        topic.send(on_topic(record(product, score, score) for product in products))
+        job = start_wall_clock(topic.stream, sink, replace(options, trigger=None), Expiry(timeout, renew))
+        job.wait()
+        assert state_rows(job) <= 512
+        return [(row[0], *row[2:]) for row in sink.take()]
+
+    def updates(products, *figures):
+        return [(product, *figures) for product in sorted(products)]
+
+    again, brief, lasting = ([f"{kind}\0{number}" for number in range(600)] for kind in ("again", "brief", "lasting"))
+    hour, instant = timedelta(hours=1), timedelta(milliseconds=1)
+    assert run_once(lasting, 1, hour) == updates(lasting, 1, 1, at(1), False)
+    assert run_once(again + brief, 2, instant) == updates(again + brief, 2, 2, at(2), False)
+    assert run_once(again, 4, instant) == updates(again, 4, 6, at(2), False) + updates(brief, 0, 0, None, True)
+    assert run_once([brief[0], lasting[0]], 8, hour) == [
+        *updates(again if renew else [], 0, 0, None, True),
+        (brief[0], 8, 8, at(8), False),
+        (lasting[0], 8, 9, at(1), False),
+    ]
+
+
 def test_a_late_record_joins_two_sessions(topic, sink, options):
     with attention_windows.start_sessions(topic.stream, sink, options) as job:
         topic.send(on_topic([record("p", 1, 0), record("p", 2, 600)]), job)

@@ -93,3 +93,14 @@ def test_staged_files_follow_bytes_and_committed_ones_leave_the_inbox(spark, tmp
         assert len(list((tmp_path / "inbox").rglob("*.parquet"))) == 1
         deliveries.clear_inbox()
     assert [path.relative_to(tmp_path).parts[0] for path in tmp_path.rglob("*.parquet")] == ["played"]
+
+
+def test_a_large_staged_file_is_read_by_several_tasks(spark, tmp_path):
+    columns = "sha2(string(id), 512) AS line", "timestamp_seconds(0) AS ts", "timestamp_seconds(0) AS arrived_at"
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "4")
+    Deliveries(session, str(tmp_path), schemas.LINES).stage(session.range(120_000).selectExpr(*columns), 0)
+    (file,) = tmp_path.rglob("*.parquet")
+    shares = rows_of(session.read.parquet(str(file)).selectExpr("spark_partition_id() AS task").groupBy("task").count())
+    assert sum(rows for _, rows in shares) == 120_000
+    assert len(shares) >= 3

@@ -20,6 +20,9 @@ from streamguard.settings import SESSION_GAP, VISITOR, RateLimit
 SLIDE = timedelta(seconds=10)
 SLIDE_OFFSET = timedelta(seconds=5)
 
+# How many counts of a visitor in a window one task of a sweep is meant to hold at most.
+_COUNTS_PER_TASK = 1_000_000
+
 
 def sliding_offenders(
     accesses: DataFrame, rule: RateLimit = RateLimit(), slide: timedelta = SLIDE, offset: timedelta = SLIDE_OFFSET
@@ -124,12 +127,15 @@ def limit_sweep(
     """For every window length and limit, the windows and visitors flagged, and the listed ones among those.
 
     The accesses are counted once, in the longest window that divides all lengths. That leaves a visitor one row
-    per such window at most, so all further steps share one shuffle.
+    per such window at most, so all further steps share one shuffle. Spark would size its partitions by their
+    compressed bytes, but in memory every row becomes a count per length, so their number follows the accesses.
     """
+    most_counts = accesses.count() * len(window_seconds)
+    tasks = max(most_counts // _COUNTS_PER_TASK + 1, accesses.sparkSession.sparkContext.defaultParallelism)
     start = floor_to(F.unix_seconds("window_start"), F.col("seconds"))
     flagged = (
         visitor_counts(accesses, timedelta(seconds=gcd(*window_seconds)))
-        .repartition(*VISITOR)
+        .repartition(tasks, *VISITOR)
         .withColumn("seconds", F.explode(F.lit(list(window_seconds))))
         .groupBy(*VISITOR, "seconds", start)
         .agg(F.sum("accesses").alias("accesses"))

@@ -1,6 +1,7 @@
 """Batch jobs under reruns, other settings and extreme values."""
 
 import random
+import re
 from datetime import timedelta
 from itertools import pairwise
 
@@ -14,7 +15,7 @@ from streamguard.sinks.folders import Folder
 from streamguard.sinks.tables import SnapshotTable
 from streamguard.sources import schemas
 from streamguard.sources.denylists import JdbcDenylist
-from tests.support import access, at, burst, frame, on_topic, record, rows_of
+from tests.support import access, at, burst, frame, on_topic, plan_of, record, rows_of
 
 
 def accesses_of(spark, rows):
@@ -94,6 +95,16 @@ def test_sliding_windows_and_rolling_peaks_catch_a_burst_across_an_edge(spark):
     assert rows_of(rates.rolling_peaks(accesses)) == [(1, "ann", 10, at(30.4), 5, True)]
 
 
+@pytest.mark.parametrize("count, lengths", [(10**7, (5, 30, 60)), (10**8, (5, 30, 60)), (10**7, range(1, 61))])
+def test_a_task_of_the_limit_sweep_holds_a_bounded_share_of_the_counts(spark, count, lengths):
+    accesses = spark.range(count).selectExpr("id AS user_id", "string(id) AS name", "timestamp_seconds(id) AS ts")
+    plan = plan_of(rates.limit_sweep(accesses, frame(spark, schemas.ENTRIES, []), lengths))
+    ((tasks, origin),) = re.findall(r"hashpartitioning\(user_id#\w+, name#\w+, (\d+)\), (\w+)", plan)
+    assert count * len(lengths) / int(tasks) <= 1_000_000
+    # Spark may merge the partitions of any other kind of shuffle.
+    assert origin == "REPARTITION_BY_NUM"
+
+
 def test_gaps_in_offsets_are_found_at_every_distance(spark):
     draw = random.Random(1)
     edges = (-(2**40), -64, 0, 64, 2**20, 2**21, 2**40, 2**61)
